@@ -129,3 +129,17 @@ def _value_beside_sales(spark: SparkSession, data_dir: str, how: str) -> DataFra
         .agg(F.count("*").alias("n_sales"), F.max(SALE_DATE).alias("last_sale_date"))
     )
     return joins.align(values, history, [PARCEL], how)
+
+
+JOBS = [
+    acquire_property_sales,
+    cached_source,
+    keyed_scan,
+    csv_round_trip,
+    csv_sink,
+    latest_per_key,
+    inner_join,
+    lookup_joins,
+    align_inner,
+    align_outer,
+]

@@ -77,3 +77,16 @@ def pair_density(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataF
     """The joint distribution of every pair of flower measures, per species."""
     flowers = fill_constants(read_table(spark, data_dir, FLOWERS), {"species": "(missing)"})
     return histograms.pair_density(flowers, FLOWER_MEASURES, ["species"], bins)
+
+
+JOBS = [
+    histogram,
+    target_distribution,
+    box_stats,
+    letter_values,
+    group_density,
+    category_profiles,
+    trend_line,
+    feature_trends,
+    pair_density,
+]

@@ -200,3 +200,6 @@ def _check_repeats(repeats: int, strict: bool) -> None:
     if repeats and strict:
         raise RepeatedRowsError(message)
     log.info(message)
+
+
+JOBS = [clean_properties, cleaning_funnel, prepare_for_modeling]

@@ -26,3 +26,6 @@ def merge_new_sales(
     table = sales_table(spark, output_dir)
     merge_delivery(table, read_parquet(spark, delivery, SALES), read_table(spark, data_dir, PROPERTIES), year)
     return table.read()
+
+
+JOBS = [merge_new_sales]

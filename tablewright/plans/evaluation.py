@@ -60,3 +60,6 @@ def _predicted_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predicted_from_all(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _pairs(spark, data_dir)
     return fit_line(pairs, "x", "y").transform(pairs, "yhat")
+
+
+JOBS = [rmse_r2, error_sums, error_report, baseline_errors, beats_baseline, fit_overlay, residuals]

@@ -129,3 +129,19 @@ def _scaled_by_train(
 ) -> DataFrame:
     parcels = select_columns(split_by_key(read_table(spark, data_dir, PROPERTIES), PARCEL), [PARCEL, SPLIT, *columns])
     return fit(rows_of(parcels, TRAIN), columns).transform(parcels)
+
+
+JOBS = [
+    features_and_target,
+    sample_rows,
+    split_rows,
+    split_stratified,
+    impute,
+    one_hot,
+    polynomial_features,
+    scale_minmax,
+    scale_standard,
+    scale_robust,
+    scale_quantile,
+    scaling_effect,
+]

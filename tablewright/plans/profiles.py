@@ -119,3 +119,21 @@ def table_summary(
         spark, output_dir, first_rows=head_rows(homes, SALE_KEY, 3), column_types=profiling.column_types(homes)
     )
     return profiling.summarize(homes, [PARCEL])
+
+
+JOBS = [
+    table_totals,
+    schema_profile,
+    column_nulls,
+    row_nulls,
+    row_null_counts,
+    duplicate_count,
+    group_mean,
+    group_max,
+    describe_numeric,
+    value_counts,
+    quantiles,
+    approx_quantiles,
+    approx_value_counts,
+    table_summary,
+]

@@ -134,3 +134,18 @@ def wrangle_customers(
 def _fenced_incomes(spark: SparkSession, data_dir: str, multiplier: float) -> tuple[DataFrame, Fences]:
     incomes = read_table(spark, data_dir, CUSTOMERS).select("customer_id", INCOME)
     return incomes, fit_fences(incomes, [INCOME], multiplier)
+
+
+JOBS = [
+    iqr_bounds,
+    iqr_filter,
+    approx_iqr_filter,
+    outlier_rows,
+    iqr_filter_strict,
+    upper_excess,
+    upper_excess_columns,
+    upper_excess_summary,
+    cap_upper,
+    capping_effect,
+    wrangle_customers,
+]

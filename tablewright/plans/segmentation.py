@@ -230,3 +230,20 @@ def _sweep_table(
     ]
     centroids = ", ".join(f"centroid_{axis} double" for axis in axes)
     return small_table(spark, rows, f"{label} string, k int, cluster int, n bigint, {centroids}, inertia double")
+
+
+JOBS = [
+    segment_customers,
+    customer_elbow,
+    kmeans_scaling_comparison,
+    cluster_flowers,
+    kmeans_assign,
+    kmeans_centroids,
+    cluster_overlay,
+    kmeans_elbow,
+    kmeans_sweep,
+    kmeans_from_centres,
+    kmeans_inertia,
+    cluster_property_locations,
+    cluster_error_profile,
+]

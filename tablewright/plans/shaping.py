@@ -170,3 +170,26 @@ def head_rows(spark: SparkSession, data_dir: str, *, n: int = 5) -> DataFrame:
 
 def _roll(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_gaps(read_table(spark, data_dir, PROPERTIES))
+
+
+JOBS = [
+    select_columns,
+    drop_columns,
+    rename_columns,
+    categorical_columns,
+    numeric_columns,
+    cast_columns,
+    filter_rows,
+    drop_null_rows,
+    filter_with_default,
+    fill_constants,
+    drop_sparse,
+    prune_table,
+    recode,
+    extract_month,
+    split_half_units,
+    column_arithmetic,
+    is_blank,
+    sort_rows,
+    head_rows,
+]

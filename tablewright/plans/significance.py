@@ -80,3 +80,15 @@ def _elimination_order(spark: SparkSession, data_dir: str) -> list[str]:
 def _selected(spark: SparkSession, ranking: list[str], k: int) -> DataFrame:
     rows = [(name, ROLL_FEATURES.index(name) + 1) for name in selection.top_features(ROLL_FEATURES, ranking, k)]
     return small_table(spark, rows, "feature string, position int")
+
+
+JOBS = [
+    pearson_test,
+    anova_oneway,
+    anova_by_category,
+    f_score_ranking,
+    select_k_best,
+    rfe_ranking,
+    select_by_rfe,
+    feature_selection_curve,
+]

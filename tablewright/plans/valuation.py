@@ -183,3 +183,17 @@ def _roll_study(spark: SparkSession, data_dir: str) -> RegressionStudy:
 
 def _homes(spark: SparkSession, data_dir: str, cache_dir: str | None) -> DataFrame:
     return split_by_key(clean_sales(spark, data_dir, cache_dir).table(), PARCEL)
+
+
+JOBS = [
+    fit_baseline,
+    fit_ols,
+    fit_lasso,
+    fit_polynomial,
+    fit_tweedie,
+    compare_models,
+    holdout_report,
+    polynomial_residuals,
+    predict_property_values,
+    score_saved_model,
+]

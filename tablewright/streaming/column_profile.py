@@ -40,3 +40,6 @@ def stream_column_profile(
     """Keep the gaps and statistics of every numeric attribute current as property records arrive in ``inbox``."""
     records = read_inbox(spark, inbox, PROPERTIES, files_per_batch)
     return track_column_profile(records, output_dir, keys=[PARCEL], every=every)
+
+
+JOBS = [stream_column_profile]

@@ -104,3 +104,6 @@ def stream_error_metrics(
 def _has_batch(folder: VersionedFolder, batch_id: int) -> bool:
     latest = folder.latest()
     return latest is not None and latest.notes["batch_id"] >= batch_id
+
+
+JOBS = [stream_error_metrics]

@@ -54,3 +54,6 @@ def stream_latest_sales(
 ) -> DataFrame:
     """Maintain each parcel's latest sale of the year from the files that arrive in ``inbox``."""
     return track_latest_sales(read_inbox(spark, inbox, SALES, files_per_batch), output_dir, year=year, every=every)
+
+
+JOBS = [stream_latest_sales]

@@ -43,3 +43,6 @@ def stream_segment_customers(
     """Label the customers that arrive in ``inbox``. A restart goes on with the same saved model."""
     customers = read_inbox(spark, inbox, CUSTOMERS, files_per_batch)
     return track_segments(customers, saved_segment_model(spark, data_dir, output_dir), output_dir, every=every)
+
+
+JOBS = [stream_segment_customers]
