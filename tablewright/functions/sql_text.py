@@ -38,6 +38,12 @@ def can_be_nan(field: StructField) -> bool:
     return isinstance(field.dataType, (DoubleType, FloatType))
 
 
+def nan_as_null(field: StructField) -> str:
+    """The column in its own type, with NaN as null."""
+    name = quote(field.name)
+    return f"nanvl({name}, CAST(NULL AS {field.dataType.simpleString()}))" if can_be_nan(field) else name
+
+
 def is_present(field: StructField) -> str:
     """True unless the value is null or NaN. The null test can be pushed down to a scan."""
     name = quote(field.name)

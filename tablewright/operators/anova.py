@@ -7,12 +7,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions import aggregates
+from tablewright.functions import aggregates, sql_text
 from tablewright.functions.probability import f_tail
 from tablewright.functions.scalars import column, number
+from tablewright.functions.sql_text import quoted
 from tablewright.operators.joins import pin
 from tablewright.operators.missing import drop_missing, normalize_gaps
-from tablewright.operators.tables import number_at, select_columns
+from tablewright.operators.tables import number_at
 from tablewright.sources.literal import small_table
 
 
@@ -40,33 +41,41 @@ def compare_levels(df: DataFrame, group: str, levels: Sequence[Any], target: str
     )
 
 
-def anova_by_category(df: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
+def partial_moments(df: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
+    """The target's ``n``, ``mean`` and ``within`` sum of squares per key, to shrink rows ahead of a join."""
+    return drop_missing(df, [target]).groupBy(*quoted(keys)).agg(*_group_moments(number(target)))
+
+
+def anova_by_category(df: DataFrame, categories: Sequence[str], target: str | None = None) -> DataFrame:
     """Test the target across all levels of each category, however many, from one scan.
 
-    Each test leaves out the rows where its own category is missing.
+    Without a ``target``, the rows are ``partial_moments`` of it. Each test leaves out the rows
+    where its own category is missing.
     """
     levels = [f"level_{position}" for position in range(len(categories))]
-    rows = normalize_gaps(select_columns(drop_missing(df, [target]), [*categories, target]).toDF(*levels, "target"))
+    moments = ["1L", sql_text.number(target), "0D"] if target else ["n", "mean", "within"]
+    parts = normalize_gaps(df.selectExpr(*quoted(categories), *moments).toDF(*levels, "n", "mean", "within"))
     which = " ".join(f"WHEN {level} IS NOT NULL THEN {position}" for position, level in enumerate(levels))
     grand_means = {
         level: F.expr(f"sum(if(position = {at}, n * mean, NULL)) / sum(if(position = {at}, n, NULL))")
         for at, level in enumerate(levels)
     }
     groups = pin(
-        rows.groupingSets([[level] for level in levels], *levels)
-        .agg(*_group_moments(number("target")))
+        parts.where("mean IS NOT NULL")
+        .groupingSets([[level] for level in levels], *levels)
+        .agg(*_merged_moments())
         .selectExpr(f"CASE {which} END AS position", "n", "mean", "within")
         .where("position IS NOT NULL"),
         **grand_means,
     )
-    offset = F.col("mean") - number_at(groups.metrics[level] for level in levels)
-    totals = groups.rows.groupBy("position").agg(F.sum("n"), F.count("*"), F.sum(F.col("n") * offset**2), F.sum("within"))
+    between = F.col("n") * (F.col("mean") - number_at(groups.metrics[level] for level in levels)) ** 2
+    totals = groups.rows.groupBy("position").agg(F.sum("n"), F.count("*"), F.sum(between), F.sum("within"))
     sums = {position: rest for position, *rest in totals.collect()}
 
     tests = []
     for position, category in enumerate(categories):
-        n, n_groups, between, within = sums.get(position, (0, 0, 0.0, 0.0))
-        tests.append((category, n, n_groups, *_f_test(n, n_groups, between, within)))
+        n, n_groups, *squares = sums.get(position, (0, 0, 0.0, 0.0))
+        tests.append((category, n, n_groups, *_f_test(n, n_groups, *squares)))
     schema = "category string, n bigint, n_groups bigint, f_stat double, p_value double"
     return small_table(df.sparkSession, tests, schema)
 
@@ -79,6 +88,18 @@ def _group_moments(value: Column) -> list[Column]:
     ]
 
 
+def _merged_moments() -> list[Column]:
+    """The moments of a group from those of its parts."""
+    overall = "sum(n * mean) / sum(n)"
+    # This is sum(n * (mean - overall)^2), from centred sums so that a large common offset costs no precision.
+    among_parts = f"greatest(regr_sxy(n * mean, mean) - {overall} * regr_sxy(n, mean), 0)"
+    return [
+        F.expr("sum(n) AS n"),
+        F.expr(f"if(min(mean) = max(mean), min(mean), {overall}) AS mean"),
+        F.expr(f"sum(within) + if(min(mean) = max(mean), 0, {among_parts}) AS within"),
+    ]
+
+
 def _f_test(n: int, n_groups: int, between: float, within: float) -> tuple[float | None, float | None]:
     """F and its p-value from the sums of squares; undefined with one group or if no group varies."""
     if n_groups < 2 or not within:

@@ -2,7 +2,9 @@
 
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from functools import reduce
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import TypeVar
 
 import numpy as np
@@ -11,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 import tablewright
+from tablewright.sources.workspace import cached
 
 Summary = TypeVar("Summary")
 
@@ -21,31 +24,51 @@ MAX_COLLECTED_SUMMARIES = 64
 cloudpickle.register_pickle_by_value(tablewright)
 
 
-def aggregate_blocks(
-    df: DataFrame,
-    summarize: Callable[[np.ndarray], dict[Hashable, Summary]],
-    merge: Callable[[Summary, Summary], Summary],
-) -> dict[Hashable, Summary]:
-    """Reduce ``df`` to a few fixed-size summaries in one scan.
+@dataclass(frozen=True)
+class Blocks:
+    """A numeric table seen as blocks: arrays of doubles with one row per column and NaN for null."""
 
-    ``summarize`` gets each Arrow batch as an array of doubles with one row per column and NaN for
-    null. It returns summaries, made of built-in and NumPy values, under a bounded set of keys.
-    ``merge`` combines two summaries of the same key.
-    """
+    rows: DataFrame
+    packed: bool = False
 
-    def combine(left: dict, right: dict) -> dict:
-        return left | {key: merge(left[key], part) if key in left else part for key, part in right.items()}
+    def aggregate(
+        self, summarize: Callable[[np.ndarray], dict[Hashable, Summary]], merge: Callable[[Summary, Summary], Summary]
+    ) -> dict[Hashable, Summary]:
+        """Reduce the table to a few fixed-size summaries in one scan.
 
-    def summarize_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = reduce(combine, (summarize(as_matrix(batch)) for batch in batches), {})
-        yield pa.record_batch({"summaries": [pickle.dumps(summaries)]})
+        ``summarize`` turns a block into summaries, made of built-in and NumPy values, under a
+        bounded set of keys. ``merge`` combines two summaries of the same key.
+        """
+        blocks_of = _unpack if self.packed else partial(map, as_matrix)
 
-    partitions = df.mapInArrow(summarize_partition, "summaries binary").rdd
-    if partitions.getNumPartitions() > MAX_COLLECTED_SUMMARIES:
-        return partitions.map(lambda row: pickle.loads(row.summaries)).treeReduce(combine, depth=3)
-    return reduce(combine, (pickle.loads(row.summaries) for row in partitions.collect()), {})
+        def combine(left: dict, right: dict) -> dict:
+            return left | {key: merge(left[key], part) if key in left else part for key, part in right.items()}
+
+        def summarize_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            summaries = reduce(combine, map(summarize, blocks_of(batches)), {})
+            yield pa.record_batch({"summaries": [pickle.dumps(summaries)]})
+
+        partitions = self.rows.mapInArrow(summarize_partition, "summaries binary").rdd
+        if partitions.getNumPartitions() > MAX_COLLECTED_SUMMARIES:
+            return partitions.map(lambda row: pickle.loads(row.summaries)).treeReduce(combine, depth=3)
+        return reduce(combine, (pickle.loads(row.summaries) for row in partitions.collect()), {})
+
+
+@contextmanager
+def cached_blocks(df: DataFrame) -> Iterator[Blocks]:
+    """Blocks for an iterative fit. They are cached whole, so only the first scan pays for converting rows."""
+    with cached(df.mapInArrow(_pack, "block binary")) as rows:
+        yield Blocks(rows, packed=True)
 
 
 def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     """Numeric Arrow columns as the rows of one array of doubles."""
     return np.array([values.to_numpy(zero_copy_only=False) for values in rows.columns], dtype=np.float64)
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"block": [pickle.dumps(as_matrix(batch))]}) for batch in batches)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])

@@ -14,6 +14,8 @@ from tablewright.operators.quantiles import Quantiles, column_quantiles
 from tablewright.operators.tables import name_at, number_at, stack_numbers
 from tablewright.sources.literal import small_table
 
+BINNING_QUANTILES = (0.0, 0.25, 0.75, 1.0)
+
 
 @dataclass(frozen=True)
 class Bins:
@@ -28,24 +30,19 @@ class Bins:
         """Bins over a column's range. That of a constant column is widened by 0.5 each way."""
         return cls(low, high, count) if low < high else cls(low - 0.5, high + 0.5, count)
 
+    @classmethod
+    def automatic(cls, n: int, low: float, q1: float, q3: float, high: float) -> "Bins":
+        """The finer of Sturges' and the Freedman-Diaconis rule; one bin for a constant column."""
+        sturges = math.log2(n) + 1
+        freedman_diaconis = (high - low) * n ** (1 / 3) / (2 * (q3 - q1)) if q3 > q1 else 0
+        return cls.spanning(low, high, math.ceil(max(sturges, freedman_diaconis)) if low < high else 1)
+
     def edge(self, index: int) -> float:
         return self.high if index == self.count else self.low + index * (self.high - self.low) / self.count
 
-    def index_sql(self, name: str) -> str:
-        """SQL for the bin of a column's value, null for a gap."""
-        offset = f"{double(self.count)} * ({sql_text.number(name)} - {double(self.low)})"
-        index = f"bigint({offset} / {double(self.high - self.low or 1)})"
-        return f"if({index} >= {self.count}, {self.count - 1}, {index})"
-
 
 def automatic_bins(quantiles: Quantiles) -> Bins:
-    """The finer of Sturges' and the Freedman-Diaconis rule, from a column's extremes and quartiles."""
-    low, q1, q3, high = map(quantiles.at, (0, 0.25, 0.75, 1))
-    if low == high:
-        return Bins.spanning(low, high, 1)
-    sturges = math.log2(quantiles.n) + 1
-    freedman_diaconis = (high - low) * quantiles.n ** (1 / 3) / (2 * (q3 - q1)) if q3 > q1 else 0
-    return Bins(low, high, math.ceil(max(sturges, freedman_diaconis)))
+    return Bins.automatic(quantiles.n, *map(quantiles.at, BINNING_QUANTILES))
 
 
 def column_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -61,7 +58,7 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int | None = None) ->
     its data and can be huge under a long tail, so only the occupied bins are listed.
     """
     if bins is None:
-        quantiles = column_quantiles(df, columns, (0, 0.25, 0.75, 1))
+        quantiles = column_quantiles(df, columns, BINNING_QUANTILES)
         return count_bins(df, {name: automatic_bins(found) for name, found in quantiles.items() if found.n})
     if bins < 1:
         raise ValueError(f"bins must be at least 1, got {bins}")
@@ -71,25 +68,28 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int | None = None) ->
 
 def count_bins(df: DataFrame, layouts: Mapping[str, Bins], *, list_empty: bool = False) -> DataFrame:
     """Count each column's values in the given bins, which must span them, in one scan."""
-    indexes = ", ".join(bins.index_sql(name) for name, bins in layouts.items())
-    hits = df.selectExpr(f"posexplode(CAST(array({indexes}) AS ARRAY<BIGINT>)) AS (position, bin)", "1 AS hit")
+    extents = {
+        "n_bins": number_at(bins.count for bins in layouts.values()),
+        "low": number_at(bins.low for bins in layouts.values()),
+        "high": number_at(bins.high for bins in layouts.values()),
+    }
+    index = _bin_index("value", "low", "high", "n_bins")
+    hits = stack_numbers(df, list(layouts)).withColumns(extents).selectExpr("position", f"{index} AS bin", "1 AS hit")
     if list_empty:
-        every_bin = [(at, index, 0) for at, bins in enumerate(layouts.values()) for index in range(bins.count)]
-        hits = hits.union(small_table(df.sparkSession, every_bin, "position int, bin bigint, hit int").coalesce(1))
-    counts = hits.where("bin IS NOT NULL").groupBy("position", "bin").agg(F.sum("hit").alias("frequency"))
-    return counts.select(
-        "*",
-        name_at(list(layouts)).alias("column_name"),
-        number_at(bins.count for bins in layouts.values()).cast("bigint").alias("n_bins"),
-        number_at(bins.low for bins in layouts.values()).alias("low"),
-        number_at(bins.high for bins in layouts.values()).alias("high"),
-    ).selectExpr(
-        "column_name",
-        "bin",
-        "n_bins",
-        "low + bin * (high - low) / n_bins AS lo",
-        "if(bin + 1 = n_bins, high, low + (bin + 1) * (high - low) / n_bins) AS hi",
-        "frequency",
+        every_bin = [(at, each, 0) for at, bins in enumerate(layouts.values()) for each in range(bins.count)]
+        hits = hits.union(small_table(df.sparkSession, every_bin, "position int, bin bigint, hit int"))
+    return (
+        hits.groupBy("position", "bin")
+        .agg(F.sum("hit").alias("frequency"))
+        .withColumns({"column_name": name_at(list(layouts)), **extents})
+        .selectExpr(
+            "column_name",
+            "bin",
+            "bigint(n_bins) AS n_bins",
+            "low + bin * (high - low) / n_bins AS lo",
+            "if(bin + 1 = n_bins, high, low + (bin + 1) * (high - low) / n_bins) AS hi",
+            "frequency",
+        )
     )
 
 
@@ -97,7 +97,10 @@ def pair_density(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
     """The binned form of a scatter-plot matrix: for each pair of columns and group, the rows per occupied cell."""
     ranges = column_ranges(df, columns)
     pairs = list(combinations(range(len(ranges)), 2))
-    indexes = [f"int({Bins(*ranges[name], bins).index_sql(name)}) AS _bin_{at}" for at, name in enumerate(ranges)]
+    indexes = [
+        f"nvl2({value}, int({_bin_index(value, double(low), double(high), double(bins))}), NULL) AS _bin_{at}"
+        for at, (value, (low, high)) in enumerate(zip(map(sql_text.number, ranges), ranges.values()))
+    ]
     corners = ", ".join(f"struct(_bin_{x} AS x_bin, _bin_{y} AS y_bin)" for x, y in pairs)
     cells = f"posexplode(CAST(array({corners}) AS ARRAY<STRUCT<x_bin INT, y_bin INT>>)) AS (position, cell)"
     counts = (
@@ -113,3 +116,7 @@ def pair_density(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
         name_at([names[y] for _, y in pairs]).alias("y_column"),
         *quoted([*by, "x_bin", "y_bin", "n"]),
     )
+
+
+def _bin_index(value: str, low: str, high: str, count: str) -> str:
+    return f"if({low} < {high}, bigint(least({count} * ({value} - {low}) / ({high} - {low}), {count} - 1)), 0)"

@@ -12,10 +12,13 @@ from pyspark.sql.types import BooleanType, NumericType
 from tablewright.functions import sql_text
 from tablewright.functions.scalars import column
 from tablewright.functions.sql_text import quote, quoted
+from tablewright.operators.sketches import frequent_values
 from tablewright.operators.tables import move_to_front
-from tablewright.sources.workspace import checkpoint
+from tablewright.sources.workspace import checkpoint, estimated_bytes
 
-SALTS = 32
+# A key with this share of the rows is hot, and its rows are spread over up to SALTS tasks.
+HOT_SHARE = 0.005
+SALTS = 1024
 
 
 @dataclass(frozen=True)
@@ -50,19 +53,22 @@ def attach(rows: DataFrame, per_group: Pinned, keys: Sequence[str], how: str = "
     """Join per-group facts to the rows of each group, by an inner or left join. Null keys match.
 
     The facts are broadcast if their measured size is within the session's broadcast threshold.
-    Otherwise the join is salted by input partition, which spreads even identical rows of a hot
-    group, and adaptive execution may split it further.
+    Otherwise both sides are shuffled, with hot groups salted.
     """
-    left, right = rows, per_group.rows
     if per_group.size_in_bytes <= _broadcast_threshold(rows.sparkSession):
-        right = F.broadcast(right)
-    else:
-        left = left.withColumn("_salt", F.spark_partition_id() % SALTS)
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        keys = [*keys, "_salt"]
-    twins = {key: f"_twin_{index}" for index, key in enumerate(keys)}
-    match = " AND ".join(f"{quote(key)} <=> {twin}" for key, twin in twins.items())
-    return left.join(right.withColumnsRenamed(twins), F.expr(match), how).drop("_salt", *twins.values())
+        return _join_on(rows, F.broadcast(per_group.rows), keys, how, match_nulls=True)
+    return _salted_join(rows, per_group.rows, keys, how, match_nulls=True)
+
+
+def skew_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which a few keys may hold most of the ``facts``.
+
+    If Spark's size estimate lets it broadcast a side, no key is shuffled and the join is a plain one.
+    """
+    candidates = [facts, dimension] if how == "inner" else [dimension]
+    if any(estimated_bytes(side) <= _broadcast_threshold(facts.sparkSession) for side in candidates):
+        return _join_on(facts, dimension, keys, how, match_nulls=False)
+    return _salted_join(facts, dimension, keys, how, match_nulls=False)
 
 
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
@@ -106,6 +112,36 @@ def align(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
     return left.join(right, list(keys), how)
 
 
+def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool) -> DataFrame:
+    """Find the left side's hot keys with a sketch, spread their rows, and copy only their partners.
+
+    The salt is the input partition, which also spreads identical rows and is the same when a task
+    is retried. Which keys count as hot affects the balance of the join, never its result.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"expected an inner or left join, got {how!r}")
+    same_types = [f"try_cast({quote(key)} AS {left.schema[key].dataType.simpleString()})" for key in keys]
+    fingerprint = f"xxhash64({', '.join(same_types)})"
+    hot = frequent_values(left.selectExpr(f"{fingerprint} AS key"), ["key"], HOT_SHARE, HOT_SHARE / 2).collect()
+    if not hot:
+        return _join_on(left, right, keys, how, match_nulls=match_nulls)
+    is_hot = f"{fingerprint} IN ({', '.join(f'{row.value}L' for row in hot)})"
+    left = left.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() & {SALTS - 1}, 0)"))
+    right = right.withColumn("_salt", F.expr(f"explode(if({is_hot}, sequence(0, {SALTS - 1}), array(0)))"))
+    return _join_on(left, right, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+
+
+def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool) -> DataFrame:
+    """The left columns in their order, then the right ones other than the keys."""
+    twins = {key: f"_twin_{index}" for index, key in enumerate(keys)}
+    # A null-safe comparison doubles the join key, so it is used only where a null can occur.
+    match = " AND ".join(
+        f"{quote(key)} {'<=>' if match_nulls and left.schema[key].nullable else '='} {twin}"
+        for key, twin in twins.items()
+    )
+    return left.join(right.withColumnsRenamed(twins), F.expr(match), how).drop(*twins.values())
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from tablewright.functions import aggregates, sql_text
 from tablewright.functions.scalars import number
 from tablewright.functions.sql_text import double, quote, quoted
-from tablewright.operators.blocks import aggregate_blocks, as_matrix
+from tablewright.operators.blocks import Blocks, as_matrix, cached_blocks
 from tablewright.operators.centroids import cluster_sums, moves_to_means, starting_centres
 from tablewright.operators.joins import pin
 from tablewright.operators.missing import drop_missing
 from tablewright.operators.sampling import DEFAULT_SEED
 from tablewright.operators.tables import number_at
 from tablewright.sources.literal import small_table
-from tablewright.sources.workspace import cached, checkpoint
+from tablewright.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -107,13 +107,14 @@ def fit_many(
     tasks = {key: (spaces.index(tuple(features)), k) for key, (features, k) in fits.items()}
     models = {(space, k): KMeansModel(list(spaces[space]), [], [], []) for space, k in tasks.values()}
 
-    with cached(_weighted_points(train, spaces)) as points:
-        extents = _extents(points)
-        moving = _seed(points, extents, list(models), seed) if extents else {}
+    points = checkpoint(_merge_equal(_points(train, spaces)))
+    extents = _extents(points)
+    moving = _seed(points, extents, list(models), seed) if extents else {}
+    with cached_blocks(points) as blocks:
         for _ in range(MAX_ITERATIONS):
             if not moving:
                 break
-            for (space, k), sums in _assign(points, moving).items():
+            for (space, k), sums in _assign(blocks, moving).items():
                 centres, moves = moving.pop((space, k)), moves_to_means(sums)
                 order = np.lexsort(centres.T[::-1])
                 models[space, k] = _model(spaces[space], centres[order], sums[order, 0], sums[order, 1])
@@ -132,9 +133,9 @@ def fit_from_centres(
     if centres.shape[1:] != (len(features),) or max_iterations < 1:
         raise ValueError(f"expected at least one iteration, and centres of {len(features)} coordinates each")
     task, sizes = (0, len(centres)), None
-    with cached(_weighted_points(train, [features])) as points:
+    with cached_blocks(_points(train, [features])) as blocks:
         for _ in range(max_iterations):
-            sums = _assign(points, {task: centres}).get(task, np.zeros((len(centres), len(features) + 2)))
+            sums = _assign(blocks, {task: centres}).get(task, np.zeros((len(centres), len(features) + 2)))
             moves, same_sizes = moves_to_means(sums), np.array_equal(sizes, sums[:, 0])
             sizes, centres = sums[:, 0], centres + moves
             # With unchanged members, a centre that is already their mean moves only by rounding.
@@ -205,16 +206,19 @@ def _model(features: Sequence[str], centres: np.ndarray, sizes: np.ndarray, iner
     return KMeansModel(list(features), unpadded.tolist(), sizes.astype(np.int64).tolist(), inertias.tolist())
 
 
-def _weighted_points(df: DataFrame, spaces: Sequence[Sequence[str]]) -> DataFrame:
-    """The distinct points of each feature space as (space, weight, x0, x1, ...), padded with zeros."""
+def _points(df: DataFrame, spaces: Sequence[Sequence[str]]) -> DataFrame:
+    """Each row's point in each feature space, as (space, weight, x0, x1, ...) padded with zeros."""
     axes = [f"x{axis}" for axis in range(max(map(len, spaces)))]
 
     def point(space: int) -> str:
         coordinates = zip_longest(map(sql_text.number, spaces[space]), axes, fillvalue="0D")
-        return f"struct({space} AS space, {', '.join(f'{value} AS {axis}' for value, axis in coordinates)})"
+        return f"struct({space} AS space, 1 AS weight, {', '.join(f'{x} AS {axis}' for x, axis in coordinates)})"
 
-    points = df.selectExpr(f"inline(array({', '.join(map(point, range(len(spaces))))}))").dropna()
-    return checkpoint(points.groupBy("space", *axes).agg(F.count("*").alias("weight")).select("space", "weight", *axes))
+    return df.selectExpr(f"inline(array({', '.join(map(point, range(len(spaces))))}))").dropna()
+
+
+def _merge_equal(points: DataFrame) -> DataFrame:
+    return points.groupBy("space", *points.columns[2:]).agg(F.sum("weight").alias("weight")).select(points.columns)
 
 
 def _extents(points: DataFrame) -> dict[int, Row]:
@@ -271,7 +275,7 @@ def _seed(points: DataFrame, extents: dict[int, Row], tasks: list[Task], seed: i
     return {(space, k): np.array(sorted(centres)) for space, k, centres in seeds.collect()}
 
 
-def _assign(points: DataFrame, centres: dict[Task, np.ndarray]) -> dict[Task, np.ndarray]:
+def _assign(points: Blocks, centres: dict[Task, np.ndarray]) -> dict[Task, np.ndarray]:
     """One scan that gives every point to its nearest centre in every fit, and returns the cluster sums."""
 
     def summarize(block: np.ndarray) -> dict:
@@ -281,4 +285,4 @@ def _assign(points: DataFrame, centres: dict[Task, np.ndarray]) -> dict[Task, np
             for (space, k), current in centres.items()
         }
 
-    return aggregate_blocks(points, summarize, np.add)
+    return points.aggregate(summarize, np.add)

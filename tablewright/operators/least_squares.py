@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import number
-from tablewright.operators.blocks import aggregate_blocks
+from tablewright.operators.blocks import Blocks
 from tablewright.operators.encoding import monomials
 from tablewright.operators.missing import drop_missing
 from tablewright.operators.sampling import SPLIT, SPLITS
@@ -104,7 +104,7 @@ def scatter_by_split(df: DataFrame, features: Sequence[str], target: str, degree
             summaries[SPLITS[int(split)]] = (len(design), mean, design.min(axis=0), design.max(axis=0), root)
         return summaries
 
-    summaries = aggregate_blocks(rows.select(split_number, *map(number, [*features, target])), summarize, _merge)
+    summaries = Blocks(rows.select(split_number, *map(number, [*features, target]))).aggregate(summarize, _merge)
     # A constant column gets its exact value and no spread, in place of rounding noise.
     return {
         split: Scatter(n, np.where(low < high, mean, low), low, high, root * (low < high))

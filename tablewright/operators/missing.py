@@ -7,27 +7,28 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from tablewright.functions import aggregates, sql_text
 from tablewright.functions.scalars import column, number
-from tablewright.functions.sql_text import quote
+from tablewright.functions.sql_text import quote, quoted
 from tablewright.operators.quantiles import column_quantiles
-from tablewright.operators.tables import drop_columns, other_columns, require_columns, stack_numbers
+from tablewright.operators.tables import (
+    categorical_columns,
+    drop_columns,
+    other_columns,
+    require_columns,
+    stack_numbers,
+)
 
 
-def normalize_gaps(df: DataFrame, *, empty_text: bool = False) -> DataFrame:
-    """Turn NaN into null, and on request empty text as well."""
+def normalize_gaps(df: DataFrame) -> DataFrame:
+    """Turn NaN into null."""
+    return _rewrite(df, {field.name: sql_text.nan_as_null(field) for field in df.schema if sql_text.can_be_nan(field)})
 
-    def normalized(field: StructField) -> str:
-        name = quote(field.name)
-        if sql_text.can_be_nan(field):
-            return f"nanvl({name}, NULL) AS {name}"
-        if empty_text and isinstance(field.dataType, StringType):
-            return f"if({name} = '', NULL, {name}) AS {name}"
-        return name
 
-    return df.selectExpr(*map(normalized, df.schema))
+def normalize_empty_text(df: DataFrame) -> DataFrame:
+    """Turn empty text into null, as a trip through CSV does."""
+    return _rewrite(df, {name: f"if({quote(name)} = '', NULL, {quote(name)})" for name in categorical_columns(df)})
 
 
 def presence(df: DataFrame, columns: Sequence[str]) -> list[str]:
@@ -85,7 +86,7 @@ def drop_sparse(
     n_rows, filled = values_per_column(df, attributes).first()
     sparse = [name for name, count in zip(attributes, filled) if count < required_count(column_share, n_rows)]
     dense = [name for name in attributes if name not in sparse]
-    return drop_columns(df, sparse).where(values_per_row(df, dense) >= required_count(row_share, len(dense)))
+    return drop_columns(df, sparse).dropna(thresh=required_count(row_share, len(dense)), subset=quoted(dense))
 
 
 def prune(
@@ -102,29 +103,36 @@ def prune(
 
 @dataclass(frozen=True)
 class FillBits:
-    """One bit per column that says whether a row fills it, so gaps can be judged after the columns are gone."""
+    """One bit per column that says whether a row fills it, so that gaps can be judged without the values."""
 
-    presence: list[str]
+    columns: list[str]
 
-    def packed(self) -> list[Column]:
-        """The columns that hold the bits. The other methods expect them in the table."""
-        words = defaultdict(list)
-        for position, present in enumerate(self.presence):
-            words[position // 64].append(f"shiftleft(bigint({present}), {position % 64})")
-        return [F.expr(f"{sql_text.total(bits)} AS _fill_bits_{word}") for word, bits in words.items()]
+    @property
+    def words(self) -> list[str]:
+        """The names of the columns that hold the bits."""
+        return list(self._masks(self.columns))
 
-    def counts(self, condition: str) -> Column:
-        """An aggregate: each column's count of values in the rows that meet the SQL condition."""
-        bits = [f"bit_get(_fill_bits_{position // 64}, {position % 64})" for position in range(len(self.presence))]
-        return F.expr(f"array({', '.join(f'count_if({condition} AND {bit} = 1)' for bit in bits)})")
+    def record(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Set the bits of some of the columns, keeping the bits that were set earlier."""
+        terms = {word: [word if word in df.columns else "0L"] for word in self.words}
+        for name, present in zip(columns, presence(df, columns)):
+            [(word, mask)] = self._masks([name]).items()
+            terms[word].append(f"if({present}, {mask}L, 0L)")
+        return df.withColumns({word: F.expr(" | ".join(bits)) for word, bits in terms.items()})
 
-    def filled_among(self, positions: Sequence[int]) -> Column:
-        """How many of the columns at these positions a row fills."""
-        masks = defaultdict(list)
-        for position in positions:
-            masks[position // 64].append(f"shiftleft(1L, {position % 64})")
-        counts = [f"bit_count(_fill_bits_{word} & {sql_text.total(bits)})" for word, bits in masks.items()]
-        return F.expr(sql_text.total(counts))
+    def all_filled(self, columns: Sequence[str]) -> str:
+        """SQL that is true where a row filled all of the columns."""
+        return " AND ".join(f"({word} & {mask}L) = {mask}L" for word, mask in self._masks(columns).items())
+
+    def count_filled(self, columns: Sequence[str]) -> str:
+        """SQL for how many of the columns a row filled."""
+        return sql_text.total([f"bit_count({word} & {mask}L)" for word, mask in self._masks(columns).items()])
+
+    def _masks(self, columns: Sequence[str]) -> dict[str, int]:
+        masks = defaultdict(int)
+        for word, bit in (divmod(self.columns.index(name), 63) for name in columns):
+            masks[f"_fill_bits_{word}"] |= 1 << bit
+        return masks
 
 
 @dataclass(frozen=True)
@@ -153,6 +161,10 @@ def fit_imputer(train: DataFrame, sentinels: Mapping[str, float | None], strateg
     return Imputer({name: learned.get(position) for position, name in enumerate(sentinels)}, dict(sentinels))
 
 
+def _rewrite(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    return df.selectExpr(*[f"{values[name]} AS {quote(name)}" if name in values else quote(name) for name in df.columns])
+
+
 def _known(name: str, sentinel: float | None) -> Column:
     return number(name) if sentinel is None else F.nullif(number(name), F.lit(float(sentinel)))
 

@@ -107,8 +107,8 @@ def fit_fences(
 ) -> Fences:
     """Fences ``multiplier`` interquartile ranges beyond the quartiles, which are exact unless ``rank_error`` is set."""
     if rank_error:
-        sketched = approx_quantiles(df, columns, [0.25, 0.75], rank_error).collect()
-        quartiles = {name: (n, *values) for name, n, values in sketched if n}
+        sketched = approx_quantiles(df, columns, [0.25, 0.75], rank_error)
+        quartiles = {name: (n, *values) for name, (n, values) in sketched.items() if n}
     else:
         exact = column_quantiles(df, columns, [0.25, 0.75])
         quartiles = {name: (found.n, found.at(0.25), found.at(0.75)) for name, found in exact.items() if found.n}

@@ -1,6 +1,6 @@
 """What a table holds: sizes, types, gaps, repeats, statistics and frequencies."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from tablewright.functions import aggregates
 from tablewright.functions.scalars import column, number
 from tablewright.functions.sql_text import quoted
-from tablewright.operators.histograms import automatic_bins, count_bins
+from tablewright.operators.histograms import Bins, count_bins
 from tablewright.operators.joins import attach, pin
 from tablewright.operators.missing import drop_missing, normalize_gaps, values_per_column, values_per_row
-from tablewright.operators.quantiles import FIVE_NUMBERS, QUARTILES, Quantiles, column_quantiles
+from tablewright.operators.quantiles import QUARTILES, column_quantiles
 from tablewright.operators.tables import (
     categorical_columns,
     name_at,
-    number_at,
     numeric_columns,
     other_columns,
     select_columns,
@@ -23,6 +22,7 @@ from tablewright.operators.tables import (
     stack_texts,
     union_all,
 )
+from tablewright.session import concurrently
 from tablewright.sources.literal import small_table
 from tablewright.sources.workspace import checkpoint
 
@@ -120,7 +120,7 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
-    return _describe(df, column_quantiles(df, numeric_columns(df) if columns is None else columns, QUARTILES))
+    return _describe(df, numeric_columns(df) if columns is None else columns)[0]
 
 
 def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -144,8 +144,7 @@ def summarize(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """
     table = select_columns(df, other_columns(df, keys))
     texts = categorical_columns(table)
-    quantiles = column_quantiles(table, numeric_columns(table), FIVE_NUMBERS)
-    bins = {name: automatic_bins(found) for name, found in quantiles.items() if found.n}
+    described, bins = _describe(table, numeric_columns(table))
     sections = [
         _fill_counts(table).selectExpr(
             """stack(3, 'info', column_name, 'non_null', double(non_null),
@@ -153,7 +152,7 @@ def summarize(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                         'column_nulls', column_name, 'percent_rows_missing', percent_rows_missing)"""
         ),
         row_null_counts(table).selectExpr("'row_nulls'", "'*'", "string(num_cols_missing)", "double(num_rows)"),
-        _describe(table, quantiles).selectExpr(
+        described.selectExpr(
             "'describe'",
             "column_name",
             """stack(8, 'count', double(n), 'mean', mean, 'std', std, 'min', min,
@@ -186,12 +185,17 @@ def _frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stack_texts(df, columns).groupBy("position", "value").agg(F.count("*").alias("n"))
 
 
-def _describe(df: DataFrame, quantiles: Mapping[str, Quantiles]) -> DataFrame:
-    columns = list(quantiles)
-    q1, median, q3 = (number_at(found.at(p) for found in quantiles.values()) for p in QUARTILES)
-    # One row of gaps changes no statistic, and gives each column its line even if the table is empty.
-    padded = select_columns(df, columns).unionByName(df.sparkSession.sql("SELECT 1").select(), True)
-    return column_moments(padded, columns).select(
-        name_at(columns).alias("column_name"),
-        *["n", "mean", "std", "min", q1.alias("q1"), median.alias("median"), q3.alias("q3"), "max"],
+def _describe(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Bins]]:
+    """The table of statistics, and the histogram bins that follow from them."""
+    quartiles, moments = concurrently(
+        df.sparkSession, [lambda: column_quantiles(df, columns, QUARTILES), column_moments(df, columns).collect]
     )
+    rows, bins = {name: (name, 0, *[None] * 7) for name in columns}, {}
+    for position, n, _, mean, std, low, high in sorted(moments):
+        name = columns[position]
+        q1, median, q3 = map(quartiles[name].at, QUARTILES)
+        rows[name] = (name, n, mean, std, low, q1, median, q3, high)
+        if n:
+            bins[name] = Bins.automatic(n, low, q1, q3, high)
+    statistics = ", ".join(f"{name} double" for name in ("mean", "std", "min", "q1", "median", "q3", "max"))
+    return small_table(df.sparkSession, rows.values(), f"column_name string, n bigint, {statistics}"), bins

@@ -8,26 +8,27 @@ two scans, and a trillion rows take three or four.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import sql_text
-from tablewright.functions.sql_text import quoted
+from tablewright.functions.sql_text import quote, quoted
 from tablewright.operators.joins import Pinned, attach, pin
 from tablewright.operators.tables import stack_numbers, union_all
 
 QUARTILES = (0.25, 0.5, 0.75)
 FIVE_NUMBERS = (0.0, *QUARTILES, 1.0)
 
-# One task sorts a cell of at most this many rows. A fuller cell is cut into SUBCELLS equal parts.
-SORTABLE_ROWS = 1_000_000
-SUBCELLS = 8192
+# One task sorts a cell of at most this many rows. A fuller cell is cut into equal parts, enough of them
+# to leave a wide margin below this size if its values are evenly spread, but at most MAX_PARTS.
+SORTABLE_ROWS = 100_000
+MAX_PARTS = 65_536
 # Cells 0.4% wide on a signed log scale need no knowledge of the data's range. The logarithm of the
-# smallest double is above -750, so the cell number rises with the value.
-FIRST_CELL = "if(value = 0, 0, bigint(signum(value) * (ln(abs(double(value))) + 750) * 256))"
+# smallest double is above -750, so the cell number rises with the value. Zero has no logarithm.
+FIRST_CELL = "coalesce(int(signum(value) * (ln(abs(double(value))) + 750) * 256), 0)"
 
 
 @dataclass(frozen=True)
@@ -50,9 +51,13 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Seque
     """Exact quantiles of several columns from shared scans. Null and NaN are skipped."""
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError(f"probabilities must lie from 0 to 1, got {probabilities}")
+
+    def only(positions: Collection[int]) -> DataFrame:
+        return stack_numbers(df, [name if position in positions else None for position, name in enumerate(columns)])
+
     wanted = _positions(sql_text.doubles(probabilities))
     found: dict[int, Quantiles] = {}
-    for position, n, rank, value in values_at_ranks(stack_numbers(df, columns), ["position"], wanted).collect():
+    for position, n, rank, value in values_at_ranks(stack_numbers(df, columns), ["position"], wanted, only).collect():
         found.setdefault(position, Quantiles(n)).by_rank[rank] = value
     return {name: found.get(position, Quantiles()) for position, name in enumerate(columns)}
 
@@ -72,37 +77,45 @@ def grouped_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Seq
     )
 
 
-def values_at_ranks(values: DataFrame, keys: Sequence[str], positions: str) -> DataFrame:
+def values_at_ranks(
+    values: DataFrame, keys: Sequence[str], positions: str, only: Callable[[Collection], DataFrame] | None = None
+) -> DataFrame:
     """Select order statistics of the non-null numeric column ``value`` in each group of ``keys``.
 
     ``positions`` is SQL for an array of zero-based sorted positions, and may use the keys and the
     group's size ``n``. The result has the keys, ``n``, ``rank`` and ``value`` for the whole ranks
-    on both sides of each position.
+    on both sides of each position. If the first key has few values, ``only`` may give a cheaper
+    source of the rows with some of them, and later scans then skip the groups that are settled.
     """
-    located = values.selectExpr(*quoted(keys), "value", f"{FIRST_CELL} AS _cell")
-    cells = _first_cells(located, keys, positions)
+    metrics = {"fullest": F.expr("max(if(_lo < _hi, _size, NULL))")}
+    if only:
+        metrics["unsettled"] = F.expr(f"collect_set(if(_lo < _hi, {quote(keys[0])}, NULL))")
+    cells = _first_cells(values, keys, positions)
     settled = []
     while True:
-        pinned = pin(cells, fullest=F.expr("max(if(_lo < _hi, _size, NULL))"))
+        pinned = pin(cells, **metrics)
         settled.append(pinned.rows.where("_lo = _hi"))
-        fullest = pinned.metrics["fullest"]
-        if fullest is None:
+        if pinned.metrics["fullest"] is None:
             break
-        cells = _subdivide(located, keys, pinned.where("_lo < _hi"))
-        if fullest <= SORTABLE_ROWS:
+        cells = _subdivide(only(pinned.metrics["unsettled"]) if only else values, keys, pinned.where("_lo < _hi"))
+        if pinned.metrics["fullest"] <= SORTABLE_ROWS:
             settled.append(cells)
             break
     return union_all(settled).selectExpr(*quoted(keys), "n", "explode(_ranks) AS rank", "_lo AS value")
 
 
+def _in_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.selectExpr(*quoted(keys), "value", f"{FIRST_CELL} AS _cell")
+
+
 def _positions(probabilities: str) -> str:
     return f"transform({probabilities}, p -> p * (n - 1))"
 
 
-def _first_cells(located: DataFrame, keys: Sequence[str], positions: str) -> DataFrame:
+def _first_cells(values: DataFrame, keys: Sequence[str], positions: str) -> DataFrame:
     """The cells that hold a wanted rank. ``_below`` counts the group's values in earlier cells."""
     group = f"PARTITION BY {', '.join(quoted(keys))}"
-    cells = _measure(located, [*keys, "_cell"]).selectExpr(
+    cells = _measure(_in_cells(values, keys), [*keys, "_cell"]).selectExpr(
         "*",
         f"sum(_size) OVER ({group} ORDER BY _cell ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n",
         f"sum(_size) OVER ({group} ORDER BY _cell ROWS UNBOUNDED PRECEDING) - _size AS _below",
@@ -111,12 +124,13 @@ def _first_cells(located: DataFrame, keys: Sequence[str], positions: str) -> Dat
     return _holding(cells, keys, f"array_distinct(flatten(transform({nearby}, x -> array(floor(x), ceil(x)))))")
 
 
-def _subdivide(located: DataFrame, keys: Sequence[str], cells: Pinned) -> DataFrame:
+def _subdivide(values: DataFrame, keys: Sequence[str], cells: Pinned) -> DataFrame:
     """Cut each cell into its distinct values if it is small enough to sort, else into equal parts."""
     width = "(double(_hi) - double(_lo))"
-    part = f"if(_size <= {SORTABLE_ROWS} OR {width} = 0, value, floor((double(value) - _lo) / {width} * {SUBCELLS}))"
+    n_parts = f"least({MAX_PARTS}, 100 * _size / {SORTABLE_ROWS})"
+    part = f"if(_size <= {SORTABLE_ROWS} OR {width} = 0, value, floor((double(value) - _lo) / {width} * {n_parts}))"
     inside = (
-        attach(located, cells, [*keys, "_cell"])
+        attach(_in_cells(values, keys), cells, [*keys, "_cell"])
         .where("value BETWEEN _lo AND _hi")
         .selectExpr(*quoted(keys), "_cell", "n", "_ranks", "value", "_below AS _start", f"{part} AS _part")
     )
@@ -134,6 +148,7 @@ def _measure(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
 
 def _holding(cells: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
     """Keep the cells that hold any of ``ranks``, each with its own share of them."""
-    own_ranks = f"filter({ranks}, r -> r >= _below AND r < _below + _size) AS _ranks"
-    shares = cells.selectExpr(*quoted(keys), "_cell", "n", "_below", "_size", "_lo", "_hi", own_ranks)
-    return shares.where("size(_ranks) > 0")
+    own_ranks = f"filter({ranks}, r -> r >= _below AND r < _below + _size)"
+    # A condition on the projected array would be pushed below the projection and build the array twice.
+    if_any = f"explode(filter(array({own_ranks}), found -> size(found) > 0)) AS _ranks"
+    return cells.selectExpr(*quoted(keys), "_cell", "n", "_below", "_size", "_lo", "_hi", if_any)

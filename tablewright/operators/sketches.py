@@ -1,7 +1,4 @@
-"""One-scan approximations with bounded error, for tables where an exact profile costs too much.
-
-Sketches are merged in two steps. Otherwise one task would read a sketch from every input partition.
-"""
+"""One-scan approximations with bounded error, for tables where an exact profile costs too much."""
 
 import math
 from collections.abc import Sequence
@@ -12,6 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import sql_text
 from tablewright.operators.tables import name_at, stack_numbers, stack_texts
 
+# Sketches of texts are large, so they are merged in this many groups before one task merges the groups.
 MERGE_GROUPS = 128
 # 2^14 registers give the distinct count a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -19,18 +17,14 @@ DISTINCT_SKETCH_BITS = 14
 
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.001
-) -> DataFrame:
-    """Per column: ``n`` and an array of ``quantiles``, observed values within ``rank_error * n`` of their rank."""
-    accuracy = math.ceil(4 / rank_error)
-    sketched = (
-        stack_numbers(df, columns, keep_gaps=True)
-        .groupBy("position")
-        .agg(
-            F.count("value").alias("n"),
-            F.expr(f"percentile_approx(value, {sql_text.doubles(probabilities)}, {accuracy}) AS quantiles"),
-        )
-    )
-    return sketched.select(name_at(columns).alias("column_name"), "n", "quantiles")
+) -> dict[str, tuple[int, list[float | None]]]:
+    """Each column's count n, and for each probability an observed value within ``rank_error * n`` of its rank."""
+    if not 0 < rank_error < 1:
+        raise ValueError(f"rank_error must lie strictly between 0 and 1, got {rank_error}")
+    sketch = F.expr(f"percentile_approx(value, {sql_text.doubles(probabilities)}, {math.ceil(4 / rank_error)})")
+    sketched = stack_numbers(df, columns).groupBy("position").agg(F.count("*"), sketch).collect()
+    found = {position: (n, values) for position, n, values in sketched}
+    return {name: found.get(position, (0, [None] * len(probabilities))) for position, name in enumerate(columns)}
 
 
 def frequent_values(

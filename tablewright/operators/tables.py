@@ -85,14 +85,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def stack_numbers(
-    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), *, keep_gaps: bool = False
+    df: DataFrame, columns: Sequence[str | None], keep: Sequence[str] = (), *, keep_gaps: bool = False
 ) -> DataFrame:
     """One row per value: ``keep``, the column's ``position`` in ``columns``, and ``value`` as a DOUBLE.
 
     Grouping this form by position profiles any number of columns with one small aggregate. One
-    aggregate per column outgrows Spark's generated code at a few dozen columns.
+    aggregate per column outgrows Spark's generated code at a few dozen columns. None holds a position
+    without reading a column.
     """
-    values = f"CAST(array({', '.join(map(sql_text.number, columns))}) AS ARRAY<DOUBLE>)"
+    numbers = ["NULL" if name is None else sql_text.number(name) for name in columns]
+    values = f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)"
     stacked = df.selectExpr(*quoted(keep), f"posexplode({values}) AS (position, value)")
     return stacked if keep_gaps else stacked.where("value IS NOT NULL")
 

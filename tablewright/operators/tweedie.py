@@ -13,9 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tablewright.functions.scalars import number
-from tablewright.operators.blocks import aggregate_blocks
+from tablewright.operators.blocks import cached_blocks
 from tablewright.operators.least_squares import Scatter
-from tablewright.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -61,12 +60,12 @@ def fit_log_link(
     start = np.append(np.log(scatter.mean[-1]), np.zeros(len(features)))
     searches = [_Search(power, alpha, start, start) for power, alpha in settings]
 
-    with cached(train.select(*map(number, [*features, target]))) as rows:
+    with cached_blocks(train.select(*map(number, [*features, target]))) as blocks:
         for _ in range(MAX_SCANS):
             trials = {at: (search.power, search.trial) for at, search in enumerate(searches) if not search.converged}
             if not trials:
                 break
-            for at, sums in aggregate_blocks(rows, partial(_derivatives, trials, centre), _add).items():
+            for at, sums in blocks.aggregate(partial(_derivatives, trials, centre), _add).items():
                 searches[at].advance(*(total / scatter.n for total in sums))
         else:
             log.warning("a Tweedie fit had not converged after %d scans", MAX_SCANS)

@@ -1,12 +1,13 @@
 """Getting data in and out: the extract of property sales, joins between the sources, caches and CSV."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import number
 from tablewright.operators import joins
-from tablewright.operators.missing import drop_missing, normalize_gaps
-from tablewright.operators.profiling import count_copies
+from tablewright.operators.missing import drop_missing, normalize_empty_text, normalize_gaps
 from tablewright.operators.tables import select_columns
 from tablewright.sources.cache import CachedRows, read_through
 from tablewright.sources.catalog import (
@@ -20,7 +21,7 @@ from tablewright.sources.catalog import (
     read_tables,
 )
 from tablewright.sources.versions import output_folder
-from tablewright.sources.workspace import new_folder
+from tablewright.sources.workspace import checkpoint, new_folder, spread
 
 PARCEL = "parcelid"
 SALE_DATE = "transactiondate"
@@ -37,15 +38,28 @@ def latest_sales(sales: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
     return joins.latest_per_key(normalize_gaps(sales), [PARCEL], SALE_DATE, *year_bounds(year))
 
 
-def sales_extract(spark: SparkSession, data_dir: str, year: int = STUDY_YEAR, *, merge_copies: bool = False) -> DataFrame:
-    """The year's latest sales with their property records and code descriptions, straight from the sources.
+def latest_sales_of(parcels: DataFrame, sales: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
+    """The latest sales of the given parcels, followed by those parcels' columns."""
+    return joins.skew_join(checkpoint(latest_sales(sales, year)), parcels, [PARCEL])
 
-    With ``merge_copies``, a repeated row comes once, with its number of ``copies``. Parcels and codes
-    are unique keys, so the repeats are counted on the narrow sales, before the joins widen them.
-    """
-    sales, properties, *codes = read_tables(spark, data_dir, [SALES, PROPERTIES, *CODE_TABLES])
-    sold = latest_sales(count_copies(sales) if merge_copies else sales, year).join(properties, PARCEL)
-    return normalize_gaps(_described(sold, codes), empty_text=True)
+
+@dataclass(frozen=True)
+class PropertySources:
+    """The nine tables behind the extract. The code tables are keyed by their code columns."""
+
+    sales: DataFrame
+    properties: DataFrame
+    code_tables: dict[str, DataFrame]
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "PropertySources":
+        sales, properties, *codes = read_tables(spark, data_dir, [SALES, PROPERTIES, *CODE_TABLES])
+        return cls(sales, properties, {KEYS[name]: table for name, table in zip(CODE_TABLES, codes)})
+
+    def extract(self, year: int = STUDY_YEAR) -> DataFrame:
+        """The year's latest sales with their property records and code descriptions. NaN and empty text are null."""
+        sold = latest_sales_of(spread(self.properties, PARCEL), self.sales, year)
+        return normalize_empty_text(normalize_gaps(joins.join_lookups(sold, self.code_tables)))
 
 
 def cached_customers(spark: SparkSession, data_dir: str, cache_dir: str | None) -> CachedRows:
@@ -61,7 +75,8 @@ def acquire_property_sales(
     The extract is kept as CSV in ``cache_dir``, and a later run with that folder reads no source.
     """
     location = cache_dir or new_folder(spark, "extract_cache")
-    return read_through(spark, location, lambda: sales_extract(spark, data_dir, year), refresh=refresh).rows
+    extract = read_through(spark, location, lambda: PropertySources.read(spark, data_dir).extract(year), refresh=refresh)
+    return extract.rows
 
 
 def cached_source(spark: SparkSession, data_dir: str, *, cache_dir: str | None = None) -> DataFrame:
@@ -80,7 +95,7 @@ def keyed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export the property roll as CSV, and return what the exported files hold."""
-    roll = read_table(spark, data_dir, PROPERTIES)
+    roll = spread(read_table(spark, data_dir, PROPERTIES), PARCEL)
     return output_folder(spark, output_dir, "properties_csv").store(roll, file_format="csv")
 
 
@@ -97,13 +112,13 @@ def latest_per_key(spark: SparkSession, data_dir: str, *, year: int = STUDY_YEAR
 def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale of a known parcel, beside that parcel's city and value."""
     sales, properties = read_tables(spark, data_dir, [SALES, PROPERTIES])
-    return normalize_gaps(joins.align(sales, properties.select(PARCEL, "regionidcity", "assessed_value"), [PARCEL]))
+    return normalize_gaps(joins.skew_join(sales, properties.select(PARCEL, "regionidcity", "assessed_value"), [PARCEL]))
 
 
 def lookup_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parcel's seven codes in words; null where a code is missing or unlisted."""
-    properties, *codes = read_tables(spark, data_dir, [PROPERTIES, *CODE_TABLES])
-    return _described(properties, codes).select(PARCEL, *CODE_TABLES.values())
+    sources = PropertySources.read(spark, data_dir)
+    return joins.join_lookups(sources.properties, sources.code_tables).select(PARCEL, *CODE_TABLES.values())
 
 
 def align_inner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +131,6 @@ def align_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _value_beside_sales(spark, data_dir, "full").fillna({"on_roll": False})
 
 
-def _described(properties: DataFrame, code_tables: list[DataFrame]) -> DataFrame:
-    return joins.join_lookups(properties, {KEYS[name]: table for name, table in zip(CODE_TABLES, code_tables)})
-
-
 def _value_beside_sales(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     sales, properties = read_tables(spark, data_dir, [SALES, PROPERTIES])
     values = properties.select(PARCEL, F.lit(True).alias("on_roll"), number("assessed_value").alias("assessed_value"))

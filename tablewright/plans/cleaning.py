@@ -9,17 +9,24 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions import sql_text
 from tablewright.functions.scalars import extract_month, has_half_unit, in_degrees, indicator, recode, whole_units
-from tablewright.operators.joins import pin
-from tablewright.operators.missing import FillBits, fill_constants, fit_imputer, presence, required_count
+from tablewright.functions.sql_text import quoted
+from tablewright.operators.joins import join_lookups
+from tablewright.operators.missing import (
+    FillBits,
+    fill_constants,
+    fit_imputer,
+    normalize_empty_text,
+    normalize_gaps,
+    required_count,
+)
 from tablewright.operators.outliers import fit_fences
 from tablewright.operators.profiling import count_copies
 from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TRAIN, report_split_sizes, rows_of, split_rows
-from tablewright.operators.tables import name_at, other_columns, require_columns, select_columns
-from tablewright.plans.acquisition import PARCEL, SALE_DATE, acquire_property_sales, sales_extract
+from tablewright.operators.tables import name_at, other_columns, require_columns
+from tablewright.plans.acquisition import PARCEL, SALE_DATE, PropertySources, acquire_property_sales, latest_sales_of
 from tablewright.sources.versions import output_folder
-from tablewright.sources.workspace import new_folder
+from tablewright.sources.workspace import checkpoint, new_folder, spread
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +45,9 @@ GAP_MEANINGS = {
 # The kinds of cooling that are modelled. Homes with any other kind are left out.
 COOLING_TYPES = {"None": "None", "Central": "Central", "Yes": "Yes", "Wall Unit": "Yes"}
 UNKNOWN_QUALITY = -1.0
+# A column is dense if this share of the homes fills it, and a row if it fills this share of the dense columns.
+DENSE_COLUMN_SHARE = 0.6
+DENSE_ROW_SHARE = 0.75
 MAX_ZIP_CODE = 99999
 DELINQUENCY_LIMIT = 20
 OUTLIER_COLUMNS = ["bathrooms", "bedrooms", "square_feet", "lot_size_sqft", "property_value"]
@@ -67,6 +77,9 @@ HOME_COLUMNS = {
     "city_id": ("regionidcity", F.col),
     "zip_code": ("regionidzip", whole_units),
 }
+SOURCE_COLUMNS = list(dict.fromkeys(source for source, _ in HOME_COLUMNS.values()))
+# The columns of the extract whose values the cleaning needs. Of the others it only needs to know the gaps.
+NEEDED_COLUMNS = [SALE_DATE, "propertylandusedesc", *(name for name in SOURCE_COLUMNS if name != "month_sold")]
 
 
 class RepeatedRowsError(ValueError):
@@ -82,7 +95,7 @@ class Cleaning:
 
     def table(self) -> DataFrame:
         """The modelling table."""
-        return select_columns(self.rows.where(reduce(and_, self.rules.values())), [*HOME_COLUMNS, *county_flags()])
+        return self.rows.where(reduce(and_, self.rules.values())).selectExpr(*HOME_COLUMNS, *county_flags())
 
     def funnel(self) -> DataFrame:
         """The rows left and removed at each stage, from one aggregate."""
@@ -102,56 +115,30 @@ def county_flags() -> dict[str, Column]:
     return {f"county_{name.lower()}": indicator("fips", code) for code, name in list(COUNTIES.items())[1:]}
 
 
-def clean(extract: DataFrame, *, strict: bool = False, column_share: float = 0.6, row_share: float = 0.75) -> Cleaning:
-    """Validate and clean the extract's distinct rows, which carry their number of ``copies``.
+def clean_extract(extract: DataFrame, *, strict: bool = False) -> Cleaning:
+    """Validate and clean an extract. With ``strict``, a repeated row is an error.
 
-    The wide extract is read once. Each row keeps just its cleaned columns and one bit per source
-    column that says whether it was filled, and the counts that decide which columns are dense are
-    taken while those narrow rows are checkpointed.
+    Before the shuffle that finds repeats, the columns that are not needed shrink to a digest.
     """
-    sources = list(dict.fromkeys(source for source, _ in HOME_COLUMNS.values()))
-    require_columns(extract, ["copies", SALE_DATE, "propertylandusedesc", *(set(sources) - {"month_sold"})])
-    filled = fill_constants(extract, GAP_MEANINGS).withColumns(
-        {"airconditioningdesc": recode("airconditioningdesc", COOLING_TYPES), "month_sold": extract_month(SALE_DATE)}
-    )
-    bits = FillBits(presence(filled, other_columns(filled, ["copies"])))
-    row_rules = {
-        "located": "latitude IS NOT NULL AND longitude IS NOT NULL",
-        "single_family": f"propertylandusedesc = '{SINGLE_FAMILY}'",
-        "complete": " AND ".join(presence(filled, [name for name in sources if name != "buildingqualitytypeid"])),
-        "rooms": "bathroomcnt >= 1 AND bedroomcnt >= 1",
-        "plausible": f"regionidzip <= {MAX_ZIP_CODE} AND taxdelinquencyyear < {DELINQUENCY_LIMIT}",
-    }
-    narrow = filled.select(
-        *[derive(source).alias(name) for name, (source, derive) in HOME_COLUMNS.items()],
-        *[flag.alias(name) for name, flag in county_flags().items()],
-        *[F.expr(f"({rule}) AS passes_{name}") for name, rule in row_rules.items()],
-        *bits.packed(),
-        "copies",
-    )
-    candidate = "passes_located AND passes_single_family"
-    pinned = pin(
-        narrow,
-        repeats=F.expr("coalesce(sum(copies - 1), 0)"),
-        candidates=F.expr(f"count_if({candidate})"),
-        filled=bits.counts(candidate),
-    )
-    _check_repeats(pinned.metrics["repeats"], strict)
-
-    enough = required_count(column_share, pinned.metrics["candidates"])
-    dense = [position for position, count in enumerate(pinned.metrics["filled"]) if count >= enough]
-    rules = {name: F.col(f"passes_{name}") for name in ("located", "single_family")}
-    rules["dense"] = bits.filled_among(dense) >= required_count(row_share, len(dense))
-    rules |= {name: F.col(f"passes_{name}") for name in ("complete", "rooms", "plausible")}
-    fences = fit_fences(pinned.rows.where(reduce(and_, rules.values())), OUTLIER_COLUMNS)
-    return Cleaning(pinned.rows, rules | {"within_fences": ~fences.is_outlier()})
+    require_columns(extract, NEEDED_COLUMNS)
+    bits = FillBits([*extract.columns, "month_sold"])
+    digest = F.xxhash64(PARCEL, *quoted(other_columns(extract, NEEDED_COLUMNS)))
+    return _clean(count_copies(_narrow(extract.withColumn("digest", digest), bits)), bits, strict)
 
 
 def clean_sales(spark: SparkSession, data_dir: str, cache_dir: str | None = None, *, strict: bool = False) -> Cleaning:
-    """Acquire and clean the sales: through the cache if ``cache_dir`` is given, else straight from the sources."""
-    if cache_dir is None:
-        return clean(sales_extract(spark, data_dir, merge_copies=True), strict=strict)
-    return clean(count_copies(acquire_property_sales(spark, data_dir, cache_dir=cache_dir)), strict=strict)
+    """Acquire and clean the sales: through the cache if ``cache_dir`` is given, else straight from the sources.
+
+    Without a cache the wide extract is never built. Parcels and codes are unique keys, so repeats
+    can be counted on the sales alone, and the properties are narrowed before they are joined.
+    """
+    if cache_dir is not None:
+        return clean_extract(acquire_property_sales(spark, data_dir, cache_dir=cache_dir), strict=strict)
+    sources = PropertySources.read(spark, data_dir)
+    parcels = join_lookups(sources.properties, sources.code_tables)
+    bits = FillBits([*other_columns(sources.sales, [PARCEL]), *parcels.columns, "month_sold"])
+    narrow_parcels = normalize_gaps(spread(_narrow(normalize_empty_text(parcels), bits), PARCEL, like=sources.properties))
+    return _clean(latest_sales_of(narrow_parcels, count_copies(sources.sales)), bits, strict)
 
 
 def split_and_impute(homes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -195,6 +182,48 @@ def prepare_for_modeling(
     return stored
 
 
+def _narrow(df: DataFrame, bits: FillBits) -> DataFrame:
+    """Replace the columns of the extract whose values are not needed by one bit each."""
+    unneeded = [name for name in other_columns(df, NEEDED_COLUMNS) if name in bits.columns]
+    return bits.record(df, unneeded).drop(*unneeded)
+
+
+def _clean(sales: DataFrame, bits: FillBits, strict: bool) -> Cleaning:
+    """Derive everything that depends on one row alone, checkpoint that, and then learn the other rules from it."""
+    filled = fill_constants(sales, GAP_MEANINGS).withColumns(
+        {"airconditioningdesc": recode("airconditioningdesc", COOLING_TYPES), "month_sold": extract_month(SALE_DATE)}
+    )
+    columns = {name: derive(source) for name, (source, derive) in HOME_COLUMNS.items()} | county_flags()
+    columns |= {
+        "is_single_family": F.col("propertylandusedesc") == SINGLE_FAMILY,
+        "has_rooms": F.expr("bathroomcnt >= 1 AND bedroomcnt >= 1"),
+        "is_plausible": F.expr(f"regionidzip <= {MAX_ZIP_CODE} AND taxdelinquencyyear < {DELINQUENCY_LIMIT}"),
+        **{name: F.col(name) for name in ["copies", *bits.words]},
+    }
+    rows = checkpoint(bits.record(filled, [*NEEDED_COLUMNS, "month_sold"]).select(*columns.values()).toDF(*columns))
+
+    located = bits.all_filled(["latitude", "longitude"])
+    patterns = rows.groupBy(*bits.words).agg(
+        F.expr("sum(copies - 1) AS repeats"), F.expr(f"count_if({located} AND is_single_family) AS homes")
+    )
+    sums = ["repeats", "homes", *(f"if({bits.all_filled([name])}, homes, 0)" for name in bits.columns)]
+    totals = dict(patterns.selectExpr(f"posexplode(array({', '.join(sums)}))").groupBy("pos").sum("col").collect())
+    repeats, n_homes, *fills = (totals.get(position, 0) for position in range(len(sums)))
+    _check_repeats(repeats, strict)
+
+    dense = [name for name, count in zip(bits.columns, fills) if count >= required_count(DENSE_COLUMN_SHARE, n_homes)]
+    rules = {
+        "located": F.expr(located),
+        "single_family": F.col("is_single_family"),
+        "dense": F.expr(f"{bits.count_filled(dense)} >= {required_count(DENSE_ROW_SHARE, len(dense))}"),
+        "complete": F.expr(bits.all_filled([name for name in SOURCE_COLUMNS if name != "buildingqualitytypeid"])),
+        "rooms": F.col("has_rooms"),
+        "plausible": F.col("is_plausible"),
+    }
+    fences = fit_fences(rows.where(reduce(and_, rules.values())), OUTLIER_COLUMNS)
+    return Cleaning(rows, rules | {"within_fences": ~fences.is_outlier()})
+
+
 def _check_repeats(repeats: int, strict: bool) -> None:
     message = f"{repeats} rows of the extract repeat another row in full"
     if repeats and strict:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.missing import normalize_gaps
 from tablewright.operators.upserts import LatestRowsTable
-from tablewright.plans.acquisition import PARCEL, SALE_DATE, STUDY_YEAR, latest_sales
+from tablewright.plans.acquisition import PARCEL, SALE_DATE, STUDY_YEAR, latest_sales_of
 from tablewright.sources.catalog import PROPERTIES, SALES, read_parquet, read_table
 from tablewright.sources.versions import output_folder
 
@@ -16,7 +16,7 @@ def sales_table(spark: SparkSession, output_dir: str | None) -> LatestRowsTable:
 def merge_delivery(table: LatestRowsTable, delivery: DataFrame, properties: DataFrame, year: int = STUDY_YEAR) -> None:
     """Upsert each known parcel's latest sales of one delivery. Deliveries may come in any order, or twice."""
     facts = normalize_gaps(properties.select(PARCEL, "assessed_value", "regionidcity"))
-    table.upsert(latest_sales(delivery, year).join(facts, PARCEL))
+    table.upsert(latest_sales_of(facts, delivery, year))
 
 
 def merge_new_sales(

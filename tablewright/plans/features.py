@@ -16,6 +16,7 @@ from tablewright.plans.cleaning import UNKNOWN_QUALITY, county_flags
 from tablewright.session import concurrently
 from tablewright.sources.catalog import PROPERTIES, read_table
 from tablewright.sources.versions import output_folder
+from tablewright.sources.workspace import spread
 
 SKEWED_COLUMNS = ("finished_area", "lot_area", "build_year")
 ROLL_TARGET = "assessed_value"
@@ -80,7 +81,7 @@ def one_hot(spark: SparkSession, data_dir: str, *, output_dir: str | None = None
     """Encode each parcel's city as 0/1 columns, store them, and return which column is set for each parcel."""
     cities = read_table(spark, data_dir, PROPERTIES).selectExpr(PARCEL, "regionidcity AS city_id")
     encoder = encoding.fit_one_hot(cities, "city_id")
-    output_folder(spark, output_dir, "city_indicators").write(encoder.transform(cities))
+    output_folder(spark, output_dir, "city_indicators").write(encoder.transform(spread(cities, PARCEL)))
     return cities.withColumn("hot_position", encoder.hot_position()).select(
         PARCEL,
         "city_id",

@@ -10,11 +10,12 @@ from tablewright.operators import profiling, sketches
 from tablewright.operators.ordering import head_rows
 from tablewright.operators.quantiles import column_quantiles
 from tablewright.operators.tables import categorical_columns, numeric_columns, union_all
-from tablewright.plans.acquisition import PARCEL, SALE_DATE, sales_extract
+from tablewright.plans.acquisition import PARCEL, SALE_DATE, PropertySources
 from tablewright.plans.cleaning import SALE_KEY, clean_sales
 from tablewright.sources.catalog import CUSTOMERS, FLOWERS, KEYS, POINTS, PROPERTIES, SALES, read_table, read_tables
 from tablewright.sources.literal import small_table
 from tablewright.sources.versions import write_outputs
+from tablewright.sources.workspace import spread
 
 CONTINUOUS_COLUMNS = ("assessed_value", "taxamount", "finished_area", "lot_area", "latitude", "longitude")
 
@@ -42,7 +43,7 @@ def row_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many acquired sales have each number of gaps, to help choose a pruning threshold."""
-    return profiling.row_null_counts(sales_extract(spark, data_dir))
+    return profiling.row_null_counts(PropertySources.read(spark, data_dir).extract())
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +96,11 @@ def approx_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 25, 50, 75, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Percentiles of every numeric attribute of the roll from a single scan, within a guaranteed rank error."""
-    roll = read_table(spark, data_dir, PROPERTIES)
+    roll = spread(read_table(spark, data_dir, PROPERTIES), PARCEL)
     probabilities = [percent / 100 for percent in percents]
     sketched = sketches.approx_quantiles(roll, numeric_columns(roll, [PARCEL]), probabilities, rank_error)
-    listed = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("place", "percent"))
-    return listed.selectExpr("column_name", "percent", "n", "quantiles[place] AS value")
+    rows = [(name, percent, n, value) for name, (n, values) in sketched.items() for percent, value in zip(percents, values)]
+    return small_table(spark, rows, "column_name string, percent int, n bigint, value double")
 
 
 def approx_value_counts(

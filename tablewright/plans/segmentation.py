@@ -14,7 +14,6 @@ from tablewright.operators.ordering import number_rows
 from tablewright.operators.persistence import save_steps
 from tablewright.operators.sampling import (
     DEFAULT_SEED,
-    SPLIT,
     TRAIN,
     report_split_sizes,
     rows_of,

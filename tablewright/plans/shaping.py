@@ -96,8 +96,9 @@ def fill_constants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_sparse(spark: SparkSession, data_dir: str, *, column_share: float = 0.6, row_share: float = 0.75) -> DataFrame:
     """The roll without its sparse columns and then its sparse rows. A dropped column is shown as all null."""
-    roll = _roll(spark, data_dir)
-    return tables.conform(missing.drop_sparse(roll, column_share, row_share, keys=[PARCEL]), roll.schema)
+    roll = read_table(spark, data_dir, PROPERTIES)
+    dense = missing.drop_sparse(roll, column_share, row_share, keys=[PARCEL])
+    return tables.conform(normalize_gaps(dense), roll.schema)
 
 
 def prune_table(
@@ -114,8 +115,8 @@ def prune_table(
     The stored table has only the kept columns. The returned one shows a sparse column as all null,
     so that its schema does not depend on the data.
     """
-    roll = _roll(spark, data_dir)
-    pruned = missing.prune(roll, unwanted, column_share, row_share, keys=[PARCEL])
+    roll = read_table(spark, data_dir, PROPERTIES)
+    pruned = normalize_gaps(missing.prune(roll, unwanted, column_share, row_share, keys=[PARCEL]))
     stored = output_folder(spark, output_dir, "pruned_properties").store(pruned)
     return tables.conform(stored, tables.drop_columns(roll, unwanted).schema)
 

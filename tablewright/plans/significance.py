@@ -36,8 +36,9 @@ def anova_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, roll = read_tables(spark, data_dir, [SALES, PROPERTIES])
     month = extract_month(SALE_DATE)
     dated = sales.select(PARCEL, "logerror", F.when(month.between(1, 12), month).alias("month"))
-    located = dated.join(roll.select(PARCEL, *AREA_COLUMNS), PARCEL)
-    return anova.anova_by_category(located, [*AREA_COLUMNS, "month"], "logerror")
+    # A parcel's sales shrink to one row per month before the join, however many it has.
+    monthly = anova.partial_moments(dated, [PARCEL, "month"], "logerror")
+    return anova.anova_by_category(monthly.join(roll.select(PARCEL, *AREA_COLUMNS), PARCEL), [*AREA_COLUMNS, "month"])
 
 
 def f_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

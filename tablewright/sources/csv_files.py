@@ -23,14 +23,13 @@ DECIMAL_NUMBER = r"\A[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?|Infi
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files, each with a header. Null, NaN and empty text become empty fields."""
-    fields = [
-        f"if({sql_text.is_present(field)}, {quote(field.name)}, NULL) AS {quote(field.name)}"
-        if sql_text.can_be_nan(field)
-        else quote(field.name)
-        for field in df.schema
-    ]
-    writer = df.selectExpr(*fields).write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(str(folder), emptyValue="", lineSep="\n")
+    fields = {field.name: sql_text.nan_as_null(field) for field in df.schema}
+    empty = ""
+    if len(fields) == 1:
+        # Readers skip blank lines, so the gaps of a single column are written as a pair of quotes.
+        fields, empty = {name: f"coalesce(string({value}), '')" for name, value in fields.items()}, '""'
+    rows = df.selectExpr(*[f"{value} AS {quote(name)}" for name, value in fields.items()])
+    rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(str(folder), emptyValue=empty, lineSep="\n")
 
 
 def read_written_csv(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:

@@ -8,6 +8,7 @@ from tablewright.operators.profiling import column_moments
 from tablewright.operators.tables import name_at, numeric_columns, other_columns
 from tablewright.plans.acquisition import PARCEL
 from tablewright.sources.catalog import PROPERTIES
+from tablewright.sources.literal import small_table
 from tablewright.sources.versions import output_folder
 from tablewright.streaming.inbox import FILES_PER_BATCH, read_inbox, run_stream
 
@@ -26,7 +27,9 @@ def track_column_profile(
     folder = output_folder(spark, output_dir, "column_profile")
     writer = profile.writeStream.outputMode("complete").foreachBatch(lambda current, _: folder.write(current))
     run_stream(spark, writer, output_dir, "column_profile", every)
-    return folder.read() if folder.latest() else spark.createDataFrame([], profile.schema)
+    if folder.latest() is None or folder.read().isEmpty():
+        return small_table(spark, [(name, 0, 0, None, None, None, None) for name in columns], profile.schema.toDDL())
+    return folder.read()
 
 
 def stream_column_profile(

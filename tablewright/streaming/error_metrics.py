@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import is_calendar_date, recode
-from tablewright.operators.joins import attach, pin
+from tablewright.operators.joins import skew_join
 from tablewright.plans.acquisition import PARCEL, SALE_DATE
 from tablewright.plans.cleaning import COUNTIES
 from tablewright.session import concurrently
@@ -35,8 +35,7 @@ class ErrorMonitor:
 
     def add_batch(self, sales: DataFrame, batch_id: int) -> None:
         """Add the usable sales of one batch to their months, and set the others aside with their ``problem``."""
-        with cached(sales) as batch:
-            judged = self._judge(batch)
+        with cached(sales) as batch, cached(self._judge(batch)) as judged:
             writes = [lambda: self._set_aside(judged, batch_id), lambda: self._add_to_totals(judged, batch_id)]
             concurrently(sales.sparkSession, writes)
 
@@ -50,15 +49,13 @@ class ErrorMonitor:
         return self.quarantine.read(*self.quarantine.history())
 
     def _judge(self, batch: DataFrame) -> DataFrame:
-        """Look up only the batch's parcels, so the roll is not shuffled and a hot parcel is looked up once."""
         counties = self.properties.select(PARCEL, recode("fips", COUNTIES, default="Unknown").alias("county"))
-        known = pin(attach(counties, pin(batch.select(PARCEL).distinct()), [PARCEL]))
         problem = (
             F.when(F.col("county").isNull(), "unknown parcel")
             .when(F.col("logerror").isNull(), "missing error")
             .when(~is_calendar_date(SALE_DATE), "invalid date")
         )
-        return attach(batch, known, [PARCEL], "left").withColumn("problem", problem)
+        return skew_join(batch, counties, [PARCEL], "left").withColumn("problem", problem)
 
     def _set_aside(self, judged: DataFrame, batch_id: int) -> None:
         if not _has_batch(self.quarantine, batch_id):

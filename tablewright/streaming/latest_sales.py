@@ -8,6 +8,7 @@ from tablewright.operators.missing import drop_missing, normalize_gaps
 from tablewright.operators.upserts import LatestRowsTable
 from tablewright.plans.acquisition import PARCEL, SALE_DATE, STUDY_YEAR, year_bounds
 from tablewright.sources.catalog import SALES
+from tablewright.sources.literal import small_table
 from tablewright.sources.versions import output_folder
 from tablewright.streaming.inbox import FILES_PER_BATCH, read_inbox, run_stream
 
@@ -40,7 +41,7 @@ def track_latest_sales(
     table = LatestRowsTable(output_folder(spark, output_dir, "last_sale_days"), [PARCEL], SALE_DATE)
     writer = days.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     run_stream(spark, writer, output_dir, "last_sale_days", every)
-    return table.read() if table.folder.latest() else spark.createDataFrame([], days.schema)
+    return table.read() if table.folder.latest() else small_table(spark, [], days.schema.toDDL())
 
 
 def stream_latest_sales(

@@ -1,13 +1,14 @@
 """Fixtures: one Spark session, the sample tables, and a rough copy of them."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import build_session
+from tablewright.sources.literal import small_table
 from tests.rough_tables import write_rough_copy
 
 pytest.register_assert_rewrite("tests.support", "tests.brute_force")
@@ -58,3 +59,13 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="session")
+def table(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Builds a DataFrame from a schema and rows. With one column, a row may be a bare value."""
+
+    def build(schema: str, rows: Iterable) -> DataFrame:
+        return small_table(spark, [row if isinstance(row, (tuple, list)) else (row,) for row in rows], schema)
+
+    return build
