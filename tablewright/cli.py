@@ -45,7 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _job_parameters(job):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_flag_settings(parameter))
         common = command.add_argument_group("result and session")
@@ -53,6 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
         common.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="of the stored result")
         common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
         common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
@@ -60,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     job = jobs()[options.job]
     result = job(spark, **{parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)})
     if options.save:

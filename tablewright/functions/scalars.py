@@ -1,5 +1,6 @@
 """Row-level column expressions. All of them run inside Spark's generated code."""
 
+import math
 from collections.abc import Mapping
 from typing import Any
 
@@ -12,6 +13,7 @@ from tablewright.functions import sql_text
 ONLY_WHITE_SPACE = r"\A[\p{IsWhite_Space}\x1C-\x1F]++\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MICRODEGREES_PER_DEGREE = 1_000_000
+LARGEST_BIGINT = math.nextafter(2.0**63, 0)
 
 
 def column(name: str | Column) -> Column:
@@ -50,9 +52,10 @@ def is_calendar_date(text: str | Column) -> Column:
     return source.try_cast("date").isNotNull() & source.rlike(ISO_DATE)
 
 
-def whole_units(value: str | Column) -> Column:
-    """The number cut towards zero; null for NaN and for numbers beyond 64 bits."""
-    return column(value).try_cast("bigint")
+def whole_units(name: str) -> Column:
+    """The number cut towards zero and limited to the range of a BIGINT; null for a gap."""
+    value, limit = sql_text.number(name), sql_text.double(LARGEST_BIGINT)
+    return F.expr(f"bigint(if(abs({value}) > {limit}, signum({value}) * {limit}, {value}))")
 
 
 def has_half_unit(value: str | Column) -> Column:

@@ -26,7 +26,9 @@ def double(value: float | None) -> str:
 
 
 def doubles(values: Iterable[float | None]) -> str:
-    return f"array({', '.join(map(double, values))})"
+    """An array literal. It is written as one string, which Spark parses far faster than a thousand numbers."""
+    texts = ["" if value is None else repr(float(value)) for value in values]
+    return f"try_cast(split('{' '.join(texts)}', ' ') AS ARRAY<DOUBLE>)" if texts else "CAST(array() AS ARRAY<DOUBLE>)"
 
 
 def number(name: str) -> str:

@@ -110,7 +110,7 @@ def distribution(df: DataFrame, value: str) -> DataFrame:
 
 def _grouped_values(df: DataFrame, value: str, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The non-missing ``value`` rows under private key names. Without ``by`` they form one group."""
-    keys = {f"_group_{index}": source for index, source in enumerate(quoted(by) or ["true"])}
+    keys = {f"_group_{index}": source for index, source in enumerate(quoted(by) or ["explode(array(0))"])}
     renamed = [f"{source} AS {key}" for key, source in keys.items()]
     return drop_missing(df, [*by, value]).selectExpr(*renamed, f"{sql_text.number(value)} AS value"), list(keys)
 

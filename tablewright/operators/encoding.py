@@ -40,7 +40,9 @@ class OneHotEncoder:
         return df.withColumn("_hot", self.hot_position()).selectExpr(*quoted(df.columns), *flags)
 
 
-def fit_one_hot(df: DataFrame, source: str, *, prefix: str | None = None, max_levels: int = MAX_LEVELS) -> OneHotEncoder:
+def fit_one_hot(
+    df: DataFrame, source: str, *, prefix: str | None = None, max_levels: int = MAX_LEVELS
+) -> OneHotEncoder:
     """Learn a column's sorted levels. Indicators are named ``<source>_<level>`` unless ``prefix`` is given.
 
     Each level becomes a column, so more than ``max_levels`` of them is an error.

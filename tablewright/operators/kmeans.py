@@ -154,14 +154,14 @@ def assign_many(
     """
 
     def assignment(index: int, name: str, k: int, model: KMeansModel) -> Column:
-        cluster = f"_cluster_{index}"
+        cluster, features = f"_cluster_{index}", dict(zip(axes, model.features, strict=True))
         return F.struct(
             F.lit(name).alias(label),
             F.lit(k).alias("k"),
             *quoted(keys),
-            *[number(feature).alias(axis) for feature, axis in zip(model.features, axes, strict=True)],
+            *[number(features[axis]).alias(axis) for axis in axes],
             F.col(cluster).alias(CLUSTER),
-            *[model.coordinate(feature, cluster).alias(f"centroid_{axis}") for feature, axis in zip(model.features, axes)],
+            *[model.coordinate(features[axis], cluster).alias(f"centroid_{axis}") for axis in axes],
         )
 
     labelled = df.withColumns({f"_cluster_{index}": model.cluster() for index, model in enumerate(models.values())})
@@ -240,12 +240,12 @@ def _sample(points: DataFrame, extents: dict[int, Row], seed: int) -> DataFrame:
     A point that is kept one time in ``stride`` stands for that many, so weighted sums stay unbiased.
     """
     axes = points.columns[2:]
-    shares = " ".join(
-        f"""WHEN {space} THEN greatest(
-                1 / {extent.points}, weight / {extent.weight},
-                try_divide({_squared_distance(axes, extent.middle)}, {double(extent.points * sum(extent.variances))}))"""
-        for space, extent in extents.items()
-    )
+
+    def share(extent: Row) -> str:
+        remoteness = f"try_divide({_squared_distance(axes, extent.middle)}, {double(sum(extent.variances))})"
+        return f"greatest(weight / {extent.weight}, greatest(1, {remoteness}) / {extent.points})"
+
+    shares = " ".join(f"WHEN {space} THEN {share(extent)}" for space, extent in extents.items())
     chance = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(axes)}), 11) / {2**53}"
     return (
         points.selectExpr("*", f"greatest(1, floor(1 / ({SAMPLE_SIZE} * CASE space {shares} END))) AS stride")

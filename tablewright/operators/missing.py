@@ -162,7 +162,8 @@ def fit_imputer(train: DataFrame, sentinels: Mapping[str, float | None], strateg
 
 
 def _rewrite(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    return df.selectExpr(*[f"{values[name]} AS {quote(name)}" if name in values else quote(name) for name in df.columns])
+    rewritten = {name: f"{value} AS {quote(name)}" for name, value in values.items()}
+    return df.selectExpr(*[rewritten.get(name, quote(name)) for name in df.columns])
 
 
 def _known(name: str, sentinel: float | None) -> Column:

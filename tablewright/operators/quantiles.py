@@ -138,7 +138,7 @@ def _subdivide(values: DataFrame, keys: Sequence[str], cells: Pinned) -> DataFra
     parts = _measure(inside, [*keys, "_cell", "n", "_ranks", "_start", "_part"]).selectExpr(
         "*", f"_start + sum(_size) OVER ({earlier_parts}) - _size AS _below"
     )
-    return _holding(parts, keys, "_ranks")
+    return _holding(parts.where("_size > 1 OR array_contains(_ranks, _below)"), keys, "_ranks")
 
 
 def _measure(rows: DataFrame, cell: Sequence[str]) -> DataFrame:

@@ -33,14 +33,14 @@ def sample_rows(df: DataFrame, keys: Sequence[str], size: int, seed: int = DEFAU
     """Exactly ``size`` rows without replacement, or all rows of a smaller table. No row is shuffled."""
     if size < 0:
         raise ValueError(f"size must not be negative, got {size}")
-    draw = _draw(keys, seed)
+    draw = _draw("sample", keys, seed)
     [last] = _last_draws(df, draw, [f"least(n, {size})"])
     return df.where(draw <= last)
 
 
 def split_rows(df: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Append a 60/20/20 ``split``. Only the keys are scanned to find two cut points; no row is shuffled."""
-    draw = _draw(keys, seed)
+    draw = _draw("split", keys, seed)
     return df.withColumn(SPLIT, _label(draw, *_last_draws(df, draw, [TEST_SIZE, f"{TEST_SIZE} + {VALIDATE_SIZE}"])))
 
 
@@ -51,7 +51,7 @@ def split_stratified(df: DataFrame, keys: Sequence[str], by: str, seed: int = DE
     number of classes, and one of them may hold most of the rows.
     """
     stratum = f"if({sql_text.is_present(df.schema[by])}, {quote(by)}, NULL)"
-    rows = df.withColumns({"_class": F.expr(stratum), "_draw": _draw(keys, seed)})
+    rows = df.withColumns({"_class": F.expr(stratum), "_draw": _draw("split", keys, seed)})
     classes = pin(rows.groupBy("_class").agg(F.count("*").alias("size")), n=F.sum("size"))
     quotas = classes.rows.selectExpr("*", f"{classes.metrics['n'] or 0}L AS n")
     quotas = _apportion(quotas, "test", seats=TEST_SIZE, votes="size", all_votes="n")
@@ -95,17 +95,19 @@ def report_split_sizes(df: DataFrame) -> dict[str, int]:
     return sizes
 
 
-def _draw(keys: Sequence[str], seed: int) -> Column:
+def _draw(purpose: str, keys: Sequence[str], seed: int) -> Column:
+    """A row's random number. A sample and a split with the same seed are independent."""
     if not keys:
         raise ValueError("at least one key column is needed")
     # The hash skips nulls, so each key's place is hashed with it to tell (1, null) from (null, 1).
-    return F.expr(f"xxhash64({seed}L, {', '.join(f'{at}, {key}' for at, key in enumerate(quoted(keys)))})")
+    placed_keys = ", ".join(f"{place}, {key}" for place, key in enumerate(quoted(keys)))
+    return F.expr(f"xxhash64('{purpose}', {seed}L, {placed_keys})")
 
 
 def _last_draws(df: DataFrame, draw: Column, sizes: Sequence[str]) -> list[Column]:
     """For each size, given as SQL in the row count ``n``, the greatest draw among that many smallest."""
     ranks = f"array({', '.join(f'{size} - 1' for size in sizes)})"
-    found = values_at_ranks(df.select(F.lit(True).alias("everyone"), draw.alias("value")), ["everyone"], ranks)
+    found = values_at_ranks(df.select(F.posexplode(F.array(draw)).alias("position", "value")), ["position"], ranks)
     wanted = found.selectExpr("rank", "value", f"posexplode({ranks}) AS (place, wanted)").where("rank = wanted")
     last = dict(wanted.select("place", "value").collect())
     return [F.lit(last.get(place)) for place in range(len(sizes))]

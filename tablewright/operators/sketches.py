@@ -3,14 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewright.functions import sql_text
 from tablewright.operators.tables import name_at, stack_numbers, stack_texts
 
-# Sketches of texts are large, so they are merged in this many groups before one task merges the groups.
-MERGE_GROUPS = 128
+# Sketches are merged in two steps. Otherwise one task would read a sketch from every input partition.
+PARTITIONS_PER_MERGE = 1024
 # 2^14 registers give the distinct count a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
@@ -18,12 +18,26 @@ DISTINCT_SKETCH_BITS = 14
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.001
 ) -> dict[str, tuple[int, list[float | None]]]:
-    """Each column's count n, and for each probability an observed value within ``rank_error * n`` of its rank."""
+    """Each column's count n, and for each probability an observed value within ``rank_error * n`` of its rank.
+
+    No task merges more than ``PARTITIONS_PER_MERGE`` sketches. Each merged sketch is read at evenly
+    spaced steps, and the steps of all of them are ranked by the rows that they stand for. The
+    sketches use up a quarter of the allowed error and the steps half of it.
+    """
     if not 0 < rank_error < 1:
         raise ValueError(f"rank_error must lie strictly between 0 and 1, got {rank_error}")
-    sketch = F.expr(f"percentile_approx(value, {sql_text.doubles(probabilities)}, {math.ceil(4 / rank_error)})")
-    sketched = stack_numbers(df, columns).groupBy("position").agg(F.count("*"), sketch).collect()
-    found = {position: (n, values) for position, n, values in sketched}
+    n_steps = math.ceil(1 / rank_error)
+    middles = sql_text.doubles((step + 0.5) / n_steps for step in range(n_steps))
+    steps = (
+        _in_merge_groups(stack_numbers(df, columns))
+        .agg(F.count("*").alias("size"), F.expr(f"percentile_approx(value, {middles}, {4 * n_steps}) AS steps"))
+        .selectExpr("position", "size", "explode(steps) AS value")
+    )
+    in_order = "PARTITION BY position ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING"
+    reached = f"sum(size) OVER ({in_order} AND CURRENT ROW) / sum(size) OVER ({in_order} AND UNBOUNDED FOLLOWING)"
+    estimates = [F.expr(f"min(if(reached >= {sql_text.double(p)}, value, NULL))") for p in probabilities]
+    ranked = steps.withColumn("reached", F.expr(reached)).groupBy("position")
+    found = {at: (n, values) for at, n, *values in ranked.agg(F.expr(f"sum(size) DIV {n_steps}"), *estimates).collect()}
     return {name: found.get(position, (0, [None] * len(probabilities))) for position, name in enumerate(columns)}
 
 
@@ -40,15 +54,10 @@ def frequent_values(
     # A sketch that tracks m items is off by less than 3 * total / m, which is here half the allowed error.
     tracked = math.ceil(6 / error)
     cutoff = min_share - error / 2
-    partial_sketches = (
-        stack_texts(df, columns)
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("position", "merge_group")
-        .agg(
-            F.count("*").alias("total"),
-            F.expr(f"approx_top_k_accumulate(value, {tracked}) AS items"),
-            F.hll_sketch_agg(F.xxhash64("value"), DISTINCT_SKETCH_BITS).alias("hashes"),
-        )
+    partial_sketches = _in_merge_groups(stack_texts(df, columns)).agg(
+        F.count("*").alias("total"),
+        F.expr(f"approx_top_k_accumulate(value, {tracked}) AS items"),
+        F.hll_sketch_agg(F.xxhash64("value"), DISTINCT_SKETCH_BITS).alias("hashes"),
     )
     most = math.ceil(1 / (min_share - error))
     sketches = partial_sketches.groupBy("position").agg(
@@ -58,3 +67,8 @@ def frequent_values(
     )
     listed = sketches.selectExpr("*", "inline(top) AS (value, approx_n)").where(f"approx_n >= {cutoff}D * total")
     return listed.select(name_at(columns).alias("column_name"), "value", "total", "approx_n", "approx_distinct")
+
+
+def _in_merge_groups(stacked: DataFrame) -> GroupedData:
+    group = F.expr(f"spark_partition_id() DIV {PARTITIONS_PER_MERGE}")
+    return stacked.withColumn("merge_group", group).groupBy("position", "merge_group")

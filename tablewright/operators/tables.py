@@ -113,4 +113,4 @@ def name_at(names: Sequence[str], position: str = "position") -> Column:
 
 def number_at(numbers: Iterable[float | None], position: str = "position") -> Column:
     """For stacked rows: the entry of ``numbers`` at the row's position."""
-    return F.expr(f"double(get({sql_text.doubles(numbers)}, {quote(position)}))")
+    return F.expr(f"get({sql_text.doubles(numbers)}, {quote(position)})")

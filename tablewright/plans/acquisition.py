@@ -74,9 +74,11 @@ def acquire_property_sales(
 
     The extract is kept as CSV in ``cache_dir``, and a later run with that folder reads no source.
     """
-    location = cache_dir or new_folder(spark, "extract_cache")
-    extract = read_through(spark, location, lambda: PropertySources.read(spark, data_dir).extract(year), refresh=refresh)
-    return extract.rows
+
+    def from_sources() -> DataFrame:
+        return PropertySources.read(spark, data_dir).extract(year)
+
+    return read_through(spark, cache_dir or new_folder(spark, "extract_cache"), from_sources, refresh=refresh).rows
 
 
 def cached_source(spark: SparkSession, data_dir: str, *, cache_dir: str | None = None) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import correlation, distributions, histograms
 from tablewright.operators.missing import fill_constants
-from tablewright.operators.tables import name_at, other_columns, stack_numbers
+from tablewright.operators.tables import name_at, numeric_columns, other_columns, stack_numbers
 from tablewright.plans.cleaning import clean_sales
 from tablewright.plans.features import ROLL_TARGET, with_roll_features
 from tablewright.plans.valuation import HOME_TARGET
-from tablewright.sources.catalog import FLOWERS, PROPERTIES, read_table
+from tablewright.sources.catalog import CUSTOMERS, FLOWERS, PROPERTIES, read_keyed, read_table
 
 CHARTED_COLUMNS = ("finished_area", "lot_area", "build_year", "bedroomcnt", "assessmentyear", "poolcnt")
 CONTINUOUS_FEATURES = ("square_feet", "lot_size_sqft", "year_built", "lat", "long")
@@ -38,6 +38,14 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes.select(name_at(list(categories)).alias("category"), *other_columns(boxes, ["position"]))
 
 
+def customer_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of each numeric customer attribute, to spot outliers before clustering."""
+    customers = read_keyed(spark, data_dir, CUSTOMERS)
+    attributes = numeric_columns(customers.rows, [customers.key])
+    boxes = distributions.box_stats(stack_numbers(customers.rows, attributes), "value", ["position"])
+    return boxes.select(name_at(attributes).alias("column_name"), *other_columns(boxes, ["position"]))
+
+
 def letter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letter values of property value in each county."""
     return distributions.letter_values(read_table(spark, data_dir, PROPERTIES), ROLL_TARGET, ["fips"])
@@ -83,6 +91,7 @@ JOBS = [
     histogram,
     target_distribution,
     box_stats,
+    customer_box_stats,
     letter_values,
     group_density,
     category_profiles,

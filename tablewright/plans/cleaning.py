@@ -137,8 +137,8 @@ def clean_sales(spark: SparkSession, data_dir: str, cache_dir: str | None = None
     sources = PropertySources.read(spark, data_dir)
     parcels = join_lookups(sources.properties, sources.code_tables)
     bits = FillBits([*other_columns(sources.sales, [PARCEL]), *parcels.columns, "month_sold"])
-    narrow_parcels = normalize_gaps(spread(_narrow(normalize_empty_text(parcels), bits), PARCEL, like=sources.properties))
-    return _clean(latest_sales_of(narrow_parcels, count_copies(sources.sales)), bits, strict)
+    narrow_parcels = spread(_narrow(normalize_empty_text(parcels), bits), PARCEL, like=sources.properties)
+    return _clean(latest_sales_of(normalize_gaps(narrow_parcels), count_copies(sources.sales)), bits, strict)
 
 
 def split_and_impute(homes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -78,13 +78,13 @@ def impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Encode each parcel's city as 0/1 columns, store them, and return which column is set for each parcel."""
-    cities = read_table(spark, data_dir, PROPERTIES).selectExpr(PARCEL, "regionidcity AS city_id")
-    encoder = encoding.fit_one_hot(cities, "city_id")
-    output_folder(spark, output_dir, "city_indicators").write(encoder.transform(spread(cities, PARCEL)))
-    return cities.withColumn("hot_position", encoder.hot_position()).select(
+    """Store the roll with its city encoded as 0/1 columns, and return which column is set for each parcel."""
+    roll = read_table(spark, data_dir, PROPERTIES)
+    encoder = encoding.fit_one_hot(roll, "regionidcity", prefix="city_id_")
+    output_folder(spark, output_dir, "encoded_properties").write(encoder.transform(spread(roll, PARCEL)))
+    return roll.withColumn("hot_position", encoder.hot_position()).select(
         PARCEL,
-        "city_id",
+        F.col("regionidcity").alias("city_id"),
         name_at([None, *encoder.indicators], "hot_position").alias("hot_column"),
         "hot_position",
         F.lit(len(encoder.indicators)).alias("n_indicators"),

@@ -12,7 +12,16 @@ from tablewright.operators.quantiles import column_quantiles
 from tablewright.operators.tables import categorical_columns, numeric_columns, union_all
 from tablewright.plans.acquisition import PARCEL, SALE_DATE, PropertySources
 from tablewright.plans.cleaning import SALE_KEY, clean_sales
-from tablewright.sources.catalog import CUSTOMERS, FLOWERS, KEYS, POINTS, PROPERTIES, SALES, read_table, read_tables
+from tablewright.sources.catalog import (
+    CUSTOMERS,
+    FLOWERS,
+    POINTS,
+    PROPERTIES,
+    SALES,
+    key_columns,
+    read_table,
+    read_tables,
+)
 from tablewright.sources.literal import small_table
 from tablewright.sources.versions import write_outputs
 from tablewright.sources.workspace import spread
@@ -26,19 +35,19 @@ def table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.table_totals(roll, "assessed_value", n_with_pool=number("poolcnt") > 0)
 
 
-def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the roll with its position, type, kind and number of values."""
-    return profiling.schema_profile(read_table(spark, data_dir, PROPERTIES))
+def schema_profile(spark: SparkSession, data_dir: str, *, table: str = PROPERTIES) -> DataFrame:
+    """Every column of a source table with its position, type, kind and number of values."""
+    return profiling.schema_profile(read_table(spark, data_dir, table))
 
 
-def column_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps in each column of the roll."""
-    return profiling.column_nulls(read_table(spark, data_dir, PROPERTIES))
+def column_nulls(spark: SparkSession, data_dir: str, *, table: str = PROPERTIES) -> DataFrame:
+    """The gaps in each column of a source table."""
+    return profiling.column_nulls(read_table(spark, data_dir, table))
 
 
-def row_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps of each parcel, worst first."""
-    return profiling.row_nulls(read_table(spark, data_dir, PROPERTIES), [PARCEL])
+def row_nulls(spark: SparkSession, data_dir: str, *, table: str = PROPERTIES) -> DataFrame:
+    """The gaps in each row of a source table, worst first."""
+    return profiling.row_nulls(read_table(spark, data_dir, table), key_columns(table))
 
 
 def row_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +59,7 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """A validation gate: the rows of each table that repeat another, also under a different key."""
     names = [SALES, CUSTOMERS, FLOWERS, POINTS]
     return union_all(
-        profiling.duplicate_count(table, [KEYS[name]] if name in KEYS else []).select(
-            F.lit(name).alias("table_name"), "*"
-        )
+        profiling.duplicate_count(table, key_columns(name)).select(F.lit(name).alias("table_name"), "*")
         for name, table in zip(names, read_tables(spark, data_dir, names))
     )
 
@@ -68,15 +75,15 @@ def group_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.group_max(read_table(spark, data_dir, SALES), [PARCEL], [SALE_DATE, "logerror"])
 
 
-def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of every numeric attribute of the roll."""
-    roll = read_table(spark, data_dir, PROPERTIES)
-    return profiling.describe(roll, numeric_columns(roll, [PARCEL]))
+def describe_numeric(spark: SparkSession, data_dir: str, *, table: str = PROPERTIES) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of every numeric attribute of a source table."""
+    rows = read_table(spark, data_dir, table)
+    return profiling.describe(rows, numeric_columns(rows, key_columns(table)))
 
 
-def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequency and rank of every value in every text column of the roll."""
-    return profiling.value_counts(read_table(spark, data_dir, PROPERTIES))
+def value_counts(spark: SparkSession, data_dir: str, *, table: str = PROPERTIES) -> DataFrame:
+    """The frequency and rank of every value in every text column of a source table."""
+    return profiling.value_counts(read_table(spark, data_dir, table))
 
 
 def quantiles(
@@ -99,7 +106,9 @@ def approx_quantiles(
     roll = spread(read_table(spark, data_dir, PROPERTIES), PARCEL)
     probabilities = [percent / 100 for percent in percents]
     sketched = sketches.approx_quantiles(roll, numeric_columns(roll, [PARCEL]), probabilities, rank_error)
-    rows = [(name, percent, n, value) for name, (n, values) in sketched.items() for percent, value in zip(percents, values)]
+    rows = [
+        (name, percent, n, value) for name, (n, values) in sketched.items() for percent, value in zip(percents, values)
+    ]
     return small_table(spark, rows, "column_name string, percent int, n bigint, value double")
 
 
@@ -122,6 +131,11 @@ def table_summary(
     return profiling.summarize(homes, [PARCEL])
 
 
+def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full profile of the customers in one table, as a first look before they are prepared."""
+    return profiling.summarize(read_table(spark, data_dir, CUSTOMERS), key_columns(CUSTOMERS))
+
+
 JOBS = [
     table_totals,
     schema_profile,
@@ -137,4 +151,5 @@ JOBS = [
     approx_quantiles,
     approx_value_counts,
     table_summary,
+    customer_summary,
 ]

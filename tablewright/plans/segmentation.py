@@ -162,6 +162,13 @@ def kmeans_sweep(
     return kmeans.assign_many(points, models, "variant", ["point_id"], columns)
 
 
+def points_elbow(spark: SparkSession, data_dir: str, *, max_k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Clusters of the scaled points for every k, with the inertia that shows how many groups the sheet holds."""
+    points, variants = _raw_and_scaled(read_table(spark, data_dir, POINTS), ["x", "y"])
+    models = fit_many(points, _sweep({"scaled": variants["scaled"]}, max_k), seed=seed)
+    return _sweep_table(spark, models, "variant", ["x", "y"])
+
+
 def kmeans_from_centres(spark: SparkSession, data_dir: str, *, k: int = 4) -> DataFrame:
     """Fully reproducible clusters of the scaled points, started from even steps along the diagonal."""
     points, variants = _raw_and_scaled(read_table(spark, data_dir, POINTS), ["x", "y"])
@@ -175,7 +182,9 @@ def kmeans_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.group_inertia(_located(read_table(spark, data_dir, PROPERTIES)), ["regionidcity"], LOCATION)
 
 
-def cluster_property_locations(spark: SparkSession, data_dir: str, *, k: int = 7, seed: int = DEFAULT_SEED) -> DataFrame:
+def cluster_property_locations(
+    spark: SparkSession, data_dir: str, *, k: int = 7, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Every parcel's location cluster, learned on train, for use as a feature."""
     parcels = split_by_key(_located(read_table(spark, data_dir, PROPERTIES)).select(PARCEL, *LOCATION), PARCEL)
     model = fit_kmeans(rows_of(parcels, TRAIN), LOCATION, k, seed=seed)
@@ -241,6 +250,7 @@ JOBS = [
     cluster_overlay,
     kmeans_elbow,
     kmeans_sweep,
+    points_elbow,
     kmeans_from_centres,
     kmeans_inertia,
     cluster_property_locations,

@@ -1,7 +1,13 @@
 -- Each customer beside the fences of the numeric attributes.
-SELECT *,
-       2.5 * quantile_cont(age, 0.75) OVER () - 1.5 * quantile_cont(age, 0.25) OVER () AS age_fence,
-       2.5 * quantile_cont(annual_income, 0.25) OVER () - 1.5 * quantile_cont(annual_income, 0.75) OVER () AS income_floor,
-       2.5 * quantile_cont(annual_income, 0.75) OVER () - 1.5 * quantile_cont(annual_income, 0.25) OVER () AS income_fence,
-       2.5 * quantile_cont(spending_score, 0.75) OVER () - 1.5 * quantile_cont(spending_score, 0.25) OVER () AS score_fence
-FROM mall_customers
+WITH quartiles AS (
+    SELECT quantile_cont(age, [0.25, 0.75]) AS ages,
+           quantile_cont(annual_income, [0.25, 0.75]) AS incomes,
+           quantile_cont(spending_score, [0.25, 0.75]) AS scores
+    FROM mall_customers
+)
+SELECT mall_customers.*,
+       ages[2] + 1.5 * (ages[2] - ages[1]) AS age_fence,
+       incomes[1] - 1.5 * (incomes[2] - incomes[1]) AS income_floor,
+       incomes[2] + 1.5 * (incomes[2] - incomes[1]) AS income_fence,
+       scores[2] + 1.5 * (scores[2] - scores[1]) AS score_fence
+FROM mall_customers, quartiles

@@ -6,7 +6,8 @@ WITH numbers AS (
     GROUP BY fips
     HAVING low < high
 ), grid AS (
-    SELECT fips, point::INTEGER AS point, bandwidth, low - 2 * bandwidth + point * (high - low + 4 * bandwidth) / 99 AS x
+    SELECT fips, point::INTEGER AS point, bandwidth,
+           low - 2 * bandwidth + point * (high - low + 4 * bandwidth) / 99 AS x
     FROM spreads, range(100) AS points (point)
 ), curves AS (
     SELECT grid.*, avg(exp(-pow((x - value) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()))) AS density

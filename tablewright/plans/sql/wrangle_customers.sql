@@ -5,7 +5,8 @@ WITH dense AS (
     FROM mall_customers
 ), narrowed AS (
     SELECT customer_id, if(keep_gender, gender, NULL) AS gender, if(keep_age, age, NULL) AS age,
-           if(keep_income, annual_income, NULL) AS annual_income, if(keep_score, spending_score, NULL) AS spending_score,
+           if(keep_income, annual_income, NULL) AS annual_income,
+           if(keep_score, spending_score, NULL) AS spending_score,
            keep_gender::INTEGER + keep_age::INTEGER + keep_income::INTEGER + keep_score::INTEGER AS width
     FROM mall_customers, dense
 ), kept AS (

@@ -162,7 +162,9 @@ def predict_property_values(
     return stored["predictions"]
 
 
-def score_saved_model(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, retrain: bool = True) -> DataFrame:
+def score_saved_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, retrain: bool = True
+) -> DataFrame:
     """Train on the sold parcels, save the model, and value every unsold parcel with the reloaded copy.
 
     With ``retrain`` off, the model that an earlier run saved in ``output_dir`` is used as it is.

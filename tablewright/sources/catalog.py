@@ -77,6 +77,11 @@ class KeyedRows:
         return self.rows.where(column(self.key) == value)
 
 
+def key_columns(table: str) -> list[str]:
+    """The table's key, if it has one."""
+    return [KEYS[table]] if table in KEYS else []
+
+
 def declared_types(table: str) -> dict[str, str]:
     return dict(field.split() for field in SCHEMAS[table].split(","))
 

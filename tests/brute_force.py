@@ -160,7 +160,8 @@ def quantile_levels(values: np.ndarray, train: np.ndarray) -> np.ndarray:
 def split_sizes(n: int) -> dict[str, int]:
     test = math.ceil(n / 5)
     validate = math.ceil((n - test) / 4)
-    return {name: size for name, size in {"train": n - test - validate, "validate": validate, "test": test}.items() if size}
+    sizes = {"train": n - test - validate, "validate": validate, "test": test}
+    return {name: size for name, size in sizes.items() if size}
 
 
 def check_largest_remainder(votes: pd.Series, seats: pd.Series) -> None:

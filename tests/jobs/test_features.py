@@ -49,7 +49,7 @@ def test_prepare_for_modeling_imputes_from_train_and_stores_each_split(spark, da
 
 def test_one_hot_stores_the_indicator_columns(spark, rough_dir, tmp_path):
     described = features.one_hot(spark, rough_dir, output_dir=tmp_path).toPandas().set_index("parcelid")
-    stored = output_folder(spark, tmp_path, "city_indicators").read().toPandas().set_index("parcelid")
+    stored = output_folder(spark, tmp_path, "encoded_properties").read().toPandas().set_index("parcelid")
     expected = pd.get_dummies(described.city_id.astype("Int64"), prefix="city_id", drop_first=True, dtype="int32")
     pd.testing.assert_frame_equal(stored.filter(like="city_id_").sort_index(), expected.sort_index())
 

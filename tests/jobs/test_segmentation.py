@@ -99,6 +99,13 @@ def test_customer_elbow(spark, data_dir):
     check_sweep(result, "variant", {"raw": raw, "scaled": minmax(raw, raw)})
 
 
+def test_points_elbow(spark, data_dir):
+    raw = points_of(stated(data_dir, "xy_points"), "xy")
+    result = segmentation.points_elbow(spark, data_dir).toPandas()
+    assert len(result) == sum(range(2, 11))
+    check_sweep(result, "variant", {"scaled": minmax(raw, raw)})
+
+
 def test_kmeans_scaling_comparison(spark, data_dir):
     raw = points_of(stated(data_dir, "mall_customers"), AGE_AND_INCOME)
     result = segmentation.kmeans_scaling_comparison(spark, data_dir).toPandas()
@@ -114,7 +121,8 @@ def test_kmeans_scaling_comparison(spark, data_dir):
 def test_kmeans_sweep(spark, data_dir):
     sheet = stated(data_dir, "xy_points").dropna().sort_values("point_id")
     raw = points_of(sheet, "xy")
-    clusterings = segmentation.kmeans_sweep(spark, data_dir).toPandas().sort_values("point_id").groupby(["variant", "k"])
+    result = segmentation.kmeans_sweep(spark, data_dir).toPandas()
+    clusterings = result.sort_values("point_id").groupby(["variant", "k"])
     assert list(clusterings.groups) == [(variant, k) for variant in ("raw", "scaled") for k in (2, 3, 4)]
     for (variant, k), rows in clusterings:
         points = raw if variant == "raw" else minmax(raw, raw)
@@ -124,8 +132,9 @@ def test_kmeans_sweep(spark, data_dir):
 
 
 def test_kmeans_sweep_reads_a_sheet_export(spark, tiny_dir, tmp_path):
-    (tmp_path / "sheet.csv").write_bytes(b"east,north\r\n0,0\r\n0,2\r\n10,0\r\n,5\r\n10,2.0\r\n")
-    result = segmentation.kmeans_sweep(spark, tiny_dir, columns=["east", "north"], max_k=2, csv_path=tmp_path / "sheet.csv")
+    sheet = tmp_path / "sheet.csv"
+    sheet.write_bytes(b"east,north\r\n0,0\r\n0,2\r\n10,0\r\n,5\r\n10,2.0\r\n")
+    result = segmentation.kmeans_sweep(spark, tiny_dir, columns=["east", "north"], max_k=2, csv_path=sheet)
     expected = [(1, 0, 0, 0, 0, 1), (2, 0, 2, 0, 0, 1), (3, 10, 0, 1, 10, 1), (5, 10, 2, 1, 10, 1)]
     assert_rows(result.where("variant = 'raw'").drop("variant", "k"), expected)
 

@@ -1,5 +1,7 @@
 """Hypothesis tests, trend lines and sketches against direct computation on the same rows."""
 
+from itertools import product
+
 import numpy as np
 
 from tablewright.plans import charts, profiles, screening, significance
@@ -41,7 +43,8 @@ def test_anova_by_category(spark, data_dir):
     expected = []
     for category in ("fips", "regionidcity", "regionidzip", "month"):
         rows = sales.dropna(subset=category)
-        expected.append((category, len(rows), rows[category].nunique(), *brute_force.anova(rows.logerror, rows[category])))
+        levels = rows[category]
+        expected.append((category, len(rows), levels.nunique(), *brute_force.anova(rows.logerror, levels)))
     assert_rows(significance.anova_by_category(spark, data_dir), expected)
 
 
@@ -63,7 +66,7 @@ def test_feature_trends(spark, data_dir):
 def test_approx_quantiles_keep_their_rank_error(spark, data_dir):
     numbers = stated(data_dir, "roll_numbers").dropna().groupby("column_name").value
     result = profiles.approx_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in result) == [(name, p) for name in sorted(numbers.groups) for p in (1, 25, 50, 75, 99)]
+    assert sorted(row[:2] for row in result) == sorted(product(numbers.groups, [1, 25, 50, 75, 99]))
     for name, percent, n, value in result:
         values = numbers.get_group(name).to_numpy()
         assert n == len(values)
@@ -91,7 +94,8 @@ def test_approx_value_counts_keep_their_bounds(spark, data_dir):
     for name, exact in stated(data_dir, "value_counts").groupby("column_name"):
         counts, total = exact.set_index("value").n, exact.n.sum()
         rows = listed[listed.column_name == name].set_index("value")
-        assert set(counts.index[counts >= 0.005 * total]) <= set(rows.index) <= set(counts.index[counts >= 0.004 * total])
+        assert set(counts.index[counts >= 0.005 * total]) <= set(rows.index)
+        assert set(rows.index) <= set(counts.index[counts >= 0.004 * total])
         assert all(rows.total == total)
         assert all(abs(rows.approx_n - counts[rows.index]) <= 0.001 * total)
         assert all(abs(rows.approx_distinct - len(counts)) <= max(1, 0.05 * len(counts)))

@@ -137,7 +137,8 @@ def test_the_whole_study_predicts_with_the_best_model_on_validate(spark, data_di
 def test_a_saved_model_values_every_unsold_parcel(spark, data_dir, tmp_path):
     sold = set(stated(data_dir, "sales").parcelid.dropna())
     rows = stated(data_dir, "roll")
-    rows = rows.assign(has_pool=rows.poolcnt.fillna(0), county_orange=rows.fips == 6059, county_ventura=rows.fips == 6111)
+    rows["has_pool"] = rows.poolcnt.fillna(0)
+    rows = rows.assign(county_orange=rows.fips == 6059, county_ventura=rows.fips == 6111)
     trained_on = rows.parcelid.isin(sold) & rows[[*ROLL_FEATURES, ROLL_TARGET]].notna().all(axis=1)
     problem = Problem.of(rows.assign(split=np.where(trained_on, "train", "")), ROLL_FEATURES, ROLL_TARGET)
     values = zip(rows.parcelid, problem.fitted(problem.x))

@@ -35,7 +35,7 @@ ROWS_WITHOUT_DATA = {
     **dict.fromkeys(["cleaning_funnel", "fit_ols"], 9),
     **dict.fromkeys(["schema_profile", "column_nulls"], 41),
     **{"holdout_report": 2, "pearson_test": 7, "feature_selection_curve": 16, "fit_lasso": 36},
-    **{"describe_numeric": 37, "quantiles": 42, "approx_quantiles": 185, "table_summary": 229},
+    **{"describe_numeric": 37, "quantiles": 42, "approx_quantiles": 185, "table_summary": 229, "customer_summary": 36},
 }
 
 
@@ -71,8 +71,9 @@ def test_cleaning_names_an_absent_column(spark, tiny_dir):
 def test_deliveries_merge_to_the_latest_sales_in_any_order(spark, rough_dir, tmp_path):
     sales = read_table(spark, rough_dir, SALES)
     for step, condition in enumerate([">= '2017-07'", "< '2017-07'", ">= '2017-07'"]):
-        sales.where(f"transactiondate {condition}").write.parquet(str(tmp_path / f"delivery{step}"))
-        merged = deliveries.merge_new_sales(spark, rough_dir, delivery=tmp_path / f"delivery{step}", output_dir=tmp_path)
+        delivery = str(tmp_path / f"delivery{step}")
+        sales.where(f"transactiondate {condition}").write.parquet(delivery)
+        merged = deliveries.merge_new_sales(spark, rough_dir, delivery=delivery, output_dir=tmp_path)
     extract = sql.statement("acquire_property_sales")
     assert_matches_sql(merged, rough_dir, f"SELECT {', '.join(merged.columns)} FROM ({extract})")
 

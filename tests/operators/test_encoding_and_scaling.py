@@ -14,7 +14,8 @@ def test_one_hot_leaves_out_the_first_level(table):
 
 
 def test_numeric_levels_sort_as_numbers_and_may_name_their_columns_alone(table):
-    assert encoding.fit_one_hot(table("city bigint", [10, 9, 2**40]), "city", prefix="").indicators == ["10", str(2**40)]
+    encoder = encoding.fit_one_hot(table("city bigint", [10, 9, 2**40]), "city", prefix="")
+    assert encoder.indicators == ["10", str(2**40)]
 
 
 def test_one_level_gives_no_indicator_and_too_many_are_an_error(table):

@@ -1,5 +1,7 @@
 """Profiles of small, awkward and empty tables."""
 
+import pytest
+
 from tablewright.operators import profiling, sketches
 from tests.support import NAN, assert_rows
 
@@ -52,6 +54,9 @@ def test_frequent_values_among_far_more_values_than_the_sketch_tracks(spark):
     assert abs(row.approx_distinct - 396_442) <= 0.05 * 396_442
 
 
-def test_approximate_quantiles_keep_their_rank_error_over_many_partitions(spark):
-    [row] = sketches.approx_quantiles(spark.range(0, 300_000, 1, 150), ["id"], [0.01, 0.5, 0.99]).collect()
-    assert all(abs(value - rank) <= 300 for value, rank in zip(row.quantiles, [3000, 150_000, 297_000]))
+def test_approximate_quantiles_keep_their_rank_error_over_many_merges(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "PARTITIONS_PER_MERGE", 7)
+    df = spark.range(0, 300_000, 1, 60).selectExpr("id", "id * 7919 % 300000 AS shuffled")
+    for n, values in sketches.approx_quantiles(df, df.columns, [0, 0.01, 0.5, 0.99, 1]).values():
+        assert n == 300_000
+        assert values == pytest.approx([0, 3000, 150_000, 297_000, 299_999], abs=300)

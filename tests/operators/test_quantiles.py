@@ -44,7 +44,8 @@ def test_hard_distributions_over_several_scans(table, small_cells):
     }
     df = table(", ".join(f"{name} double" for name in columns), zip(*columns.values()))
     for name, found in column_quantiles(df, list(columns), PROBABILITIES).items():
-        np.testing.assert_allclose([found.at(p) for p in PROBABILITIES], np.quantile(columns[name], PROBABILITIES), 1e-14)
+        expected = np.quantile(columns[name], PROBABILITIES)
+        np.testing.assert_allclose([found.at(p) for p in PROBABILITIES], expected, rtol=1e-14)
 
 
 def test_integers_beyond_double_precision_stay_exact(table, small_cells):

@@ -21,7 +21,8 @@ def test_pearson_test_and_its_undefined_cases(table):
 
 
 def test_f_scores_put_a_perfect_feature_first_and_the_later_of_a_tie_ahead(table):
-    df = table("y int, x int", [(1, 1), (3, 2), (2, 3), (4, 4)]).selectExpr("*", "5 flat", "x / 7 twin", "y / 3 perfect")
+    df = table("y int, x int", [(1, 1), (3, 2), (2, 3), (4, 4)])
+    df = df.selectExpr("*", "5 AS flat", "x / 7 AS twin", "y / 3 AS perfect")
     scores = selection.f_scores(df, ["x", "flat", "twin", "perfect"], "y")
     assert_rows(scores.items(), [("perfect", math.inf), ("twin", 32 / 9), ("x", 32 / 9), ("flat", 0)], ordered=True)
 
@@ -31,7 +32,8 @@ def test_compare_levels_ignores_other_levels(table):
     test = anova.compare_levels(df, "pool", [1, 0], "y")
     assert (test.sizes, test.means, test.f_stat) == ({1: 2, 0: 2}, {1: 6, 0: 2}, 8)
     assert test.p_value == pytest.approx(0.105573, abs=1e-6)
-    assert anova.compare_levels(df, "pool", [1, 5], "y") == anova.LevelComparison({1: 2, 5: 0}, {1: 6, 5: None}, None, None)
+    one_sided = anova.compare_levels(df, "pool", [1, 5], "y")
+    assert one_sided == anova.LevelComparison({1: 2, 5: 0}, {1: 6, 5: None}, None, None)
 
 
 def test_anova_is_undefined_with_one_group_or_no_variation(table):
@@ -52,7 +54,8 @@ def test_anova_from_partial_moments_keeps_its_precision_under_a_large_offset(spa
 
 def test_the_two_kinds_of_r2_differ_and_a_tie_does_not_beat_the_baseline(table):
     errors = metrics.error_table(table("y int, yhat int", [(1, 2), (2, 2), (3, 4), (None, 9)]), "y", "yhat")
-    assert_rows(errors.select("n", "sse", "ess", "tss", "r2", "explained_ratio", "beats"), [(3, 2, 4, 6, 0, 2 / 3, False)])
+    assert_rows(errors.select("n", "sse", "ess", "tss"), [(3, 2, 4, 6)])
+    assert_rows(errors.select("r2", "explained_ratio", "beats"), [(0, 2 / 3, False)])
 
 
 def test_r2_of_a_constant_target_and_of_missing_predictions(table):
@@ -94,10 +97,12 @@ def test_letter_values_deepen_with_each_doubling(spark):
 def test_density_is_exact_far_into_the_tails(table):
     values = np.append(np.random.default_rng(6).normal(size=3000), 40.0)
     rows = [("varied", value) for value in values] + [("constant", 1.0)] * 3 + [("single", 1.0)]
-    curve = distributions.density_curves(table("kind string, v double", rows), "v", ["kind"]).toPandas().sort_values("point")
+    curves = distributions.density_curves(table("kind string, v double", rows), "v", ["kind"])
+    curve = curves.toPandas().sort_values("point")
     bandwidth = values.std(ddof=1) * len(values) ** -0.2
     grid = np.linspace(values.min() - 2 * bandwidth, values.max() + 2 * bandwidth, 100)
-    exact = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
+    z = (grid[:, None] - values) / bandwidth
+    exact = np.exp(-z * z / 2).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
     assert set(curve.kind) == {"varied"}
     np.testing.assert_allclose(curve.x, grid, rtol=1e-11)
     np.testing.assert_allclose(curve.density, np.where(exact < 1e-12 * exact.max(), 0, exact), rtol=1e-11)

@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 from tablewright.sources.catalog import CODE_TABLES, KEYS, SALES, SCHEMAS
 
 # Awkward and malformed texts, made up for the tests.
-ODD_TEXTS = ["", " ", "　\t", "​", "null", "N/A", "007", ' padded "quote" ', "a,b\\", "one\r\ntwo\nthree\r", "#é"]
-ODD_DATES = ["2017-02-30", "2017-1", "2017-13-01", "2017-06-15 ", "2017-x1-01", "2017-9-9", "0000-01-01", "0001-01-01", ""]
+ODD_TEXTS = ["", " ", "\u3000\t", "\u200b", "null", "N/A", "007", ' a "quote" ', "a,b\\", "one\r\ntwo\nthree\r", "#é"]
+ODD_DATES = ["", "2017-02-30", "2017-1", "2017-13-01", "2017-06-15 ", "2017-x1-01", "2017-9-9"]
+ODD_DATES += ["0000-01-01", "0001-01-01"]
 DAMAGE_RATE = 0.01
 FILES_PER_TABLE = 3
 

@@ -16,7 +16,7 @@ def round_trip(df, folder) -> list[tuple]:
 
 def test_any_text_survives(table, tmp_path):
     # Pieces of deliberately troublesome text, made up for the test.
-    pieces = [*"\"',\\\n\r\t #aé　﻿\x00\x1c \x85😀", "\r\n", "null", "N/A", "007"]
+    pieces = [*"\"',\\\n\r\t #aé\u3000\ufeff\x00\x1c \x85😀", "\r\n", "null", "N/A", "007"]
     dice = random.Random(2)
 
     def text() -> str:

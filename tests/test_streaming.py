@@ -45,9 +45,10 @@ def test_latest_sales(spark, inbox, deliver, tmp_path, monkeypatch):
         return stream_latest_sales(spark, inbox=inbox, output_dir=tmp_path / "out", files_per_batch=1)
 
     assert run().isEmpty()
-    deliver(SCHEMAS[SALES], [(1, 0.0, "2017-05-01"), (2, NAN, "2017-03-01"), (3, 0.5, "2017-01-01"), (None, 1.0, "2017-05-01")])
+    deliver(SCHEMAS[SALES], [(1, 0.0, "2017-05-01"), (2, NAN, "2017-03-01"), (3, 0.5, "2017-01-01")])
     assert run().count() == 3
-    deliver(SCHEMAS[SALES], [(1, -0.0, "2017-05-01"), (1, 0.3, "2017-05-01"), (2, None, "2017-03-01"), (3, 0.7, "2017-02-01")])
+    deliver(SCHEMAS[SALES], [(1, -0.0, "2017-05-01"), (1, 0.3, "2017-05-01"), (2, None, "2017-03-01")])
+    deliver(SCHEMAS[SALES], [(3, 0.7, "2017-02-01"), (None, 1.0, "2017-05-01")])
     deliver(SCHEMAS[SALES], [(1, 9.0, "2017-04-30"), (2, 9.0, "2018-01-01"), (3, 0.6, "2017-01-01")])
     stop_once_after(monkeypatch, LatestRowsTable, "upsert")
     with pytest.raises(Exception, match="stopped on purpose"):
@@ -63,7 +64,8 @@ def test_error_metrics(spark, table, inbox, deliver, tmp_path, monkeypatch, no_b
 
     deliver(SCHEMAS[SALES], [(1, 3.0, "2017-05-01"), (2, 1.0, "2018-02-28"), (9, 1.0, "2017-05-01")])
     assert run().count() == 2
-    deliver(SCHEMAS[SALES], [(1, 3.0, "2017-05-01"), (1, -4.0, "2017-05-31"), (1, NAN, "2017-05-02"), (1, 1.0, "2017-02-30")])
+    unusable = [(1, NAN, "2017-05-02"), (1, 1.0, "2017-02-30")]
+    deliver(SCHEMAS[SALES], [(1, 3.0, "2017-05-01"), (1, -4.0, "2017-05-31"), *unusable])
     stop_once_after(monkeypatch, ErrorMonitor, "add_batch")
     with pytest.raises(Exception, match="stopped on purpose"):
         run()
@@ -81,7 +83,8 @@ def test_column_profile(spark, inbox, deliver, tmp_path):
     deliver(schema, [(1, 1.0, 4, None, "a")])
     assert_rows(run().where("column_name = 'x'"), [("x", 1, 0, 1, None, 1, 1)])
     deliver(schema, [(2, NAN, 4, None, "b"), (3, 2.0, 4, None, "c"), (4, 6.0, None, None, "d")])
-    expected = [("x", 3, 1, 3, statistics.stdev([1, 2, 6]), 1, 6), ("constant", 3, 1, 4, 0, 4, 4), ("empty", 0, 4, *[None] * 4)]
+    varying = ("x", 3, 1, 3, statistics.stdev([1, 2, 6]), 1, 6)
+    expected = [varying, ("constant", 3, 1, 4, 0, 4, 4), ("empty", 0, 4, *[None] * 4)]
     assert_rows(run(), expected)
     assert_rows(run(), expected)
 
