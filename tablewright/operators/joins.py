@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from tablewright.functions import sql_text
 from tablewright.functions.scalars import column
 from tablewright.functions.sql_text import quote, quoted
-from tablewright.operators.sketches import frequent_values
+from tablewright.operators.sketches import heavy_hitters
 from tablewright.operators.tables import move_to_front
 from tablewright.sources.workspace import checkpoint, estimated_bytes
 
@@ -61,7 +61,7 @@ def attach(rows: DataFrame, per_group: Pinned, keys: Sequence[str], how: str = "
 
 
 def skew_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which a few keys may hold most of the ``facts``.
+    """An inner, left or semi join in which a few keys may hold most of the ``facts``.
 
     If Spark's size estimate lets it broadcast a side, no key is shuffled and the join is a plain one.
     """
@@ -76,11 +76,11 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], order: str | Column) -> Da
 
     A ranking window would send all rows of a hot key to one task. Here the maximum is combined
     before the shuffle, and the join back is on the key together with the order, so a hot key
-    spreads out and adaptive execution can split whatever ties remain.
+    spreads out. A large group of ties is salted.
     """
     ordered = df.withColumn("_order", column(order))
     greatest = ordered.groupBy(*quoted(keys)).agg(F.max("_order").alias("_order"))
-    return ordered.join(greatest, [*keys, "_order"], "left_semi").selectExpr(*quoted(df.columns))
+    return skew_join(ordered, greatest, [*keys, "_order"], "left_semi").drop("_order")
 
 
 def in_period(df: DataFrame, time: str, start: Any, end: Any) -> DataFrame:
@@ -118,14 +118,12 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     The salt is the input partition, which also spreads identical rows and is the same when a task
     is retried. Which keys count as hot affects the balance of the join, never its result.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"expected an inner or left join, got {how!r}")
     same_types = [f"try_cast({quote(key)} AS {left.schema[key].dataType.simpleString()})" for key in keys]
     fingerprint = f"xxhash64({', '.join(same_types)})"
-    hot = frequent_values(left.selectExpr(f"{fingerprint} AS key"), ["key"], HOT_SHARE, HOT_SHARE / 2).collect()
+    hot = heavy_hitters(left, fingerprint, HOT_SHARE)
     if not hot:
         return _join_on(left, right, keys, how, match_nulls=match_nulls)
-    is_hot = f"{fingerprint} IN ({', '.join(f'{row.value}L' for row in hot)})"
+    is_hot = f"{fingerprint} IN ({', '.join(f'{value}L' for value in hot)})"
     left = left.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() & {SALTS - 1}, 0)"))
     right = right.withColumn("_salt", F.expr(f"explode(if({is_hot}, sequence(0, {SALTS - 1}), array(0)))"))
     return _join_on(left, right, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
@@ -133,6 +131,8 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool) -> DataFrame:
     """The left columns in their order, then the right ones other than the keys."""
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"expected an inner, left or left_semi join, got {how!r}")
     twins = {key: f"_twin_{index}" for index, key in enumerate(keys)}
     # A null-safe comparison doubles the join key, so it is used only where a null can occur.
     match = " AND ".join(

@@ -37,9 +37,9 @@ def presence(df: DataFrame, columns: Sequence[str]) -> list[str]:
     return [sql_text.is_present(df.schema[name]) for name in columns]
 
 
-def values_per_row(df: DataFrame, columns: Sequence[str]) -> Column:
-    """How many of ``columns`` a row fills."""
-    return F.expr(sql_text.total([f"int({present})" for present in presence(df, columns)]))
+def gaps_per_row(df: DataFrame, columns: Sequence[str]) -> Column:
+    """How many of ``columns`` a row lacks."""
+    return F.expr(f"{len(columns)} - {sql_text.total([f'int({present})' for present in presence(df, columns)])}")
 
 
 def values_per_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -128,6 +128,12 @@ class FillBits:
         """SQL for how many of the columns a row filled."""
         return sql_text.total([f"bit_count({word} & {mask}L)" for word, mask in self._masks(columns).items()])
 
+    def tally(self, df: DataFrame) -> tuple[int, dict[str, int]]:
+        """The number of rows, and how many of them fill each column."""
+        sums = [f"count_if({self.all_filled([name])})" for name in self.columns]
+        n_rows, *fills = df.selectExpr("count(*)", *sums).first()
+        return n_rows, dict(zip(self.columns, fills))
+
     def _masks(self, columns: Sequence[str]) -> dict[str, int]:
         masks = defaultdict(int)
         for word, bit in (divmod(self.columns.index(name), 63) for name in columns):

@@ -10,7 +10,7 @@ from tablewright.functions.scalars import column, number
 from tablewright.functions.sql_text import quoted
 from tablewright.operators.histograms import Bins, count_bins
 from tablewright.operators.joins import attach, pin
-from tablewright.operators.missing import drop_missing, normalize_gaps, values_per_column, values_per_row
+from tablewright.operators.missing import drop_missing, gaps_per_row, normalize_gaps, values_per_column
 from tablewright.operators.quantiles import QUARTILES, column_quantiles
 from tablewright.operators.tables import (
     categorical_columns,
@@ -53,15 +53,21 @@ def column_nulls(df: DataFrame) -> DataFrame:
 def row_nulls(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The count and percentage of gaps in each row, worst first. Keys are shown but not counted."""
     attributes = other_columns(df, keys)
-    gaps = df.select(*quoted(keys), _gap_count(df, attributes))
-    return gaps.select("*", _gap_percent(attributes)).orderBy(F.desc("num_cols_missing"), *quoted(keys))
+    # A range sort reads its input twice, and the counts are far narrower than the table.
+    gaps = checkpoint(df.select(*quoted(keys), gaps_per_row(df, attributes).alias("num_cols_missing")))
+    return gaps.select("*", _gap_percent(len(attributes))).orderBy(F.desc("num_cols_missing"), *quoted(keys))
 
 
 def row_null_counts(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """How many rows have each number of gaps."""
     attributes = other_columns(df, keys)
-    counts = df.groupBy(_gap_count(df, attributes)).agg(F.count("*").alias("num_rows"))
-    return counts.select("num_cols_missing", _gap_percent(attributes), "num_rows")
+    return rows_per_gap_count(df, gaps_per_row(df, attributes), len(attributes))
+
+
+def rows_per_gap_count(df: DataFrame, gaps: Column, n_columns: int) -> DataFrame:
+    """``row_null_counts`` for rows whose gaps among ``n_columns`` are already counted."""
+    counts = df.groupBy(gaps.alias("num_cols_missing")).agg(F.count("*").alias("num_rows"))
+    return counts.select("num_cols_missing", _gap_percent(n_columns), "num_rows")
 
 
 def count_copies(df: DataFrame) -> DataFrame:
@@ -173,12 +179,8 @@ def _fill_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def _gap_count(df: DataFrame, attributes: Sequence[str]) -> Column:
-    return (len(attributes) - values_per_row(df, attributes)).alias("num_cols_missing")
-
-
-def _gap_percent(attributes: Sequence[str]) -> Column:
-    return F.expr(f"try_divide(100D * num_cols_missing, {len(attributes)}) AS percent_cols_missing")
+def _gap_percent(n_columns: int) -> Column:
+    return F.expr(f"try_divide(100D * num_cols_missing, {n_columns}) AS percent_cols_missing")
 
 
 def _frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -101,7 +101,8 @@ def _draw(purpose: str, keys: Sequence[str], seed: int) -> Column:
         raise ValueError("at least one key column is needed")
     # The hash skips nulls, so each key's place is hashed with it to tell (1, null) from (null, 1).
     placed_keys = ", ".join(f"{place}, {key}" for place, key in enumerate(quoted(keys)))
-    return F.expr(f"xxhash64('{purpose}', {seed}L, {placed_keys})")
+    # Numbers from 2^62 to 2^63 fall evenly into few of the log-scale cells that find the cut points.
+    return F.expr(f"shiftrightunsigned(xxhash64('{purpose}', {seed}L, {placed_keys}), 2) | {2**62}L")
 
 
 def _last_draws(df: DataFrame, draw: Column, sizes: Sequence[str]) -> list[Column]:

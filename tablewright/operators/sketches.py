@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewright.functions import sql_text
@@ -49,24 +49,41 @@ def frequent_values(
     Every value with ``min_share`` of the total is listed and none below ``min_share - error``.
     ``approx_n`` is within ``error * total`` of the true count.
     """
+    distinct = (
+        F.hll_sketch_agg(F.xxhash64("value"), DISTINCT_SKETCH_BITS).alias("hashes"),
+        F.hll_sketch_estimate(F.hll_union_agg("hashes")).alias("approx_distinct"),
+    )
+    listed = _frequent(stack_texts(df, columns), min_share, error, also=[distinct])
+    return listed.select(name_at(columns).alias("column_name"), "value", "total", "approx_n", "approx_distinct")
+
+
+def heavy_hitters(df: DataFrame, value: str, min_share: float) -> list:
+    """The values of a SQL expression that hold ``min_share`` of the rows, and possibly some that hold half of that."""
+    stacked = df.selectExpr(f"posexplode(array({value})) AS (position, value)")
+    return [row.value for row in _frequent(stacked, min_share, min_share / 2).select("value").collect()]
+
+
+def _frequent(
+    stacked: DataFrame, min_share: float, error: float, also: Sequence[tuple[Column, Column]] = ()
+) -> DataFrame:
+    """One row per position and frequent value. ``also`` adds aggregates, each as its first and second step."""
     if not 0 < error < min_share:
         raise ValueError(f"error must lie between 0 and min_share, got {error} and {min_share}")
     # A sketch that tracks m items is off by less than 3 * total / m, which is here half the allowed error.
     tracked = math.ceil(6 / error)
-    cutoff = min_share - error / 2
-    partial_sketches = _in_merge_groups(stack_texts(df, columns)).agg(
+    most = min(tracked, math.ceil(1 / (min_share - error)))
+    partial_sketches = _in_merge_groups(stacked).agg(
         F.count("*").alias("total"),
         F.expr(f"approx_top_k_accumulate(value, {tracked}) AS items"),
-        F.hll_sketch_agg(F.xxhash64("value"), DISTINCT_SKETCH_BITS).alias("hashes"),
+        *[first for first, _ in also],
     )
-    most = math.ceil(1 / (min_share - error))
     sketches = partial_sketches.groupBy("position").agg(
         F.sum("total").alias("total"),
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(items, {tracked}), {min(most, tracked)}) AS top"),
-        F.hll_sketch_estimate(F.hll_union_agg("hashes")).alias("approx_distinct"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(items, {tracked}), {most}) AS top"),
+        *[second for _, second in also],
     )
-    listed = sketches.selectExpr("*", "inline(top) AS (value, approx_n)").where(f"approx_n >= {cutoff}D * total")
-    return listed.select(name_at(columns).alias("column_name"), "value", "total", "approx_n", "approx_distinct")
+    listed = sketches.selectExpr("*", "inline(top) AS (value, approx_n)")
+    return listed.where(F.col("approx_n") >= (min_share - error / 2) * F.col("total"))
 
 
 def _in_merge_groups(stacked: DataFrame) -> GroupedData:

@@ -56,6 +56,10 @@ class PropertySources:
         sales, properties, *codes = read_tables(spark, data_dir, [SALES, PROPERTIES, *CODE_TABLES])
         return cls(sales, properties, {KEYS[name]: table for name, table in zip(CODE_TABLES, codes)})
 
+    def described_parcels(self) -> DataFrame:
+        """All properties with their code descriptions. Empty text is null."""
+        return normalize_empty_text(joins.join_lookups(self.properties, self.code_tables))
+
     def extract(self, year: int = STUDY_YEAR) -> DataFrame:
         """The year's latest sales with their property records and code descriptions. NaN and empty text are null."""
         sold = latest_sales_of(spread(self.properties, PARCEL), self.sales, year)

@@ -11,20 +11,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import extract_month, has_half_unit, in_degrees, indicator, recode, whole_units
 from tablewright.functions.sql_text import quoted
-from tablewright.operators.joins import join_lookups
-from tablewright.operators.missing import (
-    FillBits,
-    fill_constants,
-    fit_imputer,
-    normalize_empty_text,
-    normalize_gaps,
-    required_count,
-)
+from tablewright.operators.missing import FillBits, fill_constants, fit_imputer, normalize_gaps, required_count
 from tablewright.operators.outliers import fit_fences
 from tablewright.operators.profiling import count_copies
 from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TRAIN, report_split_sizes, rows_of, split_rows
 from tablewright.operators.tables import name_at, other_columns, require_columns
 from tablewright.plans.acquisition import PARCEL, SALE_DATE, PropertySources, acquire_property_sales, latest_sales_of
+from tablewright.session import concurrently
 from tablewright.sources.versions import output_folder
 from tablewright.sources.workspace import checkpoint, new_folder, spread
 
@@ -135,9 +128,9 @@ def clean_sales(spark: SparkSession, data_dir: str, cache_dir: str | None = None
     if cache_dir is not None:
         return clean_extract(acquire_property_sales(spark, data_dir, cache_dir=cache_dir), strict=strict)
     sources = PropertySources.read(spark, data_dir)
-    parcels = join_lookups(sources.properties, sources.code_tables)
+    parcels = sources.described_parcels()
     bits = FillBits([*other_columns(sources.sales, [PARCEL]), *parcels.columns, "month_sold"])
-    narrow_parcels = spread(_narrow(normalize_empty_text(parcels), bits), PARCEL, like=sources.properties)
+    narrow_parcels = spread(_narrow(parcels, bits), PARCEL, like=sources.properties)
     return _clean(latest_sales_of(normalize_gaps(narrow_parcels), count_copies(sources.sales)), bits, strict)
 
 
@@ -189,33 +182,17 @@ def _narrow(df: DataFrame, bits: FillBits) -> DataFrame:
 
 
 def _clean(sales: DataFrame, bits: FillBits, strict: bool) -> Cleaning:
-    """Derive everything that depends on one row alone, checkpoint that, and then learn the other rules from it."""
-    filled = fill_constants(sales, GAP_MEANINGS).withColumns(
-        {"airconditioningdesc": recode("airconditioningdesc", COOLING_TYPES), "month_sold": extract_month(SALE_DATE)}
-    )
-    columns = {name: derive(source) for name, (source, derive) in HOME_COLUMNS.items()} | county_flags()
-    columns |= {
-        "is_single_family": F.col("propertylandusedesc") == SINGLE_FAMILY,
-        "has_rooms": F.expr("bathroomcnt >= 1 AND bedroomcnt >= 1"),
-        "is_plausible": F.expr(f"regionidzip <= {MAX_ZIP_CODE} AND taxdelinquencyyear < {DELINQUENCY_LIMIT}"),
-        **{name: F.col(name) for name in ["copies", *bits.words]},
-    }
-    rows = checkpoint(bits.record(filled, [*NEEDED_COLUMNS, "month_sold"]).select(*columns.values()).toDF(*columns))
-
-    located = bits.all_filled(["latitude", "longitude"])
-    patterns = rows.groupBy(*bits.words).agg(
-        F.expr("sum(copies - 1) AS repeats"), F.expr(f"count_if({located} AND is_single_family) AS homes")
-    )
-    sums = ["repeats", "homes", *(f"if({bits.all_filled([name])}, homes, 0)" for name in bits.columns)]
-    totals = dict(patterns.selectExpr(f"posexplode(array({', '.join(sums)}))").groupBy("pos").sum("col").collect())
-    repeats, n_homes, *fills = (totals.get(position, 0) for position in range(len(sums)))
-    _check_repeats(repeats, strict)
+    """Checkpoint the distinct sales in cleaned form, then learn the rules that depend on all of them."""
+    rows = checkpoint(_in_cleaned_form(sales, bits))
+    located, single_family = F.expr(bits.all_filled(["latitude", "longitude"])), F.col("is_single_family")
+    checks = [lambda: bits.tally(rows.where(located & single_family)), lambda: _check_repeats(rows, strict)]
+    (n_homes, fills), _ = concurrently(rows.sparkSession, checks)
 
-    dense = [name for name, count in zip(bits.columns, fills) if count >= required_count(DENSE_COLUMN_SHARE, n_homes)]
+    dense = [name for name, count in fills.items() if count >= required_count(DENSE_COLUMN_SHARE, n_homes)]
     rules = {
-        "located": F.expr(located),
-        "single_family": F.col("is_single_family"),
-        "dense": F.expr(f"{bits.count_filled(dense)} >= {required_count(DENSE_ROW_SHARE, len(dense))}"),
+        "located": located,
+        "single_family": single_family,
+        "dense": F.expr(bits.count_filled(dense)) >= required_count(DENSE_ROW_SHARE, len(dense)),
         "complete": F.expr(bits.all_filled([name for name in SOURCE_COLUMNS if name != "buildingqualitytypeid"])),
         "rooms": F.col("has_rooms"),
         "plausible": F.col("is_plausible"),
@@ -224,7 +201,24 @@ def _clean(sales: DataFrame, bits: FillBits, strict: bool) -> Cleaning:
     return Cleaning(rows, rules | {"within_fences": ~fences.is_outlier()})
 
 
-def _check_repeats(repeats: int, strict: bool) -> None:
+def _in_cleaned_form(sales: DataFrame, bits: FillBits) -> DataFrame:
+    """Everything that depends on one row alone: its modelling columns, its fill bits and its simple checks."""
+    filled = fill_constants(sales, GAP_MEANINGS).withColumns(
+        {"airconditioningdesc": recode("airconditioningdesc", COOLING_TYPES), "month_sold": extract_month(SALE_DATE)}
+    )
+    columns = {
+        **{name: derive(source) for name, (source, derive) in HOME_COLUMNS.items()},
+        **county_flags(),
+        "is_single_family": F.col("propertylandusedesc") == SINGLE_FAMILY,
+        "has_rooms": F.expr("bathroomcnt >= 1 AND bedroomcnt >= 1"),
+        "is_plausible": F.expr(f"regionidzip <= {MAX_ZIP_CODE} AND taxdelinquencyyear < {DELINQUENCY_LIMIT}"),
+        **{name: F.col(name) for name in ["copies", *bits.words]},
+    }
+    return bits.record(filled, [*NEEDED_COLUMNS, "month_sold"]).select(*columns.values()).toDF(*columns)
+
+
+def _check_repeats(rows: DataFrame, strict: bool) -> None:
+    repeats = rows.selectExpr("coalesce(sum(copies - 1), 0)").first()[0]
     message = f"{repeats} rows of the extract repeat another row in full"
     if repeats and strict:
         raise RepeatedRowsError(message)

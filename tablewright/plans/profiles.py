@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import number
 from tablewright.operators import profiling, sketches
+from tablewright.operators.missing import gaps_per_row
 from tablewright.operators.ordering import head_rows
 from tablewright.operators.quantiles import column_quantiles
-from tablewright.operators.tables import categorical_columns, numeric_columns, union_all
-from tablewright.plans.acquisition import PARCEL, SALE_DATE, PropertySources
+from tablewright.operators.tables import categorical_columns, numeric_columns, other_columns, union_all
+from tablewright.plans.acquisition import PARCEL, SALE_DATE, PropertySources, latest_sales_of
 from tablewright.plans.cleaning import SALE_KEY, clean_sales
 from tablewright.sources.catalog import (
     CUSTOMERS,
@@ -52,7 +53,13 @@ def row_nulls(spark: SparkSession, data_dir: str, *, table: str = PROPERTIES) ->
 
 def row_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many acquired sales have each number of gaps, to help choose a pruning threshold."""
-    return profiling.row_null_counts(PropertySources.read(spark, data_dir).extract())
+    sources = PropertySources.read(spark, data_dir)
+    parcels = sources.described_parcels()
+    attributes = other_columns(parcels, [PARCEL])
+    # A parcel's gaps are counted before the join, so that one number is shuffled in place of its record.
+    sold = latest_sales_of(parcels.select(PARCEL, gaps_per_row(parcels, attributes).alias("gaps")), sources.sales)
+    gaps = F.col("gaps") + gaps_per_row(sold, sources.sales.columns)
+    return profiling.rows_per_gap_count(sold, gaps, len(attributes) + len(sources.sales.columns))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,18 @@
-WITH dense_cells AS (
+WITH cells AS NOT MATERIALIZED (
     FROM $roll_cells
     WHERE column_name <> 'parcelid'
-    WINDOW same AS (PARTITION BY column_name)
-    QUALIFY count(*) FILTER (filled) OVER same >= round_even(0.6::DOUBLE * count(*) OVER same, 0)
+), dense_columns AS (
+    SELECT column_name
+    FROM cells
+    GROUP BY column_name
+    HAVING count(*) FILTER (filled) >= round_even(0.6::DOUBLE * count(*), 0)
 ), sparse_rows AS (
     SELECT parcel
-    FROM dense_cells
+    FROM cells
+    JOIN dense_columns USING (column_name)
     GROUP BY parcel
     HAVING count(*) FILTER (filled) < round_even(0.75::DOUBLE * count(*), 0)
-), blanked AS (
-    SELECT CASE WHEN count(COLUMNS(*)) OVER () >= round_even(0.6::DOUBLE * count(*) OVER (), 0) THEN COLUMNS(*) END
-    FROM $roll
 )
-SELECT *
-FROM blanked
+SELECT CASE WHEN list_contains(kept, alias(COLUMNS(parcels.*))) THEN COLUMNS(parcels.*) END
+FROM $roll AS parcels, (SELECT list_append(list(column_name), 'parcelid') AS kept FROM dense_columns)
 WHERE parcelid NOT IN (FROM sparse_rows)

@@ -32,6 +32,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.appName("tablewright").config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent calls at the same time, under the caller's job group, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

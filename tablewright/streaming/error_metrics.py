@@ -14,8 +14,7 @@ from tablewright.sources.catalog import PROPERTIES, SALES, read_table
 from tablewright.sources.literal import small_table
 from tablewright.sources.versions import VersionedFolder, output_folder
 from tablewright.sources.workspace import cached
-from tablewright.streaming.inbox import FILES_PER_BATCH, read_inbox, run_stream
-from tablewright.streaming.latest_sales import distinct_sales
+from tablewright.streaming.inbox import FILES_PER_BATCH, read_inbox, run_stream, without_repeats
 
 TOTALS_SCHEMA = "month string, county string, n bigint, error_sum double, squared_error_sum double"
 
@@ -79,7 +78,7 @@ def track_error_metrics(
 ) -> DataFrame:
     """Run the stream against the static roll, and return the metrics. A late sale updates its own month."""
     monitor = ErrorMonitor.at(output_dir, properties)
-    writer = distinct_sales(sales).writeStream.foreachBatch(monitor.add_batch)
+    writer = without_repeats(sales).writeStream.foreachBatch(monitor.add_batch)
     run_stream(sales.sparkSession, writer, output_dir, "error_totals", every)
     return monitor.metrics()
 

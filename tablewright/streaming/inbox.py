@@ -1,8 +1,16 @@
 """Reading a folder of arriving files as a stream, and running a query over it."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tablewright.functions.scalars import column
+from tablewright.functions.sql_text import can_be_nan
+from tablewright.operators.missing import normalize_gaps
+from tablewright.session import is_local
 from tablewright.sources.catalog import SCHEMAS
 from tablewright.sources.files import child
 
@@ -22,19 +30,48 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Each row of a stream once, however far apart its copies arrive. A gap equals a gap.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so all copies of a row would go
+    to one task. They are therefore dropped within each Arrow batch first.
+    """
+
+    def distinct_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    # State is matched by its bytes, and adding zero turns -0.0 into 0.0.
+    unsigned = {field.name: column(field.name) + 0.0 for field in rows.schema if can_be_nan(field)}
+    comparable = normalize_gaps(rows).withColumns(unsigned)
+    return comparable.mapInArrow(distinct_within_batches, comparable.schema).dropDuplicates()
+
+
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, every: str | None) -> None:
     """Run a query from where its last run in ``output_dir`` stopped.
 
     It returns once the rows that have arrived are done. With an interval such as ``every="5 minutes"``
-    it keeps running. State settings that the session has chosen are left as they are.
+    it keeps running.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    with _state_settings(spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=child(output_dir, f"{name}_progress"))
+    query.awaitTermination()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A query takes its own copy of them as it starts."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine gains nothing from more of them than cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, STATE_SETTINGS[key])
-        query = writer.trigger(**trigger).start(checkpointLocation=child(output_dir, f"{name}_progress"))
+            spark.conf.set(key, settings[key])
+        yield
     finally:
         for key in unset:
             spark.conf.unset(key)
-    query.awaitTermination()

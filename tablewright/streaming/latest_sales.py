@@ -4,19 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import in_period
-from tablewright.operators.missing import drop_missing, normalize_gaps
+from tablewright.operators.missing import drop_missing
 from tablewright.operators.upserts import LatestRowsTable
 from tablewright.plans.acquisition import PARCEL, SALE_DATE, STUDY_YEAR, year_bounds
 from tablewright.sources.catalog import SALES
 from tablewright.sources.literal import small_table
 from tablewright.sources.versions import output_folder
-from tablewright.streaming.inbox import FILES_PER_BATCH, read_inbox, run_stream
-
-
-def distinct_sales(sales: DataFrame) -> DataFrame:
-    """Each sale once, however far apart its copies arrive. A hot parcel's sales spread over all state partitions."""
-    # State is matched by its bytes, and adding zero turns -0.0 into 0.0.
-    return normalize_gaps(sales).withColumn("logerror", F.col("logerror") + 0.0).dropDuplicates()
+from tablewright.streaming.inbox import FILES_PER_BATCH, read_inbox, run_stream, without_repeats
 
 
 def track_latest_sales(
@@ -30,7 +24,7 @@ def track_latest_sales(
     spark = sales.sparkSession
     of_year = in_period(drop_missing(sales, [PARCEL]), SALE_DATE, *year_bounds(year))
     days = (
-        distinct_sales(of_year)
+        without_repeats(of_year)
         .groupBy(PARCEL, SALE_DATE)
         .agg(
             F.count("*").alias("n_sales"),

@@ -53,7 +53,8 @@ def test_latest_sales(spark, inbox, deliver, tmp_path, monkeypatch):
     stop_once_after(monkeypatch, LatestRowsTable, "upsert")
     with pytest.raises(Exception, match="stopped on purpose"):
         run()
-    assert_rows(run(), [(1, "2017-05-01", 2, 0.0, 0.3), (2, "2017-03-01", 1, None, None), (3, "2017-02-01", 1, 0.7, 0.7)])
+    expected = [(1, "2017-05-01", 2, 0.0, 0.3), (2, "2017-03-01", 1, None, None), (3, "2017-02-01", 1, 0.7, 0.7)]
+    assert_rows(run(), expected)
 
 
 def test_error_metrics(spark, table, inbox, deliver, tmp_path, monkeypatch, no_broadcasts):
