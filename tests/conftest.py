@@ -13,6 +13,8 @@ from tests.rough_tables import write_rough_copy
 
 pytest.register_assert_rewrite("tests.support", "tests.brute_force")
 
+ATTEMPTS_PER_TASK = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -24,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*, {ATTEMPTS_PER_TASK}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setSystemProperty("derby.stream.error.file", str(folder / "derby.log"))
     yield session
