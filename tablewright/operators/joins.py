@@ -118,14 +118,13 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     The salt is the input partition, which also spreads identical rows and is the same when a task
     is retried. Which keys count as hot affects the balance of the join, never its result.
     """
-    same_types = [f"try_cast({quote(key)} AS {left.schema[key].dataType.simpleString()})" for key in keys]
-    fingerprint = f"xxhash64({', '.join(same_types)})"
+    fingerprint = F.xxhash64(*[column(key).try_cast(left.schema[key].dataType) for key in keys])
     hot = heavy_hitters(left, fingerprint, HOT_SHARE)
     if not hot:
         return _join_on(left, right, keys, how, match_nulls=match_nulls)
-    is_hot = f"{fingerprint} IN ({', '.join(f'{value}L' for value in hot)})"
-    left = left.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() & {SALTS - 1}, 0)"))
-    right = right.withColumn("_salt", F.expr(f"explode(if({is_hot}, sequence(0, {SALTS - 1}), array(0)))"))
+    n_salts = F.when(fingerprint.isin(hot), SALTS).otherwise(1)
+    left = left.withColumn("_salt", F.spark_partition_id() % n_salts)
+    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return _join_on(left, right, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
 
 

@@ -16,15 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions import aggregates, sql_text
-from tablewright.functions.scalars import number
-from tablewright.functions.sql_text import double, quote, quoted
+from tablewright.functions import sql_text
+from tablewright.functions.sql_text import double, quote
 from tablewright.operators.blocks import Blocks, as_matrix, cached_blocks
 from tablewright.operators.centroids import cluster_sums, moves_to_means, starting_centres
-from tablewright.operators.joins import pin
-from tablewright.operators.missing import drop_missing
 from tablewright.operators.sampling import DEFAULT_SEED
-from tablewright.operators.tables import number_at
+from tablewright.operators.tables import number_at, other_columns
 from tablewright.sources.literal import small_table
 from tablewright.sources.workspace import checkpoint
 
@@ -89,6 +86,15 @@ def fit_kmeans(train: DataFrame, features: Sequence[str], k: int, *, seed: int =
     return fit_many(train, {k: (features, k)}, seed=seed)[k]
 
 
+def fit_sweep(
+    train: DataFrame, spaces: Mapping[str, Sequence[str]], max_k: int | Mapping[str, int], *, seed: int = DEFAULT_SEED
+) -> dict[tuple[str, int], KMeansModel]:
+    """Learn a model for each named list of features and each k from 2 to ``max_k``, which may differ by name."""
+    limits = max_k if isinstance(max_k, Mapping) else dict.fromkeys(spaces, max_k)
+    fits = {(name, k): (features, k) for name, features in spaces.items() for k in range(2, limits[name] + 1)}
+    return fit_many(train, fits, seed=seed)
+
+
 def fit_many(
     train: DataFrame,
     fits: Mapping[Key, tuple[Sequence[str], int]],
@@ -145,57 +151,6 @@ def fit_from_centres(
     return _model(features, centres, sizes, np.maximum(sums[:, 1] - sizes * (moves**2).sum(axis=1), 0.0))
 
 
-def assign_many(
-    df: DataFrame, models: Mapping[tuple[str, int], KMeansModel], label: str, keys: Sequence[str], axes: Sequence[str]
-) -> DataFrame:
-    """One row per input row and model, from one scan: its point, cluster and centroid, named by ``axes``.
-
-    The models are keyed by (name, k), and ``label`` heads the names.
-    """
-
-    def assignment(index: int, name: str, k: int, model: KMeansModel) -> Column:
-        cluster, features = f"_cluster_{index}", dict(zip(axes, model.features, strict=True))
-        return F.struct(
-            F.lit(name).alias(label),
-            F.lit(k).alias("k"),
-            *quoted(keys),
-            *[number(features[axis]).alias(axis) for axis in axes],
-            F.col(cluster).alias(CLUSTER),
-            *[model.coordinate(features[axis], cluster).alias(f"centroid_{axis}") for axis in axes],
-        )
-
-    labelled = df.withColumns({f"_cluster_{index}": model.cluster() for index, model in enumerate(models.values())})
-    assignments = [assignment(index, *key, model) for index, (key, model) in enumerate(models.items())]
-    return labelled.select(F.inline(F.array(*assignments)))
-
-
-def elbow_curve(spark: SparkSession, models: Mapping[tuple[str, int], KMeansModel], label: str) -> DataFrame:
-    """The inertia of models that are keyed by (name, k), for a person to pick k from. ``label`` heads the names."""
-    rows = [(name, k, model.inertia) for (name, k), model in models.items()]
-    return small_table(spark, rows, f"{quote(label)} string, k int, inertia double")
-
-
-def group_inertia(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Score an existing grouping as if it were a clustering: centroids, inertia and ``total_inertia``."""
-    groups = pin(
-        drop_missing(df, [*keys, *features])
-        .groupBy(*quoted(keys))
-        .agg(
-            F.count("*").alias("n"),
-            *[aggregates.mean(number(name)).alias(f"centroid_{name}") for name in features],
-            sum(aggregates.sum_of_squares(number(name)) for name in features).alias("inertia"),
-        ),
-        total=F.sum("inertia"),
-    )
-    return groups.rows.selectExpr("*", f"{double(groups.metrics['total'])} AS total_inertia")
-
-
-def cross_count(df: DataFrame, first: KMeansModel, second: KMeansModel) -> dict[tuple[int, int], int]:
-    """How many rows lie in each combination of two models' clusters, zeros included."""
-    counts = {(a, b): n for a, b, n in df.groupBy(first.cluster(), second.cluster()).count().collect()}
-    return {(a, b): counts.get((a, b), 0) for a in range(len(first.sizes)) for b in range(len(second.sizes))}
-
-
 def _squared_distance(coordinates: Iterable[str], centre: Sequence[float]) -> str:
     offsets = [f"({value} - {double(origin)})" for value, origin in zip(coordinates, centre)]
     return sql_text.total([f"{offset} * {offset}" for offset in offsets])
@@ -217,13 +172,17 @@ def _points(df: DataFrame, spaces: Sequence[Sequence[str]]) -> DataFrame:
     return df.selectExpr(f"inline(array({', '.join(map(point, range(len(spaces))))}))").dropna()
 
 
+def _axes(points: DataFrame) -> list[str]:
+    return other_columns(points, ["space", "weight"])
+
+
 def _merge_equal(points: DataFrame) -> DataFrame:
-    return points.groupBy("space", *points.columns[2:]).agg(F.sum("weight").alias("weight")).select(points.columns)
+    return points.groupBy("space", *_axes(points)).agg(F.sum("weight").alias("weight")).select(points.columns)
 
 
 def _extents(points: DataFrame) -> dict[int, Row]:
     """Per space: the number and weight of its points, and their mean, variance and span on each axis."""
-    axes = points.columns[2:]
+    axes = _axes(points)
     measures = [
         "count(*) AS points",
         "sum(weight) AS weight",
@@ -239,7 +198,7 @@ def _sample(points: DataFrame, extents: dict[int, Row], seed: int) -> DataFrame:
 
     A point that is kept one time in ``stride`` stands for that many, so weighted sums stay unbiased.
     """
-    axes = points.columns[2:]
+    axes = _axes(points)
 
     def share(extent: Row) -> str:
         remoteness = f"try_divide({_squared_distance(axes, extent.middle)}, {double(sum(extent.variances))})"
@@ -256,12 +215,12 @@ def _sample(points: DataFrame, extents: dict[int, Row], seed: int) -> DataFrame:
 
 def _seed(points: DataFrame, extents: dict[int, Row], tasks: list[Task], seed: int) -> dict[Task, np.ndarray]:
     """Starting centres for each (space, k), each found by its own task on the sample of its space."""
+    axes = _axes(points)
 
     def seed_one(rows: pa.Table) -> pa.Table:
-        block = as_matrix(rows)
-        block = np.ascontiguousarray(block[:, np.lexsort(block[3:])])
-        k, space = int(block[0, 0]), int(block[1, 0])
-        centres = starting_centres(block[3:], block[2], k, RESTARTS, seed)
+        k, space = rows["k"][0].as_py(), rows["space"][0].as_py()
+        sample = as_matrix(rows.sort_by([(axis, "ascending") for axis in axes]).select(["weight", *axes]))
+        centres = starting_centres(sample[1:], sample[0], k, RESTARTS, seed)
         return pa.table({"space": [space], "k": [k], "centres": [centres.tolist()]})
 
     ks = " ".join(f"WHEN {space} THEN array({', '.join(str(k) for s, k in tasks if s == space)})" for space in extents)

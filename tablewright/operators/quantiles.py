@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewright.functions import sql_text
@@ -26,9 +26,9 @@ FIVE_NUMBERS = (0.0, *QUARTILES, 1.0)
 # to leave a wide margin below this size if its values are evenly spread, but at most MAX_PARTS.
 SORTABLE_ROWS = 100_000
 MAX_PARTS = 65_536
-# Cells 0.4% wide on a signed log scale need no knowledge of the data's range. The logarithm of the
-# smallest double is above -750, so the cell number rises with the value. Zero has no logarithm.
-FIRST_CELL = "coalesce(int(signum(value) * (ln(abs(double(value))) + 750) * 256), 0)"
+# Cells 0.4% wide on a signed log scale need no knowledge of the data's range. The logarithm of every
+# positive finite double lies within 750 of zero, so the cell number rises with the value.
+FIRST_CELL = "coalesce(int(signum(value) * (750 + least(ln(abs(double(value))), 750)) * 256), 0)"
 
 
 @dataclass(frozen=True)
@@ -114,11 +114,10 @@ def _positions(probabilities: str) -> str:
 
 def _first_cells(values: DataFrame, keys: Sequence[str], positions: str) -> DataFrame:
     """The cells that hold a wanted rank. ``_below`` counts the group's values in earlier cells."""
-    group = f"PARTITION BY {', '.join(quoted(keys))}"
-    cells = _measure(_in_cells(values, keys), [*keys, "_cell"]).selectExpr(
-        "*",
-        f"sum(_size) OVER ({group} ORDER BY _cell ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n",
-        f"sum(_size) OVER ({group} ORDER BY _cell ROWS UNBOUNDED PRECEDING) - _size AS _below",
+    in_order = Window.partitionBy(*quoted(keys)).orderBy("_cell")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cells = _measure(_in_cells(values, keys), [*keys, "_cell"]).withColumns(
+        {"n": F.sum("_size").over(whole_group), "_below": _size_before(in_order)}
     )
     nearby = f"filter({positions}, x -> x > _below - 1 AND x < _below + _size)"
     return _holding(cells, keys, f"array_distinct(flatten(transform({nearby}, x -> array(floor(x), ceil(x)))))")
@@ -134,10 +133,10 @@ def _subdivide(values: DataFrame, keys: Sequence[str], cells: Pinned) -> DataFra
         .where("value BETWEEN _lo AND _hi")
         .selectExpr(*quoted(keys), "_cell", "n", "_ranks", "value", "_below AS _start", f"{part} AS _part")
     )
-    earlier_parts = f"PARTITION BY {', '.join(quoted(keys))}, _start ORDER BY _part ROWS UNBOUNDED PRECEDING"
-    parts = _measure(inside, [*keys, "_cell", "n", "_ranks", "_start", "_part"]).selectExpr(
-        "*", f"_start + sum(_size) OVER ({earlier_parts}) - _size AS _below"
-    )
+    in_order = Window.partitionBy(*quoted(keys), "_start").orderBy("_part")
+    parts = _measure(inside, [*keys, "_cell", "n", "_ranks", "_start", "_part"])
+    parts = parts.withColumn("_below", F.col("_start") + _size_before(in_order))
+    # Most parts are single rows, which a cheap test can rule out.
     return _holding(parts.where("_size > 1 OR array_contains(_ranks, _below)"), keys, "_ranks")
 
 
@@ -146,6 +145,10 @@ def _measure(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
     return rows.groupBy(*quoted(cell)).agg(*map(F.expr, extent))
 
 
+def _size_before(in_order: WindowSpec) -> Column:
+    return F.sum("_size").over(in_order) - F.col("_size")
+
+
 def _holding(cells: DataFrame, keys: Sequence[str], ranks: str) -> DataFrame:
     """Keep the cells that hold any of ``ranks``, each with its own share of them."""
     own_ranks = f"filter({ranks}, r -> r >= _below AND r < _below + _size)"

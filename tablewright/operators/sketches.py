@@ -3,14 +3,15 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import sql_text
-from tablewright.operators.tables import name_at, stack_numbers, stack_texts
+from tablewright.functions.sql_text import quoted
+from tablewright.operators.tables import name_at, stack_texts
 
 # Sketches are merged in two steps. Otherwise one task would read a sketch from every input partition.
-PARTITIONS_PER_MERGE = 1024
+PARTITIONS_PER_MERGE = 256
 # 2^14 registers give the distinct count a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
@@ -22,22 +23,27 @@ def approx_quantiles(
 
     No task merges more than ``PARTITIONS_PER_MERGE`` sketches. Each merged sketch is read at evenly
     spaced steps, and the steps of all of them are ranked by the rows that they stand for. The
-    sketches use up a quarter of the allowed error and the steps half of it.
+    sketches use up a third of the allowed error and the steps half of it.
     """
     if not 0 < rank_error < 1:
         raise ValueError(f"rank_error must lie strictly between 0 and 1, got {rank_error}")
     n_steps = math.ceil(1 / rank_error)
     middles = sql_text.doubles((step + 0.5) / n_steps for step in range(n_steps))
+    sketches = [
+        f"struct(count({value}) AS size, percentile_approx({value}, {middles}, {3 * n_steps}) AS steps)"
+        for value in map(sql_text.number, columns)
+    ]
     steps = (
-        _in_merge_groups(stack_numbers(df, columns))
-        .agg(F.count("*").alias("size"), F.expr(f"percentile_approx(value, {middles}, {4 * n_steps}) AS steps"))
-        .selectExpr("position", "size", "explode(steps) AS value")
+        _in_merge_groups(df.selectExpr(*quoted(columns)))
+        .agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
+        .select(F.posexplode("sketches").alias("position", "sketch"))
+        .select("position", "sketch.size", F.explode("sketch.steps").alias("value"))
     )
-    in_order = "PARTITION BY position ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING"
-    reached = f"sum(size) OVER ({in_order} AND CURRENT ROW) / sum(size) OVER ({in_order} AND UNBOUNDED FOLLOWING)"
-    estimates = [F.expr(f"min(if(reached >= {sql_text.double(p)}, value, NULL))") for p in probabilities]
-    ranked = steps.withColumn("reached", F.expr(reached)).groupBy("position")
-    found = {at: (n, values) for at, n, *values in ranked.agg(F.expr(f"sum(size) DIV {n_steps}"), *estimates).collect()}
+    same_column = Window.partitionBy("position")
+    reached = F.sum("size").over(same_column.orderBy("value")) / F.sum("size").over(same_column)
+    estimates = [F.min(F.when(F.col("reached") >= probability, F.col("value"))) for probability in probabilities]
+    ranked = steps.withColumn("reached", reached).groupBy("position").agg(F.sum("size"), *estimates)
+    found = {position: (sizes // n_steps, values) for position, sizes, *values in ranked.collect()}
     return {name: found.get(position, (0, [None] * len(probabilities))) for position, name in enumerate(columns)}
 
 
@@ -57,9 +63,9 @@ def frequent_values(
     return listed.select(name_at(columns).alias("column_name"), "value", "total", "approx_n", "approx_distinct")
 
 
-def heavy_hitters(df: DataFrame, value: str, min_share: float) -> list:
-    """The values of a SQL expression that hold ``min_share`` of the rows, and possibly some that hold half of that."""
-    stacked = df.selectExpr(f"posexplode(array({value})) AS (position, value)")
+def heavy_hitters(df: DataFrame, value: Column, min_share: float) -> list:
+    """The values that hold ``min_share`` of the rows, and possibly some that hold half of that."""
+    stacked = df.select(F.posexplode(F.array(value)).alias("position", "value"))
     return [row.value for row in _frequent(stacked, min_share, min_share / 2).select("value").collect()]
 
 
@@ -72,7 +78,7 @@ def _frequent(
     # A sketch that tracks m items is off by less than 3 * total / m, which is here half the allowed error.
     tracked = math.ceil(6 / error)
     most = min(tracked, math.ceil(1 / (min_share - error)))
-    partial_sketches = _in_merge_groups(stacked).agg(
+    partial_sketches = _in_merge_groups(stacked, "position").agg(
         F.count("*").alias("total"),
         F.expr(f"approx_top_k_accumulate(value, {tracked}) AS items"),
         *[first for first, _ in also],
@@ -86,6 +92,6 @@ def _frequent(
     return listed.where(F.col("approx_n") >= (min_share - error / 2) * F.col("total"))
 
 
-def _in_merge_groups(stacked: DataFrame) -> GroupedData:
-    group = F.expr(f"spark_partition_id() DIV {PARTITIONS_PER_MERGE}")
-    return stacked.withColumn("merge_group", group).groupBy("position", "merge_group")
+def _in_merge_groups(df: DataFrame, *keys: str) -> GroupedData:
+    group = F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE)
+    return df.withColumn("_merge_group", group).groupBy(*keys, "_merge_group")

@@ -9,6 +9,7 @@ from tablewright.functions.scalars import number
 from tablewright.operators import joins
 from tablewright.operators.missing import drop_missing, normalize_empty_text, normalize_gaps
 from tablewright.operators.tables import select_columns
+from tablewright.plans.vocabulary import PARCEL, SALE_DATE, STUDY_YEAR
 from tablewright.sources.cache import CachedRows, read_through
 from tablewright.sources.catalog import (
     CODE_TABLES,
@@ -23,10 +24,6 @@ from tablewright.sources.catalog import (
 from tablewright.sources.versions import output_folder
 from tablewright.sources.workspace import checkpoint, new_folder, spread
 
-PARCEL = "parcelid"
-SALE_DATE = "transactiondate"
-STUDY_YEAR = 2017
-
 
 def year_bounds(year: int) -> tuple[str, str]:
     """The first day of the year and of the next one. Sale dates are compared as text."""

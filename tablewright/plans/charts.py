@@ -8,13 +8,12 @@ from tablewright.operators import correlation, distributions, histograms
 from tablewright.operators.missing import fill_constants
 from tablewright.operators.tables import name_at, numeric_columns, other_columns, stack_numbers
 from tablewright.plans.cleaning import clean_sales
-from tablewright.plans.features import ROLL_TARGET, with_roll_features
-from tablewright.plans.valuation import HOME_TARGET
+from tablewright.plans.features import with_roll_features
+from tablewright.plans.vocabulary import FLOWER_MEASURES, HOME_TARGET, ROLL_TARGET
 from tablewright.sources.catalog import CUSTOMERS, FLOWERS, PROPERTIES, read_keyed, read_table
 
 CHARTED_COLUMNS = ("finished_area", "lot_area", "build_year", "bedroomcnt", "assessmentyear", "poolcnt")
 CONTINUOUS_FEATURES = ("square_feet", "lot_size_sqft", "year_built", "lat", "long")
-FLOWER_MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
 
 def histogram(

@@ -16,17 +16,14 @@ from tablewright.operators.outliers import fit_fences
 from tablewright.operators.profiling import count_copies
 from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TRAIN, report_split_sizes, rows_of, split_rows
 from tablewright.operators.tables import name_at, other_columns, require_columns
-from tablewright.plans.acquisition import PARCEL, SALE_DATE, PropertySources, acquire_property_sales, latest_sales_of
+from tablewright.plans.acquisition import PropertySources, acquire_property_sales, latest_sales_of
+from tablewright.plans.vocabulary import COUNTIES, PARCEL, SALE_DATE, SALE_KEY, SINGLE_FAMILY, UNKNOWN_QUALITY
 from tablewright.session import concurrently
 from tablewright.sources.versions import output_folder
 from tablewright.sources.workspace import checkpoint, new_folder, spread
 
 log = logging.getLogger(__name__)
 
-SALE_KEY = [PARCEL, "logerror"]
-SINGLE_FAMILY = "Single Family Residential"
-# The counties by their FIPS codes.
-COUNTIES = {6037: "LA", 6059: "Orange", 6111: "Ventura"}
 # What an empty field means, in the columns where it means something.
 GAP_MEANINGS = {
     "taxdelinquencyyear": 0.0,
@@ -37,7 +34,6 @@ GAP_MEANINGS = {
 }
 # The kinds of cooling that are modelled. Homes with any other kind are left out.
 COOLING_TYPES = {"None": "None", "Central": "Central", "Yes": "Yes", "Wall Unit": "Yes"}
-UNKNOWN_QUALITY = -1.0
 # A column is dense if this share of the homes fills it, and a row if it fills this share of the dense columns.
 DENSE_COLUMN_SHARE = 0.6
 DENSE_ROW_SHARE = 0.75

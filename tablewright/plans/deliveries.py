@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.missing import normalize_gaps
 from tablewright.operators.upserts import LatestRowsTable
-from tablewright.plans.acquisition import PARCEL, SALE_DATE, STUDY_YEAR, latest_sales_of
+from tablewright.plans.acquisition import latest_sales_of
+from tablewright.plans.vocabulary import PARCEL, SALE_DATE, STUDY_YEAR
 from tablewright.sources.catalog import PROPERTIES, SALES, read_parquet, read_table
 from tablewright.sources.versions import output_folder
 

@@ -6,11 +6,9 @@ from tablewright.operators import metrics
 from tablewright.operators.missing import drop_missing
 from tablewright.operators.regression import fit_line
 from tablewright.operators.sampling import SPLIT, TRAIN, rows_of, split_by_key
-from tablewright.plans.acquisition import PARCEL
+from tablewright.plans.vocabulary import CITY, PARCEL
 from tablewright.sources.catalog import PROPERTIES, read_table
 
-CITY = "regionidcity"
-
 
 def rmse_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R2 in each split, of the line fitted on train."""

@@ -11,25 +11,14 @@ from tablewright.operators import encoding, sampling, scaling
 from tablewright.operators.missing import IMPUTE_STRATEGIES, drop_missing, fit_imputer, normalize_gaps
 from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TRAIN, report_split_sizes, rows_of, split_by_key
 from tablewright.operators.tables import name_at, rename_columns, select_columns
-from tablewright.plans.acquisition import PARCEL
-from tablewright.plans.cleaning import UNKNOWN_QUALITY, county_flags
+from tablewright.plans.cleaning import county_flags
+from tablewright.plans.vocabulary import PARCEL, ROLL_FEATURES, ROLL_TARGET, UNKNOWN_QUALITY
 from tablewright.session import concurrently
 from tablewright.sources.catalog import PROPERTIES, read_table
 from tablewright.sources.versions import output_folder
 from tablewright.sources.workspace import spread
 
 SKEWED_COLUMNS = ("finished_area", "lot_area", "build_year")
-ROLL_TARGET = "assessed_value"
-ROLL_FEATURES = (
-    "bathroomcnt",
-    "bedroomcnt",
-    "has_pool",
-    "finished_area",
-    "lot_area",
-    "build_year",
-    "county_orange",
-    "county_ventura",
-)
 
 
 def with_roll_features(roll: DataFrame) -> DataFrame:

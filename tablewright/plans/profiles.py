@@ -11,8 +11,9 @@ from tablewright.operators.missing import gaps_per_row
 from tablewright.operators.ordering import head_rows
 from tablewright.operators.quantiles import column_quantiles
 from tablewright.operators.tables import categorical_columns, numeric_columns, other_columns, union_all
-from tablewright.plans.acquisition import PARCEL, SALE_DATE, PropertySources, latest_sales_of
-from tablewright.plans.cleaning import SALE_KEY, clean_sales
+from tablewright.plans.acquisition import PropertySources, latest_sales_of
+from tablewright.plans.cleaning import clean_sales
+from tablewright.plans.vocabulary import PARCEL, SALE_DATE, SALE_KEY
 from tablewright.sources.catalog import (
     CUSTOMERS,
     FLOWERS,

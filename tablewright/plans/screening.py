@@ -11,7 +11,7 @@ from tablewright.operators import histograms, profiling
 from tablewright.operators.missing import drop_sparse, normalize_gaps
 from tablewright.operators.outliers import CAPPED_SUFFIX, TUKEY_MULTIPLIER, Fences, describe_upper_excess, fit_fences
 from tablewright.operators.tables import conform, numeric_columns, select_columns
-from tablewright.plans.acquisition import PARCEL
+from tablewright.plans.vocabulary import PARCEL
 from tablewright.session import concurrently
 from tablewright.sources.catalog import CUSTOMERS, PROPERTIES, KeyedRows, read_keyed, read_table
 from tablewright.sources.versions import output_folder

@@ -1,28 +1,21 @@
 """K-means clusters of customers, flowers, points and property locations."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import column, in_degrees, indicator, number
-from tablewright.operators import kmeans
 from tablewright.operators.anova import compare_levels
-from tablewright.operators.kmeans import CLUSTER, KMeansModel, fit_kmeans, fit_many
+from tablewright.operators.cluster_reports import assign_many, cross_count, elbow_curve, group_inertia, sweep_table
+from tablewright.operators.kmeans import CLUSTER, KMeansModel, fit_from_centres, fit_kmeans, fit_many, fit_sweep
 from tablewright.operators.missing import drop_missing, normalize_gaps
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.persistence import save_steps
-from tablewright.operators.sampling import (
-    DEFAULT_SEED,
-    TRAIN,
-    report_split_sizes,
-    rows_of,
-    split_by_key,
-    split_rows,
-)
+from tablewright.operators.sampling import DEFAULT_SEED, TRAIN, report_split_sizes, rows_of, split_by_key, split_rows
 from tablewright.operators.scaling import LinearScaler, fit_minmax
-from tablewright.plans.acquisition import PARCEL, cached_customers
-from tablewright.plans.charts import FLOWER_MEASURES
+from tablewright.plans.acquisition import cached_customers
+from tablewright.plans.vocabulary import AGE_AND_INCOME, FLOWER_MEASURES, PARCEL
 from tablewright.sources.catalog import CUSTOMERS, FLOWERS, POINTS, PROPERTIES, SALES, read_table, read_tables
 from tablewright.sources.csv_files import read_csv
 from tablewright.sources.literal import small_table
@@ -31,7 +24,6 @@ from tablewright.sources.workspace import checkpoint
 
 PETAL = ("petal_width", "petal_length")
 PETAL_AND_SEPAL = (*PETAL, "sepal_width")
-AGE_AND_INCOME = ("age", "annual_income")
 # A customer's point in segment space: each coordinate, and the attribute that it is scaled from.
 SEGMENT_AXES = {"age_scaled": "age", "income_scaled": "annual_income"}
 LOCATION = ("lat", "long")
@@ -76,16 +68,16 @@ def customer_elbow(
 ) -> DataFrame:
     """Customer clusters for every k, on raw and on scaled age and income, with the elbow curves stored."""
     customers, variants = _raw_and_scaled(read_table(spark, data_dir, CUSTOMERS), AGE_AND_INCOME)
-    models = fit_many(customers, _sweep(variants, max_k), seed=seed)
-    output_folder(spark, output_dir, "customer_elbow_curve").write(kmeans.elbow_curve(spark, models, "variant"))
-    return _sweep_table(spark, models, "variant", ["age", "income"])
+    models = fit_sweep(customers, variants, max_k, seed=seed)
+    output_folder(spark, output_dir, "customer_elbow_curve").write(elbow_curve(spark, models, "variant"))
+    return sweep_table(spark, models, "variant", ["age", "income"])
 
 
 def kmeans_scaling_comparison(spark: SparkSession, data_dir: str, *, k: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """How scaling changes the segments: the customers in each pair of a raw and a scaled cluster."""
     customers, variants = _raw_and_scaled(read_table(spark, data_dir, CUSTOMERS), AGE_AND_INCOME)
     raw, scaled = fit_many(customers, {name: (features, k) for name, features in variants.items()}, seed=seed).values()
-    counts = kmeans.cross_count(customers, raw, scaled)
+    counts = cross_count(customers, raw, scaled)
     rows = [(a, b, n, *raw.centroids[a], *scaled.centroids[b]) for (a, b), n in counts.items()]
     schema = """raw_cluster int, scaled_cluster int, n bigint,
                 raw_age double, raw_income double, scaled_age double, scaled_income double"""
@@ -135,10 +127,10 @@ def kmeans_elbow(
     spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
     """Flower clusters for every k, on two and on three measures, with the elbow curves stored."""
-    fits = _sweep({"petal": PETAL}, max_k=11) | _sweep({"petal_sepal": PETAL_AND_SEPAL}, max_k=10)
-    models = fit_many(read_table(spark, data_dir, FLOWERS), fits, seed=seed)
-    output_folder(spark, output_dir, "flower_elbow_curve").write(kmeans.elbow_curve(spark, models, "feature_set"))
-    return _sweep_table(spark, models, "feature_set", PETAL_AND_SEPAL)
+    spaces, max_k = {"petal": PETAL, "petal_sepal": PETAL_AND_SEPAL}, {"petal": 11, "petal_sepal": 10}
+    models = fit_sweep(read_table(spark, data_dir, FLOWERS), spaces, max_k, seed=seed)
+    output_folder(spark, output_dir, "flower_elbow_curve").write(elbow_curve(spark, models, "feature_set"))
+    return sweep_table(spark, models, "feature_set", PETAL_AND_SEPAL)
 
 
 def kmeans_sweep(
@@ -158,28 +150,28 @@ def kmeans_sweep(
     if "point_id" not in sheet.columns:
         sheet = number_rows(sheet, "point_id")
     points, variants = _raw_and_scaled(sheet, columns)
-    models = fit_many(points, _sweep(variants, max_k), seed=seed)
-    return kmeans.assign_many(points, models, "variant", ["point_id"], columns)
+    models = fit_sweep(points, variants, max_k, seed=seed)
+    return assign_many(points, models, "variant", ["point_id"], columns)
 
 
 def points_elbow(spark: SparkSession, data_dir: str, *, max_k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Clusters of the scaled points for every k, with the inertia that shows how many groups the sheet holds."""
     points, variants = _raw_and_scaled(read_table(spark, data_dir, POINTS), ["x", "y"])
-    models = fit_many(points, _sweep({"scaled": variants["scaled"]}, max_k), seed=seed)
-    return _sweep_table(spark, models, "variant", ["x", "y"])
+    models = fit_sweep(points, {"scaled": variants["scaled"]}, max_k, seed=seed)
+    return sweep_table(spark, models, "variant", ["x", "y"])
 
 
 def kmeans_from_centres(spark: SparkSession, data_dir: str, *, k: int = 4) -> DataFrame:
     """Fully reproducible clusters of the scaled points, started from even steps along the diagonal."""
     points, variants = _raw_and_scaled(read_table(spark, data_dir, POINTS), ["x", "y"])
     diagonal = [[step / (k + 1)] * 2 for step in range(1, k + 1)]
-    clusters = kmeans.fit_from_centres(points, variants["scaled"], diagonal).centroid_table(spark)
+    clusters = fit_from_centres(points, variants["scaled"], diagonal).centroid_table(spark)
     return clusters.toDF(CLUSTER, "n", "centroid_x", "centroid_y", "inertia")
 
 
 def kmeans_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroid and inertia of each city, as a yardstick for learned location clusters."""
-    return kmeans.group_inertia(_located(read_table(spark, data_dir, PROPERTIES)), ["regionidcity"], LOCATION)
+    return group_inertia(_located(read_table(spark, data_dir, PROPERTIES)), ["regionidcity"], LOCATION)
 
 
 def cluster_property_locations(
@@ -223,23 +215,6 @@ def _raw_and_scaled(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, d
     return both, {"raw": list(columns), "scaled": [name + SCALED for name in columns]}
 
 
-def _sweep(spaces: Mapping[str, Sequence[str]], max_k: int) -> dict[tuple[str, int], tuple[Sequence[str], int]]:
-    return {(name, k): (features, k) for name, features in spaces.items() for k in range(2, max_k + 1)}
-
-
-def _sweep_table(
-    spark: SparkSession, models: Mapping[tuple[str, int], KMeansModel], label: str, axes: Sequence[str]
-) -> DataFrame:
-    """One row per model and cluster. A model with fewer features than ``axes`` has null in the rest."""
-    rows = [
-        (name, k, cluster, size, *centroid, *[None] * (len(axes) - len(centroid)), model.inertia)
-        for (name, k), model in models.items()
-        for cluster, (size, centroid) in enumerate(zip(model.sizes, model.centroids))
-    ]
-    centroids = ", ".join(f"centroid_{axis} double" for axis in axes)
-    return small_table(spark, rows, f"{label} string, k int, cluster int, n bigint, {centroids}, inertia double")
-
-
 JOBS = [
     segment_customers,
     customer_elbow,

@@ -9,15 +9,8 @@ from tablewright.functions import scalars
 from tablewright.functions.scalars import number
 from tablewright.operators import joins, missing, ordering, tables
 from tablewright.operators.missing import normalize_gaps
-from tablewright.plans.acquisition import PARCEL, SALE_DATE
-from tablewright.plans.cleaning import (
-    COUNTIES,
-    DELINQUENCY_LIMIT,
-    GAP_MEANINGS,
-    MAX_ZIP_CODE,
-    SINGLE_FAMILY,
-    UNKNOWN_QUALITY,
-)
+from tablewright.plans.cleaning import DELINQUENCY_LIMIT, GAP_MEANINGS, MAX_ZIP_CODE
+from tablewright.plans.vocabulary import COUNTIES, PARCEL, SALE_DATE, SINGLE_FAMILY, UNKNOWN_QUALITY
 from tablewright.sources.catalog import KEYS, PROPERTIES, SALES, read_table, read_tables
 from tablewright.sources.versions import output_folder
 

@@ -9,8 +9,8 @@ from tablewright.functions.scalars import extract_month
 from tablewright.operators import anova, correlation, selection
 from tablewright.operators.regression import RegressionStudy
 from tablewright.operators.sampling import SPLIT
-from tablewright.plans.acquisition import PARCEL, SALE_DATE
-from tablewright.plans.features import ROLL_FEATURES, ROLL_TARGET, features_and_target, with_roll_features
+from tablewright.plans.features import features_and_target, with_roll_features
+from tablewright.plans.vocabulary import PARCEL, ROLL_FEATURES, ROLL_TARGET, SALE_DATE
 from tablewright.sources.catalog import PROPERTIES, SALES, read_table, read_tables
 from tablewright.sources.literal import small_table
 

@@ -18,27 +18,15 @@ from tablewright.operators.regression import (
     train_and_validate,
 )
 from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TEST, TRAIN, VALIDATE, rows_of, split_by_key
-from tablewright.plans.acquisition import PARCEL
-from tablewright.plans.cleaning import SALE_KEY, clean_sales, split_and_impute
-from tablewright.plans.features import ROLL_FEATURES, ROLL_TARGET, features_and_target, with_roll_features
+from tablewright.plans.cleaning import clean_sales, split_and_impute
+from tablewright.plans.features import features_and_target, with_roll_features
+from tablewright.plans.vocabulary import HOME_FEATURES, HOME_TARGET, PARCEL, ROLL_FEATURES, ROLL_TARGET, SALE_KEY
 from tablewright.sources.catalog import PROPERTIES, SALES, read_tables
 from tablewright.sources.literal import small_table
 from tablewright.sources.versions import output_folder, write_outputs
 
 log = logging.getLogger(__name__)
 
-HOME_TARGET = "property_value"
-HOME_FEATURES = (
-    "bathrooms",
-    "bedrooms",
-    "has_pool",
-    "square_feet",
-    "lot_size_sqft",
-    "year_built",
-    "county_orange",
-    "county_ventura",
-)
-
 
 def fit_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of predicting the train mean for every parcel: the bar that a model has to clear."""

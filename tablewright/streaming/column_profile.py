@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.profiling import column_moments
 from tablewright.operators.tables import name_at, numeric_columns, other_columns
-from tablewright.plans.acquisition import PARCEL
+from tablewright.plans.vocabulary import PARCEL
 from tablewright.sources.catalog import PROPERTIES
 from tablewright.sources.literal import small_table
 from tablewright.sources.versions import output_folder

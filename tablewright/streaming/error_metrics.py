@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import is_calendar_date, recode
 from tablewright.operators.joins import skew_join
-from tablewright.plans.acquisition import PARCEL, SALE_DATE
-from tablewright.plans.cleaning import COUNTIES
+from tablewright.plans.vocabulary import COUNTIES, PARCEL, SALE_DATE
 from tablewright.session import concurrently
 from tablewright.sources.catalog import PROPERTIES, SALES, read_table
 from tablewright.sources.literal import small_table

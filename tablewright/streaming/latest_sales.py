@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tablewright.operators.joins import in_period
 from tablewright.operators.missing import drop_missing
 from tablewright.operators.upserts import LatestRowsTable
-from tablewright.plans.acquisition import PARCEL, SALE_DATE, STUDY_YEAR, year_bounds
+from tablewright.plans.acquisition import year_bounds
+from tablewright.plans.vocabulary import PARCEL, SALE_DATE, STUDY_YEAR
 from tablewright.sources.catalog import SALES
 from tablewright.sources.literal import small_table
 from tablewright.sources.versions import output_folder

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.persistence import load_steps, save_steps
 from tablewright.operators.sampling import TRAIN, rows_of, split_by_key
-from tablewright.plans.segmentation import AGE_AND_INCOME, fit_segments, label_customers
+from tablewright.plans.segmentation import fit_segments, label_customers
+from tablewright.plans.vocabulary import AGE_AND_INCOME
 from tablewright.sources.catalog import CUSTOMERS, read_table
 from tablewright.sources.files import child
 from tablewright.sources.versions import VersionedFolder, output_folder

@@ -18,7 +18,7 @@ ATTEMPTS_PER_TASK = 2
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    folder = tmp_path_factory.mktemp("spark")
+    folder = tmp_path_factory.getbasetemp()
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",

@@ -6,8 +6,8 @@ import pytest
 
 from tablewright.operators.persistence import load_steps
 from tablewright.plans import segmentation
-from tablewright.plans.charts import FLOWER_MEASURES
-from tablewright.plans.segmentation import AGE_AND_INCOME, PETAL, PETAL_AND_SEPAL
+from tablewright.plans.segmentation import PETAL, PETAL_AND_SEPAL
+from tablewright.plans.vocabulary import AGE_AND_INCOME, FLOWER_MEASURES
 from tablewright.sources.versions import output_folder
 from tests import brute_force
 from tests.brute_force import check_clustering, check_labels, minmax, squared_distances

@@ -7,8 +7,7 @@ import pandas as pd
 import pytest
 
 from tablewright.plans import significance, valuation
-from tablewright.plans.features import ROLL_FEATURES, ROLL_TARGET
-from tablewright.plans.valuation import HOME_FEATURES, HOME_TARGET
+from tablewright.plans.vocabulary import HOME_FEATURES, HOME_TARGET, ROLL_FEATURES, ROLL_TARGET
 from tablewright.sources.versions import output_folder
 from tests import brute_force
 from tests.brute_force import expand, least_squares, predict

@@ -27,7 +27,7 @@ def test_quartiles_interpolate_and_skip_gaps(table):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.floats(-1e300, 1e300), min_size=1, max_size=40))
+@given(st.lists(st.floats(allow_nan=False), min_size=1, max_size=40))
 def test_every_rank_of_any_doubles(table, values):
     rows = table("everyone int, value double", [(0, value) for value in values])
     found = values_at_ranks(rows, ["everyone"], "sequence(0, n - 1)").select("rank", "value").collect()
