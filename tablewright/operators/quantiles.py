@@ -4,7 +4,8 @@ Spark's ``percentile`` holds all of a group's distinct values in one task. Here
 the values in narrow cells, which tells the cell that each wanted rank lies in. Later scans look
 only at those cells: they subdivide the crowded ones and sort the small ones. Counts are combined
 before every shuffle, so neither a hot group nor a hot value overloads a task. Most tables take
-two scans, and a trillion rows take three or four.
+two scans, and a trillion rows take three or four. Every scan must see the same rows, so checkpoint
+an input that is random or still changing.
 """
 
 import math

@@ -98,7 +98,8 @@ class RegressionStudy:
             raise ValueError(f"power must be 0 or at least 1, and alpha not negative; got {settings}")
         models = {(power, alpha): self.ols(ridge=alpha) for power, alpha in settings}
         curved = [(power, alpha) for power, alpha in settings if power]
-        if curved and TRAIN in self._scatters:
+        # Every link predicts a constant target by that constant, which the models above do without rounding.
+        if curved and TRAIN in self._scatters and self._scatters[TRAIN].total_squares:
             train = self.scaler.transform(rows_of(self._rows, TRAIN))
             fits = fit_log_link(train, self.features, self.target, self._scatters[TRAIN], curved)
             for setting, (intercept, weights) in zip(curved, fits):

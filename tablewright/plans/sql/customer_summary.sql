@@ -5,7 +5,7 @@ WITH customers AS MATERIALIZED (
     UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE line)))
 ), numbers AS (
     FROM (SELECT COLUMNS(* EXCLUDE (line, gender))::DOUBLE FROM customers)
-    UNPIVOT (x FOR column_name IN (COLUMNS(*)))
+    UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))
 ), texts AS (
     FROM (SELECT gender FROM customers) UNPIVOT (text FOR column_name IN (COLUMNS(*)))
 )

@@ -1,8 +1,9 @@
 -- The sections of a table's summary, from the relations cells, numbers and texts of the including statement.
 WITH stats AS (
-    SELECT column_name, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS low, max(x) AS high,
+    SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS low, max(x) AS high,
            quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3,
-           ceil(greatest(log2(n) + 1, if(q3 > q1, (high - low) * pow(n, 1 / 3) / (2 * (q3 - q1)), 0))) AS bins
+           ceil(greatest(log2(nullif(n, 0)) + 1,
+                         if(q3 > q1, (high - low) * pow(n, 1 / 3) / (2 * (q3 - q1)), 0))) AS bins
     FROM numbers
     GROUP BY column_name
 )
@@ -26,4 +27,5 @@ SELECT 'histogram', column_name,
        if(high > low, least(floor(bins * (x - low) / (high - low)), bins - 1), 0)::BIGINT::VARCHAR, count(*)
 FROM numbers
 JOIN stats USING (column_name)
+WHERE x IS NOT NULL
 GROUP BY ALL

@@ -5,7 +5,7 @@ WITH homes AS MATERIALIZED (
     UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE line)))
 ), numbers AS (
     FROM (SELECT COLUMNS(* EXCLUDE (line, ac_type, heating_type, county))::DOUBLE FROM homes)
-    UNPIVOT (x FOR column_name IN (COLUMNS(*)))
+    UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))
 ), texts AS (
     FROM (SELECT ac_type, heating_type, county FROM homes) UNPIVOT (text FOR column_name IN (COLUMNS(*)))
 )

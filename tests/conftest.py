@@ -63,6 +63,14 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def no_coalescing(spark: SparkSession) -> Iterator[None]:
+    """Keep every shuffle partition as a task of its own, as happens when they are large."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def table(spark: SparkSession) -> Callable[..., DataFrame]:
     """Builds a DataFrame from a schema and rows. With one column, a row may be a bare value."""

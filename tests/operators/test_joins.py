@@ -46,14 +46,10 @@ def test_facts_are_broadcast_only_while_their_measured_size_is_small(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_skew_join_spreads_a_hot_key_and_equals_a_plain_join(spark, no_broadcasts, how):
+def test_skew_join_spreads_a_hot_key_and_equals_a_plain_join(spark, no_broadcasts, no_coalescing, how):
     facts = spark.range(0, 60_000, 1, 64).selectExpr("CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE 7 END AS key")
     dimension = spark.range(30_000).selectExpr("int(id) AS key", "id * 2 AS fact")
     joined = joins.skew_join(facts, dimension, ["key"], how)
     assert_rows(joined, facts.join(dimension, "key", how).collect())
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < 0.25 * sum(loads)

@@ -46,7 +46,8 @@ def test_summary_of_a_table_without_numbers(table):
     assert {row.section for row in summary.collect()} == {"info", "column_nulls", "row_nulls", "value_counts"}
 
 
-def test_frequent_values_among_far_more_values_than_the_sketch_tracks(spark):
+def test_frequent_values_among_far_more_values_than_the_sketch_tracks(spark, monkeypatch, no_coalescing):
+    monkeypatch.setattr(sketches, "PARTITIONS_PER_MERGE", 2)
     text = "CASE WHEN id % 1000 < 5 THEN '' WHEN id % 10000 BETWEEN 10 AND 48 THEN 'rare' ELSE string(id) END AS text"
     [row] = sketches.frequent_values(spark.range(0, 400_000, 1, 5).selectExpr(text), ["text"]).collect()
     assert (row.value, row.total) == ("", 400_000)
@@ -54,7 +55,7 @@ def test_frequent_values_among_far_more_values_than_the_sketch_tracks(spark):
     assert abs(row.approx_distinct - 396_442) <= 0.05 * 396_442
 
 
-def test_approximate_quantiles_keep_their_rank_error_over_many_merges(spark, monkeypatch):
+def test_approximate_quantiles_keep_their_rank_error_over_many_merges(spark, monkeypatch, no_coalescing):
     monkeypatch.setattr(sketches, "PARTITIONS_PER_MERGE", 7)
     df = spark.range(0, 300_000, 1, 60).selectExpr("id", "id * 7919 % 300000 AS shuffled")
     for n, values in sketches.approx_quantiles(df, df.columns, [0, 0.01, 0.5, 0.99, 1]).values():
