@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 
 def is_constant(value: Column) -> Column:
+    """True if all values are equal; null without values."""
     return F.min(value) == F.max(value)
 
 
 def mean(value: Column) -> Column:
+    """The mean, which for equal values is exactly that value."""
     return F.when(is_constant(value), F.min(value)).otherwise(F.avg(value))
 
 
 def population_variance(value: Column) -> Column:
+    """The mean squared deviation from the mean."""
     return F.when(is_constant(value), 0.0).otherwise(F.var_pop(value))
 
 

@@ -1,6 +1,5 @@
 """Row-level column expressions. All of them run inside Spark's generated code."""
 
-import math
 from collections.abc import Mapping
 from typing import Any
 
@@ -13,7 +12,6 @@ from tablewright.functions import sql_text
 ONLY_WHITE_SPACE = r"\A[\p{IsWhite_Space}\x1C-\x1F]++\z"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MICRODEGREES_PER_DEGREE = 1_000_000
-LARGEST_BIGINT = math.nextafter(2.0**63, 0)
 
 
 def column(name: str | Column) -> Column:
@@ -54,8 +52,8 @@ def is_calendar_date(text: str | Column) -> Column:
 
 def whole_units(name: str) -> Column:
     """The number cut towards zero and limited to the range of a BIGINT; null for a gap."""
-    value, limit = sql_text.number(name), sql_text.double(LARGEST_BIGINT)
-    return F.expr(f"bigint(if(abs({value}) > {limit}, signum({value}) * {limit}, {value}))")
+    value = sql_text.number(name)
+    return F.expr(f"if({value} < 0, ceil({value}), floor({value}))")
 
 
 def has_half_unit(value: str | Column) -> Column:
@@ -65,6 +63,7 @@ def has_half_unit(value: str | Column) -> Column:
 
 
 def in_degrees(microdegrees: str) -> Column:
+    """A coordinate that is stored in millionths of a degree, in degrees."""
     return number(microdegrees) / MICRODEGREES_PER_DEGREE
 
 

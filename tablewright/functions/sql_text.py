@@ -15,6 +15,7 @@ def quote(name: str) -> str:
 
 
 def quoted(names: Iterable[str]) -> list[str]:
+    """``quote`` of each name."""
     return [quote(name) for name in names]
 
 
@@ -37,6 +38,7 @@ def number(name: str) -> str:
 
 
 def can_be_nan(field: StructField) -> bool:
+    """Whether the column has a floating-point type."""
     return isinstance(field.dataType, (DoubleType, FloatType))
 
 

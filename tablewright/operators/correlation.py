@@ -38,6 +38,7 @@ class PairMoments:
 
     @property
     def intercept(self) -> float | None:
+        """The line's value at x = 0; None without rows."""
         return self.mean_y - self.slope * self.mean_x if self.n else None
 
     @property

@@ -26,6 +26,7 @@ class OneHotEncoder:
 
     @property
     def indicators(self) -> list[str]:
+        """The names of the 0/1 columns."""
         return [f"{self.prefix}{level}" for level in self.levels[1:]]
 
     def hot_position(self) -> Column:

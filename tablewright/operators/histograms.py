@@ -38,10 +38,12 @@ class Bins:
         return cls.spanning(low, high, math.ceil(max(sturges, freedman_diaconis)) if low < high else 1)
 
     def edge(self, index: int) -> float:
+        """The lower edge of a bin, or the upper edge of the last one at ``index == count``."""
         return self.high if index == self.count else self.low + index * (self.high - self.low) / self.count
 
 
 def automatic_bins(quantiles: Quantiles) -> Bins:
+    """Bins chosen from a column's ``BINNING_QUANTILES``."""
     return Bins.automatic(quantiles.n, *map(quantiles.at, BINNING_QUANTILES))
 
 

@@ -19,6 +19,7 @@ from tablewright.sources.workspace import checkpoint, estimated_bytes
 # A key with this share of the rows is hot, and its rows are spread over up to SALTS tasks.
 HOT_SHARE = 0.005
 SALTS = 1024
+SMALL_LOOKUP_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -57,18 +58,23 @@ def attach(rows: DataFrame, per_group: Pinned, keys: Sequence[str], how: str = "
     """
     if per_group.size_in_bytes <= _broadcast_threshold(rows.sparkSession):
         return _join_on(rows, F.broadcast(per_group.rows), keys, how, match_nulls=True)
-    return _salted_join(rows, per_group.rows, keys, how, match_nulls=True)
+    return _salted_join(rows, per_group.rows, keys, how, _hot_key_test(rows, keys), match_nulls=True)
 
 
-def skew_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", *, origin: DataFrame | None = None
+) -> DataFrame:
     """An inner, left or semi join in which a few keys may hold most of the ``facts``.
 
     If Spark's size estimate lets it broadcast a side, no key is shuffled and the join is a plain one.
+    Otherwise the facts are scanned once more to find their hot keys. If they are costly to compute,
+    pass the table that they were selected from as ``origin``, and that is scanned instead.
     """
     candidates = [facts, dimension] if how == "inner" else [dimension]
     if any(estimated_bytes(side) <= _broadcast_threshold(facts.sparkSession) for side in candidates):
         return _join_on(facts, dimension, keys, how, match_nulls=False)
-    return _salted_join(facts, dimension, keys, how, match_nulls=False)
+    is_hot = _hot_key_test(facts if origin is None else origin, keys)
+    return _salted_join(facts, dimension, keys, how, is_hot, match_nulls=False)
 
 
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
@@ -96,11 +102,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], time: str, start: Any, en
 def join_lookups(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Append the columns of each code table, keyed by its code column. Unknown codes give null.
 
-    There is no broadcast hint: Spark broadcasts a table after checking its size, and shuffles it otherwise.
+    A table is broadcast if its files are small. A larger one is joined with salting, since one code,
+    or the lack of any, usually covers most rows.
     """
     described = df
     for code, table in lookups.items():
-        described = described.join(table, code, "left")
+        if estimated_bytes(table) <= SMALL_LOOKUP_BYTES:
+            described = described.join(F.broadcast(table), code, "left")
+        else:
+            described = skew_join(described, table, [code], "left", origin=df)
     return move_to_front(described, df.columns)
 
 
@@ -112,17 +122,24 @@ def align(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
     return left.join(right, list(keys), how)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool) -> DataFrame:
-    """Find the left side's hot keys with a sketch, spread their rows, and copy only their partners.
+def _hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys that a sketch finds to be hot in ``df``; None if no key is."""
+    fingerprint = F.xxhash64(*[column(key).try_cast(df.schema[key].dataType) for key in keys])
+    hot = heavy_hitters(df, fingerprint, HOT_SHARE)
+    return fingerprint.isin(hot) if hot else None
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None, *, match_nulls: bool
+) -> DataFrame:
+    """Spread the left rows of the hot keys, and copy only their partners.
 
     The salt is the input partition, which also spreads identical rows and is the same when a task
     is retried. Which keys count as hot affects the balance of the join, never its result.
     """
-    fingerprint = F.xxhash64(*[column(key).try_cast(left.schema[key].dataType) for key in keys])
-    hot = heavy_hitters(left, fingerprint, HOT_SHARE)
-    if not hot:
+    if is_hot is None:
         return _join_on(left, right, keys, how, match_nulls=match_nulls)
-    n_salts = F.when(fingerprint.isin(hot), SALTS).otherwise(1)
+    n_salts = F.when(is_hot, SALTS).otherwise(1)
     left = left.withColumn("_salt", F.spark_partition_id() % n_salts)
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return _join_on(left, right, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")

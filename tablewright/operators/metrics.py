@@ -29,6 +29,7 @@ class Score:
 
     @classmethod
     def of(cls, n: int, sse: float | None, total_squares: float) -> "Score":
+        """The score from the summed squared errors and the target's own sum of squares."""
         if sse is None:
             return cls(n)
         return cls(n, math.sqrt(sse / n), 1 - sse / total_squares if total_squares else float(sse == 0))

@@ -149,9 +149,11 @@ class Imputer:
     sentinels: dict[str, float | None]
 
     def filled(self, name: str) -> Column:
+        """One column with its gaps filled."""
         return F.coalesce(_known(name, self.sentinels[name]), F.lit(self.fills[name]))
 
     def transform(self, df: DataFrame) -> DataFrame:
+        """Fill the columns in place."""
         return df.withColumns({name: self.filled(name) for name in self.fills})
 
 

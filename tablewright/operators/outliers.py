@@ -33,6 +33,7 @@ class Fence:
 
     @classmethod
     def around(cls, n: int, q1: float, q3: float, multiplier: float) -> "Fence":
+        """The fences ``multiplier`` interquartile ranges beyond the quartiles."""
         return cls(n, q1, q3, q1 - multiplier * (q3 - q1), q3 + multiplier * (q3 - q1))
 
 
@@ -43,6 +44,7 @@ class Fences:
     by_column: dict[str, Fence]
 
     def table(self, spark: SparkSession) -> DataFrame:
+        """One row per column, with its count, quartiles and fences."""
         rows = [(name, f.n, f.q1, f.q3, f.lower, f.upper) for name, f in self.by_column.items()]
         schema = "column_name string, n bigint, q1 double, q3 double, lower_fence double, upper_fence double"
         return small_table(spark, rows, schema)

@@ -37,6 +37,7 @@ def load_steps(folder: VersionedFolder) -> list[Step]:
 
 
 def apply_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Transform the rows by each step in turn."""
     for step in steps:
         df = step.transform(df)
     return df

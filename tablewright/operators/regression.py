@@ -46,6 +46,7 @@ class LinearModel:
         return F.expr(f"exp({linear})" if self.log_link else linear)
 
     def transform(self, df: DataFrame, name: str = "prediction") -> DataFrame:
+        """Append the prediction."""
         return df.withColumn(name, self.prediction())
 
 

@@ -76,6 +76,7 @@ def split_by_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def rows_of(df: DataFrame, split: str) -> DataFrame:
+    """The rows of one split."""
     return df.where(F.col(SPLIT) == split)
 
 

@@ -33,6 +33,7 @@ class LinearScaler:
 
     @classmethod
     def of(cls, columns: Sequence[str], learned: dict[str, tuple[float, float]]) -> "LinearScaler":
+        """A scaler from the centre and spread of each column that had values."""
         pairs = {name: learned.get(name, (None, 1.0)) for name in columns}
         return cls(
             {name: centre for name, (centre, _) in pairs.items()},
@@ -40,6 +41,7 @@ class LinearScaler:
         )
 
     def scaled(self, name: str) -> Column:
+        """One column, scaled."""
         return F.expr(f"({sql_text.number(name)} - {double(self.centres[name])}) / {double(self.spreads[name])}")
 
     def transform(self, df: DataFrame, suffix: str = "") -> DataFrame:
@@ -72,6 +74,7 @@ def fit_minmax(train: DataFrame, columns: Sequence[str]) -> LinearScaler:
 
 
 def minmax_of(columns: Sequence[str], ranges: dict[str, tuple[float, float]]) -> LinearScaler:
+    """A min-max scaler from ranges that are already known."""
     return LinearScaler.of(columns, {name: (low, high - low) for name, (low, high) in ranges.items()})
 
 

@@ -21,6 +21,7 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
 
 
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns in the order given. An unknown name is an error."""
     require_columns(df, names)
     return df.selectExpr(*quoted(names))
 
@@ -42,10 +43,12 @@ def rename_columns(df: DataFrame, names: Sequence[str] | Mapping[str, str]) -> D
 
 
 def move_to_front(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns first, then the others in their order."""
     return select_columns(df, [*names, *other_columns(df, names)])
 
 
 def other_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
+    """The names of all columns but those in ``exclude``."""
     return [name for name in df.columns if name not in exclude]
 
 
@@ -81,6 +84,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -34,6 +34,7 @@ class LatestRowsTable:
         self.folder.write(self._resolved(), snapshot=True)
 
     def read(self) -> DataFrame:
+        """The current rows."""
         return self._resolved().drop("_upsert")
 
     def _current_versions(self) -> tuple[Version | None, list[Version]]:

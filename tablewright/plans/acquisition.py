@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.scalars import number
 from tablewright.operators import joins
 from tablewright.operators.missing import drop_missing, normalize_empty_text, normalize_gaps
+from tablewright.operators.profiling import count_copies
 from tablewright.operators.tables import select_columns
 from tablewright.plans.vocabulary import PARCEL, SALE_DATE, STUDY_YEAR
 from tablewright.sources.cache import CachedRows, read_through
@@ -22,7 +23,7 @@ from tablewright.sources.catalog import (
     read_tables,
 )
 from tablewright.sources.versions import output_folder
-from tablewright.sources.workspace import checkpoint, new_folder, spread
+from tablewright.sources.workspace import new_folder, spread
 
 
 def year_bounds(year: int) -> tuple[str, str]:
@@ -35,9 +36,15 @@ def latest_sales(sales: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
     return joins.latest_per_key(normalize_gaps(sales), [PARCEL], SALE_DATE, *year_bounds(year))
 
 
-def latest_sales_of(parcels: DataFrame, sales: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
-    """The latest sales of the given parcels, followed by those parcels' columns."""
-    return joins.skew_join(checkpoint(latest_sales(sales, year)), parcels, [PARCEL])
+def latest_sales_of(
+    parcels: DataFrame, sales: DataFrame, year: int = STUDY_YEAR, *, merge_copies: bool = False
+) -> DataFrame:
+    """The latest sales of the given parcels, followed by those parcels' columns.
+
+    With ``merge_copies``, a repeated sale comes once, with its number of ``copies``.
+    """
+    latest = latest_sales(sales, year)
+    return joins.skew_join(count_copies(latest) if merge_copies else latest, parcels, [PARCEL], origin=sales)
 
 
 @dataclass(frozen=True)
@@ -50,6 +57,7 @@ class PropertySources:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "PropertySources":
+        """Read the tables under their declared schemas."""
         sales, properties, *codes = read_tables(spark, data_dir, [SALES, PROPERTIES, *CODE_TABLES])
         return cls(sales, properties, {KEYS[name]: table for name, table in zip(CODE_TABLES, codes)})
 
@@ -64,6 +72,7 @@ class PropertySources:
 
 
 def cached_customers(spark: SparkSession, data_dir: str, cache_dir: str | None) -> CachedRows:
+    """The customers through a CSV cache, which is written on a miss."""
     location = cache_dir or new_folder(spark, "customer_cache")
     return read_through(spark, location, lambda: read_table(spark, data_dir, CUSTOMERS))
 

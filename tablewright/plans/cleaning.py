@@ -9,9 +9,17 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.scalars import extract_month, has_half_unit, in_degrees, indicator, recode, whole_units
+from tablewright.functions.scalars import (
+    extract_month,
+    has_half_unit,
+    in_degrees,
+    indicator,
+    number,
+    recode,
+    whole_units,
+)
 from tablewright.functions.sql_text import quoted
-from tablewright.operators.missing import FillBits, fill_constants, fit_imputer, normalize_gaps, required_count
+from tablewright.operators.missing import FillBits, fill_constants, fit_imputer, required_count
 from tablewright.operators.outliers import fit_fences
 from tablewright.operators.profiling import count_copies
 from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TRAIN, report_split_sizes, rows_of, split_rows
@@ -59,7 +67,7 @@ HOME_COLUMNS = {
     "month_sold": ("month_sold", F.col),
     "year_built": ("build_year", whole_units),
     "years_tax_delinquent": ("taxdelinquencyyear", whole_units),
-    "bldg_quality_score": ("buildingqualitytypeid", lambda name: F.coalesce(name, F.lit(UNKNOWN_QUALITY))),
+    "bldg_quality_score": ("buildingqualitytypeid", lambda name: F.coalesce(number(name), F.lit(UNKNOWN_QUALITY))),
     "lat": ("latitude", in_degrees),
     "long": ("longitude", in_degrees),
     "county": ("fips", lambda name: recode(name, COUNTIES)),
@@ -127,7 +135,7 @@ def clean_sales(spark: SparkSession, data_dir: str, cache_dir: str | None = None
     parcels = sources.described_parcels()
     bits = FillBits([*other_columns(sources.sales, [PARCEL]), *parcels.columns, "month_sold"])
     narrow_parcels = spread(_narrow(parcels, bits), PARCEL, like=sources.properties)
-    return _clean(latest_sales_of(normalize_gaps(narrow_parcels), count_copies(sources.sales)), bits, strict)
+    return _clean(latest_sales_of(narrow_parcels, sources.sales, merge_copies=True), bits, strict)
 
 
 def split_and_impute(homes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -198,7 +206,11 @@ def _clean(sales: DataFrame, bits: FillBits, strict: bool) -> Cleaning:
 
 
 def _in_cleaned_form(sales: DataFrame, bits: FillBits) -> DataFrame:
-    """Everything that depends on one row alone: its modelling columns, its fill bits and its simple checks."""
+    """Everything that depends on one row alone: its modelling columns, its fill bits and its simple checks.
+
+    This compiles to one method of nearly 8000 bytes. The JVM only interprets a longer one, at three
+    times the cost, so further derived columns belong in ``Cleaning.table``.
+    """
     filled = fill_constants(sales, GAP_MEANINGS).withColumns(
         {"airconditioningdesc": recode("airconditioningdesc", COOLING_TYPES), "month_sold": extract_month(SALE_DATE)}
     )

@@ -11,6 +11,7 @@ from tablewright.sources.versions import output_folder
 
 
 def sales_table(spark: SparkSession, output_dir: str | None) -> LatestRowsTable:
+    """The stored table of each parcel's latest sales."""
     return LatestRowsTable(output_folder(spark, output_dir, "latest_sales"), [PARCEL], SALE_DATE)
 
 

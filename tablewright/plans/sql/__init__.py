@@ -9,6 +9,7 @@ from string import Template
 
 
 def names() -> list[str]:
+    """The names of all stated results."""
     return sorted(path.name.removesuffix(".sql") for path in files(__name__).iterdir() if path.name.endswith(".sql"))
 
 

@@ -13,6 +13,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CachedRows:
+    """A source's rows, and whether a saved copy was already there to serve them."""
+
     rows: DataFrame
     from_cache: bool
 

@@ -70,6 +70,7 @@ class KeyedRows:
 
     @property
     def features(self) -> list[str]:
+        """The names of all columns but the key."""
         return [name for name in self.rows.columns if name != self.key]
 
     def lookup(self, value: Any) -> DataFrame:
@@ -83,6 +84,7 @@ def key_columns(table: str) -> list[str]:
 
 
 def declared_types(table: str) -> dict[str, str]:
+    """Each column of a source table, with its type."""
     return dict(field.split() for field in SCHEMAS[table].split(","))
 
 
@@ -112,4 +114,5 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> li
 
 
 def read_keyed(spark: SparkSession, data_dir: str, table: str) -> KeyedRows:
+    """Read a source table with its key set apart."""
     return KeyedRows(read_table(spark, data_dir, table), KEYS[table])

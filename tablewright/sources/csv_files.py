@@ -38,7 +38,7 @@ def read_written_csv(spark: SparkSession, folders: list[str], schema: StructType
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a CSV file or folder with either kind of line ending. A malformed row is an error.
+    """Read a CSV file or folder with either kind of line ending. A malformed row or a wrong header is an error.
 
     Without a schema, names come from the header and types from one pass over every row.
     """
@@ -63,4 +63,4 @@ def infer_types(text: DataFrame) -> dict[str, str]:
 
 
 def _reader(spark: SparkSession):
-    return spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST")
+    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")

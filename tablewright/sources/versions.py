@@ -39,6 +39,8 @@ class Version:
 
 
 class VersionedFolder:
+    """A folder whose content is its newest complete version."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
@@ -51,6 +53,7 @@ class VersionedFolder:
                 yield Version(number, self._path_of(number), json.loads(manifest))
 
     def latest(self) -> Version | None:
+        """The newest complete version, if there is one."""
         return next(self.history(), None)
 
     def next_number(self) -> int:

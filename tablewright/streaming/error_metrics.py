@@ -28,6 +28,7 @@ class ErrorMonitor:
 
     @classmethod
     def at(cls, output_dir: str, properties: DataFrame) -> "ErrorMonitor":
+        """The monitor whose outputs are in ``output_dir``."""
         folders = (output_folder(properties.sparkSession, output_dir, name) for name in ("error_totals", "quarantine"))
         return cls(properties, *folders)
 
@@ -38,6 +39,7 @@ class ErrorMonitor:
             concurrently(sales.sparkSession, writes)
 
     def metrics(self) -> DataFrame:
+        """The number of sales, mean error and RMSE of each month and county so far."""
         totals = self.totals.read() if self.totals.latest() else small_table(self.totals.spark, [], TOTALS_SCHEMA)
         errors = ["error_sum / n AS mean_error", "sqrt(squared_error_sum / n) AS rmse"]
         return totals.selectExpr("month", "county", "n", *errors)

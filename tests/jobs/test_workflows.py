@@ -7,7 +7,7 @@ import pytest
 
 from tablewright.cli import jobs
 from tablewright.plans import acquisition, cleaning, deliveries, profiles, screening, shaping, sql
-from tablewright.sources.catalog import SALES, SCHEMAS, read_table
+from tablewright.sources.catalog import SALES, read_table
 from tablewright.sources.versions import output_folder
 from tests.support import assert_matches_sql, assert_rows, physical_plan, stated
 
@@ -17,14 +17,6 @@ def needs_only_the_tables(job) -> bool:
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
 
 
-@pytest.fixture(scope="module")
-def empty_dir(table, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name, schema in SCHEMAS.items():
-        table(schema, []).write.parquet(str(folder / f"{name}.parquet"))
-    return str(folder)
-
-
 # The jobs that report on columns, models or stages have those rows even when there is no data.
 ROWS_WITHOUT_DATA = {
     **dict.fromkeys(["table_totals", "anova_oneway", "fit_baseline"], 1),

@@ -22,7 +22,9 @@ def test_latest_per_key_on_dates(table):
     assert_rows(result, [(dt.date(2017, 7, 1), 1)])
 
 
-def test_lookups_never_lose_a_row(table):
+@pytest.mark.parametrize("limit", [0, joins.SMALL_LOOKUP_BYTES])
+def test_lookups_never_lose_a_row(table, monkeypatch, no_broadcasts, limit):
+    monkeypatch.setattr(joins, "SMALL_LOOKUP_BYTES", limit)
     rows = table("id int, code int", [(1, 10), (2, 99), (3, None)])
     result = joins.join_lookups(rows, {"code": table("code int, meaning string", [(10, "ten"), (11, "unused")])})
     assert_rows(result, [(1, 10, "ten"), (2, 99, None), (3, None, None)])

@@ -1,5 +1,6 @@
 """CSV keeps awkward text and every digit, and infers types from all rows."""
 
+import csv
 import random
 import sys
 
@@ -26,6 +27,13 @@ def test_any_text_survives(table, tmp_path):
     result = round_trip(table("first string, key int, last string", rows), tmp_path)
     assert sorted(result, key=lambda row: row[1]) == [(first or None, key, last or None) for first, key, last in rows]
 
+    by_another_reader = []
+    csv.field_size_limit(10**6)
+    for file in (tmp_path / "out").glob("*.csv"):
+        with file.open(encoding="utf-8", newline="") as lines:
+            by_another_reader += [(row["first"], int(row["key"]), row["last"]) for row in csv.DictReader(lines)]
+    assert sorted(by_another_reader, key=lambda row: row[1]) == [(first, key, last or "") for first, key, last in rows]
+
 
 def test_numbers_survive_to_the_last_digit_and_nan_becomes_null(table, tmp_path):
     rows = [(-(2**63), 0.1 + 0.2), (1, 60371000001000.5), (2, 5e-324), (2**63 - 1, sys.float_info.max)]
@@ -56,3 +64,9 @@ def test_a_malformed_row_is_an_error_and_not_a_gap(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x\n1\noops\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         read_csv(spark, tmp_path, "x int").collect()
+
+
+def test_columns_in_another_order_are_an_error_and_not_mislabelled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("y,x\n1,2\n")
+    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
+        read_csv(spark, tmp_path, "x int, y int").collect()

@@ -42,6 +42,7 @@ def test_whole_and_half_units(table):
     counts = table("baths double", [3.5, 3.0, 1.75, -1.5, NAN, None])
     result = counts.select(scalars.whole_units("baths"), scalars.has_half_unit("baths"))
     assert_rows(result, [(3, 1), (3, 0), (1, 0), (-1, 1), (None, None), (None, None)], ordered=True)
+    assert values(table("x double", [1e300, -1e300]), scalars.whole_units("x")) == [2**63 - 1, -(2**63)]
 
 
 def test_is_blank_agrees_with_python_on_every_character(table):
