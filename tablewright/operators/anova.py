@@ -7,15 +7,17 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions import aggregates, sql_text
+from tablewright.functions import aggregates
 from tablewright.functions.probability import f_tail
 from tablewright.functions.scalars import column, number
 from tablewright.functions.sql_text import quoted
 from tablewright.operators.joins import pin
 from tablewright.operators.missing import drop_missing, normalize_gaps
-from tablewright.operators.tables import number_at
+from tablewright.operators.tables import number_at, select_columns
 from tablewright.sources.literal import small_table
 
+MOMENTS = ("n", "mean", "within")
+
 
 @dataclass(frozen=True)
 class LevelComparison:
@@ -46,23 +48,26 @@ def partial_moments(df: DataFrame, keys: Sequence[str], target: str) -> DataFram
     return drop_missing(df, [target]).groupBy(*quoted(keys)).agg(*_group_moments(number(target)))
 
 
-def anova_by_category(df: DataFrame, categories: Sequence[str], target: str | None = None) -> DataFrame:
+def anova_by_category(df: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
     """Test the target across all levels of each category, however many, from one scan.
 
-    Without a ``target``, the rows are ``partial_moments`` of it. Each test leaves out the rows
-    where its own category is missing.
+    Each test leaves out the rows where its own category is missing.
     """
+    single_rows = {"n": F.lit(1), "mean": number(target), "within": F.lit(0.0)}
+    return anova_of_moments(drop_missing(df, [target]).withColumns(single_rows), categories)
+
+
+def anova_of_moments(moments: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """``anova_by_category`` for rows that are ``partial_moments`` of the target."""
     levels = [f"level_{position}" for position in range(len(categories))]
-    moments = ["1L", sql_text.number(target), "0D"] if target else ["n", "mean", "within"]
-    parts = normalize_gaps(df.selectExpr(*quoted(categories), *moments).toDF(*levels, "n", "mean", "within"))
+    parts = normalize_gaps(select_columns(moments, [*categories, *MOMENTS]).toDF(*levels, *MOMENTS))
     which = " ".join(f"WHEN {level} IS NOT NULL THEN {position}" for position, level in enumerate(levels))
     grand_means = {
         level: F.expr(f"sum(if(position = {at}, n * mean, NULL)) / sum(if(position = {at}, n, NULL))")
         for at, level in enumerate(levels)
     }
     groups = pin(
-        parts.where("mean IS NOT NULL")
-        .groupingSets([[level] for level in levels], *levels)
+        parts.groupingSets([[level] for level in levels], *levels)
         .agg(*_merged_moments())
         .selectExpr(f"CASE {which} END AS position", "n", "mean", "within")
         .where("position IS NOT NULL"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import column, in_degrees, indicator, number
@@ -15,7 +15,7 @@ from tablewright.operators.persistence import save_steps
 from tablewright.operators.sampling import DEFAULT_SEED, TRAIN, report_split_sizes, rows_of, split_by_key, split_rows
 from tablewright.operators.scaling import LinearScaler, fit_minmax
 from tablewright.plans.acquisition import cached_customers
-from tablewright.plans.vocabulary import AGE_AND_INCOME, FLOWER_MEASURES, PARCEL
+from tablewright.plans.vocabulary import AGE_AND_INCOME, CITY, FLOWER_MEASURES, LOCATION, PARCEL
 from tablewright.sources.catalog import CUSTOMERS, FLOWERS, POINTS, PROPERTIES, SALES, read_table, read_tables
 from tablewright.sources.csv_files import read_csv
 from tablewright.sources.literal import small_table
@@ -26,7 +26,6 @@ PETAL = ("petal_width", "petal_length")
 PETAL_AND_SEPAL = (*PETAL, "sepal_width")
 # A customer's point in segment space: each coordinate, and the attribute that it is scaled from.
 SEGMENT_AXES = {"age_scaled": "age", "income_scaled": "annual_income"}
-LOCATION = ("lat", "long")
 SCALED = "_scaled"
 
 
@@ -96,6 +95,14 @@ def cluster_flowers(
     return labelled.withColumn("inertia", F.lit(model.inertia))
 
 
+def species_agreement(spark: SparkSession, data_dir: str, *, k: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How well petal size alone recovers the species: each species' flowers per cluster, as a count and a share."""
+    flowers = drop_missing(read_table(spark, data_dir, FLOWERS), PETAL)
+    labelled = fit_kmeans(flowers, PETAL, k, seed=seed).transform(flowers)
+    counts = labelled.groupBy("species", CLUSTER).agg(F.count("*").alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("species")))
+
+
 def kmeans_assign(spark: SparkSession, data_dir: str, *, k: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every flower's cluster by all four measures, from a model that has seen only the train split."""
     flowers = split_by_key(read_table(spark, data_dir, FLOWERS), "flower_id")
@@ -171,7 +178,7 @@ def kmeans_from_centres(spark: SparkSession, data_dir: str, *, k: int = 4) -> Da
 
 def kmeans_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroid and inertia of each city, as a yardstick for learned location clusters."""
-    return group_inertia(_located(read_table(spark, data_dir, PROPERTIES)), ["regionidcity"], LOCATION)
+    return group_inertia(_located(read_table(spark, data_dir, PROPERTIES)), [CITY], LOCATION)
 
 
 def cluster_property_locations(
@@ -220,6 +227,7 @@ JOBS = [
     customer_elbow,
     kmeans_scaling_comparison,
     cluster_flowers,
+    species_agreement,
     kmeans_assign,
     kmeans_centroids,
     cluster_overlay,

@@ -38,7 +38,7 @@ def anova_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = sales.select(PARCEL, "logerror", F.when(month.between(1, 12), month).alias("month"))
     # A parcel's sales shrink to one row per month before the join, however many it has.
     monthly = anova.partial_moments(dated, [PARCEL, "month"], "logerror")
-    return anova.anova_by_category(monthly.join(roll.select(PARCEL, *AREA_COLUMNS), PARCEL), [*AREA_COLUMNS, "month"])
+    return anova.anova_of_moments(monthly.join(roll.select(PARCEL, *AREA_COLUMNS), PARCEL), [*AREA_COLUMNS, "month"])
 
 
 def f_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

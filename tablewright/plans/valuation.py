@@ -7,6 +7,8 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.encoding import OneHotEncoder
+from tablewright.operators.kmeans import CLUSTER, fit_kmeans
 from tablewright.operators.metrics import add_residuals
 from tablewright.operators.persistence import apply_steps, load_steps, save_steps
 from tablewright.operators.regression import (
@@ -20,7 +22,15 @@ from tablewright.operators.regression import (
 from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TEST, TRAIN, VALIDATE, rows_of, split_by_key
 from tablewright.plans.cleaning import clean_sales, split_and_impute
 from tablewright.plans.features import features_and_target, with_roll_features
-from tablewright.plans.vocabulary import HOME_FEATURES, HOME_TARGET, PARCEL, ROLL_FEATURES, ROLL_TARGET, SALE_KEY
+from tablewright.plans.vocabulary import (
+    HOME_FEATURES,
+    HOME_TARGET,
+    LOCATION,
+    PARCEL,
+    ROLL_FEATURES,
+    ROLL_TARGET,
+    SALE_KEY,
+)
 from tablewright.sources.catalog import PROPERTIES, SALES, read_tables
 from tablewright.sources.literal import small_table
 from tablewright.sources.versions import output_folder, write_outputs
@@ -117,6 +127,18 @@ def polynomial_residuals(
     return add_residuals(pairs, "y", "yhat").drop("baseline")
 
 
+def cluster_regression(
+    spark: SparkSession, data_dir: str, *, k: int = 7, seed: int = DEFAULT_SEED, cache_dir: str | None = None
+) -> DataFrame:
+    """Do location clusters help? Least squares on the cleaned sales, without and with them as 0/1 features."""
+    homes = _homes(spark, data_dir, cache_dir)
+    clusters = fit_kmeans(rows_of(homes, TRAIN), LOCATION, k, seed=seed)
+    encoder = OneHotEncoder(CLUSTER, list(range(k)), prefix="in_cluster_")
+    study = RegressionStudy(apply_steps(homes, [clusters, encoder]), [*HOME_FEATURES, *encoder.indicators], HOME_TARGET)
+    models = {"without_clusters": study.ols(HOME_FEATURES), "with_clusters": study.ols()}
+    return comparison_table(spark, study.score(models))
+
+
 def predict_property_values(
     spark: SparkSession,
     data_dir: str,
@@ -184,6 +206,7 @@ JOBS = [
     compare_models,
     holdout_report,
     polynomial_residuals,
+    cluster_regression,
     predict_property_values,
     score_saved_model,
 ]

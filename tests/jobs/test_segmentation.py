@@ -1,5 +1,7 @@
 """The clustering jobs give converged, nearly optimal clusters, and label each row with its nearest one."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -54,6 +56,13 @@ def test_cluster_flowers(spark, data_dir, tmp_path):
     assert model.centroids == centres.tolist()
 
 
+def test_species_agreement(spark, data_dir):
+    counts = Counter((row.species, row.cluster) for row in segmentation.cluster_flowers(spark, data_dir).collect())
+    totals = Counter(species for species, _ in counts.elements())
+    expected = [(species, cluster, n, n / totals[species]) for (species, cluster), n in counts.items()]
+    assert_rows(segmentation.species_agreement(spark, data_dir), expected)
+
+
 def test_kmeans_assign_learns_from_train_alone(spark, data_dir):
     rows = segmentation.kmeans_assign(spark, data_dir).toPandas()
     assert len(rows) == len(stated(data_dir, "flowers"))

@@ -115,6 +115,15 @@ def test_polynomial_residuals(spark, data_dir, homes):
     assert_rows(valuation.polynomial_residuals(spark, data_dir), expected)
 
 
+def test_cluster_regression(spark, data_dir, homes):
+    locations = homes.rows[["lat", "long"]]
+    centres = fit_kmeans(spark.createDataFrame(locations[homes.train]), ["lat", "long"], 7).centroids
+    labels = brute_force.squared_distances(locations.to_numpy(), np.array(centres)).argmin(axis=1)
+    designs = {"without_clusters": homes.x, "with_clusters": np.hstack([homes.x, np.eye(7)[labels, 1:]])}
+    expected = [(name, *homes.errors(homes.fitted(design))) for name, design in designs.items()]
+    assert_rows(valuation.cluster_regression(spark, data_dir), expected)
+
+
 def test_the_whole_study_predicts_with_the_best_model_on_validate(spark, data_dir, tmp_path):
     result = valuation.predict_property_values(spark, data_dir, output_dir=tmp_path).toPandas()
     cleaned = stated(data_dir, "clean_properties")

@@ -26,7 +26,8 @@ ROWS_WITHOUT_DATA = {
     **dict.fromkeys(["f_score_ranking", "rfe_ranking", "fit_tweedie"], 8),
     **dict.fromkeys(["cleaning_funnel", "fit_ols"], 9),
     **dict.fromkeys(["schema_profile", "column_nulls"], 41),
-    **{"holdout_report": 2, "pearson_test": 7, "feature_selection_curve": 16, "fit_lasso": 36},
+    **dict.fromkeys(["holdout_report", "cluster_regression"], 2),
+    **{"pearson_test": 7, "feature_selection_curve": 16, "fit_lasso": 36},
     **{"describe_numeric": 37, "quantiles": 42, "approx_quantiles": 185, "table_summary": 229, "customer_summary": 36},
 }
 

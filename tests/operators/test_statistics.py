@@ -49,7 +49,7 @@ def test_anova_from_partial_moments_keeps_its_precision_under_a_large_offset(spa
     df, expected = spark.createDataFrame(rows), [("kind", 900, 4, *brute_force.anova(rows.y - 1e5, rows.kind))]
     assert_rows(anova.anova_by_category(df, ["kind"], "y").drop("p_value"), [expected[0][:-1]])
     parts = anova.partial_moments(df, ["kind", "part"], "y")
-    assert_rows(anova.anova_by_category(parts, ["kind"]).drop("p_value"), [expected[0][:-1]])
+    assert_rows(anova.anova_of_moments(parts, ["kind"]).drop("p_value"), [expected[0][:-1]])
 
 
 def test_the_two_kinds_of_r2_differ_and_a_tie_does_not_beat_the_baseline(table):
