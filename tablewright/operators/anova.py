@@ -82,7 +82,7 @@ def anova_of_moments(moments: DataFrame, categories: Sequence[str]) -> DataFrame
         n, n_groups, *squares = sums.get(position, (0, 0, 0.0, 0.0))
         tests.append((category, n, n_groups, *_f_test(n, n_groups, *squares)))
     schema = "category string, n bigint, n_groups bigint, f_stat double, p_value double"
-    return small_table(df.sparkSession, tests, schema)
+    return small_table(moments.sparkSession, tests, schema)
 
 
 def _group_moments(value: Column) -> list[Column]:
