@@ -34,7 +34,7 @@ def read_through(
     """
     folder = VersionedFolder(spark, location)
     copy = None if refresh else folder.latest()
-    if copy is not None:
+    if copy is not None and folder.is_intact(copy):
         log.info("cache hit: reading the saved copy at %s", copy.path)
         return CachedRows(folder.read(copy), from_cache=True)
     log.info("cache miss: reading the source and saving it to %s", location)

@@ -14,6 +14,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in a folder and its subfolders."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getFileCount()
+
+
 def read_text(spark: SparkSession, file: str) -> str | None:
     """The content of a small UTF-8 file, or None if it does not exist."""
     system, path = _locate(spark, file)

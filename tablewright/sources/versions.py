@@ -56,6 +56,10 @@ class VersionedFolder:
         """The newest complete version, if there is one."""
         return next(self.history(), None)
 
+    def is_intact(self, version: Version) -> bool:
+        """Whether a version still has all its files, the manifest included."""
+        return files.count_files(self.spark, version.path) == version.notes["n_files"]
+
     def next_number(self) -> int:
         """A number above that of every earlier attempt, finished or not."""
         return max(self._numbers(), default=0) + 1
@@ -65,6 +69,7 @@ class VersionedFolder:
         number = self.next_number()
         path = self._path_of(number)
         fill(path)
+        notes["n_files"] = files.count_files(self.spark, path) + 1
         files.write_text(self.spark, files.child(path, MANIFEST), json.dumps(notes))
         log.info("wrote %s", path)
         return Version(number, path, notes)
@@ -91,6 +96,8 @@ class VersionedFolder:
         if first is None:
             raise FileNotFoundError(f"{self.path} holds no complete version")
         paths = [version.path for version in versions or [first]]
+        if not all(map(self.is_intact, versions or [first])):
+            raise OSError(f"files were removed from or added to {paths} after they were written")
         schema = StructType.fromJson(first.notes["schema"])
         if first.notes["file_format"] == "csv":
             return read_written_csv(self.spark, paths, schema)

@@ -49,8 +49,8 @@ def estimated_bytes(df: DataFrame) -> int:
 def spread(df: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of an input that is too small for Spark to split, ahead of costly per-row work.
 
-    A large input is returned as it is. Spark cannot estimate the size of a join, so after one pass the
-    joined table's main input as ``like``.
+    A large input is returned as it is. Spark cannot estimate the size of a join's result, so for
+    such a result ``like`` names the input whose size it shares.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df if like is None else like)

@@ -1,5 +1,6 @@
 """The price estimate's bias and RMSE per month and county, kept current from a stream of sales."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tablewright.sources.versions import VersionedFolder, output_folder
 from tablewright.sources.workspace import cached
 from tablewright.streaming.inbox import FILES_PER_BATCH, read_inbox, run_stream, without_repeats
 
+log = logging.getLogger(__name__)
+
 TOTALS_SCHEMA = "month string, county string, n bigint, error_sum double, squared_error_sum double"
 
 
@@ -35,6 +38,8 @@ class ErrorMonitor:
     def add_batch(self, sales: DataFrame, batch_id: int) -> None:
         """Add the usable sales of one batch to their months, and set the others aside with their ``problem``."""
         with cached(sales) as batch, cached(self._judge(batch)) as judged:
+            # The stream's state is committed only as the batch is read, so even a replay must read it.
+            log.info("batch %d: %d new sales", batch_id, judged.count())
             writes = [lambda: self._set_aside(judged, batch_id), lambda: self._add_to_totals(judged, batch_id)]
             concurrently(sales.sparkSession, writes)
 
@@ -100,7 +105,10 @@ def stream_error_metrics(
 
 def _has_batch(folder: VersionedFolder, batch_id: int) -> bool:
     latest = folder.latest()
-    return latest is not None and latest.notes["batch_id"] >= batch_id
+    last_batch = latest.notes["batch_id"] if latest else -1
+    if last_batch > batch_id:
+        raise RuntimeError(f"{folder.path} is ahead of the stream, whose progress folder must have been lost")
+    return last_batch == batch_id
 
 
 JOBS = [stream_error_metrics]

@@ -48,6 +48,14 @@ def test_a_half_written_copy_is_a_miss(spark, table, tmp_path):
     assert_rows(served.rows, [(1, 2)])
 
 
+def test_a_version_that_lost_a_file_is_never_served(spark, table, tmp_path):
+    read_through(spark, tmp_path, lambda: table("x int, y int", [(1, 2), (3, 4)]))
+    next(tmp_path.rglob("*.csv")).unlink()
+    with pytest.raises(OSError, match="files were removed"):
+        VersionedFolder(spark, tmp_path).read()
+    assert_rows(read_through(spark, tmp_path, lambda: table("x int, y int", [(5, 6)])).rows, [(5, 6)])
+
+
 def test_a_rerun_replaces_an_output_without_removing_any_file(spark, table, tmp_path):
     folder = VersionedFolder(spark, tmp_path)
     folder.write(table("x int", [1, 2]))

@@ -57,7 +57,10 @@ def test_latest_sales(spark, inbox, deliver, tmp_path, monkeypatch):
     assert_rows(run(), expected)
 
 
-def test_error_metrics(spark, table, inbox, deliver, tmp_path, monkeypatch, no_broadcasts):
+@pytest.mark.parametrize("large_roll", [False, True])
+def test_error_metrics(spark, table, inbox, deliver, tmp_path, monkeypatch, request, large_roll):
+    if large_roll:
+        request.getfixturevalue("no_broadcasts")
     properties = table("parcelid bigint, fips double", [(1, 6037.0), (2, NAN)])
 
     def run():
@@ -70,11 +73,20 @@ def test_error_metrics(spark, table, inbox, deliver, tmp_path, monkeypatch, no_b
     stop_once_after(monkeypatch, ErrorMonitor, "add_batch")
     with pytest.raises(Exception, match="stopped on purpose"):
         run()
+    deliver(SCHEMAS[SALES], [(1, -4.0, "2017-05-31")])
     assert_rows(run(), [("2017-05", "LA", 2, -0.5, 12.5**0.5), ("2018-02", "Unknown", 1, 1, 1)])
     problems = ErrorMonitor.at(tmp_path / "out", properties).quarantined().select("parcelid", "problem")
     assert_rows(problems, [(9, "unknown parcel"), (1, "missing error"), (1, "invalid date")])
 
 
+def test_error_totals_refuse_a_stream_that_lost_its_progress(table, tmp_path):
+    monitor = ErrorMonitor.at(tmp_path, table("parcelid bigint, fips double", [(1, 6037.0)]))
+    sales = table(SCHEMAS[SALES], [(1, 3.0, "2017-05-01")])
+    monitor.add_batch(sales, 5)
+    with pytest.raises(RuntimeError, match="ahead of the stream"):
+        monitor.add_batch(sales, 0)
+
+
 def test_column_profile(spark, inbox, deliver, tmp_path):
     schema = "id int, x double, constant int, empty int, text string"
 
