@@ -58,7 +58,7 @@ class VersionedFolder:
 
     def is_intact(self, version: Version) -> bool:
         """Whether a version still has all its files, the manifest included."""
-        return files.count_files(self.spark, version.path) == version.notes["n_files"]
+        return files.count_files(self.spark, version.path) >= version.notes["n_files"]
 
     def next_number(self) -> int:
         """A number above that of every earlier attempt, finished or not."""
@@ -97,7 +97,7 @@ class VersionedFolder:
             raise FileNotFoundError(f"{self.path} holds no complete version")
         paths = [version.path for version in versions or [first]]
         if not all(map(self.is_intact, versions or [first])):
-            raise OSError(f"files were removed from or added to {paths} after they were written")
+            raise OSError(f"files were removed from {paths} after they were written")
         schema = StructType.fromJson(first.notes["schema"])
         if first.notes["file_format"] == "csv":
             return read_written_csv(self.spark, paths, schema)

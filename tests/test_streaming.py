@@ -1,18 +1,21 @@
 """Streams give the same result across restarts, late rows and replayed batches."""
 
 import statistics
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tablewright.operators.persistence import load_steps
+from tablewright.operators.upserts import LatestRowsTable
 from tablewright.plans.segmentation import label_customers
 from tablewright.sources.catalog import CUSTOMERS, SALES, SCHEMAS
 from tablewright.sources.versions import output_folder
 from tablewright.streaming.column_profile import track_column_profile
 from tablewright.streaming.error_metrics import ErrorMonitor, track_error_metrics
 from tablewright.streaming.inbox import read_inbox
-from tablewright.streaming.latest_sales import LatestRowsTable, stream_latest_sales
+from tablewright.streaming.latest_sales import stream_latest_sales
 from tablewright.streaming.segments import stream_segment_customers
 from tests.support import NAN, assert_rows
 
@@ -102,6 +105,25 @@ def test_column_profile(spark, inbox, deliver, tmp_path):
     assert_rows(run(), expected)
 
 
+def test_with_an_interval_a_stream_keeps_running(spark, inbox, deliver, tmp_path):
+    stream = spark.readStream.schema("x int").parquet(str(inbox))
+    stored = output_folder(spark, tmp_path, "column_profile")
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(track_column_profile, stream, tmp_path, every="100 milliseconds")
+        try:
+            for delivered in (1, 2):
+                deliver("x int", [delivered])
+                deadline = time.monotonic() + 120
+                while len(list(stored.history())) < delivered:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_rows(running.result().select("n", "mean"), [(2, 1.5)])
+
+
 def test_customers_are_labelled_once_and_by_one_model(spark, table, tiny_dir, inbox, deliver, tmp_path):
     first, second = [(1, "Male", 20, 15, 1), (2, None, None, 50, 1)], [(3, "", 70, 900, None)]
     deliver(SCHEMAS[CUSTOMERS], first)
