@@ -39,7 +39,9 @@ def presence(df: DataFrame, columns: Sequence[str]) -> list[str]:
 
 def gaps_per_row(df: DataFrame, columns: Sequence[str]) -> Column:
     """How many of ``columns`` a row lacks."""
-    return F.expr(f"{len(columns)} - {sql_text.total([f'int({present})' for present in presence(df, columns)])}")
+    # Adding floats needs no overflow checks, which keeps the code for a wide table small enough to compile.
+    filled = [f"float({sql_text.nan_as_null(df.schema[name])} IS NOT NULL)" for name in columns]
+    return F.expr(f"{len(columns)} - int({sql_text.total(filled)})")
 
 
 def values_per_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
