@@ -1,10 +1,12 @@
 """Every job that SQL can state returns what its statement returns in DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from tablewright.cli import jobs
 from tablewright.plans import sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_ahead
 
 STATED_JOBS = {job.__name__: job for job in jobs().values() if job.__name__ in sql.names()}
 JOBS_WITH_JOINS = [
@@ -18,11 +20,20 @@ JOBS_WITH_JOINS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_dir, name):
+def compare(spark, data_dir: str, name: str) -> None:
     assert_matches_sql(STATED_JOBS[name](spark, data_dir), data_dir, sql.statement(name))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    return run_ahead(request, test_job_matches_its_statement, partial(compare, spark, data_dir))
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.parametrize("name", JOBS_WITH_JOINS)
 def test_job_matches_when_nothing_is_small_enough_to_broadcast(spark, rough_dir, no_broadcasts, name):
-    assert_matches_sql(STATED_JOBS[name](spark, rough_dir), rough_dir, sql.statement(name))
+    compare(spark, rough_dir, name)

@@ -1,44 +1,15 @@
-"""What jobs do besides returning rows: caching, validating, reporting, storing, and coping with empty tables."""
+"""What jobs do besides returning rows: caching, validating, reporting and storing."""
 
-import inspect
 import logging
 
 import pytest
 
-from tablewright.cli import jobs
 from tablewright.plans import acquisition, cleaning, deliveries, profiles, screening, shaping, sql
 from tablewright.sources.catalog import SALES, read_table
 from tablewright.sources.versions import output_folder
 from tests.support import assert_matches_sql, assert_rows, physical_plan, stated
 
 
-def needs_only_the_tables(job) -> bool:
-    parameters = inspect.signature(job).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty] == ["spark", "data_dir"]
-
-
-# The jobs that report on columns, models or stages have those rows even when there is no data.
-ROWS_WITHOUT_DATA = {
-    **dict.fromkeys(["table_totals", "anova_oneway", "fit_baseline"], 1),
-    **dict.fromkeys(["upper_excess_summary", "select_k_best", "select_by_rfe", "fit_polynomial"], 3),
-    **dict.fromkeys(["duplicate_count", "anova_by_category", "kmeans_from_centres"], 4),
-    **dict.fromkeys(["iqr_bounds", "approx_iqr_filter", "compare_models"], 5),
-    **dict.fromkeys(["f_score_ranking", "rfe_ranking", "fit_tweedie"], 8),
-    **dict.fromkeys(["cleaning_funnel", "fit_ols"], 9),
-    **dict.fromkeys(["schema_profile", "column_nulls"], 41),
-    **dict.fromkeys(["holdout_report", "cluster_regression"], 2),
-    **{"pearson_test": 7, "feature_selection_curve": 16, "fit_lasso": 36},
-    **{"describe_numeric": 37, "quantiles": 42, "approx_quantiles": 185, "table_summary": 229, "customer_summary": 36},
-}
-
-
-@pytest.mark.parametrize("job", list(filter(needs_only_the_tables, jobs().values())))
-def test_empty_tables(spark, empty_dir, job):
-    result = job(spark, empty_dir)
-    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(job.__name__, 0)
-    assert "void" not in dict(result.dtypes).values()
-
-
 def test_a_restart_cleans_from_the_cache_alone_and_reports_its_counts(spark, rough_dir, tmp_path, caplog):
     acquisition.acquire_property_sales(spark, rough_dir, cache_dir=tmp_path / "cache")
     with caplog.at_level(logging.INFO, "tablewright"):

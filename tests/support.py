@@ -1,11 +1,14 @@
 """Building small tables, and comparing results with expected rows or with DuckDB."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import Any
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
 from tablewright.plans import sql
@@ -57,6 +60,16 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
         assert all(_same(*values) for values in zip(got, wanted, noise, strict=True)), f"{got} != {wanted}"
 
 
+def run_ahead(request: pytest.FixtureRequest, test: Callable, work: Callable[[str], Any]) -> dict[str, Future]:
+    """Do the work for every selected ``name`` of a parametrized test side by side, and keep each outcome.
+
+    On small tables a job spends most of its time being planned by a single thread.
+    """
+    names = sorted({item.callspec.params["name"] for item in request.session.items if item.function is test})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
