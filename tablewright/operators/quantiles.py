@@ -11,6 +11,7 @@ an input that is random or still changing.
 import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ FIVE_NUMBERS = (0.0, *QUARTILES, 1.0)
 # to leave a wide margin below this size if its values are evenly spread, but at most MAX_PARTS.
 SORTABLE_ROWS = 100_000
 MAX_PARTS = 65_536
+# A long list of probabilities is matched to the cells in runs of this many.
+RUN_LENGTH = 32
 # Cells 0.4% wide on a signed log scale need no knowledge of the data's range. The logarithm of every
 # positive finite double lies within 750 of zero, so the cell number rises with the value.
 FIRST_CELL = "coalesce(int(signum(value) * (750 + least(ln(abs(double(value))), 750)) * 256), 0)"
@@ -56,7 +59,7 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Seque
     def only(positions: Collection[int]) -> DataFrame:
         return stack_numbers(df, [name if position in positions else None for position, name in enumerate(columns)])
 
-    wanted = _positions(sql_text.doubles(probabilities))
+    wanted = _positions(_near_the_cell(probabilities))
     found: dict[int, Quantiles] = {}
     for position, n, rank, value in values_at_ranks(stack_numbers(df, columns), ["position"], wanted, only).collect():
         found.setdefault(position, Quantiles(n)).by_rank[rank] = value
@@ -113,6 +116,16 @@ def _positions(probabilities: str) -> str:
     return f"transform({probabilities}, p -> p * (n - 1))"
 
 
+def _near_the_cell(probabilities: Sequence[float]) -> str:
+    """SQL for the probabilities that a first cell has to test. Of a long list, whole runs are ruled out at once."""
+    ordered = sorted(probabilities)
+    if len(ordered) <= RUN_LENGTH:
+        return sql_text.doubles(ordered)
+    runs = [sql_text.doubles(run) for run in batched(ordered, RUN_LENGTH)]
+    overlaps = "element_at(run, -1) * (n - 1) > _below - 1 AND run[0] * (n - 1) < _below + _size"
+    return f"flatten(filter(array({', '.join(runs)}), run -> {overlaps}))"
+
+
 def _first_cells(values: DataFrame, keys: Sequence[str], positions: str) -> DataFrame:
     """The cells that hold a wanted rank. ``_below`` counts the group's values in earlier cells."""
     in_order = Window.partitionBy(*quoted(keys)).orderBy("_cell")

@@ -48,6 +48,14 @@ def test_hard_distributions_over_several_scans(table, small_cells):
         np.testing.assert_allclose([found.at(p) for p in PROBABILITIES], expected, rtol=1e-14)
 
 
+@pytest.mark.parametrize("n", [1, 70, 5000])
+def test_a_thousand_probabilities_in_any_order(table, n):
+    random = np.random.default_rng(n)
+    values, probabilities = random.lognormal(size=n), random.permutation(np.linspace(0, 1, 1000))
+    found = column_quantiles(table("x double", values), ["x"], probabilities)["x"]
+    np.testing.assert_allclose([found.at(p) for p in probabilities], np.quantile(values, probabilities), rtol=1e-12)
+
+
 def test_integers_beyond_double_precision_stay_exact(table, small_cells):
     rows = table("everyone int, value bigint", [(0, 2**62 + step * 3) for step in range(2000)])
     assert_rows(values_at_ranks(rows, ["everyone"], "array(777)").select("value"), [(2**62 + 777 * 3,)])
