@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -7,35 +8,43 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from tablewright.functions import sql_text
 from tablewright.functions.scalars import column
 from tablewright.functions.sql_text import quote, quoted
 from tablewright.operators.sketches import heavy_hitters
 from tablewright.operators.tables import move_to_front
+from tablewright.sources.literal import small_table
 from tablewright.sources.workspace import checkpoint, estimated_bytes
 
-# A key with this share of the rows is hot, and its rows are spread over up to SALTS tasks.
-HOT_SHARE = 0.005
-SALTS = 1024
+# A key is hot if its rows would fill more than this part of an average task. It is cut into shares of that size.
+HOT_LOAD = 0.5
+# The smallest share of the rows that a frequency sketch of permitted size can resolve.
+FINEST_SKETCH_SHARE = 2e-5
 SMALL_LOOKUP_BYTES = 2**20
 
 
 @dataclass(frozen=True)
 class Pinned:
-    """A checkpointed table, with its size and any other metrics measured while it was written."""
+    """A checkpointed table, with its size and any other metrics measured while it was written.
+
+    If its rows summarise groups, ``group_size`` may name the column that counts each group's rows.
+    """
 
     rows: DataFrame
     size_in_bytes: int
     metrics: dict[str, Any]
+    group_size: str | None = None
+    grouped_rows: int = 0
+    largest_group: int = 0
 
     def where(self, condition: str | Column) -> "Pinned":
         """Some of the rows. The measured size remains an upper bound."""
         return replace(self, rows=self.rows.where(condition))
 
 
-def pin(df: DataFrame, **metrics: Column) -> Pinned:
+def pin(df: DataFrame, *, group_size: str | None = None, **metrics: Column) -> Pinned:
     """Checkpoint ``df``, taking its size and the aggregates in ``metrics`` in the same pass."""
     fixed = 16 + 8 * len(df.columns)
     varying = [
@@ -43,38 +52,54 @@ def pin(df: DataFrame, **metrics: Column) -> Pinned:
         for field in df.schema
         if not isinstance(field.dataType, (NumericType, BooleanType))
     ]
-    size = F.expr(f"sum({fixed} + {sql_text.total(varying)}) AS _size_in_bytes")
+    sizes = {"size_in_bytes": F.expr(f"sum({fixed} + {sql_text.total(varying)})")}
+    if group_size:
+        sizes |= {"grouped_rows": F.sum(column(group_size)), "largest_group": F.max(column(group_size))}
     observation = Observation()
-    rows = checkpoint(df.observe(observation, size, *[metric.alias(name) for name, metric in metrics.items()]))
+    rows = checkpoint(df.observe(observation, *[metric.alias(name) for name, metric in (metrics | sizes).items()]))
     measured = dict(observation.get)
-    return Pinned(rows, measured.pop("_size_in_bytes") or 0, measured)
+    measured_sizes = {name: measured.pop(name, None) or 0 for name in sizes}
+    return Pinned(rows, metrics=measured, group_size=group_size, **measured_sizes)
 
 
-def attach(rows: DataFrame, per_group: Pinned, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join per-group facts to the rows of each group, by an inner or left join. Null keys match.
+def attach(
+    rows: DataFrame, per_group: Pinned, keys: Sequence[str], how: str = "inner", *, broadcast_bytes: int = 0
+) -> DataFrame:
+    """Join per-group facts to the rows of each group, by an inner, left, semi or anti join. Null keys match.
 
-    The facts are broadcast if their measured size is within the session's broadcast threshold.
-    Otherwise both sides are shuffled, with hot groups salted.
+    The facts are broadcast if their measured size is within the session's broadcast threshold, which
+    ``broadcast_bytes`` can raise when the rows are costly to move. Otherwise both sides are shuffled,
+    with hot groups salted. Finding those takes a scan of the rows unless the facts hold the group sizes.
     """
-    if per_group.size_in_bytes <= _broadcast_threshold(rows.sparkSession):
+    threshold = _broadcast_threshold(rows.sparkSession)
+    if threshold >= 0 and per_group.size_in_bytes <= max(threshold, broadcast_bytes):
         return _join_on(rows, F.broadcast(per_group.rows), keys, how, match_nulls=True)
-    return _salted_join(rows, per_group.rows, keys, how, _hot_key_test(rows, keys), match_nulls=True)
+    hot = _counted_hot_keys(per_group, keys) if per_group.group_size else _sketched_hot_keys(rows, keys)
+    return _salted_join(rows, per_group.rows, keys, how, hot, match_nulls=True)
 
 
 def skew_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", *, origin: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    origin: DataFrame | Pinned | None = None,
 ) -> DataFrame:
-    """An inner, left or semi join in which a few keys may hold most of the ``facts``.
+    """An inner, left, semi or anti join in which a few keys may hold most of the ``facts``.
 
     If Spark's size estimate lets it broadcast a side, no key is shuffled and the join is a plain one.
-    Otherwise the facts are scanned once more to find their hot keys. If they are costly to compute,
-    pass the table that they were selected from as ``origin``, and that is scanned instead.
+    Otherwise the facts are scanned once more to find their hot keys. To save that work, pass as
+    ``origin`` their pinned group sizes, or a table that they were selected from and is cheaper to scan.
     """
     candidates = [facts, dimension] if how == "inner" else [dimension]
     if any(estimated_bytes(side) <= _broadcast_threshold(facts.sparkSession) for side in candidates):
         return _join_on(facts, dimension, keys, how, match_nulls=False)
-    is_hot = _hot_key_test(facts if origin is None else origin, keys)
-    return _salted_join(facts, dimension, keys, how, is_hot, match_nulls=False)
+    if isinstance(origin, Pinned):
+        hot = _counted_hot_keys(origin, keys)
+    else:
+        hot = _sketched_hot_keys(facts if origin is None else origin, keys)
+    return _salted_join(facts, dimension, keys, how, hot, match_nulls=False)
 
 
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
@@ -122,33 +147,58 @@ def align(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "in
     return left.join(right, list(keys), how)
 
 
-def _hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys that a sketch finds to be hot in ``df``; None if no key is."""
-    fingerprint = F.xxhash64(*[column(key).try_cast(df.schema[key].dataType) for key in keys])
-    hot = heavy_hitters(df, fingerprint, HOT_SHARE)
-    return fingerprint.isin(hot) if hot else None
+def _hot_share(spark: SparkSession) -> float:
+    return HOT_LOAD / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fingerprint(like: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[column(key).try_cast(like.schema[key].dataType) for key in keys])
+
+
+def _sketched_hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The fingerprint and number of salts of each key that a sketch finds to be hot; None if no key is."""
+    limit = max(_hot_share(df.sparkSession), FINEST_SKETCH_SHARE)
+    salts = [(key, math.ceil(share / limit)) for key, share in heavy_hitters(df, _fingerprint(df, keys), limit).items()]
+    return small_table(df.sparkSession, salts, "_hot_key bigint, _salts int") if salts else None
+
+
+def _counted_hot_keys(groups: Pinned, keys: Sequence[str]) -> DataFrame | None:
+    """The same from known group sizes."""
+    limit = max(_hot_share(groups.rows.sparkSession) * groups.grouped_rows, 1)
+    if groups.largest_group <= limit:
+        return None
+    size = column(groups.group_size)
+    hot = groups.rows.where(size > limit).groupBy(_fingerprint(groups.rows, keys).alias("_hot_key"))
+    return hot.agg(F.ceil(F.max(size) / limit).cast("int").alias("_salts"))
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None, *, match_nulls: bool
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: DataFrame | None, *, match_nulls: bool
 ) -> DataFrame:
     """Spread the left rows of the hot keys, and copy only their partners.
 
-    The salt is the input partition, which also spreads identical rows and is the same when a task
-    is retried. Which keys count as hot affects the balance of the join, never its result.
+    A hot key fills a fixed part of a task, so there are at most a few per shuffle partition and their
+    list is safe to broadcast. The salt comes from a row's values and its input partition, which also
+    spreads identical rows and is the same when a task is retried. Which keys count as hot affects the
+    balance of the join, never its result.
     """
-    if is_hot is None:
+    if hot is None:
         return _join_on(left, right, keys, how, match_nulls=match_nulls)
-    n_salts = F.when(is_hot, SALTS).otherwise(1)
-    left = left.withColumn("_salt", F.spark_partition_id() % n_salts)
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return _join_on(left, right, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+    values = [column(field.name) for field in left.schema if isinstance(field.dataType, (NumericType, StringType))]
+    is_hot, n_salts = _fingerprint(left, keys) == F.col("_hot_key"), F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), is_hot, "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    spread = salted(left, F.when(n_salts > 1, F.pmod(F.hash(F.spark_partition_id(), *values), n_salts)).otherwise(0))
+    copied = salted(right, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return _join_on(spread, copied, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool) -> DataFrame:
     """The left columns in their order, then the right ones other than the keys."""
-    if how not in ("inner", "left", "left_semi"):
-        raise ValueError(f"expected an inner, left or left_semi join, got {how!r}")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"expected an inner, left, left_semi or left_anti join, got {how!r}")
     twins = {key: f"_twin_{index}" for index, key in enumerate(keys)}
     # A null-safe comparison doubles the join key, so it is used only where a null can occur.
     match = " AND ".join(

@@ -63,10 +63,10 @@ def frequent_values(
     return listed.select(name_at(columns).alias("column_name"), "value", "total", "approx_n", "approx_distinct")
 
 
-def heavy_hitters(df: DataFrame, value: Column, min_share: float) -> list:
-    """The values that hold ``min_share`` of the rows, and possibly some that hold half of that."""
+def heavy_hitters(df: DataFrame, value: Column, min_share: float) -> dict:
+    """The estimated share of each value that holds ``min_share`` of the rows, and of some that hold half of that."""
     stacked = df.select(F.posexplode(F.array(value)).alias("position", "value"))
-    return [row.value for row in _frequent(stacked, min_share, min_share / 2).select("value").collect()]
+    return dict(_frequent(stacked, min_share, min_share / 2).selectExpr("value", "approx_n / total").collect())
 
 
 def _frequent(

@@ -10,19 +10,19 @@ def child(folder: str, name: str) -> str:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
 
 def count_files(spark: SparkSession, folder: str) -> int:
     """The number of files in a folder and its subfolders."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     return system.getContentSummary(path).getFileCount()
 
 
 def read_text(spark: SparkSession, file: str) -> str | None:
     """The content of a small UTF-8 file, or None if it does not exist."""
-    system, path = _locate(spark, file)
+    system, path = locate(spark, file)
     if not system.exists(path):
         return None
     stream = system.open(path)
@@ -34,7 +34,7 @@ def read_text(spark: SparkSession, file: str) -> str | None:
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a new file that appears under its name either whole or not at all."""
-    system, path = _locate(spark, file)
+    system, path = locate(spark, file)
     draft = path.suffix(".draft")
     stream = system.create(draft, False)
     try:
@@ -45,6 +45,7 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         raise FileExistsError(f"could not create {file}")
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system that holds a location, and the location as its path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
