@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import bpe, exact_dedup, packing, token_counts
-from tablewright.llm.corpus import read_corpus_table
+from tablewright.llm import bpe, embedding_dedup, exact_dedup, katz, line_dedup, minhash, packing, token_counts
+from tablewright.llm.corpus import EMBEDDINGS, LABELS, in_fold, read_corpus_table
+from tablewright.llm.quality import fit_quality
 from tablewright.llm.tokenizer import tokenizer_file
+from tablewright.llm.toxicity import fit_toxicity
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT_ID = 1
+TOXICITY_THRESHOLD = 0.5
+# The documents that models do not learn from, as a fold and the number of folds.
+CLASSIFIER_HOLDOUT = (0, 5)
+LANGUAGE_MODEL_HOLDOUT = (2, 7)
 
 EXACT_COPIES_SQL = """
 WITH normalised AS (
@@ -71,3 +77,53 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
         keep="largest",
         describe={"text_sha256": lambda text: F.sha2(text, 256)},
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str, *, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """Group the documents that are linked by similar sets of word shingles. The smallest id of a group stays."""
+    return minhash.find_near_copies(read_corpus_table(spark, data_dir), minhash.MinHash(shingle_words, threshold))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str, *, threshold: float = 0.98) -> DataFrame:
+    """Group the embeddings of each label that are linked by a high cosine. The smallest id of a group stays."""
+    embeddings, search = read_corpus_table(spark, data_dir, EMBEDDINGS), embedding_dedup.CrossPolytope(threshold)
+    return embedding_dedup.find_similar_vectors(embeddings, search, label_column="label")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, *, min_line_words: int = 20) -> DataFrame:
+    """Each text without the lines and passages that occurred earlier in the corpus, and where they were."""
+    cleaned = line_dedup.remove_repeats(read_corpus_table(spark, data_dir), line_dedup.Units(min_words=min_line_words))
+    return cleaned.select("doc_id", (F.size("removed") > 0).alias("has_repeats"), "removed_chars", "removed", "text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
+    """Learn toxicity from the labels outside the held-out fold, score every document and locate what offends."""
+    docs = read_corpus_table(spark, data_dir)
+    scored = fit_toxicity(docs, training_labels(spark, data_dir)).transform(docs, threshold=threshold)
+    return _predictions(scored, threshold, "toxic_sentences")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = 0.3) -> DataFrame:
+    """Learn rules of quality from the labels outside the held-out fold, and score every document."""
+    docs = read_corpus_table(spark, data_dir)
+    return _predictions(fit_quality(docs, training_labels(spark, data_dir)).transform(docs), threshold)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 2) -> DataFrame:
+    """Count an n-gram model on the documents outside the held-out fold, and give the log10 probability of all."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(*LANGUAGE_MODEL_HOLDOUT)
+    model = katz.fit_katz(docs.where(~held_out), order)
+    train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_corpus_table(spark, data_dir, LABELS).where(~in_fold(*CLASSIFIER_HOLDOUT))
+
+
+def _predictions(scored: DataFrame, threshold: float, *details: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(*CLASSIFIER_HOLDOUT).alias("held_out"), "score", predicted, *details)
