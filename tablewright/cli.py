@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -33,21 +33,23 @@ JOB_MODULES = (
     *(significance, valuation, evaluation, segmentation, charts),
     *(latest_sales, column_profile, error_metrics, segments),
 )
+DESCRIPTION = "Prepare, profile, model and cluster tables."
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by its subcommand."""
-    return {job.__name__.replace("_", "-"): job for module in JOB_MODULES for job in module.JOBS}
+    return {job.__name__.replace("_", "-"): job for module in modules for job in module.JOBS}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    modules: Sequence[ModuleType] = JOB_MODULES, description: str = DESCRIPTION
+) -> argparse.ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="tablewright", description="Prepare, profile, model and cluster tables.")
+    parser = argparse.ArgumentParser(prog="tablewright", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+    for name, job in jobs(modules).items():
+        manual = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=manual.splitlines()[0].replace("%", "%%"), description=manual)
         for parameter in _job_parameters(job):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_flag_settings(parameter))
         common = command.add_argument_group("result and session")
@@ -59,13 +61,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES, description: str = DESCRIPTION
+) -> None:
     """Run one job, and show or store its result."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(modules, description).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    job = jobs()[options.job]
+    job = jobs(modules)[options.job]
     result = job(spark, **{parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(job)})
     if options.save:
         VersionedFolder(spark, options.save).write(result, file_format=options.format)

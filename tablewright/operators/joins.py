@@ -14,7 +14,7 @@ from tablewright.functions import sql_text
 from tablewright.functions.scalars import column
 from tablewright.functions.sql_text import quote, quoted
 from tablewright.operators.sketches import heavy_hitters
-from tablewright.operators.tables import move_to_front
+from tablewright.operators.tables import move_to_front, spare_name
 from tablewright.sources.literal import small_table
 from tablewright.sources.workspace import checkpoint, estimated_bytes
 
@@ -178,28 +178,30 @@ def _salted_join(
     """Spread the left rows of the hot keys, and copy only their partners.
 
     A hot key fills a fixed part of a task, so there are at most a few per shuffle partition and their
-    list is safe to broadcast. The salt comes from a row's values and its input partition, which also
+    list is safe to broadcast. The salt comes from a row's numbers and its input partition, which also
     spreads identical rows and is the same when a task is retried. Which keys count as hot affects the
     balance of the join, never its result.
     """
     if hot is None:
         return _join_on(left, right, keys, how, match_nulls=match_nulls)
-    values = [column(field.name) for field in left.schema if isinstance(field.dataType, (NumericType, StringType))]
-    is_hot, n_salts = _fingerprint(left, keys) == F.col("_hot_key"), F.coalesce("_salts", F.lit(1))
+    hot_key, salts, salt = (spare_name(left, hint) for hint in ("hot_key", "salts", "salt"))
+    values = [column(field.name) for field in left.schema if isinstance(field.dataType, NumericType)]
+    is_hot, n_salts = _fingerprint(left, keys) == F.col(hot_key), F.coalesce(salts, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), is_hot, "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot.toDF(hot_key, salts)), is_hot, "left")
+        return marked.withColumn(salt, value).drop(hot_key, salts)
 
     spread = salted(left, F.when(n_salts > 1, F.pmod(F.hash(F.spark_partition_id(), *values), n_salts)).otherwise(0))
     copied = salted(right, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return _join_on(spread, copied, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+    return _join_on(spread, copied, [*keys, salt], how, match_nulls=match_nulls).drop(salt)
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, match_nulls: bool) -> DataFrame:
     """The left columns in their order, then the right ones other than the keys."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"expected an inner, left, left_semi or left_anti join, got {how!r}")
-    twins = {key: f"_twin_{index}" for index, key in enumerate(keys)}
+    twins = {key: spare_name(left, f"twin_{index}") for index, key in enumerate(keys)}
     # A null-safe comparison doubles the join key, so it is used only where a null can occur.
     match = " AND ".join(
         f"{quote(key)} {'<=>' if match_nulls and left.schema[key].nullable else '='} {twin}"

@@ -118,3 +118,11 @@ def name_at(names: Sequence[str], position: str = "position") -> Column:
 def number_at(numbers: Iterable[float | None], position: str = "position") -> Column:
     """For stacked rows: the entry of ``numbers`` at the row's position."""
     return F.expr(f"get({sql_text.doubles(numbers)}, {quote(position)})")
+
+
+def spare_name(df: DataFrame, hint: str) -> str:
+    """A name for a helper column that clashes with no column of ``df``."""
+    taken, name = {name.lower() for name in df.columns}, f"_{hint}"
+    while name in taken:
+        name += "_"
+    return name
