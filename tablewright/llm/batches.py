@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.functions.scalars import column
+from tablewright.operators.tables import spare_name
 
 # Slices of this size keep a kernel's temporary arrays in the processor's cache.
 SLICE_BYTES = 2**20
@@ -76,11 +77,3 @@ def map_slices(
                 yield as_batch(kernel(batch[rows]), fields)
 
     return docs.mapInArrow(run, schema)
-
-
-def spare_name(df: DataFrame, hint: str) -> str:
-    """A name for a helper column that clashes with no column of ``df``."""
-    taken, name = {name.lower() for name in df.columns}, f"_{hint}"
-    while name in taken:
-        name += "_"
-    return name

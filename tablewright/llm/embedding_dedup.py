@@ -23,6 +23,8 @@ from tablewright.llm.words import combine
 from tablewright.operators.joins import attach, pin
 
 ROTATION_ROUNDS = 3
+# In fewer dimensions there are too few different rotations of this kind, so shorter vectors are padded.
+MIN_DIMENSIONS = 64
 # Vectors are hashed in runs of about this many components, which stay in the processor's cache.
 COMPONENTS_PER_RUN = 2**16
 IS_LINKABLE = """
@@ -53,7 +55,7 @@ class CrossPolytope:
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """For vectors of one length: by vector and table, the codes of its home bucket and its other probes."""
         count, length = vectors.shape
-        padded = np.zeros((max(2, 1 << (length - 1).bit_length()), count), dtype=np.float32)
+        padded = np.zeros((max(MIN_DIMENSIONS, 1 << (length - 1).bit_length()), count), dtype=np.float32)
         padded[:length] = _rescaled(vectors).T
         shape = (self.tables, self.hashes, ROTATION_ROUNDS, len(padded), 1)
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)

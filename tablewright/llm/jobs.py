@@ -127,3 +127,17 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _predictions(scored: DataFrame, threshold: float, *details: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", in_fold(*CLASSIFIER_HOLDOUT).alias("held_out"), "score", predicted, *details)
+
+
+JOBS = [
+    token_budgets,
+    bpe_round_trip,
+    packed_pieces,
+    exact_copies,
+    near_copies,
+    similar_embeddings,
+    repeated_passages,
+    toxicity_scores,
+    quality_scores,
+    language_model_scores,
+]

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.functions.scalars import column
-from tablewright.llm.batches import Columns, as_batch, map_slices, spare_name, text_of
+from tablewright.llm.batches import Columns, as_batch, map_slices, text_of
 from tablewright.llm.scratch import ScratchTable
 from tablewright.llm.words import GOLDEN_GAMMA, Spans, Texts, combine, distinct, mix, owners, running_sums
 from tablewright.operators.joins import attach, pin
+from tablewright.operators.tables import spare_name
 
 INVERSE_GAMMA = np.uint64(pow(int(GOLDEN_GAMMA), -1, 2**64))
 NO_WINDOW = np.iinfo(np.uint64).max

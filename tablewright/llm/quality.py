@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import spare_name
 from tablewright.llm.corpus import labelled_sample
 from tablewright.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from tablewright.llm.text_statistics import STATISTICS, with_statistics
+from tablewright.operators.tables import spare_name
 
 log = logging.getLogger(__name__)
 

@@ -18,18 +18,20 @@ from pyspark.sql import functions as F
 from tablewright.llm.batches import Columns, annotate, map_slices
 from tablewright.llm.corpus import labelled_sample
 from tablewright.llm.scratch import ScratchTable
-from tablewright.llm.words import Spans, Texts, combine, distinct, offsets_of, owners
+from tablewright.llm.words import Spans, Texts, combine, distinct, offsets_of, owners, places
 
 # Beside the whole word, its first bytes are features. They stand in for its stem in any language.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7)
 SENTENCE_ENDS = b".!?\n"
+# Text without punctuation is read in sentences of this length, or faint signals would add up without limit.
+MAX_SENTENCE_WORDS = 64
 # The first two bytes of the blocks General Punctuation and CJK Punctuation, and the first of Latin-1's symbols.
 WIDE_PUNCTUATION = [0xE280, 0xE380]
 LATIN_PUNCTUATION = 0xC2
 IDEOGRAPHIC_FULL_STOP = int.from_bytes("。".encode(), "little")
 
 # A feature is tried if toxic documents have it this many standard errors more often than chance predicts.
-MIN_EVIDENCE = 3.0
+MIN_EVIDENCE = 4.0
 TRAINING_STEPS = 400
 LEARNING_RATE = 0.2
 MOMENTUM, SCALE_MEMORY = 0.8, 0.9
@@ -52,6 +54,7 @@ class Sentences:
         texts, lowered = Texts.of(values), Texts.of(pc.utf8_lower(values))
         (words, closing_marks), (lower_words, _) = _words_and_closing_marks(texts), _words_and_closing_marks(lowered)
         cuts = distinct(np.concatenate([words.offsets, np.searchsorted(words.starts, closing_marks)]))
+        cuts = np.append(np.flatnonzero(places(cuts) % MAX_SENTENCE_WORDS == 0), cuts[-1])
         spans = Spans(words.starts[cuts[:-1]], words.ends[cuts[1:] - 1], np.searchsorted(cuts, words.offsets))
         heads = lowered.eight_bytes(lower_words.starts, lower_words.ends - lower_words.starts)
         stems = [combine(heads & (256**size - 1), size) for size in STEM_BYTES]
@@ -63,8 +66,8 @@ class Sentences:
         may_be_known[known >> 64 - FILTER_BITS] = True
         kinds, words = np.nonzero(may_be_known[(self.features >> 64 - FILTER_BITS).view(np.int64)])
         features = self.features[kinds, words]
-        places = np.searchsorted(known, features)
-        pairs = (self.sentence_of_word[words] * len(known) + places)[known.take(places, mode="clip") == features]
+        found = np.searchsorted(known, features)
+        pairs = (self.sentence_of_word[words] * len(known) + found)[known.take(found, mode="clip") == features]
         return np.divmod(distinct(pairs), max(len(known), 1))
 
 
@@ -111,15 +114,15 @@ def fit_toxicity(
     *,
     label_column: str = "toxic",
     max_rows: int = 20_000,
-    max_features: int = 4096,
-    penalty: float = 0.1,
+    max_features: int = 2048,
+    penalty: float = 0.01,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_rows`` labelled ids, chosen as in ``labelled_sample``.
 
     Spark picks the ``max_features`` features that go most clearly with the label 1. Only their places in
-    the sample are collected, and the likelihood is maximised with an L1 ``penalty`` on the weights.
+    the sample are collected, and the likelihood is maximised with an L2 ``penalty`` on the weights.
     Without examples of both labels no feature is learned, and only the number of sentences matters.
     """
     rows = labelled_sample(docs, labels, label_column, max_rows, id_column, text_column)
@@ -179,29 +182,37 @@ def _telling_features(sample: DataFrame, toxic_share: float, max_features: int)
 
 
 def _maximise_likelihood(bags: pa.Table, n_features: int, penalty: float) -> tuple[float, np.ndarray]:
-    """Projected Adam on the bias and the weights. Sentences without any feature enter only by their number."""
+    """The bias and the weights, by projected Adam. Sentences without any feature enter only by their number.
+
+    A leak is learned along with them: the hazard that a document is labelled toxic although no sentence
+    offends. It keeps wrong labels from being blamed on harmless words or on length.
+    """
     is_toxic, n_sentences = bags["label"].to_numpy() == 1, bags["n_sentences"].to_numpy()
-    feature, bag_of_pair = pc.list_flatten(bags["features"]).to_numpy(), pc.list_parent_indices(bags["features"]).to_numpy()
+    feature = pc.list_flatten(bags["features"]).to_numpy()
+    bag_of_pair = pc.list_parent_indices(bags["features"]).to_numpy()
     in_sample = offsets_of(n_sentences)[bag_of_pair] + pc.list_flatten(bags["sentences"]).to_numpy()
     _, first_pair, sentence = np.unique(in_sample, return_index=True, return_inverse=True)
     bag = bag_of_pair[first_pair]
     n_plain = n_sentences - np.bincount(bag, minlength=len(bags))
 
-    def gradient(bias: float, weights: np.ndarray) -> np.ndarray:
-        hazards, plain = np.logaddexp(0, bias + np.bincount(sentence, weights[feature], len(bag))), np.logaddexp(0, bias)
-        total = np.clip(np.bincount(bag, hazards, len(bags)) + n_plain * plain, 1e-12, 50)
+    def gradient(log_leak: float, bias: float, weights: np.ndarray) -> np.ndarray:
+        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[feature], len(bag)))
+        leak, plain_hazard = np.exp(log_leak), np.logaddexp(0, bias)
+        total = np.clip(leak + np.bincount(bag, hazards, len(bags)) + n_plain * plain_hazard, 1e-12, 50)
         by_total = np.where(is_toxic, -1 / np.expm1(total), 1.0)
         by_logit = by_total[bag] * _noisy_or(hazards)
-        by_bias = by_logit.sum() + (by_total * n_plain).sum() * _noisy_or(plain)
-        return np.append(by_bias, np.bincount(feature, by_logit[sentence], n_features) + penalty)
+        by_bias = by_logit.sum() + (by_total * n_plain).sum() * _noisy_or(plain_hazard)
+        by_weight = np.bincount(feature, by_logit[sentence], n_features) + penalty * weights
+        return np.concatenate([[by_total.sum() * leak, by_bias], by_weight])
 
-    # The start is the sample's rate per sentence, smoothed towards one in a million.
-    values = np.append(np.log((is_toxic.sum() + 1e-6) / (n_sentences.sum() + 1)), np.zeros(n_features))
+    # Both start at the sample's rate per sentence, smoothed towards one in a million.
+    start = np.log((is_toxic.sum() + 1e-6) / (n_sentences.sum() + 1))
+    values = np.concatenate([[start, start], np.zeros(n_features)])
     drift, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(TRAINING_STEPS):
-        slope = gradient(values[0], values[1:])
+        slope = gradient(values[0], values[1], values[2:])
         drift = MOMENTUM * drift + (1 - MOMENTUM) * slope
         scale = SCALE_MEMORY * scale + (1 - SCALE_MEMORY) * slope**2
         values -= LEARNING_RATE * (1 - step / TRAINING_STEPS) * drift / (np.sqrt(scale) + 1e-12)
-        values[1:] = np.maximum(values[1:], 0)
-    return float(values[0]), values[1:]
+        values[2:] = np.maximum(values[2:], 0)
+    return float(values[1]), values[2:]
