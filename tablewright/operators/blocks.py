@@ -9,10 +9,9 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-import tablewright
+from tablewright.session import ship_with_tasks
 from tablewright.sources.workspace import cached
 
 Summary = TypeVar("Summary")
@@ -20,8 +19,7 @@ Summary = TypeVar("Summary")
 # Beyond this many partitions, summaries are merged in a tree on the executors before one is collected.
 MAX_COLLECTED_SUMMARIES = 64
 
-# Task code travels with the job, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(tablewright)
+ship_with_tasks(__name__)
 
 
 @dataclass(frozen=True)

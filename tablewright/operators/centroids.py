@@ -1,9 +1,12 @@
-"""The arithmetic that k-means runs inside Spark tasks. Points are the columns of an array."""
+"""The arithmetic of k-means on a block of points, which are the columns of an array."""
 
 import numpy as np
 
+from tablewright.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 MAX_SEEDING_STEPS = 100
-SEEDING_TOLERANCE = 1e-5
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,13 +31,35 @@ def moves_to_means(sums: np.ndarray) -> np.ndarray:
     return sums[:, 2:] / np.maximum(sums[:, :1], 1.0)
 
 
-def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, restarts: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on a weighted sample of distinct points."""
+def draw_remote(points: np.ndarray, weights: np.ndarray, luck: np.ndarray, chosen: np.ndarray, count: int) -> np.ndarray:
+    """Draw points without replacement, by weight times squared distance to the ``chosen`` ones.
+
+    The draw is a race with exponential times, from each point's uniform ``luck``. A row of the result is a
+    winner's speed and coordinates, so that ``fastest`` can merge the draws of several blocks.
+    """
+    odds = weights * nearest(points, chosen)[1] if len(chosen) else weights
+    return fastest(np.vstack([odds / -np.log1p(-luck), points]).T[odds > 0], count)
+
+
+def fastest(runners: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` rows with the greatest first element, in no particular order."""
+    return runners if len(runners) <= count else runners[np.argpartition(-runners[:, 0], count)[:count]]
+
+
+def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, restarts: int, seed: int) -> list[np.ndarray]:
+    """The different outcomes of several k-means++ runs on a few distinct, weighted points."""
     if points.shape[1] <= k:
-        return points.T
-    random = np.random.default_rng([seed, k])
-    attempts = [_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(restarts)]
-    return min(attempts, key=lambda attempt: attempt[0])[1]
+        return [points.T]
+    random, outcomes = np.random.default_rng([seed, k]), {}
+    for _ in range(restarts):
+        centres = _settle(points, weights, _spread_out(points, weights, k, random))
+        centres = centres[np.lexsort(centres.T[::-1])]
+        outcomes.setdefault(_all_distances(points, centres).argmin(axis=0).tobytes(), centres)
+    return list(outcomes.values())
+
+
+def _all_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points - centres[:, :, None]) ** 2).sum(axis=1)
 
 
 def _squared_distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
@@ -54,11 +79,14 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.rand
     return np.array(centres)
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    inertia = np.inf
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iteration on a few points. Its result is only a start, so it need not have converged."""
+    labels = None
     for _ in range(MAX_SEEDING_STEPS):
-        sums = cluster_sums(points, weights, centres)
-        previous, inertia, centres = inertia, sums[:, 1].sum(), centres + moves_to_means(sums)
-        if inertia >= previous * (1 - SEEDING_TOLERANCE):
+        previous, labels = labels, _all_distances(points, centres).argmin(axis=0)
+        if np.array_equal(previous, labels):
             break
-    return inertia, centres
+        shares = (labels == np.arange(len(centres))[:, None]) * weights
+        totals = shares.sum(axis=1, keepdims=True)
+        centres = np.where(totals > 0, shares @ points.T / np.maximum(totals, 1.0), centres)
+    return centres

@@ -1,43 +1,47 @@
 """K-means clustering in which any number of fits share each scan of the points.
 
 MLlib fits one k per run, takes no starting centres and gives results that change with the
-partitioning. Here equal points are first merged into weights. A bounded sample chosen by hash
-yields good starting centres, and Lloyd's iteration over all points then needs few scans.
+partitioning. Here equal points are first merged into weights. Starting centres come from k-means||
+(Bahmani, Moseley, Vattani, Kumar and Vassilvitskii, 2012) with draws by hash, and Lloyd's iteration
+does the rest. Every step looks at all points.
 """
 
-import logging
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import zip_longest
 from typing import TypeVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.errors import NotConvergedError
 from tablewright.functions import sql_text
 from tablewright.functions.sql_text import double, quote
-from tablewright.operators.blocks import Blocks, as_matrix, cached_blocks
-from tablewright.operators.centroids import cluster_sums, moves_to_means, starting_centres
+from tablewright.operators.blocks import Blocks, cached_blocks
+from tablewright.operators.centroids import cluster_sums, draw_remote, fastest, moves_to_means, starting_centres
 from tablewright.operators.sampling import DEFAULT_SEED
 from tablewright.operators.tables import number_at, other_columns
+from tablewright.session import ship_with_tasks
 from tablewright.sources.literal import small_table
 from tablewright.sources.workspace import checkpoint
 
-log = logging.getLogger(__name__)
+ship_with_tasks(__name__)
 
 Key = TypeVar("Key", bound=Hashable)
-# One fit: the number of its feature space, and k.
-Task = tuple[int, int]
+# One fit: the number of its feature space, k, and the number of the start while several compete.
+Task = tuple[int, ...]
 
 CLUSTER = "cluster"
 MAX_ITERATIONS = 300
 RESTARTS = 10
 # A fit is done when no centroid is further from its points' mean than this share of a coordinate's range.
 TOLERANCE = 1e-3
-# The seeding sample is expected to hold between one and six times this many points, or all of them.
-SAMPLE_SIZE = 4096
+# Each round of seeding draws this many candidates for each cluster, and at least MIN_DRAWS.
+SEEDING_ROUNDS = 4
+DRAWS_PER_CLUSTER = 16
+MIN_DRAWS = 64
 
 
 @dataclass(frozen=True)
@@ -113,21 +117,21 @@ def fit_many(
     tasks = {key: (spaces.index(tuple(features)), k) for key, (features, k) in fits.items()}
     models = {(space, k): KMeansModel(list(spaces[space]), [], [], []) for space, k in tasks.values()}
 
-    points = checkpoint(_merge_equal(_points(train, spaces)))
-    extents = _extents(points)
-    moving = _seed(points, extents, list(models), seed) if extents else {}
-    with cached_blocks(points) as blocks:
+    with cached_blocks(checkpoint(_merge_equal(_points(train, spaces), seed))) as blocks:
+        starts, spans = _seed(blocks, list(models), seed)
+        assigned = _best_starts(blocks, starts)
         for _ in range(MAX_ITERATIONS):
-            if not moving:
-                break
-            for (space, k), sums in _assign(blocks, moving).items():
-                centres, moves = moving.pop((space, k)), moves_to_means(sums)
-                order = np.lexsort(centres.T[::-1])
+            moving = {}
+            for (space, k), (centres, sums) in assigned.items():
+                order, moves = np.lexsort(centres.T[::-1]), moves_to_means(sums)
                 models[space, k] = _model(spaces[space], centres[order], sums[order, 0], sums[order, 1])
-                if np.any(np.abs(moves) > tolerance * np.array(extents[space].spans)):
+                if np.any(np.abs(moves) > tolerance * spans[space]):
                     moving[space, k] = centres + moves
-    if moving:
-        log.warning("%d k-means fits had not converged after %d iterations", len(moving), MAX_ITERATIONS)
+            if not moving:
+                break
+            assigned = {task: (moving[task], sums) for task, sums in _assign(blocks, moving).items()}
+        else:
+            raise NotConvergedError(f"{len(assigned)} k-means fits had not converged after {MAX_ITERATIONS} iterations")
     return {key: models[task] for key, task in tasks.items()}
 
 
@@ -162,86 +166,78 @@ def _model(features: Sequence[str], centres: np.ndarray, sizes: np.ndarray, iner
 
 
 def _points(df: DataFrame, spaces: Sequence[Sequence[str]]) -> DataFrame:
-    """Each row's point in each feature space, as (space, weight, x0, x1, ...) padded with zeros."""
+    """Each row's point in each feature space, as (space, weight, lot, x0, x1, ...) padded with zeros."""
     axes = [f"x{axis}" for axis in range(max(map(len, spaces)))]
 
     def point(space: int) -> str:
         coordinates = zip_longest(map(sql_text.number, spaces[space]), axes, fillvalue="0D")
-        return f"struct({space} AS space, 1 AS weight, {', '.join(f'{x} AS {axis}' for x, axis in coordinates)})"
+        named = ", ".join(f"{value} AS {axis}" for value, axis in coordinates)
+        return f"struct({space} AS space, 1 AS weight, 0 AS lot, {named})"
 
     return df.selectExpr(f"inline(array({', '.join(map(point, range(len(spaces))))}))").dropna()
 
 
-def _axes(points: DataFrame) -> list[str]:
-    return other_columns(points, ["space", "weight"])
+def _merge_equal(points: DataFrame, seed: int) -> DataFrame:
+    """The distinct points. A point's ``lot`` is a hash that a double holds exactly, and decides its luck in draws."""
+    axes = other_columns(points, ["space", "weight", "lot"])
+    merged = points.groupBy("space", *axes).agg(F.sum("weight").alias("weight"))
+    return merged.withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *axes), 11)).select(points.columns)
 
 
-def _merge_equal(points: DataFrame) -> DataFrame:
-    return points.groupBy("space", *_axes(points)).agg(F.sum("weight").alias("weight")).select(points.columns)
+def _by_space(block: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The coordinates, weights and lots of a block's points in each space."""
+    members = {int(space): block.compress(block[0] == space, axis=1) for space in np.unique(block[0])}
+    return {space: (rows[3:], rows[1], rows[2]) for space, rows in members.items()}
 
 
-def _extents(points: DataFrame) -> dict[int, Row]:
-    """Per space: the number and weight of its points, and their mean, variance and span on each axis."""
-    axes = _axes(points)
-    measures = [
-        "count(*) AS points",
-        "sum(weight) AS weight",
-        f"array({', '.join(f'avg({axis})' for axis in axes)}) AS middle",
-        f"array({', '.join(f'var_pop({axis})' for axis in axes)}) AS variances",
-        f"array({', '.join(f'max({axis}) - min({axis})' for axis in axes)}) AS spans",
-    ]
-    return {row.space: row for row in points.groupBy("space").agg(*map(F.expr, measures)).collect()}
+def _seed(points: Blocks, tasks: list[Task], seed: int) -> tuple[dict[Task, np.ndarray], dict[int, np.ndarray]]:
+    """Several starts for each (space, k), and the range of each space's coordinates.
 
+    Each round draws candidates far from those before. They are then weighted by all the points nearest
+    to them, moved to the mean of these, and clustered.
+    """
+    count = max(MIN_DRAWS, DRAWS_PER_CLUSTER * max(k for _, k in tasks))
+    candidates, spans = {}, {}
 
-def _sample(points: DataFrame, extents: dict[int, Row], seed: int) -> DataFrame:
-    """A lightweight coreset (Bachem, Lucic and Krause, 2018): heavy and remote points are likelier to be kept.
+    def merge(left: tuple, right: tuple) -> tuple:
+        winners, lows, highs = zip(left, right)
+        return fastest(np.vstack(winners), count), np.minimum(*lows), np.maximum(*highs)
 
-    A point that is kept one time in ``stride`` stands for that many, so weighted sums stay unbiased.
-    """
-    axes = _axes(points)
-
-    def share(extent: Row) -> str:
-        remoteness = f"try_divide({_squared_distance(axes, extent.middle)}, {double(sum(extent.variances))})"
-        return f"greatest(weight / {extent.weight}, greatest(1, {remoteness}) / {extent.points})"
-
-    shares = " ".join(f"WHEN {space} THEN {share(extent)}" for space, extent in extents.items())
-    chance = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(axes)}), 11) / {2**53}"
-    return (
-        points.selectExpr("*", f"greatest(1, floor(1 / ({SAMPLE_SIZE} * CASE space {shares} END))) AS stride")
-        .where(f"{chance} * stride < 1")
-        .selectExpr("space", "weight * stride AS weight", *axes)
-    )
-
-
-def _seed(points: DataFrame, extents: dict[int, Row], tasks: list[Task], seed: int) -> dict[Task, np.ndarray]:
-    """Starting centres for each (space, k), each found by its own task on the sample of its space."""
-    axes = _axes(points)
-
-    def seed_one(rows: pa.Table) -> pa.Table:
-        k, space = rows["k"][0].as_py(), rows["space"][0].as_py()
-        sample = as_matrix(rows.sort_by([(axis, "ascending") for axis in axes]).select(["weight", *axes]))
-        centres = starting_centres(sample[1:], sample[0], k, RESTARTS, seed)
-        return pa.table({"space": [space], "k": [k], "centres": [centres.tolist()]})
-
-    ks = " ".join(f"WHEN {space} THEN array({', '.join(str(k) for s, k in tasks if s == space)})" for space in extents)
-    seeds = (
-        _sample(points, extents, seed)
-        .selectExpr(f"explode(CASE space {ks} END) AS k", "*")
-        .repartition(len(tasks), "space", "k")
-        .groupBy("space", "k")
-        .applyInArrow(seed_one, "space bigint, k bigint, centres array<array<double>>")
-    )
-    return {(space, k): np.array(sorted(centres)) for space, k, centres in seeds.collect()}
+    for multiplier in np.random.default_rng(seed).integers(0, 2**64, SEEDING_ROUNDS, np.uint64) | np.uint64(1):
+        for space, (winners, low, high) in points.aggregate(partial(_draw, candidates, multiplier, count), merge).items():
+            candidates[space] = np.unique(np.vstack([*candidates.get(space, ()), *winners[:, 1:]]), axis=0)
+            spans[space] = high - low
+
+    starts = {}
+    for (space,), sums in _assign(points, {(space,): found for space, found in candidates.items()}).items():
+        means = (candidates[space] + moves_to_means(sums)).T.copy()
+        for k in (k for own_space, k in tasks if own_space == space):
+            for number, centres in enumerate(starting_centres(means, sums[:, 0], k, RESTARTS, seed)):
+                starts[space, k, number] = centres
+    return starts, spans
+
+
+def _draw(candidates: dict[int, np.ndarray], multiplier: np.uint64, count: int, block: np.ndarray) -> dict:
+    """One round of seeding in one block: each space's winners, and its least and greatest coordinates."""
+    found = {}
+    for space, (points, weights, lots) in _by_space(block).items():
+        luck = ((lots.astype(np.uint64) * multiplier >> np.uint64(12)) + 0.5) / 2**52
+        winners = draw_remote(points, weights, luck, candidates.get(space, ()), count)
+        found[space] = winners, points.min(axis=1), points.max(axis=1)
+    return found
+
+
+def _best_starts(points: Blocks, starts: dict[Task, np.ndarray]) -> dict[Task, tuple[np.ndarray, np.ndarray]]:
+    """For each (space, k), the start with the least inertia on all points, and its cluster sums."""
+    worst_first = sorted(_assign(points, starts).items(), key=lambda entry: (entry[1][:, 1].sum(), entry[0]), reverse=True)
+    return {start[:2]: (starts[start], sums) for start, sums in worst_first}
 
 
 def _assign(points: Blocks, centres: dict[Task, np.ndarray]) -> dict[Task, np.ndarray]:
     """One scan that gives every point to its nearest centre in every fit, and returns the cluster sums."""
 
     def summarize(block: np.ndarray) -> dict:
-        members = {space: block[1:].compress(block[0] == space, axis=1) for space in {space for space, _ in centres}}
-        return {
-            (space, k): cluster_sums(members[space][1:], members[space][0], current)
-            for (space, k), current in centres.items()
-        }
+        members = _by_space(block)
+        return {task: cluster_sums(*members[task[0]][:2], centres[task]) for task in centres if task[0] in members}
 
     return points.aggregate(summarize, np.add)

@@ -7,7 +7,6 @@ keeps enough precision to tell collinear terms from merely correlated ones, and
 features always have collinear terms.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,13 +14,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.errors import NotConvergedError
 from tablewright.functions.scalars import number
 from tablewright.operators.blocks import Blocks
 from tablewright.operators.encoding import monomials
 from tablewright.operators.missing import drop_missing
 from tablewright.operators.sampling import SPLIT, SPLITS
+from tablewright.session import ship_with_tasks
 
-log = logging.getLogger(__name__)
+ship_with_tasks(__name__)
 
 # Directions with a singular value below this share of the largest count as collinear.
 RANK_TOLERANCE = 1e-11
@@ -84,8 +85,7 @@ class Scatter:
                 weights[term] = (unexplained - min(max(unexplained, -alpha), alpha)) / gram[term, term]
             if np.abs(weights - before).max() <= LASSO_TOLERANCE * np.abs(weights).max():
                 return weights
-        log.warning("the lasso with alpha %s had not converged after %d sweeps", alpha, LASSO_MAX_SWEEPS)
-        return weights
+        raise NotConvergedError(f"the lasso with alpha {alpha} had not converged after {LASSO_MAX_SWEEPS} sweeps")
 
 
 def scatter_by_split(df: DataFrame, features: Sequence[str], target: str, degree: int = 1) -> dict[str, Scatter]:

@@ -4,7 +4,6 @@ MLlib's generalised linear model scales its penalty differently and fits one set
 every scan returns the loss, gradient and curvature of all settings that have not yet converged.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,11 +11,13 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tablewright.errors import NotConvergedError
 from tablewright.functions.scalars import number
 from tablewright.operators.blocks import cached_blocks
 from tablewright.operators.least_squares import Scatter
+from tablewright.session import ship_with_tasks
 
-log = logging.getLogger(__name__)
+ship_with_tasks(__name__)
 
 MAX_SCANS = 100
 # Newton's method squares the error, so the step that follows one this small would be about 1e-10.
@@ -67,10 +68,9 @@ def fit_log_link(
                 break
             for at, sums in blocks.aggregate(partial(_derivatives, trials, centre), _add).items():
                 searches[at].advance(*(total / scatter.n for total in sums))
-        else:
-            log.warning("a Tweedie fit had not converged after %d scans", MAX_SCANS)
-    best = [search.trial if search.converged else search.accepted for search in searches]
-    return [(float(found[0] - centre @ found[1:]), found[1:]) for found in best]
+    if not all(search.converged for search in searches):
+        raise NotConvergedError(f"a Tweedie fit had not converged after {MAX_SCANS} scans")
+    return [(float(search.trial[0] - centre @ search.trial[1:]), search.trial[1:]) for search in searches]
 
 
 def _derivatives(trials: dict, centre: np.ndarray, block: np.ndarray) -> dict:

@@ -1,10 +1,11 @@
 """Session settings, and running independent Spark actions side by side."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -33,8 +34,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Let a module's code travel with the tasks that use it, so that executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tablewright.errors import NotConvergedError
 from tablewright.operators import kmeans
 from tablewright.operators.encoding import fit_one_hot
 from tablewright.operators.missing import fit_imputer
@@ -52,6 +53,19 @@ def test_one_remote_point_among_many_gets_its_own_cluster(spark):
     assert kmeans.fit_kmeans(df, XY, 3).sizes[-1] == 1
 
 
+@pytest.mark.parametrize("strays", [(1e6, 2000), (1e12, 1e9, 1e6, 1e4, 2000)])
+def test_strays_of_very_different_magnitudes_each_get_their_own_cluster(spark, strays):
+    remote = " ".join(f"WHEN {place} THEN {value}D" for place, value in enumerate(strays))
+    df = spark.range(200_000).selectExpr(f"CASE id {remote} ELSE sin(id) END AS x", "cos(id * 3) AS y")
+    assert kmeans.fit_kmeans(df, XY, len(strays) + 1).sizes == [200_000 - len(strays), *[1] * len(strays)]
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    with pytest.raises(NotConvergedError):
+        kmeans.fit_many(spark.range(5000).selectExpr("sin(id) AS x", "cos(id * 1.7) AS y"), {0: (XY, 5)}, tolerance=0)
+
+
 def test_partitioning_does_not_change_the_clusters(spark):
     df = spark.range(40_000).selectExpr("sin(id) AS x", "cos(id * 1.7) * sin(id * 0.3) AS y")
     first, second = (kmeans.fit_kmeans(rows, XY, 6) for rows in (df.coalesce(1), df.orderBy("x").repartition(11)))
