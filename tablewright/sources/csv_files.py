@@ -1,5 +1,7 @@
 """CSV with a header, in the RFC 4180 dialect that spreadsheets and databases exchange."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -37,19 +39,24 @@ def read_written_csv(spark: SparkSession, folders: list[str], schema: StructType
     return _reader(spark).schema(schema).csv(folders, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, *, hints: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read a CSV file or folder with either kind of line ending. A malformed row or a wrong header is an error.
 
-    Without a schema, names come from the header and types from one pass over every row.
+    Without a schema, names come from the header and types from one pass over every row. ``hints``
+    give the types that the fields cannot tell: that of a column without values, and string for a column
+    that is text even if all of it looks numeric.
     """
     if schema is not None:
         return _reader(spark).schema(schema).csv(str(path))
     text = _reader(spark).csv(str(path))
-    return text.selectExpr(*[f"{kind}({quote(name)}) AS {quote(name)}" for name, kind in infer_types(text).items()])
+    kinds = infer_types(text, hints or {})
+    return text.selectExpr(*[f"CAST({quote(name)} AS {kind}) AS {quote(name)}" for name, kind in kinds.items()])
 
 
-def infer_types(text: DataFrame) -> dict[str, str]:
-    """The narrowest of bigint, double and string that holds each text column; string if it is empty."""
+def infer_types(text: DataFrame, hints: Mapping[str, str]) -> dict[str, str]:
+    """The narrowest of bigint, double and string that holds each text column. An empty one takes its hint, or string."""
     kinds = ["bigint", "double", "string"]
     widest = text.selectExpr(
         *[
@@ -59,7 +66,10 @@ def infer_types(text: DataFrame) -> dict[str, str]:
             for name in sql_text.quoted(text.columns)
         ]
     ).first()
-    return {name: "string" if kind is None else kinds[kind] for name, kind in zip(text.columns, widest)}
+    return {
+        name: hints.get(name, "string") if kind is None or hints.get(name) == "string" else kinds[kind]
+        for name, kind in zip(text.columns, widest)
+    }
 
 
 def _reader(spark: SparkSession):

@@ -70,3 +70,11 @@ def test_columns_in_another_order_are_an_error_and_not_mislabelled(spark, tmp_pa
     (tmp_path / "a.csv").write_text("y,x\n1,2\n")
     with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
         read_csv(spark, tmp_path, "x int, y int").collect()
+
+
+@pytest.mark.parametrize(("lines", "rows"), [("", []), ("1,,007\n", [(1, None, "007")])])
+def test_hints_give_the_types_that_the_fields_cannot_tell(spark, tmp_path, lines, rows):
+    (tmp_path / "part.csv").write_text(f"id,width,code\n{lines}")
+    hints = {"id": "bigint", "width": "double", "code": "string"}
+    read = read_csv(spark, tmp_path / "part.csv", hints=hints)
+    assert dict(read.dtypes) == hints and [*map(tuple, read.collect())] == rows
