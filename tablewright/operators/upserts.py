@@ -1,60 +1,109 @@
-"""A stored table that takes upserts by key, at a cost that follows the size of the change."""
+"""A stored table that takes upserts by key, and rewrites only the hash buckets that they touch."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablewright.functions.sql_text import quoted
+from tablewright.functions.scalars import column
 from tablewright.operators.joins import keep_greatest
+from tablewright.sources.files import child
+from tablewright.sources.literal import small_table
 from tablewright.sources.versions import Version, VersionedFolder
 
-MAX_PENDING_CHANGES = 16
 
+@dataclass(frozen=True)
+class Layout:
+    """What every version's manifest says about the whole table, so that a reader needs only the newest.
 
+    ``homes`` has the version that holds each bucket, or 0 if it is empty. ``pending`` lists the versions
+    with changes that are not yet merged.
+    """
+
+    columns: dict
+    homes: list[int]
+    pending: list[int] = field(default_factory=list)
+
+
+@dataclass(frozen=True)
 class LatestRowsTable:
-    """Holds, for each key, the rows with the greatest ``time`` from the last upsert that had that time.
+    """Holds each key's rows with the greatest ``time``. Changes may come late or twice without altering it.
 
-    An upsert writes only its own rows, as one atomic version, and reading resolves the keys that
-    changed since the last snapshot. So changes may come late or twice without altering the result.
-    Once ``max_pending`` changes have piled up, they are folded into a new snapshot.
+    If several upserts have rows at that time, the last one counts; with ``accumulate``, the distinct rows
+    of them all do. Every step is one atomic version. An upsert is merged at once, so that reading is a
+    plain scan. A stream of small changes may let ``max_pending`` of them pile up between merges instead.
+    A new table gets as many buckets as the session has shuffle partitions.
     """
 
-    def __init__(self, folder: VersionedFolder, keys: Sequence[str], time: str, max_pending: int = MAX_PENDING_CHANGES):
-        self.folder, self.keys, self.time, self.max_pending = folder, list(keys), time, max_pending
+    folder: VersionedFolder
+    keys: Sequence[str]
+    time: str
+    max_pending: int = 1
+    accumulate: bool = False
 
     def upsert(self, rows: DataFrame) -> None:
-        """Let ``rows`` replace the stored rows of their keys, unless those have a later time."""
-        self.folder.write(rows.withColumn("_upsert", F.lit(self.folder.next_number())), snapshot=False)
-        if len(self._current_versions()[1]) >= self.max_pending:
-            self.compact()
+        """Let ``rows``, which are read once, replace the stored rows of their keys unless those have a later time."""
+        n_buckets = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        layout = self._layout() if self.folder.latest() else Layout(rows.schema.jsonValue(), [0] * n_buckets)
+        number = self.folder.next_number()
+        layout = replace(layout, pending=[*layout.pending, number])
+        self.folder.write(rows.withColumn("_upsert", F.lit(number)), layout=asdict(layout))
+        if len(layout.pending) >= self.max_pending:
+            self.merge_pending()
 
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, so that reading them is a plain scan."""
-        self.folder.write(self._resolved(), snapshot=True)
+    def merge_pending(self) -> None:
+        """Rewrite the buckets that have pending changes."""
+        layout = self._layout()
+        if layout.pending:
+            touched, number = self._touched_buckets(layout), self.folder.next_number()
+            homes = [number if bucket in touched else home for bucket, home in enumerate(layout.homes)]
+            merged = self._merged(layout, touched).withColumn("hash_bucket", self._bucket(layout))
+            # Rebalancing gives each bucket few files, and still splits the bucket of a hot key.
+            balanced = merged.hint("rebalance", "hash_bucket")
+            self.folder.write(balanced, partition_by=["hash_bucket"], layout=asdict(Layout(layout.columns, homes)))
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._resolved().drop("_upsert")
-
-    def _current_versions(self) -> tuple[Version | None, list[Version]]:
-        """The newest snapshot and the changes after it."""
-        changes = []
-        for version in self.folder.history():
-            if version.notes["snapshot"]:
-                return version, changes
-            changes.append(version)
-        return None, changes
-
-    def _resolved(self) -> DataFrame:
-        snapshot, pending = self._current_versions()
-        if not pending:
-            return self.folder.read()
-        changes = self.folder.read(*pending)
-        precedence = F.struct(*quoted([self.time, "_upsert"]))
-        if snapshot is None:
-            return keep_greatest(changes, self.keys, precedence)
-        stored, changed_keys = self.folder.read(snapshot), changes.select(*quoted(self.keys)).distinct()
-        contested = changes.unionByName(stored.join(changed_keys, self.keys, "left_semi"))
-        untouched = stored.join(changed_keys, self.keys, "left_anti")
-        return keep_greatest(contested, self.keys, precedence).unionByName(untouched)
+        """The current rows, pending changes included."""
+        layout = self._layout()
+        touched = self._touched_buckets(layout) if layout.pending else set()
+        untouched = self._stored(layout, set(range(len(layout.homes))) - touched)
+        return untouched.unionByName(self._merged(layout, touched)) if touched else untouched
+
+    def _layout(self) -> Layout:
+        latest = self.folder.latest()
+        if latest is None:
+            raise FileNotFoundError(f"{self.folder.path} holds no table")
+        return Layout(**latest.notes["layout"])
+
+    def _bucket(self, layout: Layout) -> Column:
+        return F.pmod(F.xxhash64(*map(column, self.keys)), F.lit(len(layout.homes)))
+
+    def _intact(self, number: int) -> Version:
+        version = self.folder.version(number)
+        if version is None or not self.folder.is_intact(version):
+            raise OSError(f"files were removed from version {number} of {self.folder.path} while it was in use")
+        return version
+
+    def _changes(self, layout: Layout) -> DataFrame:
+        changes = self.folder.read(*map(self._intact, layout.pending))
+        for name in [*self.keys, self.time]:
+            changes = changes.where(column(name).isNotNull())
+        return changes
+
+    def _touched_buckets(self, layout: Layout) -> set[int]:
+        return {bucket for [bucket] in self._changes(layout).select(self._bucket(layout)).distinct().collect()}
+
+    def _stored(self, layout: Layout, buckets: Collection[int]) -> DataFrame:
+        spark, schema = self.folder.spark, StructType.fromJson(layout.columns)
+        homes = {bucket: layout.homes[bucket] for bucket in sorted(buckets) if layout.homes[bucket]}
+        folders = {number: self._intact(number).path for number in set(homes.values())}
+        paths = [child(folders[home], f"hash_bucket={bucket}") for bucket, home in homes.items()]
+        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema.toDDL())
+
+    def _merged(self, layout: Layout, buckets: Collection[int]) -> DataFrame:
+        rows = self._stored(layout, buckets).withColumn("_upsert", F.lit(0)).unionByName(self._changes(layout))
+        if self.accumulate:
+            return keep_greatest(rows.drop("_upsert"), self.keys, self.time).distinct()
+        return keep_greatest(rows, self.keys, F.struct(column(self.time), "_upsert")).drop("_upsert")

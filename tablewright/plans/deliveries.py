@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.operators.joins import in_period, skew_join
 from tablewright.operators.missing import normalize_gaps
 from tablewright.operators.upserts import LatestRowsTable
-from tablewright.plans.acquisition import latest_sales_of
+from tablewright.plans.acquisition import year_bounds
 from tablewright.plans.vocabulary import PARCEL, SALE_DATE, STUDY_YEAR
 from tablewright.sources.catalog import PROPERTIES, SALES, read_parquet, read_table
 from tablewright.sources.versions import output_folder
+from tablewright.sources.workspace import checkpoint
 
 
 def sales_table(spark: SparkSession, output_dir: str | None) -> LatestRowsTable:
@@ -16,9 +18,10 @@ def sales_table(spark: SparkSession, output_dir: str | None) -> LatestRowsTable:
 
 
 def merge_delivery(table: LatestRowsTable, delivery: DataFrame, properties: DataFrame, year: int = STUDY_YEAR) -> None:
-    """Upsert each known parcel's latest sales of one delivery. Deliveries may come in any order, or twice."""
+    """Upsert the sales of known parcels in one delivery, which is read once. Deliveries may come in any order, or twice."""
     facts = normalize_gaps(properties.select(PARCEL, "assessed_value", "regionidcity"))
-    table.upsert(latest_sales_of(facts, delivery, year))
+    sales = checkpoint(in_period(normalize_gaps(delivery), SALE_DATE, *year_bounds(year)))
+    table.upsert(skew_join(sales, facts, [PARCEL]))
 
 
 def merge_new_sales(

@@ -14,6 +14,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
 def count_files(spark: SparkSession, folder: str) -> int:
     """The number of files in a folder and its subfolders."""
     system, path = locate(spark, folder)

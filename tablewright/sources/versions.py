@@ -44,13 +44,16 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self._known_numbers: list[int] = []
 
     def history(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            manifest = files.read_text(self.spark, files.child(self._path_of(number), MANIFEST))
-            if manifest is not None:
-                yield Version(number, self._path_of(number), json.loads(manifest))
+        return filter(None, map(self.version, reversed(self._numbers())))
+
+    def version(self, number: int) -> Version | None:
+        """The version with this number, if it is complete."""
+        manifest = files.read_text(self.spark, files.child(self._path_of(number), MANIFEST))
+        return None if manifest is None else Version(number, self._path_of(number), json.loads(manifest))
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -105,8 +108,14 @@ class VersionedFolder:
         return rows if rows.columns == schema.names else rows.select(*quoted(schema.names))
 
     def _numbers(self) -> list[int]:
-        matches = map(VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
-        return [int(match[1]) for match in matches if match]
+        """The numbers of all attempts, in order. A long-running writer lists the folder once, and then looks ahead."""
+        known = self._known_numbers
+        if not known or not files.exists(self.spark, self._path_of(known[-1])):
+            matches = map(VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
+            known[:] = sorted(int(match[1]) for match in matches if match)
+        while known and files.exists(self.spark, self._path_of(known[-1] + 1)):
+            known.append(known[-1] + 1)
+        return known
 
     def _path_of(self, number: int) -> str:
         return files.child(self.path, f"version-{number:06d}")

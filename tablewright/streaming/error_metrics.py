@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import is_calendar_date, recode
-from tablewright.operators.joins import skew_join
+from tablewright.operators.joins import attach, pin
 from tablewright.plans.vocabulary import COUNTIES, PARCEL, SALE_DATE
 from tablewright.session import concurrently
 from tablewright.sources.catalog import PROPERTIES, SALES, read_table
@@ -25,15 +25,25 @@ TOTALS_SCHEMA = "month string, county string, n bigint, error_sum double, square
 class ErrorMonitor:
     """Stored error totals and a quarantine. Both record the batch they came from, so a replay adds nothing."""
 
-    properties: DataFrame
+    counties: DataFrame
     totals: VersionedFolder
     quarantine: VersionedFolder
 
     @classmethod
     def at(cls, output_dir: str, properties: DataFrame) -> "ErrorMonitor":
         """The monitor whose outputs are in ``output_dir``."""
-        folders = (output_folder(properties.sparkSession, output_dir, name) for name in ("error_totals", "quarantine"))
-        return cls(properties, *folders)
+        spark = properties.sparkSession
+        counties = properties.select(PARCEL, recode("fips", COUNTIES, default="Unknown").alias("county"))
+        by_parcel = counties.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), PARCEL)
+        return cls(by_parcel, *(output_folder(spark, output_dir, name) for name in ("error_totals", "quarantine")))
+
+    def counties_of(self, batch: DataFrame) -> DataFrame:
+        """The county and the number of sales of each parcel in a batch.
+
+        While ``counties`` is cached it keeps its partitioning, so only the batch's parcels are shuffled.
+        """
+        parcels = batch.groupBy(PARCEL).agg(F.count("*").alias("n_sales"))
+        return self.counties.join(parcels.hint("shuffle_hash"), PARCEL, "right")
 
     def add_batch(self, sales: DataFrame, batch_id: int) -> None:
         """Add the usable sales of one batch to their months, and set the others aside with their ``problem``."""
@@ -54,13 +64,13 @@ class ErrorMonitor:
         return self.quarantine.read(*self.quarantine.history())
 
     def _judge(self, batch: DataFrame) -> DataFrame:
-        counties = self.properties.select(PARCEL, recode("fips", COUNTIES, default="Unknown").alias("county"))
+        counties = pin(self.counties_of(batch), group_size="n_sales")
         problem = (
             F.when(F.col("county").isNull(), "unknown parcel")
             .when(F.col("logerror").isNull(), "missing error")
             .when(~is_calendar_date(SALE_DATE), "invalid date")
         )
-        return skew_join(batch, counties, [PARCEL], "left").withColumn("problem", problem)
+        return attach(batch, counties, [PARCEL], "left").drop("n_sales").withColumn("problem", problem)
 
     def _set_aside(self, judged: DataFrame, batch_id: int) -> None:
         if not _has_batch(self.quarantine, batch_id):
@@ -85,7 +95,8 @@ def track_error_metrics(
     """Run the stream against the static roll, and return the metrics. A late sale updates its own month."""
     monitor = ErrorMonitor.at(output_dir, properties)
     writer = without_repeats(sales).writeStream.foreachBatch(monitor.add_batch)
-    run_stream(sales.sparkSession, writer, output_dir, "error_totals", every)
+    with cached(monitor.counties):
+        run_stream(sales.sparkSession, writer, output_dir, "error_totals", every)
     return monitor.metrics()
 
 

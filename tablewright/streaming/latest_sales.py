@@ -4,39 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import in_period
-from tablewright.operators.missing import drop_missing
+from tablewright.operators.missing import drop_missing, normalize_gaps
 from tablewright.operators.upserts import LatestRowsTable
 from tablewright.plans.acquisition import year_bounds
 from tablewright.plans.vocabulary import PARCEL, SALE_DATE, STUDY_YEAR
 from tablewright.sources.catalog import SALES
 from tablewright.sources.literal import small_table
 from tablewright.sources.versions import output_folder
-from tablewright.streaming.inbox import FILES_PER_BATCH, read_inbox, run_stream, without_repeats
+from tablewright.streaming.inbox import FILES_PER_BATCH, read_inbox, run_stream
+
+BATCHES_PER_MERGE = 64
+
+
+def last_sales_table(spark: SparkSession, output_dir: str) -> LatestRowsTable:
+    """The stored table of each parcel's distinct sales on its last day of sale."""
+    folder = output_folder(spark, output_dir, "last_sale_days")
+    return LatestRowsTable(folder, [PARCEL], SALE_DATE, max_pending=BATCHES_PER_MERGE, accumulate=True)
 
 
 def track_latest_sales(
     sales: DataFrame, output_dir: str, *, year: int = STUDY_YEAR, every: str | None = None
 ) -> DataFrame:
-    """Run the stream into a stored table with one row per parcel, and return that table.
+    """Run the stream into the stored table, and return one row of totals per parcel.
 
-    A batch upserts the totals of the parcel days that it changed. The table lets the latest day
-    win, so a batch never has to read it, and replaying a batch changes nothing.
+    That table is the only state. A batch writes just its own rows, and the merge that follows every so
+    many batches, and the last, drops those of older days. Replaying a batch changes nothing.
     """
-    spark = sales.sparkSession
-    of_year = in_period(drop_missing(sales, [PARCEL]), SALE_DATE, *year_bounds(year))
-    days = (
-        without_repeats(of_year)
-        .groupBy(PARCEL, SALE_DATE)
-        .agg(
-            F.count("*").alias("n_sales"),
-            F.min("logerror").alias("min_logerror"),
-            F.max("logerror").alias("max_logerror"),
-        )
-    )
-    table = LatestRowsTable(output_folder(spark, output_dir, "last_sale_days"), [PARCEL], SALE_DATE)
-    writer = days.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    spark, table = sales.sparkSession, last_sales_table(sales.sparkSession, output_dir)
+    of_year = in_period(normalize_gaps(drop_missing(sales, [PARCEL])), SALE_DATE, *year_bounds(year))
+    writer = of_year.writeStream.foreachBatch(lambda batch, _: table.upsert(batch))
     run_stream(spark, writer, output_dir, "last_sale_days", every)
-    return table.read() if table.folder.latest() else small_table(spark, [], days.schema.toDDL())
+    if table.folder.latest() is None:
+        table.upsert(small_table(spark, [], of_year.schema.toDDL()))
+    table.merge_pending()
+    totals = ["count(*) AS n_sales", "min(logerror) AS min_logerror", "max(logerror) AS max_logerror"]
+    return table.read().groupBy(PARCEL, SALE_DATE).agg(*map(F.expr, totals))
 
 
 def stream_latest_sales(

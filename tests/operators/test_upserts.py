@@ -1,12 +1,15 @@
 """The stored table of latest rows under late, repeated and interrupted upserts."""
 
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from tablewright.operators.upserts import LatestRowsTable
 from tablewright.sources.versions import VersionedFolder
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 SCHEMA = "note string, key int, day string"
 
@@ -35,3 +38,23 @@ def test_an_interrupted_upsert_leaves_the_table_as_it_was(spark, table, tmp_path
     assert_rows(stored.read(), [("kept", 1, "01")])
     stored.upsert(table(SCHEMA, [("retried", 1, "02")]))
     assert_rows(stored.read(), [("retried", 1, "02")])
+
+
+def test_an_upsert_rewrites_only_its_buckets_and_reading_is_a_plain_scan(spark, table, tmp_path):
+    stored = LatestRowsTable(VersionedFolder(spark, tmp_path), ["key"], "day")
+    stored.upsert(table(SCHEMA, [("old", key, "01") for key in range(100)]))
+    stored.upsert(table(SCHEMA, [("new", 5, "02"), ("no key", None, "02"), ("no day", 200, None)]))
+    assert len(list(Path(stored.folder.latest().path).glob("hash_bucket=*"))) == 1
+    assert not re.search("Join|Exchange", physical_plan(stored.read()))
+    assert_rows(stored.read(), [("new", 5, "02"), *(("old", key, "01") for key in range(100) if key != 5)])
+
+
+def test_a_stop_before_the_merge_loses_nothing(spark, table, tmp_path, monkeypatch):
+    stored = LatestRowsTable(VersionedFolder(spark, tmp_path), ["key"], "day")
+    stored.upsert(table(SCHEMA, [("old", 1, "01"), ("old", 2, "01")]))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(LatestRowsTable, "merge_pending", lambda _: None)
+        stored.upsert(table(SCHEMA, [("new", 1, "02")]))
+    restarted = LatestRowsTable(VersionedFolder(spark, tmp_path), ["key"], "day")
+    restarted.upsert(table(SCHEMA, [("new", 3, "02")]))
+    assert_rows(restarted.read(), [("new", 1, "02"), ("old", 2, "01"), ("new", 3, "02")])

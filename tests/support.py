@@ -70,6 +70,18 @@ def run_ahead(request: pytest.FixtureRequest, test: Callable, work: Callable[[st
         return {name: pool.submit(work, name) for name in names}
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times they have been read so far."""
+    read, n_rows = df.sparkSession.sparkContext.accumulator(0), df.count()
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), lambda: read.value / n_rows
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -12,12 +12,13 @@ from tablewright.operators.upserts import LatestRowsTable
 from tablewright.plans.segmentation import label_customers
 from tablewright.sources.catalog import CUSTOMERS, SALES, SCHEMAS
 from tablewright.sources.versions import output_folder
+from tablewright.sources.workspace import cached
 from tablewright.streaming.column_profile import track_column_profile
 from tablewright.streaming.error_metrics import ErrorMonitor, track_error_metrics
 from tablewright.streaming.inbox import read_inbox
-from tablewright.streaming.latest_sales import stream_latest_sales
+from tablewright.streaming.latest_sales import last_sales_table, stream_latest_sales
 from tablewright.streaming.segments import stream_segment_customers
-from tests.support import NAN, assert_rows
+from tests.support import NAN, assert_rows, counting_reads, physical_plan
 
 
 @pytest.fixture
@@ -58,6 +59,8 @@ def test_latest_sales(spark, inbox, deliver, tmp_path, monkeypatch):
         run()
     expected = [(1, "2017-05-01", 2, 0.0, 0.3), (2, "2017-03-01", 1, None, None), (3, "2017-02-01", 1, 0.7, 0.7)]
     assert_rows(run(), expected)
+    state = [(1, 0.0, "2017-05-01"), (1, 0.3, "2017-05-01"), (2, None, "2017-03-01"), (3, 0.7, "2017-02-01")]
+    assert_rows(last_sales_table(spark, tmp_path / "out").read(), state)
 
 
 @pytest.mark.parametrize("large_roll", [False, True])
@@ -82,6 +85,17 @@ def test_error_metrics(spark, table, inbox, deliver, tmp_path, monkeypatch, requ
     assert_rows(problems, [(9, "unknown parcel"), (1, "missing error"), (1, "invalid date")])
 
 
+def test_no_batch_reads_or_shuffles_the_roll_again(spark, table, tmp_path, no_broadcasts):
+    roll, times_read = counting_reads(spark.range(1000).selectExpr("id AS parcelid", "6037D AS fips"))
+    monitor, sales = ErrorMonitor.at(tmp_path, roll), table(SCHEMAS[SALES], [(1, 3.0, "2017-05-01")] * 2)
+    with cached(monitor.counties):
+        monitor.add_batch(sales, 0)
+        counties = monitor.counties_of(sales)
+        assert_rows(counties, [(1, "LA", 2)])
+    assert times_read() == 1
+    assert "Exchange" not in physical_plan(counties).partition("InMemoryTableScan")[0]
+
+
 def test_error_totals_refuse_a_stream_that_lost_its_progress(table, tmp_path):
     monitor = ErrorMonitor.at(tmp_path, table("parcelid bigint, fips double", [(1, 6037.0)]))
     sales = table(SCHEMAS[SALES], [(1, 3.0, "2017-05-01")])
