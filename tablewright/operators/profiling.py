@@ -11,7 +11,7 @@ from tablewright.functions.sql_text import quoted
 from tablewright.operators.histograms import Bins, count_bins
 from tablewright.operators.joins import attach, pin
 from tablewright.operators.missing import drop_missing, gaps_per_row, normalize_gaps, values_per_column
-from tablewright.operators.quantiles import QUARTILES, column_quantiles
+from tablewright.operators.quantiles import QUARTILES, column_quantiles, count_cells
 from tablewright.operators.tables import (
     categorical_columns,
     name_at,
@@ -188,12 +188,17 @@ def _frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _describe(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Bins]]:
-    """The table of statistics, and the histogram bins that follow from them."""
+    """The table of statistics, and the histogram bins that follow from them.
+
+    The scan that counts the cells for the quartiles also takes each cell's moments.
+    """
+    own_moments = F.avg("value").alias("cell_mean"), F.var_pop("value").alias("cell_variance")
+    cells = checkpoint(count_cells(stack_numbers(df, columns), ["position"], *own_moments))
     quartiles, moments = concurrently(
-        df.sparkSession, [lambda: column_quantiles(df, columns, QUARTILES), column_moments(df, columns).collect]
+        df.sparkSession, [lambda: column_quantiles(df, columns, QUARTILES, cells), _pooled_moments(cells).collect]
     )
     rows, bins = {name: (name, 0, *[None] * 7) for name in columns}, {}
-    for position, n, _, mean, std, low, high in sorted(moments):
+    for position, n, mean, std, low, high in sorted(moments):
         name = columns[position]
         q1, median, q3 = map(quartiles[name].at, QUARTILES)
         rows[name] = (name, n, mean, std, low, q1, median, q3, high)
@@ -201,3 +206,14 @@ def _describe(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[st
             bins[name] = Bins.automatic(n, low, q1, q3, high)
     statistics = ", ".join(f"{name} double" for name in ("mean", "std", "min", "q1", "median", "q3", "max"))
     return small_table(df.sparkSession, rows.values(), f"column_name string, n bigint, {statistics}"), bins
+
+
+def _pooled_moments(cells: DataFrame) -> DataFrame:
+    """By ``position``: n, mean, sample deviation, min and max. They are exact for a constant column."""
+    centred = cells.selectExpr("*", "sum(_size * cell_mean) OVER (PARTITION BY position) AS total")
+    squares = "_size * (cell_variance + pow(cell_mean - total / n, 2))"
+    pooled = centred.withColumn("n", F.sum("_size").over(Window.partitionBy("position"))).groupBy("position", "n").agg(
+        *map(F.expr, ["max(total) AS total", f"sum({squares}) AS squares", "min(_lo) AS low", "max(_hi) AS high"])
+    )
+    deviation = "sqrt(try_divide(if(low = high, 0, squares), n - 1))"
+    return pooled.selectExpr("position", "n", "if(low = high, low, total / n)", deviation, "low", "high")

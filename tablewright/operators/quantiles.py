@@ -51,8 +51,13 @@ class Quantiles:
         return below + (position - math.floor(position)) * (above - below)
 
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> dict[str, Quantiles]:
-    """Exact quantiles of several columns from shared scans. Null and NaN are skipped."""
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], counted: DataFrame | None = None
+) -> dict[str, Quantiles]:
+    """Exact quantiles of several columns from shared scans. Null and NaN are skipped.
+
+    ``counted`` saves the first scan, if ``count_cells`` has already run on the stacked columns.
+    """
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError(f"probabilities must lie from 0 to 1, got {probabilities}")
 
@@ -61,7 +66,8 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Seque
 
     wanted = _positions(_near_the_cell(probabilities))
     found: dict[int, Quantiles] = {}
-    for position, n, rank, value in values_at_ranks(stack_numbers(df, columns), ["position"], wanted, only).collect():
+    selected = values_at_ranks(stack_numbers(df, columns), ["position"], wanted, only, counted)
+    for position, n, rank, value in selected.collect():
         found.setdefault(position, Quantiles(n)).by_rank[rank] = value
     return {name: found.get(position, Quantiles()) for position, name in enumerate(columns)}
 
@@ -81,8 +87,17 @@ def grouped_quantiles(values: DataFrame, keys: Sequence[str], probabilities: Seq
     )
 
 
+def count_cells(values: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
+    """The first scan: the ``_size``, ``_lo`` and ``_hi`` of each group's cells, and ``also`` other aggregates."""
+    return _measure(_in_cells(values, keys), [*keys, "_cell"], *also)
+
+
 def values_at_ranks(
-    values: DataFrame, keys: Sequence[str], positions: str, only: Callable[[Collection], DataFrame] | None = None
+    values: DataFrame,
+    keys: Sequence[str],
+    positions: str,
+    only: Callable[[Collection], DataFrame] | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Select order statistics of the non-null numeric column ``value`` in each group of ``keys``.
 
@@ -94,7 +109,7 @@ def values_at_ranks(
     metrics = {"fullest": F.expr("max(if(_lo < _hi, _size, NULL))")}
     if only:
         metrics["unsettled"] = F.expr(f"collect_set(if(_lo < _hi, {quote(keys[0])}, NULL))")
-    cells = _first_cells(values, keys, positions)
+    cells = _first_cells(count_cells(values, keys) if counted is None else counted, keys, positions)
     settled = []
     while True:
         pinned = pin(cells, **metrics)
@@ -126,13 +141,11 @@ def _near_the_cell(probabilities: Sequence[float]) -> str:
     return f"flatten(filter(array({', '.join(runs)}), run -> {overlaps}))"
 
 
-def _first_cells(values: DataFrame, keys: Sequence[str], positions: str) -> DataFrame:
+def _first_cells(counted: DataFrame, keys: Sequence[str], positions: str) -> DataFrame:
     """The cells that hold a wanted rank. ``_below`` counts the group's values in earlier cells."""
     in_order = Window.partitionBy(*quoted(keys)).orderBy("_cell")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = _measure(_in_cells(values, keys), [*keys, "_cell"]).withColumns(
-        {"n": F.sum("_size").over(whole_group), "_below": _size_before(in_order)}
-    )
+    cells = counted.withColumns({"n": F.sum("_size").over(whole_group), "_below": _size_before(in_order)})
     nearby = f"filter({positions}, x -> x > _below - 1 AND x < _below + _size)"
     return _holding(cells, keys, f"array_distinct(flatten(transform({nearby}, x -> array(floor(x), ceil(x)))))")
 
@@ -154,9 +167,9 @@ def _subdivide(values: DataFrame, keys: Sequence[str], cells: Pinned) -> DataFra
     return _holding(parts.where("_size > 1 OR array_contains(_ranks, _below)"), keys, "_ranks")
 
 
-def _measure(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+def _measure(rows: DataFrame, cell: Sequence[str], *also: Column) -> DataFrame:
     extent = ["count(*) AS _size", "min(value) AS _lo", "max(value) AS _hi"]
-    return rows.groupBy(*quoted(cell)).agg(*map(F.expr, extent))
+    return rows.groupBy(*quoted(cell)).agg(*map(F.expr, extent), *also)
 
 
 def _size_before(in_order: WindowSpec) -> Column:
