@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from tablewright.functions import sql_text
 from tablewright.functions.scalars import column
 from tablewright.functions.sql_text import quote, quoted
+from tablewright.operators.joins import Pinned, attach, pin
 from tablewright.operators.missing import drop_missing
+from tablewright.operators.ordering import number_rows, sort_rows
+from tablewright.operators.tables import other_columns
 
-MAX_LEVELS = 10_000
+HOT_POSITION = "hot_position"
 
 
 @dataclass(frozen=True)
@@ -37,22 +40,48 @@ class OneHotEncoder:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Append the indicator columns in level order."""
-        flags = [f"int(_hot <=> {place}) AS {quote(name)}" for place, name in enumerate(self.indicators, start=1)]
-        return df.withColumn("_hot", self.hot_position()).selectExpr(*quoted(df.columns), *flags)
-
-
-def fit_one_hot(
-    df: DataFrame, source: str, *, prefix: str | None = None, max_levels: int = MAX_LEVELS
-) -> OneHotEncoder:
-    """Learn a column's sorted levels. Indicators are named ``<source>_<level>`` unless ``prefix`` is given.
-
-    Each level becomes a column, so more than ``max_levels`` of them is an error.
-    """
-    distinct = drop_missing(df, [source]).select(column(source).alias("level")).distinct()
-    levels = [row.level for row in distinct.orderBy("level").take(max_levels + 1)]
-    if len(levels) > max_levels:
-        raise ValueError(f"{source} has more than {max_levels} levels")
-    return OneHotEncoder(source, levels, f"{source}_" if prefix is None else prefix)
+        return self.widen(df.withColumn("_hot", self.hot_position()), "_hot")
+
+    def widen(self, df: DataFrame, position: str = HOT_POSITION) -> DataFrame:
+        """Replace a column that holds the place of the indicator that is 1 by all indicator columns."""
+        flags = [f"int({quote(position)} <=> {place}) AS {quote(name)}" for place, name in enumerate(self.indicators, 1)]
+        return df.selectExpr(*quoted(other_columns(df, [position])), *flags)
+
+
+@dataclass(frozen=True)
+class NumberedLevels:
+    """The same encoding in sparse form. The levels stay in a table, so there may be any number of them."""
+
+    source: str
+    table: Pinned
+
+    @property
+    def n_indicators(self) -> int:
+        """The number of levels after the first."""
+        return self.table.metrics["n_indicators"] or 0
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Append ``hot_position``: the place, from 1, of the indicator that is 1; null where none is."""
+        return attach(df, self.table, [self.source], "left").drop("_level_size")
+
+    def encoder(self, prefix: str) -> OneHotEncoder:
+        """The dense form. Its levels become column names, so they are collected."""
+        levels = drop_missing(self.table.rows, [self.source]).select(HOT_POSITION, column(self.source)).collect()
+        return OneHotEncoder(self.source, [level for _, level in sorted(levels, key=lambda row: row[0] or 0)], prefix)
+
+
+def fit_one_hot(df: DataFrame, source: str, *, prefix: str | None = None) -> OneHotEncoder:
+    """Learn a column's sorted levels. Indicators are named ``<source>_<level>`` unless ``prefix`` is given."""
+    return number_levels(df, source).encoder(f"{source}_" if prefix is None else prefix)
+
+
+def number_levels(df: DataFrame, source: str) -> NumberedLevels:
+    """Number a column's sorted levels. Gaps are counted too, so that joins can spread them like a frequent level."""
+    sizes = df.groupBy(column(source)).agg(F.count("*").alias("_level_size"))
+    is_level = sql_text.is_present(df.schema[source])
+    numbered = number_rows(sort_rows(sizes, [source]), HOT_POSITION)
+    levels = numbered.withColumn(HOT_POSITION, F.expr(f"if({is_level}, nullif(int({HOT_POSITION}) - 1, 0), NULL)"))
+    return NumberedLevels(source, pin(levels, group_size="_level_size", n_indicators=F.max(HOT_POSITION)))
 
 
 def monomials(n_features: int, degree: int) -> list[tuple[int, ...]]:

@@ -103,15 +103,21 @@ def skew_join(
 
 
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
-    """Keep every row that has its key's greatest ``order``. Rows with a null key or order go.
+    """Keep every row that has its key's greatest ``order``. Rows with a null key or order go."""
+    return greatest_and_groups(df, keys, order)[0]
 
-    A ranking window would send all rows of a hot key to one task. Here the maximum is combined
-    before the shuffle, and the join back is on the key together with the order, so a hot key
-    spreads out. A large group of ties is salted.
+
+def greatest_and_groups(df: DataFrame, keys: Sequence[str], order: str | Column) -> tuple[DataFrame, Pinned]:
+    """The rows of ``keep_greatest``, and the sizes of the keys' groups to balance a later join of those rows.
+
+    A ranking window would send all ties of a hot key to one task. Here one scan finds each key's maximum
+    and counts its rows, which tells the join of the second scan which keys to salt.
     """
     ordered = df.withColumn("_order", column(order))
-    greatest = ordered.groupBy(*quoted(keys)).agg(F.max("_order").alias("_order"))
-    return skew_join(ordered, greatest, [*keys, "_order"], "left_semi").drop("_order")
+    keyed = ordered.where(" AND ".join(f"{key} IS NOT NULL" for key in quoted(keys)))
+    summaries = keyed.groupBy(*quoted(keys)).agg(F.max("_order").alias("_greatest"), F.count("*").alias("_rows"))
+    groups = pin(summaries, group_size="_rows")
+    return attach(keyed, groups, keys).where("_order >= _greatest").drop("_order", "_greatest", "_rows"), groups
 
 
 def in_period(df: DataFrame, time: str, start: Any, end: Any) -> DataFrame:

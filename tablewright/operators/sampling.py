@@ -34,14 +34,15 @@ def sample_rows(df: DataFrame, keys: Sequence[str], size: int, seed: int = DEFAU
     if size < 0:
         raise ValueError(f"size must not be negative, got {size}")
     draw = _draw("sample", keys, seed)
-    [last] = _last_draws(df, draw, [f"least(n, {size})"])
+    _, [last] = _last_draws(df, draw, [f"least(n, {size})"])
     return df.where(draw <= last)
 
 
 def split_rows(df: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Append a 60/20/20 ``split``. Only the keys are scanned to find two cut points; no row is shuffled."""
     draw = _draw("split", keys, seed)
-    return df.withColumn(SPLIT, _label(draw, *_last_draws(df, draw, [TEST_SIZE, f"{TEST_SIZE} + {VALIDATE_SIZE}"])))
+    n_rows, cuts = _last_draws(df, draw, [TEST_SIZE, f"{TEST_SIZE} + {VALIDATE_SIZE}"])
+    return _reported(df.withColumn(SPLIT, _label(draw, *cuts)), n_rows)
 
 
 def split_stratified(df: DataFrame, keys: Sequence[str], by: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -53,7 +54,8 @@ def split_stratified(df: DataFrame, keys: Sequence[str], by: str, seed: int = DE
     stratum = f"if({sql_text.is_present(df.schema[by])}, {quote(by)}, NULL)"
     rows = df.withColumns({"_class": F.expr(stratum), "_draw": _draw("split", keys, seed)})
     classes = pin(rows.groupBy("_class").agg(F.count("*").alias("size")), n=F.sum("size"))
-    quotas = classes.rows.selectExpr("*", f"{classes.metrics['n'] or 0}L AS n")
+    n_rows = classes.metrics["n"] or 0
+    quotas = classes.rows.selectExpr("*", f"{n_rows}L AS n")
     quotas = _apportion(quotas, "test", seats=TEST_SIZE, votes="size", all_votes="n")
     quotas = _apportion(quotas, "validate", seats=VALIDATE_SIZE, votes="size - test", all_votes=f"n - {TEST_SIZE}")
     quotas = pin(quotas.selectExpr("_class", "test", "test + validate AS held_out"))
@@ -66,7 +68,7 @@ def split_stratified(df: DataFrame, keys: Sequence[str], by: str, seed: int = DE
     )
     label = _label(F.col("_draw"), F.col("_last_test"), F.col("_last_held_out"))
     labelled = attach(rows, pin(cuts), ["_class"], "left").withColumn(SPLIT, label)
-    return labelled.drop("_class", "_draw", "_last_test", "_last_held_out")
+    return _reported(labelled.drop("_class", "_draw", "_last_test", "_last_held_out"), n_rows)
 
 
 def split_by_key(df: DataFrame, key: str) -> DataFrame:
@@ -88,12 +90,18 @@ def features_and_target(df: DataFrame, keys: Sequence[str], features: Sequence[s
     return select_columns(df, [*keys, SPLIT, *features, target])
 
 
-def report_split_sizes(df: DataFrame) -> dict[str, int]:
-    """Count and log the rows of each split."""
-    sizes = dict.fromkeys(SPLITS, 0) | dict(df.groupBy(SPLIT).count().collect())
-    for name, size in {"all splits": sum(sizes.values()), **sizes}.items():
-        log.info("%s: %d rows, %d columns", name, size, len(df.columns))
-    return sizes
+def split_sizes(n_rows: int) -> dict[str, int]:
+    """How many of a table's rows ``split_rows`` and ``split_stratified`` put into each split."""
+    test = (n_rows + 4) // 5
+    validate = (n_rows - test + 3) // 4
+    return {TRAIN: n_rows - test - validate, VALIDATE: validate, TEST: test}
+
+
+def _reported(labelled: DataFrame, n_rows: int) -> DataFrame:
+    """Log the size of each split, which follows from the number of rows without a scan."""
+    for name, size in {"all splits": n_rows, **split_sizes(n_rows)}.items():
+        log.info("%s: %d rows, %d columns", name, size, len(labelled.columns))
+    return labelled
 
 
 def _draw(purpose: str, keys: Sequence[str], seed: int) -> Column:
@@ -106,13 +114,14 @@ def _draw(purpose: str, keys: Sequence[str], seed: int) -> Column:
     return F.expr(f"shiftrightunsigned(xxhash64('{purpose}', {seed}L, {placed_keys}), 2) | {2**62}L")
 
 
-def _last_draws(df: DataFrame, draw: Column, sizes: Sequence[str]) -> list[Column]:
-    """For each size, given as SQL in the row count ``n``, the greatest draw among that many smallest."""
+def _last_draws(df: DataFrame, draw: Column, sizes: Sequence[str]) -> tuple[int, list[Column]]:
+    """The row count ``n`` and, for each size given as SQL in it, the greatest draw among that many smallest."""
     ranks = f"array({', '.join(f'{size} - 1' for size in sizes)})"
     found = values_at_ranks(df.select(F.posexplode(F.array(draw)).alias("position", "value")), ["position"], ranks)
-    wanted = found.selectExpr("rank", "value", f"posexplode({ranks}) AS (place, wanted)").where("rank = wanted")
-    last = dict(wanted.select("place", "value").collect())
-    return [F.lit(last.get(place)) for place in range(len(sizes))]
+    wanted = found.selectExpr("n", "rank", "value", f"posexplode({ranks}) AS (place, wanted)").where("rank = wanted")
+    rows = wanted.collect()
+    last = {row.place: row.value for row in rows}
+    return rows[0].n if rows else 0, [F.lit(last.get(place)) for place in range(len(sizes))]
 
 
 def _label(draw: Column, last_test: Column, last_held_out: Column) -> Column:

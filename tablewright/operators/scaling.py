@@ -4,7 +4,8 @@ They work on named columns, keep gaps as null, and treat a zero spread as 1.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -20,6 +21,7 @@ from tablewright.operators.tables import stack_numbers
 from tablewright.session import concurrently
 from tablewright.sources.literal import small_table
 
+SCALER_NAMES = ("minmax", "standard", "robust", "quantile")
 MAX_KNOTS = 1000
 KNOT_LEVELS = [index / (MAX_KNOTS - 1) for index in range(MAX_KNOTS)]
 
@@ -96,38 +98,57 @@ def fit_quantile(train: DataFrame, columns: Sequence[str]) -> QuantileScaler:
     return _quantile_of(column_quantiles(train, columns, KNOT_LEVELS))
 
 
-def scaling_effect(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """Histograms of each column, raw and under each scaler, as rows of (column_name, stage, bin, lo, hi, n).
+def fit_scalers(train: DataFrame, columns: Sequence[str], names: Sequence[str] = SCALER_NAMES) -> dict[str, Scaler]:
+    """Learn the named scalers and no others. The robust and the quantile scaler share their scans."""
+    if not set(names) <= set(SCALER_NAMES):
+        raise ValueError(f"expected some of the scalers {SCALER_NAMES}, got {names}")
 
-    A linear scaler moves the edges and leaves the counts, so only the raw values and the quantile
-    levels are counted.
-    """
-    spark = df.sparkSession
-    quantiles, standard = concurrently(
-        spark, [lambda: column_quantiles(df, columns, [*KNOT_LEVELS, *QUARTILES]), lambda: fit_standard(df, columns)]
-    )
-    ranges = {name: (found.at(0), found.at(1)) for name, found in quantiles.items() if found.n}
-    linear = {"minmax": minmax_of(columns, ranges), "standard": standard, "robust": _robust_of(quantiles)}
+    def by_quantiles() -> dict[str, Scaler]:
+        if "quantile" not in names:
+            return {"robust": fit_robust(train, columns)}
+        quantiles = column_quantiles(train, columns, [*KNOT_LEVELS, *QUARTILES])
+        return {"robust": _robust_of(quantiles), "quantile": _quantile_of(quantiles)}
+
+    fits = {
+        "minmax": lambda: {"minmax": fit_minmax(train, columns)},
+        "standard": lambda: {"standard": fit_standard(train, columns)},
+        "robust": by_quantiles,
+        "quantile": by_quantiles,
+    }
+    learned = ChainMap(*concurrently(train.sparkSession, {fits[name] for name in names}))
+    return {name: learned[name] for name in names}
 
-    suffix = " as a level"
+
+def scaling_effect(df: DataFrame, columns: Sequence[str], scalers: Mapping[str, Scaler], bins: int = 10) -> DataFrame:
+    """Histograms of each column, raw and under scalers that were learned on ``df``.
+
+    The rows are (column_name, stage, bin, lo, hi, n). A linear scaler moves the edges and leaves the
+    counts, so only the raw values and the quantile levels are counted.
+    """
+    ranges, levelled = column_ranges(df, columns), df
     layouts = {name: Bins.spanning(low, high, bins) for name, (low, high) in ranges.items()}
-    layouts |= {name + suffix: Bins.spanning(0.0, float(low < high), bins) for name, (low, high) in ranges.items()}
-    counted = count_bins(_quantile_of(quantiles).transform(df, suffix), layouts).collect()
-    counts = {(row.column_name, row.bin): row.frequency for row in counted}
+    for stage, scaler in scalers.items():
+        if isinstance(scaler, QuantileScaler):
+            levelled = scaler.transform(levelled, f" {stage}")
+            layouts |= {f"{name} {stage}": Bins.spanning(0.0, float(lo < hi), bins) for name, (lo, hi) in ranges.items()}
+    counts = {(row.column_name, row.bin): row.frequency for row in count_bins(levelled, layouts).collect()}
 
     rows = []
     for name, extremes in ranges.items():
         stages = [("raw", name, layouts[name])]
-        for stage, scaler in linear.items():
-            low, high = ((x - scaler.centres[name]) / scaler.spreads[name] for x in extremes)
-            stages.append((stage, name, Bins.spanning(low, high, bins)))
-        stages.append(("quantile", name + suffix, layouts[name + suffix]))
+        for stage, scaler in scalers.items():
+            if isinstance(scaler, QuantileScaler):
+                stages.append((stage, f"{name} {stage}", layouts[f"{name} {stage}"]))
+            else:
+                low, high = ((x - scaler.centres[name]) / scaler.spreads[name] for x in extremes)
+                stages.append((stage, name, Bins.spanning(low, high, bins)))
         rows += [
             (name, stage, index, layout.edge(index), layout.edge(index + 1), counts.get((source, index), 0))
             for stage, source, layout in stages
             for index in range(bins)
         ]
-    return small_table(spark, rows, "column_name string, stage string, bin int, lo double, hi double, n bigint")
+    schema = "column_name string, stage string, bin int, lo double, hi double, n bigint"
+    return small_table(df.sparkSession, rows, schema)
 
 
 def _robust_of(quantiles: dict[str, Quantiles]) -> LinearScaler:

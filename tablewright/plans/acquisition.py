@@ -23,7 +23,7 @@ from tablewright.sources.catalog import (
     read_tables,
 )
 from tablewright.sources.versions import output_folder
-from tablewright.sources.workspace import new_folder, spread
+from tablewright.sources.workspace import new_folder
 
 
 def year_bounds(year: int) -> tuple[str, str]:
@@ -31,20 +31,16 @@ def year_bounds(year: int) -> tuple[str, str]:
     return f"{year:04d}-01-01", f"{year + 1:04d}-01-01"
 
 
-def latest_sales(sales: DataFrame, year: int = STUDY_YEAR) -> DataFrame:
-    """Each parcel's sales on its last date of sale in the year."""
-    return joins.latest_per_key(normalize_gaps(sales), [PARCEL], SALE_DATE, *year_bounds(year))
-
-
 def latest_sales_of(
-    parcels: DataFrame, sales: DataFrame, year: int = STUDY_YEAR, *, merge_copies: bool = False
+    parcels: DataFrame, sales: DataFrame, period: tuple[str, str], *, merge_copies: bool = False
 ) -> DataFrame:
-    """The latest sales of the given parcels, followed by those parcels' columns.
+    """The given parcels' sales on their last date of sale in the period, followed by those parcels' columns.
 
     With ``merge_copies``, a repeated sale comes once, with its number of ``copies``.
     """
-    latest = latest_sales(sales, year)
-    return joins.skew_join(count_copies(latest) if merge_copies else latest, parcels, [PARCEL], origin=sales)
+    of_period = joins.in_period(normalize_gaps(sales), SALE_DATE, *period)
+    latest, groups = joins.greatest_and_groups(of_period, [PARCEL], SALE_DATE)
+    return joins.skew_join(count_copies(latest) if merge_copies else latest, parcels, [PARCEL], origin=groups)
 
 
 @dataclass(frozen=True)
@@ -67,14 +63,14 @@ class PropertySources:
 
     def extract(self, year: int = STUDY_YEAR) -> DataFrame:
         """The year's latest sales with their property records and code descriptions. NaN and empty text are null."""
-        sold = latest_sales_of(spread(self.properties, PARCEL), self.sales, year)
+        sold = latest_sales_of(self.properties, self.sales, year_bounds(year))
         return normalize_empty_text(normalize_gaps(joins.join_lookups(sold, self.code_tables)))
 
 
-def cached_customers(spark: SparkSession, data_dir: str, cache_dir: str | None) -> CachedRows:
-    """The customers through a CSV cache, which is written on a miss."""
+def cached_customers(spark: SparkSession, data_dir: str, cache_dir: str | None, refresh: bool = False) -> CachedRows:
+    """The customers through a CSV cache, which is written on a miss. Only a named ``cache_dir`` is reused."""
     location = cache_dir or new_folder(spark, "customer_cache")
-    return read_through(spark, location, lambda: read_table(spark, data_dir, CUSTOMERS))
+    return read_through(spark, location, lambda: read_table(spark, data_dir, CUSTOMERS), refresh=refresh)
 
 
 def acquire_property_sales(
@@ -91,10 +87,12 @@ def acquire_property_sales(
     return read_through(spark, cache_dir or new_folder(spark, "extract_cache"), from_sources, refresh=refresh).rows
 
 
-def cached_source(spark: SparkSession, data_dir: str, *, cache_dir: str | None = None) -> DataFrame:
+def cached_source(
+    spark: SparkSession, data_dir: str, *, cache_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
     """Warm the customer cache, then serve the customers from it. ``from_cache`` confirms the hit."""
     location = cache_dir or new_folder(spark, "customer_cache")
-    cached_customers(spark, data_dir, location)
+    cached_customers(spark, data_dir, location, refresh)
     served = cached_customers(spark, data_dir, location)
     return served.rows.withColumn("from_cache", F.lit(served.from_cache))
 
@@ -107,7 +105,7 @@ def keyed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export the property roll as CSV, and return what the exported files hold."""
-    roll = spread(read_table(spark, data_dir, PROPERTIES), PARCEL)
+    roll = read_table(spark, data_dir, PROPERTIES)
     return output_folder(spark, output_dir, "properties_csv").store(roll, file_format="csv")
 
 
@@ -118,7 +116,8 @@ def csv_sink(spark: SparkSession, data_dir: str, *, output_dir: str | None = Non
 
 def latest_per_key(spark: SparkSession, data_dir: str, *, year: int = STUDY_YEAR) -> DataFrame:
     """Each parcel's latest sale of the year, with all same-day sales."""
-    return latest_sales(read_table(spark, data_dir, SALES), year)
+    sales = normalize_gaps(read_table(spark, data_dir, SALES))
+    return joins.latest_per_key(sales, [PARCEL], SALE_DATE, *year_bounds(year))
 
 
 def inner_join(spark: SparkSession, data_dir: str) -> DataFrame:

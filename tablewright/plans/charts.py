@@ -62,9 +62,10 @@ def category_profiles(
     categories: Sequence[str] = ("county", "ac_type", "has_pool"),
     measures: Sequence[str] = (HOME_TARGET, "square_feet"),
     cache_dir: str | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
     """Box, letter-value and density numbers for each pair of a category and a measure of the cleaned sales."""
-    return distributions.category_profiles(clean_sales(spark, data_dir, cache_dir).table(), categories, measures)
+    return distributions.category_profiles(clean_sales(spark, data_dir, cache_dir, refresh).table(), categories, measures)
 
 
 def trend_line(spark: SparkSession, data_dir: str, *, feature: str = "finished_area") -> DataFrame:
@@ -74,10 +75,15 @@ def trend_line(spark: SparkSession, data_dir: str, *, feature: str = "finished_a
 
 
 def feature_trends(
-    spark: SparkSession, data_dir: str, *, features: Sequence[str] = CONTINUOUS_FEATURES, cache_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    features: Sequence[str] = CONTINUOUS_FEATURES,
+    cache_dir: str | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
     """Trend lines with 95% bands of property value on each continuous feature of the cleaned sales."""
-    return correlation.trend_lines(clean_sales(spark, data_dir, cache_dir).table(), features, HOME_TARGET)
+    return correlation.trend_lines(clean_sales(spark, data_dir, cache_dir, refresh).table(), features, HOME_TARGET)
 
 
 def pair_density(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:

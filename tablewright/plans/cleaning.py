@@ -22,13 +22,21 @@ from tablewright.functions.sql_text import quoted
 from tablewright.operators.missing import FillBits, fill_constants, fit_imputer, required_count
 from tablewright.operators.outliers import fit_fences
 from tablewright.operators.profiling import count_copies
-from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TRAIN, report_split_sizes, rows_of, split_rows
+from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TRAIN, rows_of, split_rows
 from tablewright.operators.tables import name_at, other_columns, require_columns
-from tablewright.plans.acquisition import PropertySources, acquire_property_sales, latest_sales_of
-from tablewright.plans.vocabulary import COUNTIES, PARCEL, SALE_DATE, SALE_KEY, SINGLE_FAMILY, UNKNOWN_QUALITY
+from tablewright.plans.acquisition import PropertySources, acquire_property_sales, latest_sales_of, year_bounds
+from tablewright.plans.vocabulary import (
+    COUNTIES,
+    PARCEL,
+    SALE_DATE,
+    SALE_KEY,
+    SINGLE_FAMILY,
+    STUDY_YEAR,
+    UNKNOWN_QUALITY,
+)
 from tablewright.session import concurrently
 from tablewright.sources.versions import output_folder
-from tablewright.sources.workspace import checkpoint, new_folder, spread
+from tablewright.sources.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -123,19 +131,27 @@ def clean_extract(extract: DataFrame, *, strict: bool = False) -> Cleaning:
     return _clean(count_copies(_narrow(extract.withColumn("digest", digest), bits)), bits, strict)
 
 
-def clean_sales(spark: SparkSession, data_dir: str, cache_dir: str | None = None, *, strict: bool = False) -> Cleaning:
+def clean_sales(
+    spark: SparkSession, data_dir: str, cache_dir: str | None = None, refresh: bool = False, *, strict: bool = False
+) -> Cleaning:
     """Acquire and clean the sales: through the cache if ``cache_dir`` is given, else straight from the sources.
 
-    Without a cache the wide extract is never built. Parcels and codes are unique keys, so repeats
-    can be counted on the sales alone, and the properties are narrowed before they are joined.
+    A copy in the cache is used whatever ``data_dir`` holds, unless ``refresh`` asks for a new one.
+    """
+    if cache_dir is None:
+        return clean_period(PropertySources.read(spark, data_dir), year_bounds(STUDY_YEAR), strict=strict)
+    return clean_extract(acquire_property_sales(spark, data_dir, cache_dir=cache_dir, refresh=refresh), strict=strict)
+
+
+def clean_period(sources: PropertySources, period: tuple[str, str], *, strict: bool = False) -> Cleaning:
+    """Clean the latest sales of a period without building the wide extract.
+
+    Parcels and codes are unique keys, so repeats can be counted on the sales alone, and the properties
+    are narrowed before they are joined.
     """
-    if cache_dir is not None:
-        return clean_extract(acquire_property_sales(spark, data_dir, cache_dir=cache_dir), strict=strict)
-    sources = PropertySources.read(spark, data_dir)
     parcels = sources.described_parcels()
     bits = FillBits([*other_columns(sources.sales, [PARCEL]), *parcels.columns, "month_sold"])
-    narrow_parcels = spread(_narrow(parcels, bits), PARCEL, like=sources.properties)
-    return _clean(latest_sales_of(narrow_parcels, sources.sales, merge_copies=True), bits, strict)
+    return _clean(latest_sales_of(_narrow(parcels, bits), sources.sales, period, merge_copies=True), bits, strict)
 
 
 def split_and_impute(homes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -145,22 +161,24 @@ def split_and_impute(homes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 
 def clean_properties(
-    spark: SparkSession, data_dir: str, *, cache_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, *, cache_dir: str | None = None, refresh: bool = False, strict: bool = False
 ) -> DataFrame:
     """The modelling table: sales of single-family homes, filled, filtered, renamed and free of outliers.
 
     The extract goes through the cache, so a restart with the same ``cache_dir`` skips the source
     joins. Repeated rows are reported and count once; with ``strict`` they stop the job.
     """
-    cleaning = clean_sales(spark, data_dir, cache_dir or new_folder(spark, "extract_cache"), strict=strict)
+    cleaning = clean_sales(spark, data_dir, cache_dir or new_folder(spark, "extract_cache"), refresh, strict=strict)
     *_, before, after = cleaning.funnel().collect()
     log.info("outlier removal: %d rows before, %d after", before.rows_left, after.rows_left)
     return cleaning.table()
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str, *, cache_dir: str | None = None) -> DataFrame:
+def cleaning_funnel(
+    spark: SparkSession, data_dir: str, *, cache_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
     """An audit of the cleaning: how many sales each rule removes."""
-    return clean_sales(spark, data_dir, cache_dir).funnel()
+    return clean_sales(spark, data_dir, cache_dir, refresh).funnel()
 
 
 def prepare_for_modeling(
@@ -168,15 +186,14 @@ def prepare_for_modeling(
     data_dir: str,
     *,
     cache_dir: str | None = None,
+    refresh: bool = False,
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     strict: bool = False,
 ) -> DataFrame:
     """Clean, split and impute the sales, and store train, validate and test in a subfolder each."""
-    prepared = split_and_impute(clean_sales(spark, data_dir, cache_dir, strict=strict).table(), seed)
-    stored = output_folder(spark, output_dir, "prepared_homes").store(prepared, partition_by=[SPLIT])
-    report_split_sizes(stored)
-    return stored
+    prepared = split_and_impute(clean_sales(spark, data_dir, cache_dir, refresh, strict=strict).table(), seed)
+    return output_folder(spark, output_dir, "prepared_homes").store(prepared, partition_by=[SPLIT])
 
 
 def _narrow(df: DataFrame, bits: FillBits) -> DataFrame:

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.scalars import number
 from tablewright.operators import encoding, sampling, scaling
 from tablewright.operators.missing import IMPUTE_STRATEGIES, drop_missing, fit_imputer, normalize_gaps
-from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TRAIN, report_split_sizes, rows_of, split_by_key
-from tablewright.operators.tables import name_at, rename_columns, select_columns
+from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TRAIN, rows_of, split_by_key
+from tablewright.operators.tables import rename_columns, select_columns
 from tablewright.plans.cleaning import county_flags
-from tablewright.plans.vocabulary import PARCEL, ROLL_FEATURES, ROLL_TARGET, UNKNOWN_QUALITY
+from tablewright.plans.vocabulary import CITY, PARCEL, ROLL_FEATURES, ROLL_TARGET, UNKNOWN_QUALITY
 from tablewright.session import concurrently
 from tablewright.sources.catalog import PROPERTIES, read_table
 from tablewright.sources.versions import output_folder
-from tablewright.sources.workspace import spread
 
 SKEWED_COLUMNS = ("finished_area", "lot_area", "build_year")
 
@@ -26,11 +25,10 @@ def with_roll_features(roll: DataFrame) -> DataFrame:
     return roll.withColumns({"has_pool": F.coalesce(number("poolcnt"), F.lit(0.0)), **county_flags()})
 
 
-def features_and_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parcels that have all eight features and a value, with their splits."""
+def features_and_target(spark: SparkSession, data_dir: str, *, features: Sequence[str] = ROLL_FEATURES) -> DataFrame:
+    """The parcels that have all the features and a value, with their splits."""
     parcels = split_by_key(with_roll_features(read_table(spark, data_dir, PROPERTIES)), PARCEL)
-    complete = drop_missing(parcels, [*ROLL_FEATURES, ROLL_TARGET])
-    return sampling.features_and_target(complete, [PARCEL], ROLL_FEATURES, ROLL_TARGET)
+    return sampling.features_and_target(drop_missing(parcels, [*features, ROLL_TARGET]), [PARCEL], features, ROLL_TARGET)
 
 
 def sample_rows(spark: SparkSession, data_dir: str, *, size: int = 10_000, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -41,9 +39,7 @@ def sample_rows(spark: SparkSession, data_dir: str, *, size: int = 10_000, seed:
 
 def split_rows(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every parcel's place in a repeatable random 60/20/20 split."""
-    labelled = sampling.split_rows(read_table(spark, data_dir, PROPERTIES).select(PARCEL), [PARCEL], seed)
-    report_split_sizes(labelled)
-    return labelled
+    return sampling.split_rows(read_table(spark, data_dir, PROPERTIES).select(PARCEL), [PARCEL], seed)
 
 
 def split_stratified(
@@ -51,9 +47,7 @@ def split_stratified(
 ) -> DataFrame:
     """A repeatable 60/20/20 split of the parcels that keeps each city's share in every split."""
     parcels = select_columns(read_table(spark, data_dir, PROPERTIES), [PARCEL, by])
-    labelled = sampling.split_stratified(parcels, [PARCEL], by, seed)
-    report_split_sizes(labelled)
-    return labelled
+    return sampling.split_stratified(parcels, [PARCEL], by, seed)
 
 
 def impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +60,22 @@ def impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return parcels.select(PARCEL, SPLIT, *fills)
 
 
-def one_hot(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store the roll with its city encoded as 0/1 columns, and return which column is set for each parcel."""
-    roll = read_table(spark, data_dir, PROPERTIES)
-    encoder = encoding.fit_one_hot(roll, "regionidcity", prefix="city_id_")
-    output_folder(spark, output_dir, "encoded_properties").write(encoder.transform(spread(roll, PARCEL)))
-    return roll.withColumn("hot_position", encoder.hot_position()).select(
+def one_hot(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, wide: bool = True) -> DataFrame:
+    """Store the roll with its city encoded as 0/1 columns, and return which column is set for each parcel.
+
+    With ``wide`` off, only the place of that column is stored, which suits any number of cities.
+    """
+    roll, prefix = read_table(spark, data_dir, PROPERTIES), "city_id_"
+    levels = encoding.number_levels(roll, CITY)
+    placed = levels.transform(roll)
+    encoded = levels.encoder(prefix).widen(placed) if wide else placed
+    output_folder(spark, output_dir, "encoded_properties").write(encoded)
+    return placed.selectExpr(
         PARCEL,
-        F.col("regionidcity").alias("city_id"),
-        name_at([None, *encoder.indicators], "hot_position").alias("hot_column"),
+        f"{CITY} AS city_id",
+        f"if(hot_position IS NULL, NULL, '{prefix}' || {CITY}) AS hot_column",
         "hot_position",
-        F.lit(len(encoder.indicators)).alias("n_indicators"),
+        f"{levels.n_indicators} AS n_indicators",
     )
 
 
@@ -108,10 +107,16 @@ def scale_quantile(spark: SparkSession, data_dir: str, *, columns: Sequence[str]
 
 
 def scaling_effect(
-    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = ("finished_area", "lot_area"), bins: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    columns: Sequence[str] = ("finished_area", "lot_area"),
+    scalers: Sequence[str] = scaling.SCALER_NAMES,
+    bins: int = 10,
 ) -> DataFrame:
-    """Histograms of features before and after each scaler, to help choose one."""
-    return scaling.scaling_effect(select_columns(read_table(spark, data_dir, PROPERTIES), columns), columns, bins)
+    """Histograms of features before and after each of the named scalers, to help choose one."""
+    values = select_columns(read_table(spark, data_dir, PROPERTIES), columns)
+    return scaling.scaling_effect(values, columns, scaling.fit_scalers(values, columns, scalers), bins)
 
 
 def _scaled_by_train(

@@ -26,7 +26,6 @@ from tablewright.sources.catalog import (
 )
 from tablewright.sources.literal import small_table
 from tablewright.sources.versions import write_outputs
-from tablewright.sources.workspace import spread
 
 CONTINUOUS_COLUMNS = ("assessed_value", "taxamount", "finished_area", "lot_area", "latitude", "longitude")
 
@@ -111,7 +110,7 @@ def approx_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 25, 50, 75, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Percentiles of every numeric attribute of the roll from a single scan, within a guaranteed rank error."""
-    roll = spread(read_table(spark, data_dir, PROPERTIES), PARCEL)
+    roll = read_table(spark, data_dir, PROPERTIES)
     probabilities = [percent / 100 for percent in percents]
     sketched = sketches.approx_quantiles(roll, numeric_columns(roll, [PARCEL]), probabilities, rank_error)
     rows = [
@@ -129,10 +128,15 @@ def approx_value_counts(
 
 
 def table_summary(
-    spark: SparkSession, data_dir: str, *, cache_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cache_dir: str | None = None,
+    refresh: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The full profile of the cleaned sales in one table. Their first rows and column types are stored beside it."""
-    homes = clean_sales(spark, data_dir, cache_dir).table()
+    homes = clean_sales(spark, data_dir, cache_dir, refresh).table()
     write_outputs(
         spark, output_dir, first_rows=head_rows(homes, SALE_KEY, 3), column_types=profiling.column_types(homes)
     )

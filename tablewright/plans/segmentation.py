@@ -12,7 +12,7 @@ from tablewright.operators.kmeans import CLUSTER, KMeansModel, fit_from_centres,
 from tablewright.operators.missing import drop_missing, normalize_gaps
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.persistence import save_steps
-from tablewright.operators.sampling import DEFAULT_SEED, TRAIN, report_split_sizes, rows_of, split_by_key, split_rows
+from tablewright.operators.sampling import DEFAULT_SEED, TRAIN, rows_of, split_by_key, split_rows
 from tablewright.operators.scaling import LinearScaler, fit_minmax
 from tablewright.plans.acquisition import cached_customers
 from tablewright.plans.vocabulary import AGE_AND_INCOME, CITY, FLOWER_MEASURES, LOCATION, PARCEL
@@ -49,14 +49,13 @@ def segment_customers(
     k: int = 3,
     seed: int = DEFAULT_SEED,
     cache_dir: str | None = None,
+    refresh: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Split the customers, learn segments of scaled age and income on train, and label everyone."""
-    cache_dir = cache_dir or output_folder(spark, output_dir, "customer_cache").path
-    customers = drop_missing(cached_customers(spark, data_dir, cache_dir).rows, AGE_AND_INCOME)
+    customers = drop_missing(cached_customers(spark, data_dir, cache_dir, refresh).rows, AGE_AND_INCOME)
     encoded = customers.select("customer_id", indicator("gender", "Male").alias("male"), *AGE_AND_INCOME)
     labelled = split_rows(checkpoint(encoded), ["customer_id"], seed)
-    report_split_sizes(labelled)
     scaler, model = fit_segments(rows_of(labelled, TRAIN), k, seed)
     output_folder(spark, output_dir, "segment_centroids").write(model.centroid_table(spark))
     return label_customers(labelled, scaler, model).drop(*AGE_AND_INCOME)
@@ -131,13 +130,23 @@ def cluster_overlay(
 
 
 def kmeans_elbow(
-    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    columns: Sequence[str] | None = None,
+    max_k: int | None = None,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Flower clusters for every k, on two and on three measures, with the elbow curves stored."""
-    spaces, max_k = {"petal": PETAL, "petal_sepal": PETAL_AND_SEPAL}, {"petal": 11, "petal_sepal": 10}
-    models = fit_sweep(read_table(spark, data_dir, FLOWERS), spaces, max_k, seed=seed)
+    """Flower clusters for every k, on the given ``columns`` or else on two and on three measures.
+
+    The elbow curves are stored. By default k goes up to 10, and up to 11 for the petal measures.
+    """
+    spaces = {"chosen": columns} if columns else {"petal": PETAL, "petal_sepal": PETAL_AND_SEPAL}
+    limits = max_k or {"petal": 11, "petal_sepal": 10, "chosen": 10}
+    models = fit_sweep(read_table(spark, data_dir, FLOWERS), spaces, limits, seed=seed)
     output_folder(spark, output_dir, "flower_elbow_curve").write(elbow_curve(spark, models, "feature_set"))
-    return sweep_table(spark, models, "feature_set", PETAL_AND_SEPAL)
+    return sweep_table(spark, models, "feature_set", columns or PETAL_AND_SEPAL)
 
 
 def kmeans_sweep(

@@ -41,45 +41,51 @@ def anova_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return anova.anova_of_moments(monthly.join(roll.select(PARCEL, *AREA_COLUMNS), PARCEL), [*AREA_COLUMNS, "month"])
 
 
-def f_score_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def f_score_ranking(spark: SparkSession, data_dir: str, *, features: Sequence[str] = ROLL_FEATURES) -> DataFrame:
     """The features ranked by their single-feature F score against property value."""
-    ranked = enumerate(_f_scores(spark, data_dir).items(), start=1)
+    ranked = enumerate(_f_scores(spark, data_dir, features).items(), start=1)
     rows = [(name, rank, score) for rank, (name, score) in ranked]
     return small_table(spark, rows, "feature string, feature_rank int, f_score double")
 
 
-def select_k_best(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+def select_k_best(
+    spark: SparkSession, data_dir: str, *, features: Sequence[str] = ROLL_FEATURES, k: int = 3
+) -> DataFrame:
     """The features with the highest F scores, in their input order."""
-    return _selected(spark, list(_f_scores(spark, data_dir)), k)
+    return _selected(spark, features, list(_f_scores(spark, data_dir, features)), k)
 
 
-def rfe_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfe_ranking(spark: SparkSession, data_dir: str, *, features: Sequence[str] = ROLL_FEATURES) -> DataFrame:
     """The features ranked by recursive elimination from a linear model of property value."""
-    rows = [(name, rank) for rank, name in enumerate(_elimination_order(spark, data_dir), start=1)]
+    rows = [(name, rank) for rank, name in enumerate(_elimination_order(spark, data_dir, features), start=1)]
     return small_table(spark, rows, "feature string, feature_rank int")
 
 
-def select_by_rfe(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+def select_by_rfe(
+    spark: SparkSession, data_dir: str, *, features: Sequence[str] = ROLL_FEATURES, k: int = 3
+) -> DataFrame:
     """The features that survive recursive elimination, in their input order."""
-    return _selected(spark, _elimination_order(spark, data_dir), k)
+    return _selected(spark, features, _elimination_order(spark, data_dir, features), k)
 
 
-def feature_selection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_selection_curve(
+    spark: SparkSession, data_dir: str, *, features: Sequence[str] = ROLL_FEATURES
+) -> DataFrame:
     """Both selectors compared at every number of features, by the errors of a linear model."""
-    return selection.selection_curve(features_and_target(spark, data_dir), ROLL_FEATURES, ROLL_TARGET)
+    return selection.selection_curve(features_and_target(spark, data_dir, features=features), features, ROLL_TARGET)
 
 
-def _f_scores(spark: SparkSession, data_dir: str) -> dict[str, float]:
-    return selection.f_scores(features_and_target(spark, data_dir), ROLL_FEATURES, ROLL_TARGET)
+def _f_scores(spark: SparkSession, data_dir: str, features: Sequence[str]) -> dict[str, float]:
+    return selection.f_scores(features_and_target(spark, data_dir, features=features), features, ROLL_TARGET)
 
 
-def _elimination_order(spark: SparkSession, data_dir: str) -> list[str]:
-    all_parcels = features_and_target(spark, data_dir).drop(SPLIT)
-    return selection.elimination_order(RegressionStudy(all_parcels, ROLL_FEATURES, ROLL_TARGET))
+def _elimination_order(spark: SparkSession, data_dir: str, features: Sequence[str]) -> list[str]:
+    all_parcels = features_and_target(spark, data_dir, features=features).drop(SPLIT)
+    return selection.elimination_order(RegressionStudy(all_parcels, features, ROLL_TARGET))
 
 
-def _selected(spark: SparkSession, ranking: list[str], k: int) -> DataFrame:
-    rows = [(name, ROLL_FEATURES.index(name) + 1) for name in selection.top_features(ROLL_FEATURES, ranking, k)]
+def _selected(spark: SparkSession, features: Sequence[str], ranking: list[str], k: int) -> DataFrame:
+    rows = [(name, features.index(name) + 1) for name in selection.top_features(features, ranking, k)]
     return small_table(spark, rows, "feature string, position int")
 
 

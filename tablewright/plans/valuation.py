@@ -34,6 +34,7 @@ from tablewright.plans.vocabulary import (
 from tablewright.sources.catalog import PROPERTIES, SALES, read_tables
 from tablewright.sources.literal import small_table
 from tablewright.sources.versions import output_folder, write_outputs
+from tablewright.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -67,10 +68,10 @@ def fit_lasso(spark: SparkSession, data_dir: str, *, alphas: Sequence[int] = (1,
 
 
 def fit_polynomial(
-    spark: SparkSession, data_dir: str, *, max_degree: int = 3, cache_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, max_degree: int = 3, cache_dir: str | None = None, refresh: bool = False
 ) -> DataFrame:
     """The errors of polynomials of rising degree on the cleaned sales, to see where overfitting starts."""
-    study = RegressionStudy(_homes(spark, data_dir, cache_dir), HOME_FEATURES, HOME_TARGET, max_degree)
+    study = RegressionStudy(_homes(spark, data_dir, cache_dir, refresh), HOME_FEATURES, HOME_TARGET, max_degree)
     scores = study.score({degree: study.polynomial(degree) for degree in range(1, max_degree + 1)})
     rows = [(degree, *train_and_validate(by_split)) for degree, by_split in scores.items()]
     return small_table(spark, rows, f"degree int, {SCORE_COLUMNS}")
@@ -83,9 +84,10 @@ def fit_tweedie(
     powers: Sequence[float] = (0.0, 1.0, 1.5, 2.0),
     alphas: Sequence[float] = (0.0, 1.0),
     cache_dir: str | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
     """The errors of generalised linear models, from normal to gamma, on the cleaned sales of positive value."""
-    homes = _homes(spark, data_dir, cache_dir).where(F.col(HOME_TARGET) > 0)
+    homes = _homes(spark, data_dir, cache_dir, refresh).where(F.col(HOME_TARGET) > 0)
     study = RegressionStudy(homes, HOME_FEATURES, HOME_TARGET)
     settings = list(product(powers, alphas))
     scores = study.score(dict(zip(settings, study.tweedie(settings))))
@@ -97,30 +99,34 @@ def compare_models(
     spark: SparkSession,
     data_dir: str,
     *,
+    features: Sequence[str] = HOME_FEATURES,
     alpha: float = 1.0,
     degree: int = 2,
     power: float = 0.0,
     cache_dir: str | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
     """The mean baseline and four regressors of the cleaned sales, compared on train and validate.
 
     ``alpha`` is the lasso's penalty, ``degree`` the polynomial's and ``power`` the GLM's.
     """
-    study = RegressionStudy(_homes(spark, data_dir, cache_dir), HOME_FEATURES, HOME_TARGET, degree)
+    study = RegressionStudy(_homes(spark, data_dir, cache_dir, refresh), features, HOME_TARGET, degree)
     return comparison_table(spark, study.score(study.candidates(alpha=alpha, power=power)))
 
 
-def holdout_report(spark: SparkSession, data_dir: str, *, degree: int = 2, cache_dir: str | None = None) -> DataFrame:
+def holdout_report(
+    spark: SparkSession, data_dir: str, *, degree: int = 2, cache_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
     """The final check of the polynomial model: its errors on train and on the untouched test split."""
-    study = RegressionStudy(_homes(spark, data_dir, cache_dir), HOME_FEATURES, HOME_TARGET, degree)
+    study = RegressionStudy(_homes(spark, data_dir, cache_dir, refresh), HOME_FEATURES, HOME_TARGET, degree)
     return split_table(spark, study.score({degree: study.polynomial(degree)})[degree], [TRAIN, TEST])
 
 
 def polynomial_residuals(
-    spark: SparkSession, data_dir: str, *, degree: int = 2, cache_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, degree: int = 2, cache_dir: str | None = None, refresh: bool = False
 ) -> DataFrame:
     """The polynomial model's residual on every test sale, beside that of the mean baseline."""
-    homes = _homes(spark, data_dir, cache_dir)
+    homes = _homes(spark, data_dir, cache_dir, refresh)
     study = RegressionStudy(rows_of(homes, TRAIN), HOME_FEATURES, HOME_TARGET, degree)
     predicted = study.predict(rows_of(homes, TEST), study.polynomial(degree), "yhat")
     pairs = predicted.selectExpr(*SALE_KEY, f"double({HOME_TARGET}) AS y", "yhat")
@@ -128,10 +134,16 @@ def polynomial_residuals(
 
 
 def cluster_regression(
-    spark: SparkSession, data_dir: str, *, k: int = 7, seed: int = DEFAULT_SEED, cache_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 7,
+    seed: int = DEFAULT_SEED,
+    cache_dir: str | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
     """Do location clusters help? Least squares on the cleaned sales, without and with them as 0/1 features."""
-    homes = _homes(spark, data_dir, cache_dir)
+    homes = _homes(spark, data_dir, cache_dir, refresh)
     clusters = fit_kmeans(rows_of(homes, TRAIN), LOCATION, k, seed=seed)
     encoder = OneHotEncoder(CLUSTER, list(range(k)), prefix="in_cluster_")
     study = RegressionStudy(apply_steps(homes, [clusters, encoder]), [*HOME_FEATURES, *encoder.indicators], HOME_TARGET)
@@ -144,6 +156,7 @@ def predict_property_values(
     data_dir: str,
     *,
     cache_dir: str | None = None,
+    refresh: bool = False,
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     strict: bool = False,
@@ -151,10 +164,10 @@ def predict_property_values(
     """The whole study: acquire, clean, split, compare five models and predict every sale with the best.
 
     The model is chosen on validate. The predictions, the comparison and the chosen model's test
-    errors are stored, and so is the extract unless ``cache_dir`` names another place for it.
+    errors are stored. The extract of an earlier run is reused only if ``cache_dir`` names it.
     """
-    cache_dir = cache_dir or output_folder(spark, output_dir, "extract_cache").path
-    homes = split_and_impute(clean_sales(spark, data_dir, cache_dir, strict=strict).table(), seed)
+    cache_dir = cache_dir or new_folder(spark, "extract_cache")
+    homes = split_and_impute(clean_sales(spark, data_dir, cache_dir, refresh, strict=strict).table(), seed)
     study = RegressionStudy(homes, HOME_FEATURES, HOME_TARGET, max_degree=2)
     models = study.candidates()
     scores = study.score(models)
@@ -193,8 +206,8 @@ def _roll_study(spark: SparkSession, data_dir: str) -> RegressionStudy:
     return RegressionStudy(features_and_target(spark, data_dir), ROLL_FEATURES, ROLL_TARGET)
 
 
-def _homes(spark: SparkSession, data_dir: str, cache_dir: str | None) -> DataFrame:
-    return split_by_key(clean_sales(spark, data_dir, cache_dir).table(), PARCEL)
+def _homes(spark: SparkSession, data_dir: str, cache_dir: str | None, refresh: bool) -> DataFrame:
+    return split_by_key(clean_sales(spark, data_dir, cache_dir, refresh).table(), PARCEL)
 
 
 JOBS = [

@@ -7,14 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.functions.sql_text import quote
 from tablewright.session import is_local
 from tablewright.sources.files import child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# An input below this size is typically one Parquet row group, which one task reads.
-UNSPLIT_BYTES = 128 * 2**20
-MIN_BYTES_PER_TASK = 64 * 2**10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,18 +42,6 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(df: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of an input that is too small for Spark to split, ahead of costly per-row work.
-
-    A large input is returned as it is. Spark cannot estimate the size of a join's result, so for
-    such a result ``like`` names the input whose size it shares.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(df if like is None else like)
-    tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return df.repartition(tasks, quote(key)) if tasks > 1 and size < UNSPLIT_BYTES else df
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of an iterative fit. Lost blocks are recomputed."""

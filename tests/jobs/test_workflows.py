@@ -1,13 +1,26 @@
 """What jobs do besides returning rows: caching, validating, reporting and storing."""
 
+import inspect
 import logging
 
 import pytest
 
-from tablewright.plans import acquisition, cleaning, deliveries, profiles, screening, shaping, sql
-from tablewright.sources.catalog import SALES, read_table
+from tablewright.cli import jobs
+from tablewright.operators.profiling import describe
+from tablewright.plans import (
+    acquisition,
+    cleaning,
+    deliveries,
+    profiles,
+    screening,
+    segmentation,
+    shaping,
+    sql,
+    valuation,
+)
+from tablewright.sources.catalog import PROPERTIES, SALES, read_table
 from tablewright.sources.versions import output_folder
-from tests.support import assert_matches_sql, assert_rows, physical_plan, stated
+from tests.support import assert_matches_sql, assert_rows, counting_reads, physical_plan, stated
 
 
 def test_a_restart_cleans_from_the_cache_alone_and_reports_its_counts(spark, rough_dir, tmp_path, caplog):
@@ -70,3 +83,35 @@ def test_rows_are_delivered_in_order(spark, sample_dir, job):
 def test_filters_and_projections_reach_the_scan(spark, tiny_dir):
     assert "GreaterThanOrEqual(transactiondate,2017" in physical_plan(acquisition.latest_per_key(spark, tiny_dir))
     assert "ReadSchema: struct<parcelid:bigint,fips:double>" in physical_plan(shaping.recode(spark, tiny_dir))
+
+
+def test_a_rerun_into_the_same_folder_uses_the_new_data(spark, tiny_dir, sample_dir, tmp_path):
+    for data_dir in (tiny_dir, sample_dir):
+        customers = stated(data_dir, "mall_customers").dropna(subset=["age", "annual_income"])
+        assert segmentation.segment_customers(spark, data_dir, output_dir=tmp_path).count() == len(customers)
+        predictions = valuation.predict_property_values(spark, data_dir, output_dir=tmp_path)
+        assert predictions.count() == len(stated(data_dir, "clean_properties"))
+    assert output_folder(spark, tmp_path, "predictions").read().count() == predictions.count()
+
+
+def test_every_named_cache_can_be_refreshed(spark, tiny_dir, empty_dir, tmp_path):
+    options = [inspect.signature(job).parameters for job in jobs().values()]
+    assert all("refresh" in names for names in options if "cache_dir" in names)
+    acquisition.acquire_property_sales(spark, empty_dir, cache_dir=tmp_path)
+    assert cleaning.cleaning_funnel(spark, tiny_dir, cache_dir=tmp_path).first().rows_left == 0
+    assert cleaning.cleaning_funnel(spark, tiny_dir, cache_dir=tmp_path, refresh=True).first().rows_left > 0
+
+
+def test_large_tables_are_read_as_seldom_as_promised(spark, tiny_dir, tmp_path, no_broadcasts):
+    roll = read_table(spark, tiny_dir, PROPERTIES)
+    sales, times_read = counting_reads(read_table(spark, tiny_dir, SALES))
+    acquisition.PropertySources(sales, roll, {}).extract().collect()
+    assert times_read() == 2
+    deliveries.merge_delivery(deliveries.sales_table(spark, tmp_path), sales, roll)
+    assert times_read() == 3
+
+
+def test_describing_a_table_takes_two_scans(spark, tiny_dir):
+    roll, times_read = counting_reads(read_table(spark, tiny_dir, PROPERTIES))
+    describe(roll).collect()
+    assert times_read() == 2

@@ -18,11 +18,18 @@ def test_numeric_levels_sort_as_numbers_and_may_name_their_columns_alone(table):
     assert encoder.indicators == ["10", str(2**40)]
 
 
-def test_one_level_gives_no_indicator_and_too_many_are_an_error(table):
+def test_one_level_gives_no_indicator(table):
     single = table("x int", [1, 1])
     assert encoding.fit_one_hot(single, "x").transform(single).columns == ["x"]
-    with pytest.raises(ValueError, match="more than 2 levels"):
-        encoding.fit_one_hot(table("x int", [1, 2, 3]), "x", max_levels=2)
+
+
+def test_there_may_be_any_number_of_levels(spark, no_broadcasts):
+    rows = spark.range(-6000, 10_050).selectExpr("if(id >= 0, id * 3, NULL) AS x")
+    levels = encoding.number_levels(rows, "x")
+    placed = levels.transform(rows)
+    assert levels.n_indicators == 10_049
+    assert_rows(placed.selectExpr("count(*)", "count_if(hot_position <=> nullif(x DIV 3, 0))"), [(16_050, 16_050)])
+    assert levels.encoder("x_").widen(placed).columns == ["x", *(f"x_{3 * place}" for place in range(1, 10_050))]
 
 
 def test_a_gap_spoils_only_its_own_polynomial_terms(table):
@@ -55,6 +62,8 @@ def test_quantile_scaler_of_a_constant_and_of_an_empty_column(table):
 
 
 def test_scaling_effect_widens_a_constant_column(table):
-    effect = scaling.scaling_effect(table("x int, empty int", [(3, None), (3, None)]), ["x", "empty"], bins=2)
+    rows = table("x int, empty int", [(3, None), (3, None)])
+    assert list(scaling.fit_scalers(rows, rows.columns, ["robust"])) == ["robust"]
+    effect = scaling.scaling_effect(rows, rows.columns, scaling.fit_scalers(rows, rows.columns), bins=2)
     scaled = [("x", stage, 1, 0, 0.5, 2) for stage in ("minmax", "standard", "robust", "quantile")]
     assert_rows(effect.where("n > 0"), [("x", "raw", 1, 3, 3.5, 2), *scaled])

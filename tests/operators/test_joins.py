@@ -55,3 +55,18 @@ def test_skew_join_spreads_a_hot_key_and_equals_a_plain_join(spark, no_broadcast
     assert_rows(joined, facts.join(dimension, "key", how).collect())
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < 0.25 * sum(loads)
+
+
+@pytest.mark.parametrize("day", ["id % 7", "0"], ids=["many days", "one day"])
+def test_the_latest_rows_of_a_hot_key_stay_spread_through_a_further_join(spark, no_broadcasts, no_coalescing, day):
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        sales = spark.range(0, 70_000, 1, 4).selectExpr("if(id % 10 = 0, 0, id) AS key", f"{day} AS day", "id AS price")
+        latest, groups = joins.greatest_and_groups(sales, ["key"], "day")
+        joined = joins.skew_join(latest, spark.range(70_000).selectExpr("id AS key"), ["key"], origin=groups)
+        for rows in (latest, joined):
+            tasks = rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0).alias("hot")).collect()
+            loads = [task.hot for task in tasks]
+            assert sum(loads) == (7000 if day == "0" else 1000) and max(loads) < 0.3 * sum(loads)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from tablewright.operators import blocks
+from tablewright.errors import NotConvergedError
+from tablewright.operators import blocks, least_squares, tweedie
 from tablewright.operators.metrics import Score
 from tablewright.operators.regression import RegressionStudy, fit_line
 from tablewright.operators.selection import elimination_order
@@ -78,3 +79,13 @@ def test_tweedie_rejects_what_its_distribution_cannot_describe(table, power, y):
 
 def test_the_line_on_a_constant_feature_is_the_mean(table):
     assert coefficients(fit_line(table("x double, y int", [(0.1, 1), (0.1, 2), (0.1, 6)]), "x", "y")) == [3, 0]
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "LASSO_MAX_SWEEPS", 1)
+    monkeypatch.setattr(tweedie, "MAX_SCANS", 1)
+    study = RegressionStudy(spark.range(50).selectExpr("id AS a", "id * id AS b", "exp(id / 10) AS y"), ["a", "b"], "y")
+    with pytest.raises(NotConvergedError):
+        study.lasso(1.0)
+    with pytest.raises(NotConvergedError):
+        study.tweedie([(1.0, 0.0)])

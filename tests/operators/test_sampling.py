@@ -36,10 +36,13 @@ def test_sample_size(spark, size, expected):
     assert sampling.sample_rows(spark.range(40), ["id"], size).distinct().count() == expected
 
 
-def test_compound_keys_may_hold_nulls(table):
+def test_compound_keys_may_hold_nulls_and_the_sizes_are_reported(table, caplog):
+    caplog.set_level("INFO", "tablewright")
     rows = [pair for key in range(50) for pair in [(key, None), (None, key)]]
     labelled = sampling.split_rows(table("a int, b int", rows), ["a", "b"])
-    assert sampling.report_split_sizes(labelled) == brute_force.split_sizes(100)
+    assert dict(labelled.groupBy("split").count().collect()) == brute_force.split_sizes(100)
+    assert "validate: 20 rows, 3 columns" in caplog.text
+    assert all(sampling.split_sizes(n) == brute_force.split_sizes(n) for n in range(50))
 
 
 def test_stratified_split_with_a_hot_class_gaps_and_many_single_rows(table, no_broadcasts):

@@ -72,9 +72,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
 
