@@ -22,6 +22,7 @@ from tablewright.plans import (
     segmentation,
     shaping,
     significance,
+    studies,
     valuation,
 )
 from tablewright.session import build_session
@@ -30,7 +31,7 @@ from tablewright.streaming import column_profile, error_metrics, latest_sales, s
 
 JOB_MODULES = (
     *(imports, acquisition, deliveries, shaping, profiles, screening, cleaning, features),
-    *(significance, valuation, evaluation, segmentation, charts),
+    *(significance, valuation, studies, evaluation, segmentation, charts),
     *(latest_sales, column_profile, error_metrics, segments),
 )
 DESCRIPTION = "Prepare, profile, model and cluster tables."

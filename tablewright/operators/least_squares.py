@@ -43,6 +43,12 @@ class Scatter:
     high: np.ndarray
     root: np.ndarray
 
+    @classmethod
+    def of(cls, summary: tuple) -> "Scatter":
+        """The scatter of a finished summary. A constant column gets its exact value, in place of rounding noise."""
+        n, mean, low, high, root = summary
+        return cls(n, np.where(low < high, mean, low), low, high, root * (low < high))
+
     def rescaled(self, centre: np.ndarray, spread: np.ndarray) -> "Scatter":
         """The scatter that the rows would have with each term replaced by ``(term - centre) / spread``."""
         centre, spread = np.append(centre, 0.0), np.append(spread, 1.0)
@@ -99,20 +105,21 @@ def scatter_by_split(df: DataFrame, features: Sequence[str], target: str, degree
         for split in np.unique(block[0]):
             values = block[1:, block[0] == split]
             design = np.array([*(values[term].prod(axis=0) for term in terms), values[-1]]).T
-            mean = design.mean(axis=0)
-            root = np.linalg.qr(design - mean, mode="r")
-            summaries[SPLITS[int(split)]] = (len(design), mean, design.min(axis=0), design.max(axis=0), root)
+            summaries[SPLITS[int(split)]] = summarize_rows(design)
         return summaries
 
-    summaries = Blocks(rows.select(split_number, *map(number, [*features, target]))).aggregate(summarize, _merge)
-    # A constant column gets its exact value and no spread, in place of rounding noise.
-    return {
-        split: Scatter(n, np.where(low < high, mean, low), low, high, root * (low < high))
-        for split, (n, mean, low, high, root) in summaries.items()
-    }
+    blocks = Blocks(rows.select(split_number, *map(number, [*features, target])))
+    return {split: Scatter.of(summary) for split, summary in blocks.aggregate(summarize, merge_summaries).items()}
+
+
+def summarize_rows(design: np.ndarray) -> tuple:
+    """The fields of a ``Scatter`` for some rows, in a form that can still be merged."""
+    mean = design.mean(axis=0)
+    return len(design), mean, design.min(axis=0), design.max(axis=0), np.linalg.qr(design - mean, mode="r")
 
 
-def _merge(left: tuple, right: tuple) -> tuple:
+def merge_summaries(left: tuple, right: tuple) -> tuple:
+    """The summary of the rows of two summaries."""
     (n_left, n_right), (mean_left, mean_right), lows, highs, roots = zip(left, right)
     n, gap = n_left + n_right, mean_right - mean_left
     root = np.linalg.qr(np.vstack([*roots, np.sqrt(n_left * n_right / n) * gap]), mode="r")

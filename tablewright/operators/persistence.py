@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
-from typing import get_args
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
@@ -21,10 +21,13 @@ STEP_TYPES = {kind.__name__: kind for kind in get_args(Step)}
 MODEL_FILE = "model.json"
 
 
-def save_steps(folder: VersionedFolder, steps: Sequence[Step]) -> None:
-    """Save the steps as the folder's newest version, in readable JSON that keeps every digit."""
+def save_steps(folder: VersionedFolder, steps: Sequence[Step], **notes: Any) -> None:
+    """Save the steps as the folder's newest version, in readable JSON that keeps every digit.
+
+    ``notes`` go into the same version's manifest.
+    """
     text = json.dumps([{"type": type(step).__name__, "state": asdict(step)} for step in steps], indent=2)
-    folder.publish(lambda path: files.write_text(folder.spark, files.child(path, MODEL_FILE), text))
+    folder.publish(lambda path: files.write_text(folder.spark, files.child(path, MODEL_FILE), text), **notes)
 
 
 def load_steps(folder: VersionedFolder) -> list[Step]:

@@ -63,13 +63,20 @@ class RegressionStudy:
     count as train. Models take features that are min-max scaled by ``scaler``. Creating the study
     scans the rows once, or twice for a ``max_degree`` above 1. After that, only log-link models
     read them again. Every intercept is unpenalised, and collinear terms get the least-norm weights.
+    Features that are already ``scaled`` are taken as they are.
     """
 
-    def __init__(self, df: DataFrame, features: Sequence[str], target: str, max_degree: int = 1):
+    def __init__(
+        self, df: DataFrame, features: Sequence[str], target: str, max_degree: int = 1, *, scaled: bool = False
+    ):
         self.features, self.target, self.max_degree = list(features), target, max_degree
         labelled = df if SPLIT in df.columns else df.withColumn(SPLIT, F.lit(TRAIN))
         self._rows = drop_missing(features_and_target(labelled, [], features, target))
-        self.scaler, self._scatters = self._scan() if max_degree == 1 else self._scale_then_scan()
+        if scaled:
+            self.scaler = LinearScaler({}, {})
+            self._scatters = scatter_by_split(self._rows, features, target, max_degree)
+        else:
+            self.scaler, self._scatters = self._scan() if max_degree == 1 else self._scale_then_scan()
 
     def baseline(self) -> LinearModel:
         """Predicts the train mean."""

@@ -20,7 +20,7 @@ from tablewright.functions.scalars import (
 )
 from tablewright.functions.sql_text import quoted
 from tablewright.operators.missing import FillBits, fill_constants, fit_imputer, required_count
-from tablewright.operators.outliers import fit_fences
+from tablewright.operators.outliers import Fence, Fences, fit_fences
 from tablewright.operators.profiling import count_copies
 from tablewright.operators.sampling import DEFAULT_SEED, SPLIT, TRAIN, rows_of, split_rows
 from tablewright.operators.tables import name_at, other_columns, require_columns
@@ -91,17 +91,37 @@ class RepeatedRowsError(ValueError):
     """The extract holds rows that repeat another in full."""
 
 
+@dataclass(frozen=True)
+class LearnedRules:
+    """The part of the cleaning that depends on the data: which columns are dense, and the outlier fences."""
+
+    dense_columns: list[str]
+    fences: Fences
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> "LearnedRules":
+        """The inverse of ``dataclasses.asdict``."""
+        fences = {name: Fence(**fence) for name, fence in saved["fences"]["by_column"].items()}
+        return cls(saved["dense_columns"], Fences(fences))
+
+
 @dataclass(frozen=True)
 class Cleaning:
     """The extract's distinct rows in cleaned form, and the rules that they must pass, in order."""
 
     rows: DataFrame
     rules: dict[str, Column]
+    learned: LearnedRules
 
     def table(self) -> DataFrame:
         """The modelling table."""
         return self.rows.where(reduce(and_, self.rules.values())).selectExpr(*HOME_COLUMNS, *county_flags())
 
+    def judged(self) -> DataFrame:
+        """Every row in the form of the modelling table, with the first rule that it fails as ``failed_rule``."""
+        failures = [F.when(~passed.eqNullSafe(True), name) for name, passed in self.rules.items()]
+        return self.rows.select(*HOME_COLUMNS, *county_flags(), F.coalesce(*failures).alias("failed_rule"))
+
     def funnel(self) -> DataFrame:
         """The rows left and removed at each stage, from one aggregate."""
         survivors = [F.count_if(passed) for passed in accumulate(self.rules.values(), and_)]
@@ -143,15 +163,18 @@ def clean_sales(
     return clean_extract(acquire_property_sales(spark, data_dir, cache_dir=cache_dir, refresh=refresh), strict=strict)
 
 
-def clean_period(sources: PropertySources, period: tuple[str, str], *, strict: bool = False) -> Cleaning:
-    """Clean the latest sales of a period without building the wide extract.
+def clean_period(
+    sources: PropertySources, period: tuple[str, str], learned: LearnedRules | None = None, *, strict: bool = False
+) -> Cleaning:
+    """Clean the latest sales of a period without building the wide extract. Given ``learned``, learn nothing.
 
     Parcels and codes are unique keys, so repeats can be counted on the sales alone, and the properties
     are narrowed before they are joined.
     """
     parcels = sources.described_parcels()
     bits = FillBits([*other_columns(sources.sales, [PARCEL]), *parcels.columns, "month_sold"])
-    return _clean(latest_sales_of(_narrow(parcels, bits), sources.sales, period, merge_copies=True), bits, strict)
+    sales = latest_sales_of(_narrow(parcels, bits), sources.sales, period, merge_copies=True)
+    return _clean(sales, bits, strict, learned)
 
 
 def split_and_impute(homes: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -202,14 +225,18 @@ def _narrow(df: DataFrame, bits: FillBits) -> DataFrame:
     return bits.record(df, unneeded).drop(*unneeded)
 
 
-def _clean(sales: DataFrame, bits: FillBits, strict: bool) -> Cleaning:
+def _clean(sales: DataFrame, bits: FillBits, strict: bool, learned: LearnedRules | None = None) -> Cleaning:
     """Checkpoint the distinct sales in cleaned form, then learn the rules that depend on all of them."""
     rows = checkpoint(_in_cleaned_form(sales, bits))
     located, single_family = F.expr(bits.all_filled(["latitude", "longitude"])), F.col("is_single_family")
-    checks = [lambda: bits.tally(rows.where(located & single_family)), lambda: _check_repeats(rows, strict)]
-    (n_homes, fills), _ = concurrently(rows.sparkSession, checks)
 
-    dense = [name for name, count in fills.items() if count >= required_count(DENSE_COLUMN_SHARE, n_homes)]
+    def dense_columns() -> list[str]:
+        if learned:
+            return learned.dense_columns
+        n_homes, fills = bits.tally(rows.where(located & single_family))
+        return [name for name, count in fills.items() if count >= required_count(DENSE_COLUMN_SHARE, n_homes)]
+
+    dense, _ = concurrently(rows.sparkSession, [dense_columns, lambda: _check_repeats(rows, strict)])
     rules = {
         "located": located,
         "single_family": single_family,
@@ -218,8 +245,8 @@ def _clean(sales: DataFrame, bits: FillBits, strict: bool) -> Cleaning:
         "rooms": F.col("has_rooms"),
         "plausible": F.col("is_plausible"),
     }
-    fences = fit_fences(rows.where(reduce(and_, rules.values())), OUTLIER_COLUMNS)
-    return Cleaning(rows, rules | {"within_fences": ~fences.is_outlier()})
+    fences = learned.fences if learned else fit_fences(rows.where(reduce(and_, rules.values())), OUTLIER_COLUMNS)
+    return Cleaning(rows, rules | {"within_fences": ~fences.is_outlier()}, LearnedRules(dense, fences))
 
 
 def _in_cleaned_form(sales: DataFrame, bits: FillBits) -> DataFrame:
