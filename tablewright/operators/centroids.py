@@ -31,7 +31,9 @@ def moves_to_means(sums: np.ndarray) -> np.ndarray:
     return sums[:, 2:] / np.maximum(sums[:, :1], 1.0)
 
 
-def draw_remote(points: np.ndarray, weights: np.ndarray, luck: np.ndarray, chosen: np.ndarray, count: int) -> np.ndarray:
+def draw_remote(
+    points: np.ndarray, weights: np.ndarray, luck: np.ndarray, chosen: np.ndarray, count: int
+) -> np.ndarray:
     """Draw points without replacement, by weight times squared distance to the ``chosen`` ones.
 
     The draw is a race with exponential times, from each point's uniform ``luck``. A row of the result is a

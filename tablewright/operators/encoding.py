@@ -44,7 +44,8 @@ class OneHotEncoder:
 
     def widen(self, df: DataFrame, position: str = HOT_POSITION) -> DataFrame:
         """Replace a column that holds the place of the indicator that is 1 by all indicator columns."""
-        flags = [f"int({quote(position)} <=> {place}) AS {quote(name)}" for place, name in enumerate(self.indicators, 1)]
+        places = enumerate(self.indicators, start=1)
+        flags = [f"int({quote(position)} <=> {place}) AS {quote(name)}" for place, name in places]
         return df.selectExpr(*quoted(other_columns(df, [position])), *flags)
 
 

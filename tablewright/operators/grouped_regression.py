@@ -75,7 +75,8 @@ def fit_per_group(df: DataFrame, group: str, features: Sequence[str], target: st
 
 def _summarize_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def emit(key_type: pa.DataType) -> pa.RecordBatch:
-        return pa.record_batch({"key": pa.array(list(groups), key_type), "summaries": [*map(pickle.dumps, groups.values())]})
+        summaries = [*map(pickle.dumps, groups.values())]
+        return pa.record_batch({"key": pa.array(list(groups), key_type), "summaries": summaries})
 
     groups: dict[object, Summaries] = {}
     for batch in batches:
@@ -92,7 +93,7 @@ def _summarize_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _combine(left: Summaries, right: Summaries) -> Summaries:
-    return left | {split: merge_summaries(left[split], part) if split in left else part for split, part in right.items()}
+    return left | right | {split: merge_summaries(left[split], right[split]) for split in left.keys() & right.keys()}
 
 
 def _merged(parts: pa.Table) -> Summaries:

@@ -204,7 +204,8 @@ def _seed(points: Blocks, tasks: list[Task], seed: int) -> tuple[dict[Task, np.n
         return fastest(np.vstack(winners), count), np.minimum(*lows), np.maximum(*highs)
 
     for multiplier in np.random.default_rng(seed).integers(0, 2**64, SEEDING_ROUNDS, np.uint64) | np.uint64(1):
-        for space, (winners, low, high) in points.aggregate(partial(_draw, candidates, multiplier, count), merge).items():
+        drawn = points.aggregate(partial(_draw, candidates, multiplier, count), merge)
+        for space, (winners, low, high) in drawn.items():
             candidates[space] = np.unique(np.vstack([*candidates.get(space, ()), *winners[:, 1:]]), axis=0)
             spans[space] = high - low
 
@@ -229,8 +230,9 @@ def _draw(candidates: dict[int, np.ndarray], multiplier: np.uint64, count: int,
 
 def _best_starts(points: Blocks, starts: dict[Task, np.ndarray]) -> dict[Task, tuple[np.ndarray, np.ndarray]]:
     """For each (space, k), the start with the least inertia on all points, and its cluster sums."""
-    worst_first = sorted(_assign(points, starts).items(), key=lambda entry: (entry[1][:, 1].sum(), entry[0]), reverse=True)
-    return {start[:2]: (starts[start], sums) for start, sums in worst_first}
+    sums = _assign(points, starts)
+    worst_first = sorted(sums, key=lambda start: (sums[start][:, 1].sum(), start), reverse=True)
+    return {start[:2]: (starts[start], sums[start]) for start in worst_first}
 
 
 def _assign(points: Blocks, centres: dict[Task, np.ndarray]) -> dict[Task, np.ndarray]:

@@ -130,7 +130,8 @@ def scaling_effect(df: DataFrame, columns: Sequence[str], scalers: Mapping[str,
     for stage, scaler in scalers.items():
         if isinstance(scaler, QuantileScaler):
             levelled = scaler.transform(levelled, f" {stage}")
-            layouts |= {f"{name} {stage}": Bins.spanning(0.0, float(lo < hi), bins) for name, (lo, hi) in ranges.items()}
+            for name, (low, high) in ranges.items():
+                layouts[f"{name} {stage}"] = Bins.spanning(0.0, float(low < high), bins)
     counts = {(row.column_name, row.bin): row.frequency for row in count_bins(levelled, layouts).collect()}
 
     rows = []

@@ -65,7 +65,8 @@ def category_profiles(
     refresh: bool = False,
 ) -> DataFrame:
     """Box, letter-value and density numbers for each pair of a category and a measure of the cleaned sales."""
-    return distributions.category_profiles(clean_sales(spark, data_dir, cache_dir, refresh).table(), categories, measures)
+    homes = clean_sales(spark, data_dir, cache_dir, refresh).table()
+    return distributions.category_profiles(homes, categories, measures)
 
 
 def trend_line(spark: SparkSession, data_dir: str, *, feature: str = "finished_area") -> DataFrame:

@@ -18,7 +18,7 @@ def sales_table(spark: SparkSession, output_dir: str | None) -> LatestRowsTable:
 
 
 def merge_delivery(table: LatestRowsTable, delivery: DataFrame, properties: DataFrame, year: int = STUDY_YEAR) -> None:
-    """Upsert the sales of known parcels in one delivery, which is read once. Deliveries may come in any order, or twice."""
+    """Upsert the sales of known parcels, reading them once. Deliveries may come in any order, or twice."""
     facts = normalize_gaps(properties.select(PARCEL, "assessed_value", "regionidcity"))
     sales = checkpoint(in_period(normalize_gaps(delivery), SALE_DATE, *year_bounds(year)))
     table.upsert(skew_join(sales, facts, [PARCEL]))

@@ -28,7 +28,8 @@ def with_roll_features(roll: DataFrame) -> DataFrame:
 def features_and_target(spark: SparkSession, data_dir: str, *, features: Sequence[str] = ROLL_FEATURES) -> DataFrame:
     """The parcels that have all the features and a value, with their splits."""
     parcels = split_by_key(with_roll_features(read_table(spark, data_dir, PROPERTIES)), PARCEL)
-    return sampling.features_and_target(drop_missing(parcels, [*features, ROLL_TARGET]), [PARCEL], features, ROLL_TARGET)
+    complete = drop_missing(parcels, [*features, ROLL_TARGET])
+    return sampling.features_and_target(complete, [PARCEL], features, ROLL_TARGET)
 
 
 def sample_rows(spark: SparkSession, data_dir: str, *, size: int = 10_000, seed: int = DEFAULT_SEED) -> DataFrame:

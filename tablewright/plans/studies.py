@@ -79,8 +79,10 @@ def select_and_compare_models(
         scores = study.score(study.candidates()).items()
         return [(method, model, ",".join(chosen), *train_and_validate(own)) for model, own in scores if own[TRAIN].n]
 
-    by_score, by_elimination, _ = concurrently(spark, [partial(compare, "k_best"), partial(compare, "rfe"), store_histograms])
-    return small_table(spark, by_score + by_elimination, f"method string, model string, features string, {SCORE_COLUMNS}")
+    steps = [partial(compare, "k_best"), partial(compare, "rfe"), store_histograms]
+    by_score, by_elimination, _ = concurrently(spark, steps)
+    schema = f"method string, model string, features string, {SCORE_COLUMNS}"
+    return small_table(spark, by_score + by_elimination, schema)
 
 
 def backtest_later_sales(
@@ -117,7 +119,8 @@ def backtest_later_sales(
 def city_value_models(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Where does a city's own value model beat the overall one? Each city's scaling and weights are stored."""
     parcels = split_by_key(with_roll_features(read_table(spark, data_dir, PROPERTIES)), PARCEL)
-    models = output_folder(spark, output_dir, "city_models").store(fit_per_group(parcels, CITY, ROLL_FEATURES, ROLL_TARGET))
+    fits = fit_per_group(parcels, CITY, ROLL_FEATURES, ROLL_TARGET)
+    models = output_folder(spark, output_dir, "city_models").store(fits)
     return models.select(CITY, "n_train", "n_validate", "rmse_train", "rmse_validate", "overall_rmse_validate")
 
 

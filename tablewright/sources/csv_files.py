@@ -56,7 +56,7 @@ def read_csv(
 
 
 def infer_types(text: DataFrame, hints: Mapping[str, str]) -> dict[str, str]:
-    """The narrowest of bigint, double and string that holds each text column. An empty one takes its hint, or string."""
+    """The narrowest of bigint, double and string that holds each text column; its hint or string if it is empty."""
     kinds = ["bigint", "double", "string"]
     widest = text.selectExpr(
         *[

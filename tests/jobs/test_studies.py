@@ -28,7 +28,8 @@ def test_models_on_selected_features(spark, rough_dir, homes, tmp_path):
     for method, ranking in [("k_best", np.argsort(strengths)[::-1]), ("rfe", brute_force.elimination_order(x, y))]:
         names = [studies.CANDIDATE_FEATURES[place] for place in sorted(ranking[:8])]
         problem = Problem.of(homes, names, HOME_TARGET)
-        expected += [(method, model, ",".join(names), *problem.errors(fit)) for model, fit in problem.candidates().items()]
+        fits = problem.candidates().items()
+        expected += [(method, model, ",".join(names), *problem.errors(fit)) for model, fit in fits]
     assert_rows(studies.select_and_compare_models(spark, rough_dir, output_dir=tmp_path), expected)
     histograms = output_folder(spark, tmp_path, "scaling_histograms").read()
     assert_rows(histograms.groupBy("stage").sum("n"), [("raw", 16 * len(y)), ("minmax", 16 * len(y))])
@@ -46,7 +47,7 @@ def test_a_frozen_study_judges_any_period_by_what_it_saved(spark, rough_dir, hom
 
     period = {"start": "2017-09-01", "end": "2018-01-01"}
     autumn = studies.backtest_later_sales(spark, rough_dir, output_dir=tmp_path, retrain=False, **period)
-    sold = set(sales.parcelid[(sales.transactiondate >= period["start"]) & (sales.transactiondate < period["end"])].dropna())
+    sold = set(sales.parcelid[sales.transactiondate.between(*period.values(), inclusive="left")].dropna())
     problem, in_period = Problem.of(homes, HOME_FEATURES, HOME_TARGET), homes.parcelid.isin(sold).to_numpy()
     expected = homes.assign(prediction=problem.candidates()["Polynomial Regression"])[in_period]
     columns = ["parcelid", "logerror", HOME_TARGET, "prediction"]
