@@ -3,12 +3,14 @@
 Each stage takes the documents that the one before it kept. All but the last return their columns.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import exact_dedup, jobs, line_dedup, minhash, packing, toxicity
 from tablewright.llm.corpus import read_corpus_table
-from tablewright.llm.scratch import ScratchTable
+from tablewright.llm.scratch import store_result
 from tablewright.llm.tokenizer import tokenizer_file
 
 
@@ -35,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     remaining = cleaned.where(~was_cut | F.col("text").rlike(r"\S"))
-    return remaining.select(F.when(was_cut, shortened).otherwise(F.col("document")).alias("document")).select("document.*")
+    document = F.when(was_cut, shortened).otherwise(F.col("document"))
+    return remaining.select(document.alias("document")).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``. Each result is written as Parquet to the shared folder."""
+    """Apply all stages to the documents in ``sf_dir``.
+
+    Each result is written as Parquet to the shared folder and read again. Only the last one remains there.
+    """
     docs, previous = read_corpus_table(spark, sf_dir), None
     for name, stage in STAGES:
-        written = ScratchTable(stage(spark, docs, sf_dir), name)
+        written = store_result(partial(stage, spark, docs, sf_dir), name)
         if previous:
             previous.discard()
         docs, previous = written.rows, written

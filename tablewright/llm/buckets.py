@@ -52,7 +52,9 @@ def map_tiles(
     return _for_each_tile(tiled.selectExpr(*members.columns, "tile", *sides), compare, schema)
 
 
-def spanning_links(members: DataFrame, prepare: Callable[[pa.Array], Linked], block_rows: int = BLOCK_ROWS) -> DataFrame:
+def spanning_links(
+    members: DataFrame, prepare: Callable[[pa.Array], Linked], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Few enough pairs (``id``, ``root``) to connect the same ids as all links within each ``bucket`` do.
 
     ``prepare`` turns the ``payload`` of some members into the test for links between them.
@@ -62,7 +64,8 @@ def spanning_links(members: DataFrame, prepare: Callable[[pa.Array], Linked], bl
     block. A large group of near copies thus takes linear work, and still no link is lost.
     """
     members = members.withColumn("bytes", F.octet_length("payload"))
-    counts = members.groupBy("bucket").agg(F.count("*").alias("size"), _n_blocks(F.lit(True), block_rows).alias("blocks"))
+    n_blocks = _n_blocks(F.lit(True), block_rows)
+    counts = members.groupBy("bucket").agg(F.count("*").alias("size"), n_blocks.alias("blocks"))
     buckets = pin(counts.where("size > 1"), group_size="size")
     placed = attach(members, buckets, ["bucket"]).selectExpr(
         "*", f"blocks > 1 AND pmod(xxhash64(id, bucket), blocks * {round(1 / ANCHOR_SHARE)}) = 0 AS anchor"
@@ -74,7 +77,8 @@ def spanning_links(members: DataFrame, prepare: Callable[[pa.Array], Linked], bl
         roots = spanning_roots(linked, everyone, everyone)
         stray = ~_anchored(linked, roots, flags(block, "anchor")) if block["blocks"][0].as_py() > 1 else ~everyone
         rows = np.flatnonzero(stray | (ids[roots] != ids))
-        return {"id": ids[rows], "root": ids[roots[rows]], "bucket": block["bucket"].to_numpy()[rows], "stray": stray[rows]}
+        found = {"id": ids, "root": ids[roots], "bucket": block["bucket"].to_numpy(), "stray": stray}
+        return {name: values[rows] for name, values in found.items()}
 
     def link_tile(tile: pa.RecordBatch) -> Columns:
         ids = tile["id"].to_numpy()
@@ -136,7 +140,8 @@ def _for_each_tile(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns | N
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for results in batched(filter(None, map(work, _tiles(batches))), TILES_PER_BATCH):
-            yield as_batch({name: np.concatenate([result[name] for result in results]) for name in fields.names}, fields)
+            columns = {name: np.concatenate([result[name] for result in results]) for name in fields.names}
+            yield as_batch(columns, fields)
 
     return rows.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "id").mapInArrow(run, schema)
 

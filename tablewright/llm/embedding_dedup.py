@@ -66,7 +66,8 @@ class CrossPolytope:
 
         Returns the links that this tile accounts for, as a count per vector and a spanning forest.
         """
-        lengths, labels = tile["vector"].value_lengths().to_numpy(), tile["label"].dictionary_encode().indices.to_numpy()
+        lengths = tile["vector"].value_lengths().to_numpy()
+        labels = tile["label"].dictionary_encode().indices.to_numpy()
         vectors = np.zeros((len(tile), lengths.max()))
         vectors[np.arange(lengths.max()) < lengths[:, None]] = tile["vector"].flatten().to_numpy()
         vectors, nodes = _rescaled(vectors), tile["node"].to_numpy()
@@ -161,7 +162,8 @@ def find_similar_vectors(
     visits = (
         nodes.selectExpr("*", f"explode(sequence(0, {search.tables - 1})) AS table")
         .selectExpr("*", probes)
-        .selectExpr("node", "table", "xxhash64(label, table, code) AS bucket", f"code = codes[table * {search.probes}] AS active")
+        .withColumn("active", F.expr(f"code = codes[table * {search.probes}]"))
+        .selectExpr("node", "table", "xxhash64(label, table, code) AS bucket", "active")
     )
     # Most visits meet nobody. Vectors are fetched only for the others.
     crowds = visits.groupBy("bucket").agg(F.count("*").alias("size"), F.max("active").alias("is_home"))

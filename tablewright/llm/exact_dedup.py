@@ -57,7 +57,8 @@ def find_copies(
 
     def hashed(texts: DataFrame) -> DataFrame:
         facts = F.struct(F.lit(True).alias("present"), *described).alias("facts")
-        return texts.select("id", content.alias("content")).select("*", content_hash(F.col("content")).alias("hash"), facts)
+        normalised = texts.select("id", content.alias("content"))
+        return normalised.select("*", content_hash(F.col("content")).alias("hash"), facts)
 
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     hashes = ScratchTable(hashed(texts).drop("content"), "hashes").rows

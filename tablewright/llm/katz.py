@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 from tablewright.functions.scalars import column
 from tablewright.llm.batches import Columns, map_slices, slices, text_of
 from tablewright.llm.scratch import ScratchTable
-from tablewright.llm.shards import BLOCK_SCHEMA, STORE_OPTIONS, Sharded, Tables, answers_for, as_blocks, look_up, shard_of
+from tablewright.llm.shards import (
+    BLOCK_SCHEMA,
+    STORE_OPTIONS,
+    Sharded,
+    Tables,
+    answers_for,
+    as_blocks,
+    look_up,
+    shard_of,
+)
 from tablewright.llm.words import Texts, combine, mix, run_offsets
 
 # The stand-ins for the hashes of the padding before a text and of the token that ends it.
@@ -93,7 +102,8 @@ class KatzModel:
         or repeats. Other columns are ignored, and an empty table gives no rows.
         """
         tokens, ids = _tokenize(docs, id_column, text_column, shard_bytes)
-        order, estimator, smoothed_total = len(self.counts), self.estimator, self.train_tokens + self.vocabulary_size + 1
+        order, estimator = len(self.counts), self.estimator
+        smoothed_total = self.train_tokens + self.vocabulary_size + 1
 
         def score_shard(_: int, tables: Tables) -> Columns:
             grams = _text_grams(order, tables)
@@ -115,7 +125,9 @@ class KatzModel:
         return scores.rows.withColumnRenamed("id", id_column)
 
 
-def fit_katz(docs: DataFrame, order: int = 2, *, text_column: str = "text", shard_bytes: int = SHARD_BYTES) -> KatzModel:
+def fit_katz(
+    docs: DataFrame, order: int = 2, *, text_column: str = "text", shard_bytes: int = SHARD_BYTES
+) -> KatzModel:
     """Count all n-grams of up to ``order`` tokens, in as many shards as there are ``shard_bytes`` of text.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. A
@@ -163,7 +175,8 @@ def _tokenize(docs: DataFrame, id_column: str | None, text_column: str, shard_by
 
     # A shard is named after its first row. The names are stored before anything depends on them.
     rows = [(column(id_column) if id_column else F.lit(0)).alias("id"), F.monotonically_increasing_id().alias("row")]
-    blocks = map_slices(docs.select(*rows, text_of(text_column).alias("text")), tokenize_shard, BLOCK_SCHEMA, shard_bytes)
+    numbered = docs.select(*rows, text_of(text_column).alias("text"))
+    blocks = map_slices(numbered, tokenize_shard, BLOCK_SCHEMA, shard_bytes)
     table = ScratchTable(blocks, "tokens", STORE_OPTIONS, shards=F.expr("count_if(name = 'ids')"))
     tokens = Sharded(table.rows.where("name = 'tokens'"), table.metrics["shards"] or 1, gathered=True, storage=(table,))
     return tokens, replace(tokens, blocks=table.rows.where("name = 'ids'"), storage=())
@@ -232,7 +245,8 @@ def _tally(grams: Sharded) -> tuple[list[int], int]:
         values, n_grams = np.unique(tables["grams"]["count"].to_numpy(), return_counts=True)
         return {"size": np.minimum(values, greater), "grams": n_grams, "tokens": values * n_grams}
 
-    sums = grams.rows(tally_shard, "size int, grams bigint, tokens bigint").groupBy("size").sum("grams", "tokens").collect()
+    tallies = grams.rows(tally_shard, "size int, grams bigint, tokens bigint")
+    sums = tallies.groupBy("size").sum("grams", "tokens").collect()
     n_grams = {size: n for size, n, _ in sums}
     return [n_grams.get(size, 0) for size in range(greater + 1)], sum(n_tokens for _, _, n_tokens in sums)
 

@@ -73,7 +73,8 @@ class Units:
 
     def _whole_units(self, texts: Texts, words: Spans) -> np.ndarray:
         breaks_before = np.bincount(np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n"))))
-        cuts = distinct(np.concatenate([words.offsets, np.flatnonzero(breaks_before >= LINE_BREAKS_BETWEEN[self.kind])]))
+        starts_unit = np.flatnonzero(breaks_before >= LINE_BREAKS_BETWEEN[self.kind])
+        cuts = distinct(np.concatenate([words.offsets, starts_unit]))
         return np.array([cuts[:-1], cuts[1:]])[:, np.diff(cuts) >= self.min_words]
 
     def _windows(self, words: Spans, digests: "_RangeDigests") -> np.ndarray:
@@ -123,9 +124,10 @@ def remove_repeats(
     results = {
         text_column: F.coalesce(F.col(result)["text"], column(text_column)),
         "removed": removed,
-        "removed_chars": F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start),
+        "removed_chars": F.aggregate(removed, F.lit(0), lambda n, span: n - span.start + span.end).cast("bigint"),
     }
-    return joined.withColumn(result, cut(F.when(spans.isNotNull(), text), spans)).withColumns(results).drop(found, result)
+    edited = joined.withColumn(result, cut(F.when(spans.isNotNull(), text), spans))
+    return edited.withColumns(results).drop(found, result)
 
 
 def cut_spans(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:

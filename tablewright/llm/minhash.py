@@ -80,8 +80,8 @@ class MinHash:
             hashed += addend
             minima[filled, index] = np.minimum.reduceat(hashed, starts)
         set_hashes = np.column_stack([sum_by(shingles, offsets), sum_by(mix(shingles), offsets)])
-        signatures = minima.astype(MINIMUM_TYPE)
-        return {"n_shingles": np.diff(offsets), "set_hash": as_binaries(set_hashes), "signature": as_binaries(signatures)}
+        signatures = as_binaries(minima.astype(MINIMUM_TYPE))
+        return {"n_shingles": np.diff(offsets), "set_hash": as_binaries(set_hashes), "signature": signatures}
 
     def verify(self, signatures: pa.Array) -> Linked:
         """The test of whether signatures agree so much that their sets may reach the threshold."""
@@ -159,7 +159,8 @@ def drop_near_copies(
     """The whole rows that ``find_near_copies`` keeps."""
     found = find_near_copies(docs, minhash, id_column=id_column, text_column=text_column)
     dropped = found.where("NOT kept").groupBy(column(id_column)).agg(F.count("*").alias("size"))
-    return attach(docs, pin(dropped, group_size="size"), [id_column], "left_anti", broadcast_bytes=ID_LIST_BROADCAST_BYTES)
+    ids = pin(dropped, group_size="size")
+    return attach(docs, ids, [id_column], "left_anti", broadcast_bytes=ID_LIST_BROADCAST_BYTES)
 
 
 def _bit_mask(bits: np.ndarray) -> int:

@@ -77,7 +77,8 @@ def fit_rule_ensemble(
     Without both labels there are no rules, and the model gives the smoothed share of the label 1.
     """
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-    rules = sorted(set(_propose_rules(features, labels, prior, n_trees, depth, seed)), key=lambda rule: (len(rule), rule))
+    proposed = set(_propose_rules(features, labels, prior, n_trees, depth, seed))
+    rules = sorted(proposed, key=lambda rule: (len(rule), rule))
     if not rules or labels.min() == labels.max():
         return RuleEnsemble(prior, {})
     # Of rules that select the same rows, only the shortest is tried.
@@ -162,8 +163,9 @@ def _propose_rules(
                 continue
             for condition in (Condition(name, False, threshold), Condition(name, True, threshold)):
                 implied = [old for old in path if (old.feature, old.above) == (name, condition.above)]
-                nodes.append((tuple(sorted({*path, condition} - {*implied})), covered & condition.holds(features[name])))
-                yield nodes[-1][0]
+                rule = tuple(sorted({*path, condition} - {*implied}))
+                nodes.append((rule, covered & condition.holds(features[name])))
+                yield rule
 
 
 def _best_split(values: np.ndarray, residuals: np.ndarray, variances: np.ndarray) -> tuple[float, float]:

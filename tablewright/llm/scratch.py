@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,8 @@ PARQUET_OPTIONS = {"parquet.block.size": str(32 * 2**20), "parquet.page.size.row
 # Texts are costly to shuffle, so a list of ids that selects them is broadcast up to this measured size.
 ID_LIST_BROADCAST_BYTES = 64 * 2**20
 
+_made_so_far: ContextVar[list["ScratchTable"]] = ContextVar("scratch tables")
+
 
 class ScratchTable:
     """A DataFrame that was computed once and written as Parquet to a new folder.
@@ -26,6 +29,7 @@ class ScratchTable:
     def __init__(self, df: DataFrame, purpose: str, options: Mapping[str, str] | None = None, **metrics: Column):
         self._spark = df.sparkSession
         self._folder = new_folder(self._spark, purpose)
+        _made_so_far.get([]).append(self)
         observation = Observation()
         observed = df.observe(observation, *[value.alias(name) for name, value in metrics.items()]) if metrics else df
         with _shuffle_cleanup(self._spark):
@@ -39,11 +43,28 @@ class ScratchTable:
         system.delete(path, True)
 
 
+def store_result(compute: Callable[[], DataFrame], purpose: str) -> ScratchTable:
+    """Write what ``compute`` returns, and discard the scratch tables that it made on the way."""
+    made, result = [], None
+    outer = _made_so_far.set(made)
+    try:
+        result = ScratchTable(compute(), purpose)
+        return result
+    finally:
+        _made_so_far.reset(outer)
+        for table in made:
+            if table is not result:
+                table.discard()
+
+
 @contextmanager
 def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    """Only the thread that turns the setting on turns it off, so that it ends as it was."""
+    if spark.conf.get(SHUFFLE_CLEANUP_SETTING).lower() == "true":
+        yield
+        return
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")

@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.llm.batches import Columns, arrow_schema, as_batch
 from tablewright.llm.scratch import ScratchTable
@@ -139,7 +138,8 @@ def answers_for(keys: np.ndarray, answers: pa.Table, *columns: str) -> list[np.n
 
 def as_blocks(shard: int, tables: Mapping[str, Columns]) -> Columns:
     """The rows of ``BLOCK_SCHEMA`` that hold one shard of each named table."""
-    return {"shard": [shard] * len(tables), "name": list(tables), "block": [_pack(pa.table(t)) for t in tables.values()]}
+    blocks = [_pack(pa.table(columns)) for columns in tables.values()]
+    return {"shard": [shard] * len(tables), "name": list(tables), "block": blocks}
 
 
 def _address(name: str, work: Callable, shard: int, tables: Tables) -> Columns | None:
@@ -147,7 +147,9 @@ def _address(name: str, work: Callable, shard: int, tables: Tables) -> Columns |
     return made and _split(name, made.pop("to"), made)
 
 
-def _address_to_relays(name: str, work: Callable, classes: int, lanes: int, shard: int, tables: Tables) -> Columns | None:
+def _address_to_relays(
+    name: str, work: Callable, classes: int, lanes: int, shard: int, tables: Tables
+) -> Columns | None:
     """Relays tell apart ``classes`` remainders of the destination, and ``lanes`` of them share each remainder."""
     if not (made := work(shard, tables)):
         return None

@@ -178,7 +178,8 @@ def _telling_features(sample: DataFrame, toxic_share: float, max_features: int)
     evidence = F.try_divide(F.sum("toxic") - expected, F.sqrt(expected * (1 - toxic_share)))
     totals = counts.groupBy("feature").agg(evidence.alias("evidence"), F.sum("toxic").alias("toxic"))
     best = totals.where(f"evidence >= {MIN_EVIDENCE} AND toxic > 1").orderBy(F.desc("evidence"), "feature")
-    return np.sort(np.array([row.feature for row in best.limit(max_features).collect()], dtype=np.int64).view(np.uint64))
+    features = [row.feature for row in best.limit(max_features).collect()]
+    return np.sort(np.array(features, dtype=np.int64).view(np.uint64))
 
 
 def _maximise_likelihood(bags: pa.Table, n_features: int, penalty: float) -> tuple[float, np.ndarray]:

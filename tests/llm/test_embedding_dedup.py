@@ -63,7 +63,8 @@ def test_awkward_vectors(table):
     rows += [(14, [1.0, 2.0, 0.0], 0), (15, [-1.0, -2.0], 0), (16, [5.0], 0), (None, [1.0, 2.0], 0)]
     parallel = [(20, [1.0, 2.0], 0), (20, [1.0, 2.0], 0), (21, [1e300, 2e300], 0), (22, [1e-300, 2e-300], 0)]
     found = find_similar_vectors(with_clashing_columns(table(VECTORS, rows + parallel)), label_column="label")
-    assert_rows(found, [(id_, 0, id_, True) for id_, _, _ in rows] + [(id_, 3, 20, id_ == 20) for id_, _, _ in parallel])
+    alone = [(id_, 0, id_, True) for id_, _, _ in rows]
+    assert_rows(found, alone + [(id_, 3, 20, id_ == 20) for id_, _, _ in parallel])
 
 
 def test_an_empty_table_gives_no_rows(table):

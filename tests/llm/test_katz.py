@@ -22,7 +22,8 @@ class PlainKatz:
                 for start in range(order):
                     self.followers[tuple(context[start:])][word] += 1
         for length in range(order):
-            sizes = Counter(n for context, seen in self.followers.items() if len(context) == length for n in seen.values())
+            tables = [seen for context, seen in self.followers.items() if len(context) == length]
+            sizes = Counter(count for seen in tables for count in seen.values())
             self.losses[length] = dict(enumerate(discount_losses([sizes[size] for size in range(8)])))
         self.words = self.followers[()]
         self.n_unknown = max(sum(count == 1 for count in self.words.values()), 1)

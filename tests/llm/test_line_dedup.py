@@ -58,7 +58,8 @@ def test_a_passage_is_found_wherever_it_is_pasted(table):
     draw = random.Random(8)
     passages = [prose(seed, draw.randint(47, 90)).split() for seed in range(40)] * 3
     hosts = [prose(seed, 80).split() for seed in range(100, 220)]
-    pasted = [[*host[:at], *passage, *host[at:]] for host, passage, at in zip(hosts, passages, draw.choices(range(81), k=120))]
+    places = draw.choices(range(81), k=120)
+    pasted = [[*host[:at], *passage, *host[at:]] for host, passage, at in zip(hosts, passages, places)]
     texts = ["".join(word + draw.choice("      \n") for word in words) for words in pasted]
     results = cleaned(table, [*texts, texts[0].strip()])
     assert results[:40] == texts[:40] and results[-1] == ""

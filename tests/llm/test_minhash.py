@@ -18,7 +18,8 @@ def by_brute_force(texts: dict[int, str | None]) -> list[tuple]:
     for doc_id, words in zip(texts, map(words_of, texts.values())):
         sets[doc_id] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
-    roots = smallest_reachable(sets, [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    roots = smallest_reachable(sets, links)
     return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items()]
 
 
@@ -38,7 +39,7 @@ def test_components_equal_those_of_all_pairs(table, request, block_rows):
     base, long, shared = prose(1, 150), prose(2, 400).split(), prose(3, 60)
     cloud = [edited(base, seed, seed % 7) for seed in range(160)]
     chain = [" ".join(long[start : start + 100]) for start in range(0, 100, 10)]
-    at_and_below_threshold = [" ".join(prose(seed, 104).split()[:end]) for seed, cut in ((4, 79), (5, 78)) for end in (cut, 104)]
+    at_and_below_threshold = [prose(4, 104), prose(4, 79), prose(5, 104), prose(5, 78)]
     one_passage = [f"{shared} {prose(seed, 25)}" for seed in range(10, 60)]
     short = ["a b", "A \t b", "a b c", "b a", "É", "é", "a a a a a", "a a a a a a a", "a a a a", None, ""]
     texts = [*cloud, *chain, *at_and_below_threshold, *one_passage, *short]

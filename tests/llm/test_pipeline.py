@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tablewright.llm.corpus import LABELS, read_corpus_table
-from tablewright.llm.scratch import ScratchTable
+from tablewright.llm.scratch import ScratchTable, store_result
 from tests.llm.samples import DOCS, edited, prose
 from tests.support import assert_rows
 
@@ -55,7 +55,8 @@ def test_awkward_documents_pass_all_stages_although_tasks_fail(spark, awkward_do
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == awkward_docs.drop("a.b").dtypes
         docs = ScratchTable(stage(spark, docs.mapInArrow(fail_at_first, docs.schema), tiny_dir), "stage").rows
-    assert_rows(docs.where("start = 0").select("doc_id"), [(id_,) for id_ in (2, 3, 5, 6, 7, 7, None, -(2**62), 2**62, 9)])
+    survivors = [(id_,) for id_ in (2, 3, 5, 6, 7, 7, None, -(2**62), 2**62, 9)]
+    assert_rows(docs.where("start = 0").select("doc_id"), survivors)
 
 
 def test_cutting_corrects_the_length_and_drops_what_is_emptied(spark, table):
@@ -69,9 +70,9 @@ def test_an_empty_table_stays_empty(spark, no_docs, tiny_dir, stage):
     assert stage(spark, no_docs, tiny_dir).collect() == []
 
 
-def test_a_scratch_table_lies_in_the_shared_folder_and_removes_only_itself(spark):
+def test_a_stored_result_outlives_the_scratch_tables_behind_it(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    kept, discarded = ScratchTable(spark.range(3), "trial"), ScratchTable(spark.range(5), "trial")
+    earlier = ScratchTable(spark.range(3), "trial")
+    result = store_result(lambda: ScratchTable(earlier.rows.where("id > 0"), "trial").rows, "trial")
     assert len(list(shared.glob("trial-*"))) == 2
-    discarded.discard()
-    assert len(list(shared.glob("trial-*"))) == 1 and kept.rows.count() == 3
+    assert (earlier.rows.count(), result.rows.count()) == (3, 2)

@@ -15,7 +15,8 @@ LABELS = "doc_id bigint, quality int"
 def test_statistics_of_a_small_text():
     found = measure(pa.array(["", "Go go gö, 42!\nab | cdef.\nab | cdef.", "go go"]))
     shares = [count / 35 for count in (1, 2, 7, 2, 2, 1, 1, 2)]
-    assert [found[name][1] for name in STATISTICS] == pytest.approx([*shares, 10, 2.7, 0.7, 10 / 3, 0.2, 0.1, 0.4, 1 / 8, 1 / 3])
+    of_words = [10, 2.7, 0.7, 10 / 3, 0.2, 0.1, 0.4, 1 / 8, 1 / 3]
+    assert [found[name][1] for name in STATISTICS] == pytest.approx(shares + of_words)
     assert [found[name][0] for name in STATISTICS] == [0] * len(STATISTICS)
 
 
@@ -49,14 +50,21 @@ def test_a_conjunction_is_learned_from_noisy_labels_and_compiled(table):
 
 def test_held_out_junk_is_told_from_prose(table):
     # Kinds of junk that are made up for the test.
-    spoil = [lambda text: text.upper().replace(" ", "!! "), lambda text: text[:9] * 40, lambda text: text.replace(" ", "|")]
+    spoil = [
+        lambda text: text.upper().replace(" ", "!! "),
+        lambda text: text[:9] * 40,
+        lambda text: text.replace(" ", "|"),
+    ]
     texts = [spoil[n % 10](prose(n, 20 + n % 70)) if n % 10 < 3 else prose(n, 20 + n % 70) for n in range(600)]
     docs = table(DOCS, enumerate(texts))
     model = fit_quality(docs, table(LABELS, [(n, int(n % 10 >= 3)) for n in range(400)]))
-    assert all((row.score >= 0.5) == (row.doc_id % 10 >= 3) for row in model.transform(docs.where("doc_id >= 400")).collect())
+    held_out = model.transform(docs.where("doc_id >= 400")).collect()
+    assert all((row.score >= 0.5) == (row.doc_id % 10 >= 3) for row in held_out)
 
 
-@pytest.mark.parametrize("labels", [[], [(4, 1)], [(1, 0), (2, 0), (4, 1), (6, 1), (6, 0), (7, 1), (None, 1), (5, None)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(4, 1)], [(1, 0), (2, 0), (4, 1), (6, 1), (6, 0), (7, 1), (None, 1), (5, None)]]
+)
 def test_any_labels_give_a_score_to_every_awkward_document(table, awkward_docs, no_docs, labels):
     model = fit_quality(awkward_docs, with_clashing_columns(table(LABELS, labels)))
     scores = [row.score for row in model.transform(awkward_docs).select("score").collect()]
