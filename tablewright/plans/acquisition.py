@@ -32,7 +32,11 @@ def year_bounds(year: int) -> tuple[str, str]:
 
 
 def latest_sales_of(
-    parcels: DataFrame, sales: DataFrame, period: tuple[str, str], *, merge_copies: bool = False
+    parcels: DataFrame,
+    sales: DataFrame,
+    period: tuple[str, str] = year_bounds(STUDY_YEAR),
+    *,
+    merge_copies: bool = False,
 ) -> DataFrame:
     """The given parcels' sales on their last date of sale in the period, followed by those parcels' columns.
 

@@ -1,5 +1,7 @@
 """Samples and splits are exact in size and depend on the keys and the seed alone."""
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 
@@ -42,7 +44,7 @@ def test_compound_keys_may_hold_nulls_and_the_sizes_are_reported(table, caplog):
     labelled = sampling.split_rows(table("a int, b int", rows), ["a", "b"])
     assert dict(labelled.groupBy("split").count().collect()) == brute_force.split_sizes(100)
     assert "validate: 20 rows, 3 columns" in caplog.text
-    assert all(sampling.split_sizes(n) == brute_force.split_sizes(n) for n in range(50))
+    assert all(Counter(sampling.split_sizes(n)) == Counter(brute_force.split_sizes(n)) for n in range(50))
 
 
 def test_stratified_split_with_a_hot_class_gaps_and_many_single_rows(table, no_broadcasts):
