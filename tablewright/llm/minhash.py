@@ -128,29 +128,15 @@ def find_near_copies(
     sketches = ScratchTable(annotate(texts, "text", minhash.sketch, SKETCH_SCHEMA).drop("text"), "sketches").rows
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
 
-    sets = linkable.groupBy("set_hash").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
-    grouped = attach(linkable, pin(sets.where("size > 1"), group_size="size"), ["set_hash"], "left")
-    representatives = grouped.where("first_id IS NULL OR first_id = id").select("id", "signature")
+    equal_sets = linkable.groupBy("set_hash", "signature").agg(F.min("id").alias("id"), F.count("*").alias("size"))
+    sets = ScratchTable(equal_sets, "sets").rows
+    copied = pin(sets.where("size > 1").selectExpr("set_hash", "id AS first_id", "size"), group_size="size")
+    copies = attach(linkable.select("id", "set_hash"), copied, ["set_hash"]).select("id", "first_id")
 
-    width = minhash.band_size * MINIMUM_TYPE.itemsize
-    bands = [f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(minhash.bands)]
-    banded = representatives.selectExpr(f"explode(array({', '.join(bands)})) AS bucket", "id")
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    # Most buckets hold one document. Signatures are fetched only for the others.
-    colliding = attach(banded, pin(shared, group_size="size"), ["bucket"], "left_semi")
-    buckets_of = colliding.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
-    collided = ScratchTable(representatives.join(buckets_of, "id"), "collisions").rows
-    members = collided.selectExpr("explode(buckets) AS bucket", "id", "signature AS payload")
-    candidates = connected_components(spanning_links(members, minhash.verify, block_rows))
-
-    in_groups = candidates.selectExpr("explode(array(id, component_id)) AS id", "component_id AS bucket").distinct()
-    wanted = pin(in_groups.withColumn("size", F.lit(1)), group_size="size")
-    fetched = attach(texts.where("id IS NOT NULL"), wanted, ["id"], broadcast_bytes=ID_LIST_BROADCAST_BYTES)
-    with_words = fetched.select("bucket", "id", text_of("text").alias("payload")).where(F.col("payload").rlike(r"\S"))
-    confirmed = spanning_links(ScratchTable(with_words, "candidates").rows, minhash.confirm, block_rows)
-
-    links = confirmed.union(grouped.select("id", "first_id"))
-    return with_components(sketches.select("id", "n_shingles"), links).withColumnRenamed("id", id_column)
+    candidates = connected_components(spanning_links(_band_members(sets, minhash), minhash.verify, block_rows))
+    confirmed = spanning_links(_candidate_texts(texts, candidates), minhash.confirm, block_rows)
+    found = with_components(sketches.select("id", "n_shingles"), confirmed.union(copies))
+    return found.withColumnRenamed("id", id_column)
 
 
 def drop_near_copies(
@@ -163,6 +149,27 @@ def drop_near_copies(
     return attach(docs, ids, [id_column], "left_anti", broadcast_bytes=ID_LIST_BROADCAST_BYTES)
 
 
+def _band_members(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The signatures in each band's buckets. Most buckets hold one set, and no signature is sent to those."""
+    width = minhash.band_size * MINIMUM_TYPE.itemsize
+    bands = [f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))" for band in range(minhash.bands)]
+    banded = sets.selectExpr(f"explode(array({', '.join(bands)})) AS bucket", "id")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    colliding = attach(banded, pin(shared, group_size="size"), ["bucket"], "left_semi")
+    buckets_of = colliding.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    collided = ScratchTable(sets.select("id", "signature").join(buckets_of, "id"), "collisions").rows
+    return collided.selectExpr("explode(buckets) AS bucket", "id", "signature AS payload")
+
+
+def _candidate_texts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The texts of the candidates, with their connected group as the bucket."""
+    in_groups = candidates.selectExpr("explode(array(id, component_id)) AS id", "component_id AS bucket").distinct()
+    wanted = pin(in_groups.withColumn("size", F.lit(1)), group_size="size")
+    fetched = attach(texts.where("id IS NOT NULL"), wanted, ["id"], broadcast_bytes=ID_LIST_BROADCAST_BYTES)
+    with_words = fetched.select("bucket", "id", text_of("text").alias("payload")).where(F.col("payload").rlike(r"\S"))
+    return ScratchTable(with_words, "candidates").rows
+
+
 def _bit_mask(bits: np.ndarray) -> int:
     is_set = np.zeros(bits.max(initial=0) + 1, dtype=bool)
     is_set[bits] = True
