@@ -22,7 +22,7 @@ from tablewright.functions.scalars import column
 from tablewright.llm.batches import Columns, annotate, text_of
 from tablewright.llm.buckets import BLOCK_ROWS, Linked, spanning_links
 from tablewright.llm.components import connected_components, with_components
-from tablewright.llm.scratch import ID_LIST_BROADCAST_BYTES, ScratchTable
+from tablewright.llm.scratch import ID_LIST_BROADCAST_BYTES, ScratchTable, store_result
 from tablewright.llm.words import Texts, as_binaries, as_matrix, combine, mix, offsets_of, owners, places, sum_by
 from tablewright.operators.joins import attach, pin
 
@@ -143,9 +143,12 @@ def drop_near_copies(
     docs: DataFrame, minhash: MinHash = MinHash(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The whole rows that ``find_near_copies`` keeps."""
-    found = find_near_copies(docs, minhash, id_column=id_column, text_column=text_column)
-    dropped = found.where("NOT kept").groupBy(column(id_column)).agg(F.count("*").alias("size"))
-    ids = pin(dropped, group_size="size")
+
+    def dropped() -> DataFrame:
+        found = find_near_copies(docs, minhash, id_column=id_column, text_column=text_column)
+        return found.where("NOT kept").groupBy(column(id_column)).agg(F.count("*").alias("size"))
+
+    ids = pin(store_result(dropped, "near_copies").rows, group_size="size")
     return attach(docs, ids, [id_column], "left_anti", broadcast_bytes=ID_LIST_BROADCAST_BYTES)
 
 
