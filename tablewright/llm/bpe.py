@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import column
 from tablewright.llm.batches import Columns, annotate
-from tablewright.llm.tokenizer import TOKENIZER_SLICE_BYTES, compile_tokenizer, map_chunks
+from tablewright.llm.tokenizer import TOKENIZER_SLICE_BYTES, ChunkConverter, compile_tokenizer
 from tablewright.llm.words import Texts, offsets_of, running_sums
 
 TOKEN_IDS = "token_ids"
@@ -31,12 +31,10 @@ def encode(docs: DataFrame, tokenizer_path: str, *, text_column: str = "text") -
     no ids. Texts and words of any length are encoded whole, in linear time.
     """
     tokenizer = compile_tokenizer(tokenizer_path)
-
-    def encode_chunks(chunks: list[str]) -> list[bytes]:
-        return [array("i", tokenizer.encode(chunk)).tobytes() for chunk in chunks]
+    to_ids = ChunkConverter(lambda chunks: [array("i", tokenizer.encode(chunk)).tobytes() for chunk in chunks])
 
     def kernel(texts: pa.Array) -> Columns:
-        ids = map_chunks(Texts.of(texts), encode_chunks)
+        ids = to_ids(Texts.of(texts))
         return {TOKEN_IDS: pa.ListArray.from_arrays(ids.offsets // 4, ids.data.view(np.int32))}
 
     return annotate(docs, text_column, kernel, f"{TOKEN_IDS} array<int>", TOKENIZER_SLICE_BYTES)

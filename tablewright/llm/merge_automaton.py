@@ -22,6 +22,7 @@ State = array
 Merge = tuple[int, int, int]
 
 START: State = array("I")
+LOOKAHEAD = 4
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class MergeAutomaton:
     """The transition table. Every state accepts, and exactly one path spells any word.
 
     ``arcs`` maps the symbols that an arc spells to its token, its column and its target state.
-    ``reach`` maps two symbols to the length of the longest arc that starts with them.
+    ``reach`` maps ``LOOKAHEAD`` symbols to the length of the longest arc that starts with them.
     """
 
     arcs: dict[str, tuple[int, int, State]]
@@ -44,19 +45,17 @@ class MergeAutomaton:
         arc_of, reach, size = self.arcs.get, self.reach.get, len(word)
         tokens, trail = [], []
         start, state = 0, START
-        end = min(size, reach(word[:2], 1))
         while start < size:
-            arc = arc_of(word[start:end])
-            if arc and not bisect_right(state, arc[1]) & 1:
-                tokens.append(arc[0])
-                trail.append((start, state))
-                start, state = end, arc[2]
-                end = min(size, start + reach(word[start : start + 2], 1))
-                continue
-            if end == start:
-                tokens.pop()
-                start, state = trail.pop()
-            end -= 1
+            end = start + reach(word[start : start + LOOKAHEAD], LOOKAHEAD - 1)
+            end = end if end < size else size
+            while not (arc := arc_of(word[start:end])) or bisect_right(state, arc[1]) & 1:
+                if end == start:
+                    tokens.pop()
+                    start, state = trail.pop()
+                end -= 1
+            tokens.append(arc[0])
+            trail.append((start, state))
+            start, state = end, arc[2]
         return tokens
 
     def prefix_counts(self, word: str, before: int = 0) -> list[int]:
@@ -100,7 +99,8 @@ def compile_merges(alphabet: Mapping[int, str], merges: Sequence[Merge]) -> Merg
             target[left] = _without(target[left], *lacking)
 
     arcs = {spelling[token]: (token, end[token] - 1, state) for token, state in target.items()}
-    return MergeAutomaton(arcs, {label[:2]: len(label) for label in sorted(arcs, key=len)})
+    reach = {label[:LOOKAHEAD]: len(label) for label in sorted(arcs, key=len) if len(label) >= LOOKAHEAD}
+    return MergeAutomaton(arcs, reach)
 
 
 def _spell(alphabet: Mapping[int, str], merges: Sequence[Merge]) -> dict[int, str]:

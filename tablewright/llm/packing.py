@@ -6,7 +6,7 @@ are shuffled: they are packed again, those of a few tasks at a time, until one t
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import batched, count, pairwise
@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tablewright.functions.scalars import column
 from tablewright.llm.batches import arrow_schema, as_batch, slices, text_of
 from tablewright.llm.scratch import ScratchTable
-from tablewright.llm.tokenizer import TOKENIZER_SLICE_BYTES, map_chunks, read_tokenizer
+from tablewright.llm.tokenizer import TOKENIZER_SLICE_BYTES, ChunkConverter, read_tokenizer
 from tablewright.llm.words import Texts
 
 ID_TYPE = np.dtype("<u4")
@@ -173,16 +173,16 @@ def assemble(pieces: DataFrame, *, pad_id: int, capacity: int = 2048) -> DataFra
 
 
 def _documents(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int) -> Iterator[Piece]:
-    end = np.array([end_id], ID_TYPE)
+    to_ids, end = ChunkConverter(partial(_encode_chunks, tokenizer)), np.array([end_id], ID_TYPE)
     for batch in batches:
         for rows in slices(batch["text"], TOKENIZER_SLICE_BYTES):
-            encoded = map_chunks(Texts.of(batch["text"][rows]), partial(_encode_chunks, tokenizer))
+            encoded = to_ids(Texts.of(batch["text"][rows]))
             for doc_id, (start, stop) in zip(batch["id"][rows].to_pylist(), pairwise(encoded.offsets)):
                 ids = np.concatenate([encoded.data[start:stop].view(ID_TYPE), end])
                 yield Piece(doc_id, 0, len(ids), ids)
 
 
-def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> list[bytes]:
+def _encode_chunks(tokenizer: Tokenizer, chunks: Sequence[str]) -> list[bytes]:
     encoding = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
     ids = np.array(encoding.ids, ID_TYPE).tobytes()
     cuts = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1)) * ID_TYPE.itemsize

@@ -6,6 +6,7 @@ prefix grows. One pass of dynamic programming over each word gives all the count
 """
 
 from array import array
+from collections.abc import Sequence
 from operator import sub
 
 import numpy as np
@@ -16,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tablewright.functions.scalars import column
 from tablewright.llm.batches import Columns, annotate, text_of
-from tablewright.llm.tokenizer import TOKENIZER_SLICE_BYTES, CompiledTokenizer, compile_tokenizer, map_chunks
+from tablewright.llm.tokenizer import TOKENIZER_SLICE_BYTES, ChunkConverter, CompiledTokenizer, compile_tokenizer
 from tablewright.llm.words import Texts, offsets_of
 
 PREFIX_TOKENS = "prefix_tokens"
@@ -38,13 +39,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, text_column: str = "te
     if not is_standard or tokenizer.splitter.normalizer is not None or tokenizer.marks_word_ends:
         raise ValueError("prefix counts need a byte-level tokenizer with the standard pattern and no normaliser")
 
-    def steps_per_byte(chunks: list[str]) -> list[bytes]:
+    @ChunkConverter
+    def steps_per_byte(chunks: Sequence[str]) -> list[bytes]:
         tables = (_chunk_counts(tokenizer, chunk) for chunk in chunks)
         return [array("h", map(sub, counts[1:], counts)).tobytes() for counts in tables]
 
     def kernel(values: pa.Array) -> Columns:
         texts = Texts.of(values)
-        return _tables(texts, map_chunks(texts, steps_per_byte).data.view(np.int16))
+        return _tables(texts, steps_per_byte(texts).data.view(np.int16))
 
     return annotate(docs, text_column, kernel, f"n_tokens bigint, {PREFIX_TOKENS} array<int>", TOKENIZER_SLICE_BYTES)
 
@@ -80,6 +82,8 @@ def _tables(texts: Texts, steps: np.ndarray) -> Columns:
 
 def _chunk_counts(tokenizer: CompiledTokenizer, chunk: str) -> list[int]:
     """The count after each byte. Until its last character, a special token's string is ordinary text."""
+    if tokenizer.plain_pattern.fullmatch(chunk):
+        return tokenizer.automaton.prefix_counts(chunk.translate(tokenizer.plain_symbols))
     *closed, rest = tokenizer.special_pattern.split(chunk)
     counts = [0]
     for ordinary, special in zip(closed[::2], closed[1::2]):

@@ -1,11 +1,12 @@
-"""Reading a byte-level BPE tokenizer file, and sharing the work on words that a batch repeats."""
+"""Reading a byte-level BPE tokenizer file, and sharing the work on words that a task meets again."""
 
 import json
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import batched, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +17,11 @@ from tablewright.llm.merge_automaton import MergeAutomaton, compile_merges
 from tablewright.llm.words import Texts
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# The larger a slice of texts, the smaller the share of its chunks that are distinct.
-TOKENIZER_SLICE_BYTES = 20 * 2**20
+TOKENIZER_SLICE_BYTES = 4 * 2**20
 CHUNKS_PER_CALL = 4096
+# A task forgets the chunks that it has converted when they take about this much memory.
+MEMO_BYTES = 96 * 2**20
+MEMO_ENTRY_BYTES = 130
 
 # Byte-level vocabularies show these bytes as the characters of the same number, and the others from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -27,6 +30,10 @@ BYTE_OF_SYMBOL = {chr(byte): byte for byte in VISIBLE_BYTES} | {chr(256 + n): b
 # Where word ends are marked, the last byte of a word is a symbol of its own.
 FINAL_SYMBOL = {symbol: chr(0x200 + byte) for symbol, byte in BYTE_OF_SYMBOL.items()}
 
+# Latin letters up to the end of Latin-1. No normal form composes or reorders them.
+PLAIN_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
+NO_MATCH = "(?!)"
+
 CLAUSE_MARKS = b".,!?;:"
 # The last byte but one of every white space character beyond ASCII.
 WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
@@ -59,10 +66,13 @@ def read_tokenizer(path: str) -> Tokenizer:
 class CompiledTokenizer:
     """A tokenizer whose merges are an automaton. ``splitter`` holds no vocabulary: it only finds the words.
 
-    ``labels`` has the bytes that each id decodes to, and ``separator`` goes between them.
+    Texts that match ``plain_pattern`` are known to be one word, which ``plain_symbols`` spells at a tenth
+    of the cost. ``labels`` has the bytes that each id decodes to, and ``separator`` goes between them.
     """
 
     splitter: Tokenizer
+    plain_pattern: re.Pattern
+    plain_symbols: list[str]
     automaton: MergeAutomaton
     marks_word_ends: bool
     special_ids: dict[str, int]
@@ -72,6 +82,8 @@ class CompiledTokenizer:
 
     def encode(self, text: str) -> list[int]:
         """The ids of one text. The string of a special token stands for that token."""
+        if self.plain_pattern.fullmatch(text):
+            return self._encode_word(text.translate(self.plain_symbols))
         *closed, rest = self.special_pattern.split(text)
         ids = []
         for ordinary, special in zip(closed[::2], closed[1::2]):
@@ -79,11 +91,10 @@ class CompiledTokenizer:
         return ids + self._encode_ordinary(rest)
 
     def _encode_ordinary(self, text: str) -> list[int]:
-        normalizer, ids = self.splitter.normalizer, []
-        normalised = text if normalizer is None else normalizer.normalize_str(text)
-        for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(normalised):
-            ids += self.automaton.encode(word[:-1] + FINAL_SYMBOL[word[-1]] if self.marks_word_ends else word)
-        return ids
+        return [id_ for word in _split(self.splitter, text) for id_ in self._encode_word(word)]
+
+    def _encode_word(self, word: str) -> list[int]:
+        return self.automaton.encode(word[:-1] + FINAL_SYMBOL[word[-1]] if self.marks_word_ends else word)
 
 
 def compile_tokenizer(path: str) -> CompiledTokenizer:
@@ -108,32 +119,57 @@ def _compile(description: str) -> CompiledTokenizer:
     merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in model["merges"]]
     special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
     longest_first = "|".join(map(re.escape, sorted(special_ids, key=len, reverse=True)))
-    labels = {id_: bytes(map(BYTE_OF_SYMBOL.get, name)) if decoder else name.encode() for name, id_ in vocabulary.items()}
+    to_bytes = (lambda name: bytes(map(BYTE_OF_SYMBOL.get, name))) if decoder else str.encode
+    labels = {id_: to_bytes(name) for name, id_ in vocabulary.items()}
     labels |= {id_: name.encode() for name, id_ in special_ids.items()}
+    no_vocabulary = {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
+    splitter = Tokenizer.from_str(json.dumps(settings | no_vocabulary))
     return CompiledTokenizer(
-        splitter=Tokenizer.from_str(
-            json.dumps(settings | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
-        ),
+        splitter,
+        *_plain_words(splitter),
         automaton=compile_merges({vocabulary[name]: symbol for name, symbol in symbols.items()}, merges),
         marks_word_ends=bool(word_end),
         special_ids=special_ids,
-        special_pattern=re.compile(f"({longest_first or '(?!)'})"),
+        special_pattern=re.compile(f"({longest_first or NO_MATCH})"),
         labels=[labels.get(id_) for id_ in range(max(labels) + 1)],
         separator=b"" if decoder else b" ",
     )
 
 
-def map_chunks(texts: Texts, convert: Callable[[list[str]], Iterable[bytes]]) -> Texts:
-    """Cut the texts where no token can reach across, and replace each chunk by the bytes that it converts to.
+class ChunkConverter:
+    """Cuts texts where no token can reach across, and replaces each chunk by the bytes that it converts to.
 
-    A chunk is about one word, and each distinct chunk is converted once.
+    A chunk is about one word. Each task has its own copy of a converter, and remembers the results.
     """
-    chunks, first_chunks = _chunks(texts)
-    encoded = chunks.dictionary_encode()
-    calls = [encoded.dictionary.slice(at, CHUNKS_PER_CALL) for at in range(0, len(encoded.dictionary), CHUNKS_PER_CALL)]
-    results = [pa.array(convert(call.to_pylist()), pa.large_binary()) for call in calls]
-    converted = Texts.of(pa.chunked_array(results, pa.large_binary()).combine_chunks().take(encoded.indices))
-    return Texts(converted.data, converted.offsets[first_chunks])
+
+    def __init__(self, convert: Callable[[Sequence[str]], Sequence[bytes]]):
+        self._convert, self._memo, self._memo_bytes = convert, {}, 0
+
+    def __call__(self, texts: Texts) -> Texts:
+        if self._memo_bytes > MEMO_BYTES:
+            self._memo, self._memo_bytes = {}, 0
+        chunks, first_chunks = _chunks(texts)
+        encoded = chunks.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for new in batched(filterfalse(self._memo.__contains__, distinct), CHUNKS_PER_CALL):
+            results = self._convert(new)
+            self._memo.update(zip(new, results))
+            self._memo_bytes += MEMO_ENTRY_BYTES * len(new) + sum(map(len, [*new, *results]))
+        converted = Texts.of(pa.array([*map(self._memo.get, distinct)], pa.large_binary()).take(encoded.indices))
+        return Texts(converted.data, converted.offsets[first_chunks])
+
+
+def _split(splitter: Tokenizer, text: str) -> list[str]:
+    normalised = text if splitter.normalizer is None else splitter.normalizer.normalize_str(text)
+    return [word for word, _ in splitter.pre_tokenizer.pre_tokenize_str(normalised)]
+
+
+def _plain_words(splitter: Tokenizer) -> tuple[re.Pattern, list[str]]:
+    """Ask the splitter how it spells each letter and a leading space. If it parts letters, no word is plain."""
+    symbols = ["".join(_split(splitter, chr(code))) for code in range(256)]
+    probes = [PLAIN_LETTERS, f" {PLAIN_LETTERS[::-1]}"]
+    is_one_word = all(_split(splitter, probe) == [probe.translate(symbols)] for probe in probes)
+    return re.compile(f" ?[{PLAIN_LETTERS}]+" if is_one_word else NO_MATCH), symbols
 
 
 def _chunks(texts: Texts) -> tuple[pa.Array, np.ndarray]:

@@ -14,9 +14,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tablewright.llm import bpe
+from tablewright.llm import bpe, tokenizer
 from tablewright.llm.merge_automaton import START, compile_merges
-from tablewright.llm.tokenizer import compile_tokenizer, map_chunks
+from tablewright.llm.tokenizer import ChunkConverter, compile_tokenizer
 from tablewright.llm.words import Texts
 from tests.llm.samples import tricky_texts
 from tests.support import physical_plan
@@ -74,16 +74,15 @@ def test_a_tokenizer_that_joins_words_is_refused(byte_tokenizer, tmp_path):
         compile_tokenizer(str(tmp_path / "other.json"))
 
 
-def test_chunks_encode_as_the_library_encodes_whole_texts(any_tokenizer):
+def test_chunks_encode_as_the_library_encodes_whole_texts(any_tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizer, "MEMO_BYTES", 20_000)
     library, compiled = Tokenizer.from_file(any_tokenizer), compile_tokenizer(any_tokenizer)
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        return [np.int32(compiled.encode(chunk)).tobytes() for chunk in chunks]
+    encode = ChunkConverter(lambda chunks: [np.int32(compiled.encode(chunk)).tobytes() for chunk in chunks])
 
     @given(st.lists(tricky_texts, max_size=4))
     @settings(deadline=None, max_examples=300)
     def check(texts):
-        ids = map_chunks(Texts.of(pa.array(texts, pa.string())), encode)
+        ids = encode(Texts.of(pa.array(texts, pa.string())))
         for text, start, end in zip(texts, ids.offsets, ids.offsets[1:]):
             assert ids.data[start:end].view(np.int32).tolist() == library.encode(text, add_special_tokens=False).ids
 
@@ -105,7 +104,8 @@ def test_awkward_documents_encode_and_decode_as_in_the_library(awkward_docs, any
 def test_any_ids_decode_as_in_the_library(table, any_tokenizer):
     library, draw = Tokenizer.from_file(any_tokenizer), random.Random(1)
     lists = [None, [], [None, 64, 10**6, -1, 65], *(draw.choices(range(300), k=6) for _ in range(600))]
-    for row in bpe.decode(table("token_ids array<int>", [(ids,) for ids in lists]).coalesce(1), any_tokenizer).collect():
+    encoded = table("token_ids array<int>", [(ids,) for ids in lists]).coalesce(1)
+    for row in bpe.decode(encoded, any_tokenizer).collect():
         valid = [id_ for id_ in row.token_ids or [] if id_ is not None and id_ >= 0]
         assert row.decoded == library.decode(valid, skip_special_tokens=False)
 
