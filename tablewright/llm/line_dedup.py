@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.functions.scalars import column
 from tablewright.llm.batches import Columns, as_batch, map_slices, text_of
-from tablewright.llm.scratch import ScratchTable
+from tablewright.llm.scratch import ScratchTable, store_result
 from tablewright.llm.words import GOLDEN_GAMMA, Spans, Texts, combine, distinct, mix, owners, running_sums
 from tablewright.operators.joins import attach, pin
 from tablewright.operators.tables import spare_name
@@ -110,9 +110,9 @@ def remove_repeats(
     """
     rank, text = F.coalesce(column(rank_column).cast("bigint"), F.lit(LAST_RANK)), text_of(text_column)
     ranked = docs.select(rank.alias("rank"), F.xxhash64(text).alias("row"), text.alias("text"))
-    occurrences = ScratchTable(map_slices(ranked, units.find, UNIT_SCHEMA), "units")
-    repeats = ScratchTable(_later_occurrences(occurrences.rows), "repeats").rows
-    occurrences.discard()
+    shared = store_result(lambda: _with_shared_digest(map_slices(ranked, units.find, UNIT_SCHEMA)), "units")
+    repeats = ScratchTable(_later_occurrences(shared.rows), "repeats").rows
+    shared.discard()
 
     found, result = spare_name(docs, "found"), spare_name(docs, "result")
     is_match = (F.col(found)["rank"] == rank) & (F.col(found)["row"] == F.xxhash64(text))
@@ -168,6 +168,13 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _with_shared_digest(units: DataFrame) -> DataFrame:
+    """Most units are unique, and counting half of the digest is enough to rule those out."""
+    stored = ScratchTable(units, "units").rows
+    shared = stored.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1")
+    return attach(stored, pin(shared, group_size="size"), ["digest"], "left_semi")
+
+
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """Per document, the spans of the units that are not the earliest with their digest."""
     place = F.struct("rank", "row", "start")
