@@ -20,6 +20,8 @@ TREE_SHARE = 0.6
 LEAF_RIDGE = 1.0
 MIN_LEAF_ROWS = 2
 MIN_GAIN = 0.01
+# Each further condition raises a rule's penalty by this share, so that it is added only where it pays.
+CONDITION_SURCHARGE = 0.4
 # The weights are optimal when no optimality condition is violated by more than this share of the penalty.
 LASSO_TOLERANCE = 0.01
 MAX_LASSO_ROUNDS = 10_000
@@ -84,12 +86,13 @@ def fit_rule_ensemble(
     # Of rules that select the same rows, only the shortest is tried.
     covers = {np.packbits(_holds(rule, features.get)).tobytes(): rule for rule in reversed(rules)}
     rules = list(covers.values())
-    intercept, weights = lasso_logistic(np.array([_holds(rule, features.get) for rule in rules]), labels, penalty)
+    holds, lengths = np.array([_holds(rule, features.get) for rule in rules]), np.array([*map(len, rules)])
+    intercept, weights = lasso_logistic(holds, labels, penalty * (1 + CONDITION_SURCHARGE * (lengths - 1)))
     return RuleEnsemble(intercept, {rule: float(weight) for rule, weight in zip(rules, weights) if weight})
 
 
-def lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
-    """The intercept and the weights of 0/1 features, which are the rows of ``holds``.
+def lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalty: float | np.ndarray) -> tuple[float, np.ndarray]:
+    """The intercept and the weights of 0/1 features, which are the rows of ``holds``, each under its penalty.
 
     Each round adds the feature that violates the optimality conditions most to a working set, and takes
     one proximal Newton step on that set.
@@ -108,7 +111,7 @@ def lasso_logistic(holds: np.ndarray, labels: np.ndarray, penalty: float) -> tup
         chances = _sigmoid(weights[weights != 0] @ design[weights != 0])
         slopes = design @ (counts * (chances - labels))
         excess = np.where(weights == 0, np.abs(slopes) - penalties, np.abs(slopes + penalties * np.sign(weights)))
-        if excess.max() <= LASSO_TOLERANCE * penalty:
+        if excess.max() <= LASSO_TOLERANCE * np.min(penalty):
             return float(weights[0]), weights[1:]
         working = np.union1d(np.flatnonzero(weights), [0, np.where(weights == 0, excess, -np.inf).argmax()])
         curvature = design[working] * (counts * np.maximum(chances * (1 - chances), 1e-9)) @ design[working].T
