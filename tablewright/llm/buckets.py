@@ -31,25 +31,22 @@ Linked = Callable[[int, np.ndarray], np.ndarray]
 def map_tiles(
     members: DataFrame, compare: Callable[[pa.RecordBatch], Columns | None], schema: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Bring every ``active`` member of a ``bucket`` together with every member of it, exactly once.
+    """Bring every ``left`` member of a ``bucket`` together with every ``right`` member of it, exactly once.
 
-    Members also have an ``id`` and a size in ``bytes``. ``compare`` gets the rows of a tile, with the
-    flags ``left`` for its block of active members and ``right`` for its block of all members.
+    A member may be on both sides, and also has an ``id`` and a size in ``bytes``. ``compare`` gets the
+    rows of a tile, in which the two flags mark its two blocks.
     """
-    counts = members.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        _n_blocks(F.col("active"), block_rows).alias("lefts"),
-        _n_blocks(F.lit(True), block_rows).alias("rights"),
-    )
-    buckets = pin(counts.where("size > 1 AND lefts > 0"), group_size="size")
+    sides = [_n_blocks(F.col(side), block_rows).alias(f"{side}s") for side in ("left", "right")]
+    counts = members.groupBy("bucket").agg(F.count("*").alias("size"), *sides)
+    buckets = pin(counts.where("size > 1 AND lefts > 0 AND rights > 0"), group_size="size")
     placed = attach(members, buckets, ["bucket"]).selectExpr(
-        "*", "if(active, pmod(xxhash64(id), lefts), -1) AS row", "pmod(xxhash64(id), rights) AS col"
+        "*", "if(left, pmod(xxhash64(id), lefts), -1) AS row", "if(right, pmod(xxhash64(id), rights), -1) AS col"
     )
-    along_row = "if(active, sequence(row * rights, (row + 1) * rights - 1), array())"
-    along_column = "sequence(col, col + (lefts - 1) * rights, rights)"
+    along_row = "if(left, sequence(row * rights, (row + 1) * rights - 1), array())"
+    along_column = "if(right, sequence(col, col + (lefts - 1) * rights, rights), array())"
     tiled = placed.selectExpr("*", f"explode(array_union({along_row}, {along_column})) AS tile")
-    sides = ["tile DIV rights = row AS left", "tile % rights = col AS right"]
-    return _for_each_tile(tiled.selectExpr(*members.columns, "tile", *sides), compare, schema)
+    marked = tiled.withColumns({"left": F.expr("tile DIV rights = row"), "right": F.expr("tile % rights = col")})
+    return _for_each_tile(marked.select(*members.columns, "tile"), compare, schema)
 
 
 def spanning_links(
@@ -94,7 +91,7 @@ def spanning_links(
     strays = first.rows.where("stray").select("bucket", "id", "stray").distinct()
     unfinished = pin(buckets.rows.join(strays.select("bucket").distinct(), "bucket"), group_size="size")
     rest = attach(members, unfinished, ["bucket"], "left_semi").join(strays, ["bucket", "id"], "left")
-    marked = ScratchTable(rest.selectExpr(*members.columns, "stray IS NOT NULL AS active"), "strays")
+    marked = ScratchTable(rest.selectExpr(*members.columns, "stray IS NOT NULL AS left", "true AS right"), "strays")
     return links.union(map_tiles(marked.rows, link_tile, "id bigint, root bigint", block_rows))
 
 

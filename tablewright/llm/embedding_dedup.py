@@ -4,12 +4,20 @@ See Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, "Practical and Optimal LS
 (2015). A hash is the signed axis nearest to a vector after a pseudo-random rotation, which is three
 rounds of sign flips and fast Hadamard transforms. In each table a vector has a home bucket, and also
 probes the buckets that it missed most narrowly. Pairs that meet are verified by their exact cosine.
+
+A large group of near copies would make all its pairs meet. But vectors within half the threshold's
+angle of one centre are all linked, by the triangle inequality. Such cliques are found around the most
+crowded buckets, and their inner links are counted without being compared.
 """
 
+import math
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
@@ -27,6 +35,9 @@ ROTATION_ROUNDS = 3
 MIN_DIMENSIONS = 64
 # Vectors are hashed in runs of about this many components, which stay in the processor's cache.
 COMPONENTS_PER_RUN = 2**16
+# Cliques are sought around this many buckets at most. The pairs of any other group are simply compared.
+MAX_CLIQUES = 256
+ROUNDING_MARGIN = 1e-9
 IS_LINKABLE = """
     id IS NOT NULL AND label IS NOT NULL
     AND forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)
@@ -78,7 +89,9 @@ class CrossPolytope:
         if not len(at_home):
             return None
         first, second = self._first_meetings(tile, home[at_home], probing[at_probing])
-        comparable = (labels[first] == labels[second]) & (lengths[first] == lengths[second])
+        cliques = tile["clique"].fill_null(-1).to_numpy()
+        is_uncounted = (cliques[first] != cliques[second]) | (cliques[first] < 0)
+        comparable = (labels[first] == labels[second]) & (lengths[first] == lengths[second]) & is_uncounted
         if not comparable.any():
             return None
 
@@ -156,28 +169,16 @@ def find_similar_vectors(
     rows = rows.selectExpr("*", *hashes, f"coalesce({IS_LINKABLE}, false) AS linkable")
     equal = rows.where("linkable").groupBy("node", "check", "label", "vector")
     distinct = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    nodes = ScratchTable(distinct.withColumn("codes", _codes_function(search)("vector")), "vectors").rows
+    hashed = ScratchTable(distinct.withColumn("codes", _codes_function(search)("vector")), "vectors").rows
+    nodes = _with_cliques(hashed, search.threshold, min_size=block_rows // 8)
 
-    probes = f"explode(array_distinct(slice(codes, table * {search.probes} + 1, {search.probes}))) AS code"
-    visits = (
-        nodes.selectExpr("*", f"explode(sequence(0, {search.tables - 1})) AS table")
-        .selectExpr("*", probes)
-        .withColumn("active", F.expr(f"code = codes[table * {search.probes}]"))
-        .selectExpr("node", "table", "xxhash64(label, table, code) AS bucket", "active")
-    )
-    # Most visits meet nobody. Vectors are fetched only for the others.
-    crowds = visits.groupBy("bucket").agg(F.count("*").alias("size"), F.max("active").alias("is_home"))
-    meetings = attach(visits, pin(crowds.where("size > 1 AND is_home"), group_size="size"), ["bucket"], "left_semi")
-    by_node = meetings.groupBy("node").agg(F.expr("collect_set(struct(bucket, table, active)) AS meetings"))
-    members = ScratchTable(nodes.join(by_node, "node"), "meetings").rows.selectExpr(
-        "inline(meetings)", "node", "id", "copies", "label", "vector", "codes", "8 * size(vector) AS bytes"
-    )
     schema = "node bigint, n_links bigint, id bigint, root bigint"
-    found = ScratchTable(map_tiles(members, search.compare, schema, block_rows), "links").rows
-
+    found = ScratchTable(map_tiles(_meetings(nodes, search), search.compare, schema, block_rows), "links").rows
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    facts = nodes.join(counts, "node", "left").selectExpr(
-        "node", "check", "id AS first_id", "copies", "copies - 1 + coalesce(n_links, 0) AS n_links"
+    cliques = nodes.groupBy("clique").agg(F.sum("copies").alias("clique_size"), F.min("id").alias("clique_id"))
+    facts = nodes.join(counts, "node", "left").join(F.broadcast(cliques), "clique", "left").selectExpr(
+        *("node", "check", "copies", "coalesce(clique_id, id) AS first_id"),
+        "coalesce(clique_size, copies) - 1 + coalesce(n_links, 0) AS n_links",
     )
     linked = pin(facts.where("n_links > 0"), group_size="copies")
     matched = attach(rows.where("linkable").select("id", "node", "check"), linked, ["node", "check"], "left")
@@ -187,6 +188,78 @@ def find_similar_vectors(
     return with_components(counted.drop("first_id"), links).withColumnRenamed("id", id_column)
 
 
+def _with_cliques(nodes: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    """Append ``clique``: the number of the first centre that a vector is close enough to, or null."""
+    centres, least_cosine = _crowded_centres(nodes, min_size), math.sqrt((1 + threshold) / 2) + ROUNDING_MARGIN
+    if not centres:
+        return nodes.withColumn("clique", F.lit(None).cast("int"))
+
+    @F.arrow_udf("int")
+    def first_close_centre(labels: pa.Array, vectors: pa.Array) -> pa.Array:
+        cliques, lengths = np.full(len(vectors), -1, dtype=np.int32), vectors.value_lengths().to_numpy()
+        for (label, length), own in centres.items():
+            rows = np.flatnonzero(pc.equal(labels, label).to_numpy(zero_copy_only=False) & (lengths == length))
+            matrix = vectors.take(rows).flatten().to_numpy().reshape(len(rows), length)
+            is_close = _units(matrix) @ _units(np.array([*own.values()])).T >= least_cosine
+            cliques[rows] = np.where(is_close.any(axis=1), np.array([*own])[is_close.argmax(axis=1)], -1)
+        return pa.array(cliques, mask=cliques < 0)
+
+    return ScratchTable(nodes.withColumn("clique", first_close_centre("label", "vector")), "vectors").rows
+
+
+def _crowded_centres(nodes: DataFrame, min_size: int) -> dict[tuple[str, int], dict[int, list[float]]]:
+    """By label and length, the numbered mean directions of the fullest home buckets in the first table."""
+    homed = nodes.selectExpr("xxhash64(label, size(vector), codes[0]) AS home", "label", "vector")
+    fullest = homed.groupBy("home").count().where(f"count > {min_size}").orderBy(F.desc("count"), "home")
+    members = homed.join(F.broadcast(fullest.limit(MAX_CLIQUES)), "home")
+    means = (
+        members.withColumn("scale", F.expr("greatest(array_max(vector), -array_min(vector))"))
+        .selectExpr("count", "home", "label", "scale", "posexplode(vector) AS (axis, value)")
+        .groupBy("count", "home", "label", "axis")
+        .agg(F.expr("avg(value / scale) AS mean"))
+    )
+    centres, ordered = defaultdict(dict), sorted(means.collect(), key=lambda row: (-row["count"], row.home, row.axis))
+    for number, ((_, label), rows) in enumerate(groupby(ordered, key=lambda row: (row.home, row.label))):
+        centre = [row.mean for row in rows]
+        centres[label, len(centre)][number] = centre
+    return centres
+
+
+def _meetings(nodes: DataFrame, search: CrossPolytope) -> DataFrame:
+    """The members of the buckets, for ``map_tiles``: those at home on the left and all visitors on the right.
+
+    A bucket with a clique is dealt as two, so that the clique meets the others but not itself.
+    """
+    probes = f"explode(array_distinct(slice(codes, table * {search.probes} + 1, {search.probes}))) AS code"
+    visits = (
+        nodes.selectExpr("*", f"explode(sequence(0, {search.tables - 1})) AS table")
+        .selectExpr("*", probes)
+        .withColumn("home", F.expr(f"code = codes[table * {search.probes}]"))
+        .selectExpr("node", "table", "xxhash64(label, table, code) AS bucket", "home", "clique")
+    )
+    # Most visits meet nobody new. Vectors are fetched only for the others.
+    has_pairs = "count(*) > 1 AND any(home) AND (count(clique) < count(*) OR min(clique) < max(clique)) AS has_pairs"
+    buckets = visits.groupBy("bucket").agg(*map(F.expr, ["count(*) AS size", "min(clique) AS main", has_pairs]))
+    useful = attach(visits, pin(buckets.where("has_pairs"), group_size="size"), ["bucket"])
+    parts = """struct(bucket, table, home AND NOT inside AS left, true AS right),
+               struct(~bucket AS bucket, table, home AND inside AS left, main IS NOT NULL AND NOT inside AS right)"""
+    by_node = (
+        useful.withColumn("inside", F.expr("coalesce(clique = main, false)"))
+        .selectExpr("node", f"explode(array({parts})) AS meeting")
+        .where("meeting.left OR meeting.right")
+        .groupBy("node")
+        .agg(F.collect_set("meeting").alias("meetings"))
+    )
+    return ScratchTable(nodes.join(by_node, "node"), "meetings").rows.selectExpr(
+        "inline(meetings)", "node", "id", "copies", "label", "clique", "vector", "codes", "8 * size(vector) AS bytes"
+    )
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    scaled = _rescaled(vectors.astype(np.float64))
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Each row times the power of two that brings it near 1. That is exact, and its square cannot overflow."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

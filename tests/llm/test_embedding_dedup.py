@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tablewright.llm import embedding_dedup
 from tablewright.llm.embedding_dedup import CrossPolytope, find_similar_vectors, rotate
 from tests.llm.graphs import smallest_reachable
 from tests.llm.samples import with_clashing_columns
@@ -57,6 +58,20 @@ def test_links_and_components_equal_those_of_all_pairs(table, request, block_row
     assert_rows(find_similar_vectors(rows, label_column="label", block_rows=block_rows), expected)
 
 
+def test_a_tight_group_of_a_third_of_the_rows_is_counted_without_comparing_its_pairs(spark, table, monkeypatch):
+    random, compared, map_tiles = np.random.default_rng(2), spark.sparkContext.accumulator(0), embedding_dedup.map_tiles
+
+    def counting(members, compare, *options):
+        return map_tiles(members, lambda tile: compared.add(len(tile)) or compare(tile), *options)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", counting)
+    group = turned(np.tile(random.normal(size=64), (500, 1)), 0.998, random)
+    vectors = np.vstack([group, random.normal(size=(1000, 64))]).tolist()
+    found = find_similar_vectors(table(VECTORS, [(id_, vector, 0) for id_, vector in enumerate(vectors)]))
+    assert_rows(found, [(id_, 499, 0, id_ == 0) if id_ < 500 else (id_, 0, id_, True) for id_ in range(1500)])
+    assert compared.value < 2 * len(vectors)
+
+
 def test_awkward_vectors(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, math.inf]] * 2
     rows = [(id_, vector, 0) for id_, vector in enumerate(unusable)] + [(12, [1.0, 2.0], None), (13, [1.0, 2.0], None)]
