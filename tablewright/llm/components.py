@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes = pin(_least_neighbours(both_ways), group_size="degree", unsettled=unsettled)
         if not nodes.metrics["unsettled"]:
             return edges.toDF("id", "component_id")
-        large_star = attach(both_ways.where("other > node"), nodes, ["node"])
+        upward = edges.selectExpr("other AS node", "node AS other")
+        large_star = attach(upward, nodes, ["node"])
         edges = checkpoint(_small_star(large_star.selectExpr("other AS node", "least AS other")))
 
 
