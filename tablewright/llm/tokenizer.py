@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, filterfalse
@@ -20,7 +20,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 TOKENIZER_SLICE_BYTES = 4 * 2**20
 CHUNKS_PER_CALL = 4096
 # A task forgets the chunks that it has converted when they take about this much memory.
-MEMO_BYTES = 96 * 2**20
+MEMO_BYTES = 48 * 2**20
 MEMO_ENTRY_BYTES = 130
 
 # Byte-level vocabularies show these bytes as the characters of the same number, and the others from U+0100 on.
@@ -126,7 +126,7 @@ def _compile(description: str) -> CompiledTokenizer:
     splitter = Tokenizer.from_str(json.dumps(settings | no_vocabulary))
     return CompiledTokenizer(
         splitter,
-        *_plain_words(splitter),
+        *plain_words(splitter, special_ids),
         automaton=compile_merges({vocabulary[name]: symbol for name, symbol in symbols.items()}, merges),
         marks_word_ends=bool(word_end),
         special_ids=special_ids,
@@ -164,12 +164,14 @@ def _split(splitter: Tokenizer, text: str) -> list[str]:
     return [word for word, _ in splitter.pre_tokenizer.pre_tokenize_str(normalised)]
 
 
-def _plain_words(splitter: Tokenizer) -> tuple[re.Pattern, list[str]]:
+def plain_words(splitter: Tokenizer, added_tokens: Iterable[str]) -> tuple[re.Pattern, list[str]]:
     """Ask the splitter how it spells each letter and a leading space. If it parts letters, no word is plain."""
     symbols = ["".join(_split(splitter, chr(code))) for code in range(256)]
     probes = [PLAIN_LETTERS, f" {PLAIN_LETTERS[::-1]}"]
     is_one_word = all(_split(splitter, probe) == [probe.translate(symbols)] for probe in probes)
-    return re.compile(f" ?[{PLAIN_LETTERS}]+" if is_one_word else NO_MATCH), symbols
+    pattern = re.compile(f" ?[{PLAIN_LETTERS}]+")
+    is_safe = is_one_word and not any(map(pattern.fullmatch, added_tokens))
+    return pattern if is_safe else re.compile(NO_MATCH), symbols
 
 
 def _chunks(texts: Texts) -> tuple[pa.Array, np.ndarray]:
