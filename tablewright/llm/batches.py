@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.functions.scalars import column
+from tablewright.llm.memory import lean_worker
 from tablewright.operators.tables import spare_name
 
 # Slices of this size keep a kernel's temporary arrays in the processor's cache.
@@ -54,9 +55,10 @@ def annotate(
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in slices(texts, max_bytes):
-                yield as_batch(kernel(texts[rows]), fields).to_struct_array()
+        with lean_worker():
+            for texts in batches:
+                for rows in slices(texts, max_bytes):
+                    yield as_batch(kernel(texts[rows]), fields).to_struct_array()
 
     # Spark would otherwise copy the call into a later filter on its result, and so run it twice.
     once = F.arrow_udf(run, StructType.fromDDL(schema)).asNondeterministic()
@@ -72,8 +74,9 @@ def map_slices(
     fields = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"], max_bytes):
-                yield as_batch(kernel(batch[rows]), fields)
+        with lean_worker():
+            for batch in batches:
+                for rows in slices(batch["text"], max_bytes):
+                    yield as_batch(kernel(batch[rows]), fields)
 
     return docs.mapInArrow(run, schema)

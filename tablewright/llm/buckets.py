@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import Columns, arrow_schema, as_batch
+from tablewright.llm.memory import lean_worker
 from tablewright.llm.scratch import ScratchTable
 from tablewright.operators.joins import attach, pin
 
@@ -136,9 +137,10 @@ def _for_each_tile(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns | N
     fields = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in batched(filter(None, map(work, _tiles(batches))), TILES_PER_BATCH):
-            columns = {name: np.concatenate([result[name] for result in results]) for name in fields.names}
-            yield as_batch(columns, fields)
+        with lean_worker():
+            for results in batched(filter(None, map(work, _tiles(batches))), TILES_PER_BATCH):
+                columns = {name: np.concatenate([result[name] for result in results]) for name in fields.names}
+                yield as_batch(columns, fields)
 
     return rows.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "id").mapInArrow(run, schema)
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.functions.scalars import column
 from tablewright.llm.batches import Columns, as_batch, map_slices, text_of
-from tablewright.llm.scratch import ScratchTable, store_result
+from tablewright.llm.scratch import ScratchTable, small_batches, store_result
 from tablewright.llm.words import GOLDEN_GAMMA, Spans, Texts, combine, distinct, mix, owners, running_sums
 from tablewright.operators.joins import attach, pin
 from tablewright.operators.tables import spare_name
@@ -110,7 +110,8 @@ def remove_repeats(
     """
     rank, text = F.coalesce(column(rank_column).cast("bigint"), F.lit(LAST_RANK)), text_of(text_column)
     ranked = docs.select(rank.alias("rank"), F.xxhash64(text).alias("row"), text.alias("text"))
-    shared = store_result(lambda: _with_shared_digest(map_slices(ranked, units.find, UNIT_SCHEMA)), "units")
+    with small_batches(docs.sparkSession):
+        shared = store_result(lambda: _with_shared_digest(map_slices(ranked, units.find, UNIT_SCHEMA)), "units")
     repeats = ScratchTable(_later_occurrences(shared.rows), "repeats").rows
     shared.discard()
 

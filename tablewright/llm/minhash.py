@@ -22,7 +22,7 @@ from tablewright.functions.scalars import column
 from tablewright.llm.batches import Columns, annotate, text_of
 from tablewright.llm.buckets import BLOCK_ROWS, Linked, spanning_links
 from tablewright.llm.components import connected_components, with_components
-from tablewright.llm.scratch import ID_LIST_BROADCAST_BYTES, ScratchTable, store_result
+from tablewright.llm.scratch import ID_LIST_BROADCAST_BYTES, ScratchTable, small_batches, store_result
 from tablewright.llm.words import Texts, as_binaries, as_matrix, combine, mix, offsets_of, owners, places, sum_by
 from tablewright.operators.joins import attach, pin
 
@@ -125,7 +125,8 @@ def find_near_copies(
     Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(column(id_column).cast("bigint").alias("id"), column(text_column).alias("text"))
-    sketches = ScratchTable(annotate(texts, "text", minhash.sketch, SKETCH_SCHEMA).drop("text"), "sketches").rows
+    with small_batches(docs.sparkSession):
+        sketches = ScratchTable(annotate(texts, "text", minhash.sketch, SKETCH_SCHEMA).drop("text"), "sketches").rows
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
 
     equal_sets = linkable.groupBy("set_hash", "signature").agg(F.min("id").alias("id"), F.count("*").alias("size"))

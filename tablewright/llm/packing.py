@@ -22,7 +22,8 @@ from tokenizers import Tokenizer
 
 from tablewright.functions.scalars import column
 from tablewright.llm.batches import arrow_schema, as_batch, slices, text_of
-from tablewright.llm.scratch import ScratchTable
+from tablewright.llm.memory import lean_worker
+from tablewright.llm.scratch import ScratchTable, small_batches
 from tablewright.llm.tokenizer import TOKENIZER_SLICE_BYTES, ChunkConverter, plain_words, read_tokenizer
 from tablewright.llm.words import Texts
 
@@ -139,7 +140,8 @@ def pack(
         yield from _as_batches(rest, task, fields)
 
     def pack_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return place(_documents(batches, tokenizer, end_id), 0, TaskContext.get().partitionId(), is_last=False)
+        with lean_worker():
+            yield from place(_documents(batches, tokenizer, end_id), 0, TaskContext.get().partitionId(), is_last=False)
 
     def merge(leftovers: DataFrame, level: int, is_last: bool) -> DataFrame:
         def pack_again(rows: pa.Table) -> pa.Table:
@@ -149,7 +151,8 @@ def pack(
         return leftovers.withColumn("task", merging_task).groupBy("task").applyInArrow(pack_again, PLACED_SCHEMA)
 
     texts = docs.select(column(id_column).cast("bigint").alias("id"), text_of(text_column).alias("text"))
-    first = ScratchTable(texts.mapInArrow(pack_texts, PLACED_SCHEMA), "packed", last_task=F.max("task"))
+    with small_batches(docs.sparkSession):
+        first = ScratchTable(texts.mapInArrow(pack_texts, PLACED_SCHEMA), "packed", last_task=F.max("task"))
     levels, last_task = [first.rows], first.metrics["last_task"] or 0
     while last_task or len(levels) == 1:
         last_task //= MERGE_FAN_IN

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -11,6 +11,8 @@ from tablewright.sources import files
 from tablewright.sources.workspace import new_folder
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 3 * 2**20
 # Small row groups, whose size is checked from the first row on, bound the memory for rows of any size.
 PARQUET_OPTIONS = {"parquet.block.size": str(32 * 2**20), "parquet.page.size.row.check.min": "1"}
 # Texts are costly to shuffle, so a list of ids that selects them is broadcast up to this measured size.
@@ -32,7 +34,7 @@ class ScratchTable:
         _made_so_far.get([]).append(self)
         observation = Observation()
         observed = df.observe(observation, *[value.alias(name) for name, value in metrics.items()]) if metrics else df
-        with _shuffle_cleanup(self._spark):
+        with _setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):
             observed.write.options(**PARQUET_OPTIONS, **(options or {})).parquet(self._folder)
         self.rows: DataFrame = self._spark.read.schema(df.schema).parquet(self._folder)
         self.metrics: dict[str, Any] = {name: observation.get.get(name) for name in metrics}
@@ -57,14 +59,20 @@ def store_result(compute: Callable[[], DataFrame], purpose: str) -> ScratchTable
                 table.discard()
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run within send texts to Python a few megabytes at a time, since both sides hold a whole batch."""
+    return _setting(spark, BATCH_BYTES_SETTING, str(SMALL_BATCH_BYTES))
+
+
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Only the thread that turns the setting on turns it off, so that it ends as it was."""
-    if spark.conf.get(SHUFFLE_CLEANUP_SETTING).lower() == "true":
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Only the thread that changes a setting restores it, so that it ends as it was."""
+    before = spark.conf.get(name)
+    if before.lower() == value:
         yield
         return
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+        spark.conf.set(name, before)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import Columns, annotate, map_slices
 from tablewright.llm.corpus import labelled_sample
-from tablewright.llm.scratch import ScratchTable
+from tablewright.llm.scratch import ScratchTable, small_batches
 from tablewright.llm.words import Spans, Texts, combine, distinct, offsets_of, owners, places
 
 # Beside the whole word, its first bytes are features. They stand in for its stem in any language.
@@ -127,7 +127,8 @@ def fit_toxicity(
     """
     rows = labelled_sample(docs, labels, label_column, max_rows, id_column, text_column)
     sample = ScratchTable(rows, "sample", toxic_share=F.avg("label"))
-    known = _telling_features(sample.rows, sample.metrics["toxic_share"] or 0.0, max_features)
+    with small_batches(docs.sparkSession):
+        known = _telling_features(sample.rows, sample.metrics["toxic_share"] or 0.0, max_features)
 
     def describe(batch: pa.RecordBatch) -> Columns:
         sentences = Sentences.of(batch["text"])
@@ -173,7 +174,7 @@ def _telling_features(sample: DataFrame, toxic_share: float, max_features: int)
         toxic = np.bincount(kind, batch["label"].to_numpy()[text])
         return {"feature": encoded.dictionary, "documents": np.bincount(kind), "toxic": toxic}
 
-    counts = map_slices(sample, count_documents, "feature bigint, documents bigint, toxic double", 4 * 2**20)
+    counts = map_slices(sample, count_documents, "feature bigint, documents bigint, toxic double")
     expected = F.sum("documents") * toxic_share
     evidence = F.try_divide(F.sum("toxic") - expected, F.sqrt(expected * (1 - toxic_share)))
     totals = counts.groupBy("feature").agg(evidence.alias("evidence"), F.sum("toxic").alias("toxic"))
