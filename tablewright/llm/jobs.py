@@ -90,9 +90,15 @@ def similar_embeddings(spark: SparkSession, data_dir: str, *, threshold: float =
     return embedding_dedup.find_similar_vectors(embeddings, search, label_column="label")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, *, min_line_words: int = 20) -> DataFrame:
-    """Each text without the lines and passages that occurred earlier in the corpus, and where they were."""
-    cleaned = line_dedup.remove_repeats(read_corpus_table(spark, data_dir), line_dedup.Units(min_words=min_line_words))
+def repeated_passages(
+    spark: SparkSession, data_dir: str, *, min_line_words: int = 20, min_line_documents: int = 5
+) -> DataFrame:
+    """Each text without the lines and passages that occurred earlier in the corpus, and where they were.
+
+    A line of fewer than ``min_line_words`` words is cut if at least ``min_line_documents`` documents hold it.
+    """
+    units = line_dedup.Units(min_words=min_line_words, min_documents=min_line_documents)
+    cleaned = line_dedup.remove_repeats(read_corpus_table(spark, data_dir), units)
     return cleaned.select("doc_id", (F.size("removed") > 0).alias("has_repeats"), "removed_chars", "removed", "text")
 
 

@@ -30,16 +30,18 @@ NO_WINDOW = np.iinfo(np.uint64).max
 LAST_RANK = 2**63 - 1
 WHITE_SPACE = " \t\n\v\f\r"
 LINE_BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
-UNIT_SCHEMA = "digest bigint, check bigint, rank bigint, row bigint, start int, end int"
+UNIT_SCHEMA = "digest bigint, check bigint, rank bigint, row bigint, start int, end int, is_short boolean"
 SPAN_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32()})
 RESULT_FIELDS = pa.schema({"text": pa.string(), "removed": pa.list_(SPAN_TYPE)})
 
 
 @dataclass(frozen=True)
 class Units:
-    """What is hashed.
+    """What is hashed, and when it counts as repeated.
+
+    Every line or paragraph that is not blank is a unit. From ``min_words`` words on, any second occurrence
+    is a repeat. A shorter one can recur by chance, so it is a repeat once ``min_documents`` documents hold it.
 
-    A line or paragraph is a unit if it has ``min_words`` words; lower that to remove short boilerplate too.
     Of any ``window_step`` consecutive windows of ``window_words`` words, one is a unit. A repeat is thus
     sure to be found, wherever it lies, from ``window_words + window_step - 1`` words on, and fewer than
     ``window_step`` words of it remain at either end. ``window_words=None`` leaves only whole units.
@@ -49,10 +51,11 @@ class Units:
     min_words: int = 20
     window_words: int | None = 32
     window_step: int = 16
+    min_documents: int = 5
 
     def __post_init__(self) -> None:
-        sizes = [size for size in (self.min_words, self.window_words, self.window_step) if size is not None]
-        if self.kind not in LINE_BREAKS_BETWEEN or min(sizes) < 1:
+        sizes = (self.min_words, self.window_words, self.window_step, self.min_documents)
+        if self.kind not in LINE_BREAKS_BETWEEN or min(size for size in sizes if size is not None) < 1:
             raise ValueError("expected lines or paragraphs, and positive sizes")
 
     def find(self, docs: pa.RecordBatch) -> Columns:
@@ -69,13 +72,14 @@ class Units:
             "row": docs["row"].take(rows),
             "start": texts.character_offsets(words.starts[first], rows),
             "end": texts.character_offsets(words.ends[end - 1], rows),
+            "is_short": ~is_window & (end - first < self.min_words),
         }
 
     def _whole_units(self, texts: Texts, words: Spans) -> np.ndarray:
         breaks_before = np.bincount(np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n"))))
         starts_unit = np.flatnonzero(breaks_before >= LINE_BREAKS_BETWEEN[self.kind])
         cuts = distinct(np.concatenate([words.offsets, starts_unit]))
-        return np.array([cuts[:-1], cuts[1:]])[:, np.diff(cuts) >= self.min_words]
+        return np.array([cuts[:-1], cuts[1:]])
 
     def _windows(self, words: Spans, digests: "_RangeDigests") -> np.ndarray:
         """The windows whose hash is the least of some run of them. A text's first and last are among these."""
@@ -96,7 +100,7 @@ class Units:
 def remove_repeats(
     docs: DataFrame, units: Units = Units(), *, rank_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Cut from the texts every unit that occurred earlier, and append what was ``removed``.
+    """Cut from the texts all but the earliest occurrence of every repeated unit, and append what was ``removed``.
 
     Units are equal if their words are, in lower case and whatever white space parts them. The earliest
     is the one with the smallest integer in ``rank_column``, and then the first in its text. ``removed``
@@ -112,7 +116,7 @@ def remove_repeats(
     ranked = docs.select(rank.alias("rank"), F.xxhash64(text).alias("row"), text.alias("text"))
     with small_batches(docs.sparkSession):
         shared = store_result(lambda: _with_shared_digest(map_slices(ranked, units.find, UNIT_SCHEMA)), "units")
-    repeats = ScratchTable(_later_occurrences(shared.rows), "repeats").rows
+    repeats = ScratchTable(_later_occurrences(shared.rows, units.min_documents), "repeats").rows
     shared.discard()
 
     found, result = spare_name(docs, "found"), spare_name(docs, "result")
@@ -176,11 +180,16 @@ def _with_shared_digest(units: DataFrame) -> DataFrame:
     return attach(stored, pin(shared, group_size="size"), ["digest"], "left_semi")
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Per document, the spans of the units that are not the earliest with their digest."""
+def _later_occurrences(units: DataFrame, min_documents: int) -> DataFrame:
+    """Per document, the spans of the repeated units that are not the earliest with their digest."""
     place = F.struct("rank", "row", "start")
-    groups = units.groupBy("digest", "check").agg(F.min(place).alias("earliest"), F.count("*").alias("size"))
-    repeated = attach(units, pin(groups.where("size > 1"), group_size="size"), ["digest", "check"])
+    groups = units.groupBy("digest", "check").agg(
+        F.min(place).alias("earliest"),
+        F.count("*").alias("size"),
+        F.count_distinct(F.when(F.col("is_short"), F.struct("rank", "row"))).alias("short_in"),
+    )
+    is_repeat = (F.col("size") > 1) & ((F.col("short_in") == 0) | (F.col("short_in") >= min_documents))
+    repeated = attach(units, pin(groups.where(is_repeat).drop("short_in"), group_size="size"), ["digest", "check"])
     later = repeated.where(place != F.col("earliest"))
     return later.groupBy("rank", "row").agg(F.collect_set(F.array("start", "end")).alias("spans"))
 

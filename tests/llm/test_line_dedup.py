@@ -1,9 +1,12 @@
 """Repeated lines against a dictionary of all lines, and passages that are pasted into lines."""
 
 import random
+from collections import Counter
 
 import pytest
 
+import corpus_pipeline
+from tablewright.llm import jobs
 from tablewright.llm.line_dedup import Units, cut_spans, remove_repeats
 from tests.llm.samples import DOCS, prose
 from tests.support import assert_rows
@@ -38,17 +41,32 @@ def test_only_the_earliest_of_equal_lines_stays(table, no_broadcasts):
     lines = [prose(seed, draw.randint(1, 6)) for seed in range(150)] + ["Tous droits réservés"] * 75
     spellings = [str, str.upper, lambda line: line.replace(" ", " \t")]
     docs = [[draw.choice(spellings)(line) for line in draw.choices(lines, k=6)] for _ in range(120)]
+    holders = Counter(words for doc in docs for words in {tuple(line.lower().split()) for line in doc})
     seen, expected = set(), []
     for doc in docs:
         kept = []
         for line in doc:
             words = tuple(line.lower().split())
-            kept += [line] if len(words) < 2 or words not in seen else []
+            kept += [line] if (len(words) < 2 and holders[words] < 5) or words not in seen else []
             seen.add(words)
         expected.append("\n".join(kept))
     assert cleaned(table, ["\n".join(doc) for doc in docs], Units(min_words=2, window_words=None)) == expected
 
 
+def test_short_lines_go_by_default_if_many_documents_hold_them(spark, table, tmp_path):
+    # Boilerplate that is made up for the test.
+    common, rare, refrain = f"{prose(1, 9)}\nAll rights reserved.\nMenu", "Thank you.", "\n".join(["la la"] * 6)
+    bodies = [f"{prose(10 + at, 40)}\n{rare if at else refrain}" for at in range(5)]
+    # The last row is there twice, which makes it no further document.
+    ids = [0, 1, 2, 3, 4, 4]
+    docs = table(DOCS, [(at, f"{bodies[at]}\n{common}") for at in ids])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(at, bodies[at] if at else f"{bodies[at]}\n{common}") for at in ids]
+    result = jobs.repeated_passages(spark, str(tmp_path))
+    assert_rows(result.select("doc_id", "text", "has_repeats"), [(at, text, at > 0) for at, text in expected])
+    assert_rows(corpus_pipeline.cut_repeated_passages(spark, docs, "unused"), expected)
+
+
 def test_paragraphs_are_compared_whole(table):
     texts = ["a b\nc d\n\ne f", "a b\nx y\n\nA B C D\n \ng h"]
     assert cleaned(table, texts, Units("paragraph", min_words=1, window_words=None)) == [texts[0], "a b\nx y\n\ng h"]
