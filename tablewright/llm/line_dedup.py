@@ -1,11 +1,13 @@
 """Removing repeated lines, paragraphs and passages, all but their earliest occurrence in the corpus.
 
 Units are normalised and hashed to 128 bits, and their digests are grouped over the whole corpus. Only
-digests and offsets take part in that. Texts move once, to meet the spans that are cut from them.
+digests and offsets take part in that. Texts move only to meet the offsets that concern them.
 
 A passage that was pasted into the middle of a line repeats no line. So beside whole lines there is a
 second kind of unit: windows of a fixed number of words, at places that the words themselves choose by
-winnowing (Schleimer, Wilkerson and Aiken, 2003), and which are thus the same in every copy.
+winnowing (Schleimer, Wilkerson and Aiken, 2003), and which are thus the same in every copy. Where the
+copies of such a window differ in the words beside it, a second pass hashes all the windows there, and so
+finds the true ends of the repeat.
 """
 
 from dataclasses import dataclass
@@ -14,13 +16,13 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tablewright.functions.scalars import column
 from tablewright.llm.batches import Columns, as_batch, map_slices, text_of
-from tablewright.llm.scratch import ScratchTable, small_batches, store_result
+from tablewright.llm.scratch import ID_LIST_BROADCAST_BYTES, ScratchTable, small_batches, store_result
 from tablewright.llm.words import GOLDEN_GAMMA, Spans, Texts, combine, distinct, mix, owners, running_sums
 from tablewright.operators.joins import attach, pin
 from tablewright.operators.tables import spare_name
@@ -30,7 +32,9 @@ NO_WINDOW = np.iinfo(np.uint64).max
 LAST_RANK = 2**63 - 1
 WHITE_SPACE = " \t\n\v\f\r"
 LINE_BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
-UNIT_SCHEMA = "digest bigint, check bigint, rank bigint, row bigint, start int, end int, is_short boolean"
+SIDES = {"before": -1, "after": 1}
+RANGE_SCHEMA = "digest bigint, check bigint, rank bigint, row bigint, start int, end int"
+UNIT_SCHEMA = f"{RANGE_SCHEMA}, is_short boolean, before int, after int"
 SPAN_TYPE = pa.struct({"start": pa.int32(), "end": pa.int32()})
 RESULT_FIELDS = pa.schema({"text": pa.string(), "removed": pa.list_(SPAN_TYPE)})
 
@@ -43,8 +47,8 @@ class Units:
     is a repeat. A shorter one can recur by chance, so it is a repeat once ``min_documents`` documents hold it.
 
     Of any ``window_step`` consecutive windows of ``window_words`` words, one is a unit. A repeat is thus
-    sure to be found, wherever it lies, from ``window_words + window_step - 1`` words on, and fewer than
-    ``window_step`` words of it remain at either end. ``window_words=None`` leaves only whole units.
+    sure to be found, wherever it lies, from ``window_words + window_step - 1`` words on, and one that is
+    found is cut from its first word to its last. ``window_words=None`` leaves only whole units.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -59,22 +63,34 @@ class Units:
             raise ValueError("expected lines or paragraphs, and positive sizes")
 
     def find(self, docs: pa.RecordBatch) -> Columns:
-        """Every unit of the texts, with its digest, its document's ``rank`` and ``row``, and its character offsets."""
-        texts, lowered = Texts.of(docs["text"]), Texts.of(pc.utf8_lower(docs["text"]))
-        words, digests = texts.words(), _RangeDigests(lowered.hashes(lowered.words()))
-        whole, windows = self._whole_units(texts, words), self._windows(words, digests)
+        """Every unit of the texts, with its digest, its document's ``rank`` and ``row``, and its character offsets.
+
+        ``before`` and ``after`` are hashes of a window together with the ``window_step`` words on that side.
+        """
+        batch = _HashedDocs(docs)
+        whole, windows = self._whole_units(batch.texts, batch.words), self._windows(batch.words, batch.digests)
         first, end = np.concatenate([whole, windows], axis=1)
-        rows, is_window = owners(words.offsets)[first], np.arange(len(first)) >= whole.shape[1]
-        return {
-            "digest": combine(digests.polynomial(first, end), is_window).view(np.int64),
-            "check": digests.of_pairs(first, end).view(np.int64),
-            "rank": docs["rank"].take(rows),
-            "row": docs["row"].take(rows),
-            "start": texts.character_offsets(words.starts[first], rows),
-            "end": texts.character_offsets(words.ends[end - 1], rows),
+        is_window = np.arange(len(first)) >= whole.shape[1]
+        text_first, text_end = batch.bounds(first)
+        before = batch.digests.polynomial(np.maximum(first - self.window_step, text_first), end)
+        after = batch.digests.polynomial(first, np.minimum(end + self.window_step, text_end))
+        return batch.describe(first, end, is_window) | {
             "is_short": ~is_window & (end - first < self.min_words),
+            "before": before.astype(np.int32) * is_window,
+            "after": after.astype(np.int32) * is_window,
         }
 
+    def find_beside(self, docs: pa.RecordBatch) -> Columns:
+        """All the windows under ``window_step`` words ``before`` and ``after`` the offsets in those two columns."""
+        batch, found = _HashedDocs(docs), []
+        for side, direction in SIDES.items():
+            anchors = batch.words_at(docs[side])[:, None]
+            shifted = anchors + direction * np.arange(1, self.window_step)
+            text_first, text_end = batch.bounds(anchors)
+            found.append(shifted[(text_first <= shifted) & (shifted + self.window_words <= text_end)])
+        first = distinct(np.concatenate(found))
+        return batch.describe(first, first + self.window_words, np.ones(len(first), dtype=bool))
+
     def _whole_units(self, texts: Texts, words: Spans) -> np.ndarray:
         breaks_before = np.bincount(np.searchsorted(words.starts, np.flatnonzero(texts.data == ord("\n"))))
         starts_unit = np.flatnonzero(breaks_before >= LINE_BREAKS_BETWEEN[self.kind])
@@ -116,8 +132,10 @@ def remove_repeats(
     ranked = docs.select(rank.alias("rank"), F.xxhash64(text).alias("row"), text.alias("text"))
     with small_batches(docs.sparkSession):
         shared = store_result(lambda: _with_shared_digest(map_slices(ranked, units.find, UNIT_SCHEMA)), "units")
-    repeats = ScratchTable(_later_occurrences(shared.rows, units.min_documents), "repeats").rows
-    shared.discard()
+        repeated = ScratchTable(_repeated_units(shared.rows, units.min_documents), "repeated")
+        shared.discard()
+        repeats = store_result(lambda: _spans_to_cut(ranked, repeated.rows, units), "repeats").rows
+        repeated.discard()
 
     found, result = spare_name(docs, "found"), spare_name(docs, "result")
     is_match = (F.col(found)["rank"] == rank) & (F.col(found)["row"] == F.xxhash64(text))
@@ -164,6 +182,39 @@ class _RangeDigests:
         return self._words[first] + self._pairs[end - 1] - self._pairs[first]
 
 
+class _HashedDocs:
+    """The words of a batch of documents, numbered through, and their hashes in lower case."""
+
+    def __init__(self, docs: pa.RecordBatch):
+        self.texts, lowered = Texts.of(docs["text"]), Texts.of(pc.utf8_lower(docs["text"]))
+        self.words, self.digests = self.texts.words(), _RangeDigests(lowered.hashes(lowered.words()))
+        self._docs, self._rows = docs, owners(self.words.offsets)
+
+    def bounds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The range of words of the text that holds each word."""
+        rows = self._rows[words]
+        return self.words.offsets[rows], self.words.offsets[rows + 1]
+
+    def words_at(self, starts: pa.Array) -> np.ndarray:
+        """The words that begin at the character offsets that are listed for each text."""
+        continuations = np.flatnonzero(self.texts.is_continuation())
+        origins = self.texts.offsets - np.searchsorted(continuations, self.texts.offsets)
+        wanted = origins[pc.list_parent_indices(starts).to_numpy()] + starts.flatten().to_numpy()
+        return np.searchsorted(self.words.starts - np.searchsorted(continuations, self.words.starts), wanted)
+
+    def describe(self, first: np.ndarray, end: np.ndarray, is_window: np.ndarray) -> Columns:
+        """The digest and the place of each range of words."""
+        rows = self._rows[first]
+        return {
+            "digest": combine(self.digests.polynomial(first, end), is_window).view(np.int64),
+            "check": self.digests.of_pairs(first, end).view(np.int64),
+            "rank": self._docs["rank"].take(rows),
+            "row": self._docs["row"].take(rows),
+            "start": self.texts.character_offsets(self.words.starts[first], rows),
+            "end": self.texts.character_offsets(self.words.ends[end - 1], rows),
+        }
+
+
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The minimum or maximum of every run of ``width`` values."""
     covered = 1
@@ -180,18 +231,40 @@ def _with_shared_digest(units: DataFrame) -> DataFrame:
     return attach(stored, pin(shared, group_size="size"), ["digest"], "left_semi")
 
 
-def _later_occurrences(units: DataFrame, min_documents: int) -> DataFrame:
-    """Per document, the spans of the repeated units that are not the earliest with their digest."""
+def _repeated_units(units: DataFrame, min_documents: int) -> DataFrame:
+    """The occurrences of the repeated units, and whether their copies differ ``before`` or ``after``.
+
+    Where all copies of a window agree on one side, either their texts end there or they share another unit
+    on that side. So a repeat can end unnoticed only on a side where they differ.
+    """
+    holders = F.count_distinct(F.when(F.col("is_short"), F.struct("rank", "row")))
+    differ = {side: F.min(side) != F.max(side) for side in SIDES}
+    return _occurrences(units, ~F.bool_or("is_short") | (holders >= min_documents), **differ)
+
+
+def _spans_to_cut(docs: DataFrame, repeated: DataFrame, units: Units) -> DataFrame:
+    """Per document, the spans of the repeated units, and of the windows beside them, that are not the earliest."""
+    found = repeated.drop(*SIDES)
+    if units.window_words is not None:
+        starts = [F.collect_set(F.when(F.col(side), F.col("start"))).alias(side) for side in SIDES]
+        ends = pin(repeated.where(F.col("before") | F.col("after")).groupBy("rank", "row").agg(*starts))
+        marked = attach(docs, ends, ["rank", "row"], broadcast_bytes=ID_LIST_BROADCAST_BYTES)
+        beside = ScratchTable(map_slices(marked, units.find_beside, RANGE_SCHEMA), "windows").rows
+        found = found.union(_occurrences(beside, F.lit(True)))
+    return found.where("is_later").groupBy("rank", "row").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+
+
+def _occurrences(ranges: DataFrame, is_repeat: Column, **facts: Column) -> DataFrame:
+    """The places of each digest that recurs and ``is_repeat``, with whether each ``is_later`` and with the ``facts``.
+
+    ``is_repeat`` and the ``facts`` are aggregates over the ranges of one digest.
+    """
     place = F.struct("rank", "row", "start")
-    groups = units.groupBy("digest", "check").agg(
-        F.min(place).alias("earliest"),
-        F.count("*").alias("size"),
-        F.count_distinct(F.when(F.col("is_short"), F.struct("rank", "row"))).alias("short_in"),
-    )
-    is_repeat = (F.col("size") > 1) & ((F.col("short_in") == 0) | (F.col("short_in") >= min_documents))
-    repeated = attach(units, pin(groups.where(is_repeat).drop("short_in"), group_size="size"), ["digest", "check"])
-    later = repeated.where(place != F.col("earliest"))
-    return later.groupBy("rank", "row").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    aggregates = {"earliest": F.min(place), "size": F.count("*"), "is_repeat": is_repeat, **facts}
+    groups = ranges.groupBy("digest", "check").agg(*[value.alias(name) for name, value in aggregates.items()])
+    repeats = pin(groups.where("size > 1 AND is_repeat").drop("is_repeat"), group_size="size")
+    repeated = attach(ranges.drop(*facts), repeats, ["digest", "check"])
+    return repeated.select("rank", "row", "start", "end", (place != F.col("earliest")).alias("is_later"), *facts)
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:

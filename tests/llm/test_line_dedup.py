@@ -86,6 +86,21 @@ def test_a_passage_is_found_wherever_it_is_pasted(table):
         assert not set(passage[15:-15]) & set(result.split())
 
 
+def test_a_repeat_is_cut_from_its_first_word_to_its_last(table, no_broadcasts):
+    draw, texts, expected = random.Random(5), [], []
+    for seed in range(0, 300, 10):
+        core = prose(seed, draw.randint(47, 90))
+        head, tail = prose(seed + 1, draw.randint(1, 20)), prose(seed + 2, draw.randint(1, 20))
+        own = [prose(seed + at, draw.randint(1, 40)) for at in range(3, 9)]
+        # The longer passage repeats more than the earliest occurrence of its core holds.
+        longer = f"{head} {core} {tail}"
+        texts += [f"{own[0]} {core}", f"{own[1]} {longer} {own[2]}", f"{own[3]} {longer.upper()} {own[4]}"]
+        expected += [f"{own[0]} {core}", f"{own[1]} {head} {tail} {own[2]}", f"{own[3]} {own[4]}"]
+        texts.append(f"{longer} {own[5]} {core}")
+        expected.append(own[5])
+    assert cleaned(table, texts) == expected
+
+
 def test_awkward_documents_without_repeats_are_unchanged(awkward_docs):
     result = remove_repeats(awkward_docs)
     assert_rows(result.drop("removed", "removed_chars"), awkward_docs.drop("removed").collect())
