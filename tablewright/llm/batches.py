@@ -28,9 +28,13 @@ def text_of(name: str | Column) -> Column:
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     """Cut rows into runs of similar size. None exceeds ``max_bytes`` by more than its last text."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+    return even_slices(pc.binary_length(texts).to_numpy().astype(np.int64) + 1, max_bytes)
+
+
+def even_slices(sizes: np.ndarray, max_size: int) -> list[slice]:
+    """Cut rows of these positive sizes into similar runs. None exceeds ``max_size`` by more than its last row."""
     total = int(sizes.sum())
-    marks = np.linspace(0, total, -(-total // max_bytes) + 1)
+    marks = np.linspace(0, total, -(-total // max_size) + 1)
     cuts = np.unique(np.searchsorted(np.cumsum(sizes) - sizes, marks))
     return [slice(start, end) for start, end in pairwise(cuts.tolist())]
 

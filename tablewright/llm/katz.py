@@ -12,7 +12,7 @@ the hash of the whole n-gram, so a frequent context is spread like any other. No
 only the counts of small counts are collected.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -22,19 +22,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import column
-from tablewright.llm.batches import Columns, map_slices, slices, text_of
-from tablewright.llm.scratch import ScratchTable
+from tablewright.llm.batches import Columns, even_slices, map_slices, slices, text_of
+from tablewright.llm.scratch import ScratchTable, small_batches
 from tablewright.llm.shards import (
     BLOCK_SCHEMA,
+    SLICE_ROWS,
     STORE_OPTIONS,
+    Answers,
     Sharded,
     Tables,
-    answers_for,
     as_blocks,
+    distinct_keys,
     look_up,
+    places_among,
     shard_of,
 )
-from tablewright.llm.words import Texts, combine, mix, run_offsets
+from tablewright.llm.words import Texts, combine, mix
 
 # The stand-ins for the hashes of the padding before a text and of the token that ends it.
 BEGIN, END = np.uint64(1), np.uint64(2)
@@ -45,10 +48,14 @@ FALLBACK_DISCOUNT = 0.5
 # A context that was never seen passes all its mass down.
 UNSEEN_CONTEXT = {"total": 1, "backoff": 1.0}
 SHARD_BYTES = 20 * 2**20
+# A task's memory follows its tokens, so text with fewer bytes for each token is cut into more shards.
+MIN_TOKEN_BYTES = 6
 SCORE_SCHEMA = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 # N-grams as one array of word hashes for each position, the predicted word last.
 Grams = list[np.ndarray]
+# Gives the n-grams of a shard in slices.
+GramReader = Callable[[Tables], Iterator[Grams]]
 
 
 @dataclass(frozen=True)
@@ -62,16 +69,16 @@ class Estimator:
     unigram_total: int
     unknown_probability: float
 
-    def probabilities(self, grams: Grams, answers: Tables) -> np.ndarray:
+    def probabilities(self, grams: Grams, answers: Mapping[str, Answers]) -> np.ndarray:
         """Katz's recursion for the last word of each n-gram."""
         length = len(grams)
         if length == 1:
             totals, if_unseen = self.unigram_total, self.unknown_probability
         else:
             if_unseen = self.probabilities(grams[1:], answers)
-            totals, backoffs = answers_for(_context_key(grams), answers[f"contexts {length}"], "total", "backoff")
+            totals, backoffs = answers[f"contexts {length}"].of(_context_key(grams), "total", "backoff")
             if_unseen *= backoffs
-        [counts] = answers_for(_key(grams), answers[f"counts {length}"], "count")
+        [counts] = answers[f"counts {length}"].of(_key(grams), "count")
         return np.where(counts > 0, (counts - self.losses[length - 1].take(counts, mode="clip")) / totals, if_unseen)
 
 
@@ -104,23 +111,29 @@ class KatzModel:
         tokens, ids = _tokenize(docs, id_column, text_column, shard_bytes)
         order, estimator = len(self.counts), self.estimator
         smoothed_total = self.train_tokens + self.vocabulary_size + 1
+        grams_of = partial(_text_grams, order)
 
-        def score_shard(_: int, tables: Tables) -> Columns:
-            grams = _text_grams(order, tables)
-            [counts] = answers_for(_key(grams[-1:]), tables["counts 1"], "count")
-            ends = np.flatnonzero(grams[-1] == END) + 1
-            per_text = partial(np.add.reduceat, indices=np.append(0, ends[:-1]))
+        def score_texts(grams: Grams, answers: Mapping[str, Answers]) -> Columns:
+            [counts] = answers["counts 1"].of(_key(grams[-1:]), "count")
+            offsets = _text_offsets(grams[-1])
+            per_text = partial(np.add.reduceat, indices=offsets[:-1])
             return {
-                "id": tables["ids"]["id"].combine_chunks(),
-                "n_tokens": np.diff(ends, prepend=0),
+                "n_tokens": np.diff(offsets),
                 "n_known": per_text(counts > 0),
                 "base_score": per_text(np.log10((counts + 1) / smoothed_total)),
-                "score": per_text(np.log10(estimator.probabilities(grams, tables))),
+                "score": per_text(np.log10(estimator.probabilities(grams, answers))),
             }
 
-        answered = _ask(self, tokens, partial(_text_grams, order)) + ids
+        def score_shard(_: int, tables: Tables) -> Columns:
+            answers = _answers(order, grams_of, tables)
+            parts = [score_texts(grams, answers) for grams in grams_of(tables)]
+            columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+            return columns | {"id": pa.concat_arrays([batch["id"] for batch in tables["ids"].batches("id")])}
+
         schema = f"id {docs.schema[id_column].dataType.simpleString()}, {SCORE_SCHEMA}"
-        scores = ScratchTable(answered.rows(score_shard, schema), "scores")
+        with small_batches(docs.sparkSession):
+            answered = _ask(self, tokens, grams_of) + ids
+            scores = ScratchTable(answered.rows(score_shard, schema), "scores")
         answered.discard()
         return scores.rows.withColumnRenamed("id", id_column)
 
@@ -131,14 +144,15 @@ def fit_katz(
     """Count all n-grams of up to ``order`` tokens, in as many shards as there are ``shard_bytes`` of text.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. A
-    null text counts as empty, and a repeated row counts again.
+    null text counts as empty, and a repeated row counts again. Texts of very short words take more shards.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, got {order}")
     tokens, _ = _tokenize(docs, None, text_column, shard_bytes)
-    model = _fit_unigrams(tokens)
-    while len(model.counts) < order:
-        model = _extend(model, tokens)
+    with small_batches(docs.sparkSession):
+        model = _fit_unigrams(tokens)
+        while len(model.counts) < order:
+            model = _extend(model, tokens)
     tokens.discard()
     return model
 
@@ -163,25 +177,46 @@ def discount_losses(counts_of_counts: Sequence[int]) -> np.ndarray:
 
 def _tokenize(docs: DataFrame, id_column: str | None, text_column: str, shard_bytes: int) -> tuple[Sharded, Sharded]:
     """The stored ``tokens`` of runs of texts, and the ``ids`` of those texts, in the same shards."""
+    max_tokens = -(-shard_bytes // MIN_TOKEN_BYTES)
 
-    def tokenize_shard(batch: pa.RecordBatch) -> Columns:
-        parts = []
-        for rows in slices(batch["text"]):
-            texts = Texts.of(batch["text"][rows]).ascii_lower()
-            words = texts.words()
-            parts.append(np.insert(texts.hashes(words), words.offsets[1:], END))
-        shard = mix(batch["row"].to_numpy()[:1].view(np.uint64)).view(np.int64)[0]
-        return as_blocks(shard, {"tokens": {"word": np.concatenate(parts)}, "ids": {"id": batch["id"]}})
+    def tokenize_shards(batch: pa.RecordBatch) -> Columns:
+        names = mix(batch["row"].to_numpy().view(np.uint64)).view(np.int64)
+        shards = [
+            as_blocks(names[rows.start], {"tokens": {"word": words}, "ids": {"id": batch["id"][rows]}})
+            for rows, words in _runs_of_texts(_tokens_of(batch["text"]), max_tokens)
+        ]
+        return {name: [value for shard in shards for value in shard[name]] for name in shards[0]}
 
     # A shard is named after its first row. The names are stored before anything depends on them.
     rows = [(column(id_column) if id_column else F.lit(0)).alias("id"), F.monotonically_increasing_id().alias("row")]
     numbered = docs.select(*rows, text_of(text_column).alias("text"))
-    blocks = map_slices(numbered, tokenize_shard, BLOCK_SCHEMA, shard_bytes)
+    blocks = map_slices(numbered, tokenize_shards, BLOCK_SCHEMA, shard_bytes)
     table = ScratchTable(blocks, "tokens", STORE_OPTIONS, shards=F.expr("count_if(name = 'ids')"))
     tokens = Sharded(table.rows.where("name = 'tokens'"), table.metrics["shards"] or 1, gathered=True, storage=(table,))
     return tokens, replace(tokens, blocks=table.rows.where("name = 'ids'"), storage=())
 
 
+def _tokens_of(values: pa.Array) -> np.ndarray:
+    parts = []
+    for rows in slices(values):
+        texts = Texts.of(values[rows]).ascii_lower()
+        words = texts.words()
+        parts.append(np.insert(texts.hashes(words), words.offsets[1:], END))
+    return np.concatenate(parts)
+
+
+def _text_offsets(words: np.ndarray) -> np.ndarray:
+    """Where the tokens of each text start, and where those of the last end."""
+    return np.append(0, np.flatnonzero(words == END) + 1)
+
+
+def _runs_of_texts(words: np.ndarray, max_tokens: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """The rows and the tokens of runs of whole texts. None exceeds ``max_tokens`` by more than its last text."""
+    offsets = _text_offsets(words)
+    for rows in even_slices(np.diff(offsets), max_tokens):
+        yield rows, words[offsets[rows.start] : offsets[rows.stop]]
+
+
 def _fit_unigrams(tokens: Sharded) -> KatzModel:
     grams = _count_grams(tokens, 1)
     counts_of_counts, n_tokens = _tally(grams)
@@ -199,14 +234,19 @@ def _extend(model: KatzModel, tokens: Sharded) -> KatzModel:
     length, lower, n_shards = len(model.counts) + 1, model.estimator, tokens.count
     grams = _count_grams(tokens, length)
     losses = discount_losses(_tally(grams)[0])
+    grams_of = partial(_stored_grams, length)
+
+    def shares(tables: Tables) -> Iterator[tuple[np.ndarray, Columns]]:
+        answers = _answers(length - 1, grams_of, tables)
+        for *words, counts in tables["grams"].slices(*_word_columns(length), "count"):
+            covered = lower.probabilities(words[1:], answers)
+            yield _context_key(words), {"total": counts, "lost": losses.take(counts, mode="clip"), "covered": covered}
 
     def sum_by_context(_: int, tables: Tables) -> Columns:
-        words, counts = _stored_grams(length, tables), tables["grams"]["count"].to_numpy()
-        covered = lower.probabilities(words[1:], tables)
-        sums = _sum_by_key(_context_key(words), total=counts, lost=losses.take(counts, mode="clip"), covered=covered)
+        sums = _sum_by_key(_shard_keys(_context_key, length, grams_of, tables), shares(tables))
         return sums | {"to": shard_of(sums["key"], n_shards)}
 
-    answered = _ask(model, grams, partial(_stored_grams, length))
+    answered = _ask(model, grams, grams_of)
     contexts = answered.send("contexts", sum_by_context, n_shards).map("contexts", _backoff_weights).stored()
     counts = grams.map("counts", partial(_by_key, length)).stored()
     answered.discard()
@@ -223,18 +263,20 @@ def _count_grams(tokens: Sharded, length: int) -> Sharded:
     n_shards = tokens.count
 
     def count_locally(_: int, tables: Tables) -> Columns:
-        grams = _text_grams(length, tables)
-        counted = _sum_equal(grams, np.ones(len(grams[0]), dtype=np.int8))
-        return counted | {"to": shard_of(_key([counted[f"word {at}"] for at in range(length)]), n_shards)}
+        keys = _shard_keys(_key, length, partial(_text_grams, length), tables)
+        counted = _sum_equal(length, keys, ([*grams, 1] for grams in _text_grams(length, tables)))
+        return counted | {"to": shard_of(keys, n_shards)}
 
     def count_globally(tables: Tables) -> Columns:
-        return _sum_equal(_stored_grams(length, tables), tables["grams"]["count"].to_numpy())
+        keys = _shard_keys(_key, length, partial(_stored_grams, length), tables)
+        return _sum_equal(length, keys, tables["grams"].slices(*_word_columns(length), "count"))
 
     return tokens.send("grams", count_locally, n_shards).map("grams", count_globally).stored()
 
 
 def _by_key(length: int, tables: Tables) -> Columns:
-    return {"key": _key(_stored_grams(length, tables)), "count": tables["grams"]["count"]}
+    keys = np.concatenate([_key(grams) for grams in _stored_grams(length, tables)])
+    return {"key": keys, "count": tables["grams"]["count"]}
 
 
 def _tally(grams: Sharded) -> tuple[list[int], int]:
@@ -242,7 +284,7 @@ def _tally(grams: Sharded) -> tuple[list[int], int]:
     greater = MAX_DISCOUNTED_COUNT + 2
 
     def tally_shard(_: int, tables: Tables) -> Columns:
-        values, n_grams = np.unique(tables["grams"]["count"].to_numpy(), return_counts=True)
+        values, n_grams = np.unique(tables["grams"]["count"], return_counts=True)
         return {"size": np.minimum(values, greater), "grams": n_grams, "tokens": values * n_grams}
 
     tallies = grams.rows(tally_shard, "size int, grams bigint, tokens bigint")
@@ -253,39 +295,57 @@ def _tally(grams: Sharded) -> tuple[list[int], int]:
 
 def _backoff_weights(tables: Tables) -> Columns:
     """Spread the mass that a context's seen words have ``lost`` over what they have not ``covered`` one level down."""
-    parts = {name: tables["contexts"][name].to_numpy() for name in tables["contexts"].column_names}
-    sums = _sum_by_key(parts.pop("key"), **parts)
+    contexts, names = tables["contexts"], ("total", "lost", "covered")
+    parts = ((keys, dict(zip(names, values))) for keys, *values in contexts.slices("key", *names))
+    sums = _sum_by_key(distinct_keys(keys for [keys] in contexts.slices("key")), parts)
     # A context whose counts are all too great to be discounted is taken to have been seen once more.
     extra = sums["lost"] == 0
     total = sums["total"] + extra
     return {"key": sums["key"], "total": total, "backoff": (sums["lost"] + extra) / total / (1 - sums["covered"])}
 
 
-def _ask(model: KatzModel, askers: Sharded, grams_of: Callable[[Tables], Grams]) -> Sharded:
+def _ask(model: KatzModel, askers: Sharded, grams_of: GramReader) -> Sharded:
     """The askers, together with all that the model's tables hold about the ends of their n-grams."""
-
-    def keys(key_of: Callable[[Grams], np.ndarray], length: int, tables: Tables) -> np.ndarray:
-        return key_of(grams_of(tables)[-length:])
-
     answered = askers
     for length, table in sorted(model.counts.items(), reverse=True):
-        answered += look_up(table, {"count": 0}, askers, partial(keys, _key, length), f"counts {length}")
+        keys_of = partial(_shard_keys, _key, length, grams_of)
+        answered += look_up(table, {"count": 0}, askers, keys_of, f"counts {length}")
     for length, table in model.contexts.items():
-        answered += look_up(table, UNSEEN_CONTEXT, askers, partial(keys, _context_key, length), f"contexts {length}")
+        keys_of = partial(_shard_keys, _context_key, length, grams_of)
+        answered += look_up(table, UNSEEN_CONTEXT, askers, keys_of, f"contexts {length}")
     return answered
 
 
-def _text_grams(length: int, tables: Tables) -> Grams:
-    """The n-gram that ends at each token."""
-    grams = [tables["tokens"]["word"].to_numpy()]
-    starts_text = np.roll(grams[0], 1) == END
-    while len(grams) < length:
-        grams.insert(0, np.where(starts_text, BEGIN, np.roll(grams[0], 1)))
-    return grams
+def _answers(order: int, grams_of: GramReader, tables: Tables) -> dict[str, Answers]:
+    """What ``_ask`` has brought to one shard from each table of a model of that order."""
+    answers = {}
+    for length in range(1, order + 1):
+        for name, key_of in ((f"contexts {length}", _context_key), (f"counts {length}", _key)):
+            if name in tables:
+                answers[name] = Answers(_shard_keys(key_of, length, grams_of, tables), tables[name])
+    return answers
+
+
+def _shard_keys(key_of: Callable[[Grams], np.ndarray], length: int, grams_of: GramReader, tables: Tables) -> np.ndarray:
+    """The distinct keys of the last ``length`` words of a shard's n-grams, in rising order."""
+    return distinct_keys(key_of(grams[-length:]) for grams in grams_of(tables))
+
 
+def _text_grams(length: int, tables: Tables) -> Iterator[Grams]:
+    """The n-gram that ends at each token, in slices of whole texts."""
+    for _, words in _runs_of_texts(tables["tokens"]["word"], SLICE_ROWS):
+        grams, starts_text = [words], np.roll(words, 1) == END
+        while len(grams) < length:
+            grams.insert(0, np.where(starts_text, BEGIN, np.roll(grams[0], 1)))
+        yield grams
 
-def _stored_grams(length: int, tables: Tables) -> Grams:
-    return [tables["grams"][f"word {at}"].to_numpy() for at in range(length)]
+
+def _stored_grams(length: int, tables: Tables) -> Iterator[Grams]:
+    return tables["grams"].slices(*_word_columns(length))
+
+
+def _word_columns(length: int) -> list[str]:
+    return [f"word {at}" for at in range(length)]
 
 
 def _key(grams: Grams) -> np.ndarray:
@@ -296,16 +356,23 @@ def _context_key(grams: Grams) -> np.ndarray:
     return _key(grams[:-1])
 
 
-def _sum_equal(grams: Grams, counts: np.ndarray) -> Columns:
-    """The distinct n-grams in the order of their keys, with their summed counts."""
-    keys = _key(grams)
-    order = np.argsort(keys)
-    starts = run_offsets(keys[order])[:-1]
-    words = {f"word {at}": word[order[starts]] for at, word in enumerate(grams)}
-    return words | {"count": np.add.reduceat(counts[order], starts, dtype=np.int64)}
-
-
-def _sum_by_key(keys: np.ndarray, **values: np.ndarray) -> Columns:
-    order = np.argsort(keys)
-    starts = run_offsets(keys[order])[:-1]
-    return {"key": keys[order[starts]], **{name: np.add.reduceat(part[order], starts) for name, part in values.items()}}
+def _sum_equal(length: int, keys: np.ndarray, parts: Iterable[list]) -> Columns:
+    """The n-gram of each of the distinct ``keys`` and its summed count. A part holds words, and last their counts."""
+    words, sums = [np.empty_like(keys) for _ in range(length)], np.zeros(len(keys), dtype=np.int64)
+    for *grams, counts in parts:
+        places = places_among(keys, _key(grams))
+        np.add.at(sums, places, counts)
+        for word, part in zip(words, grams):
+            word[places] = part
+    return dict(zip(_word_columns(length), words)) | {"count": sums}
+
+
+def _sum_by_key(keys: np.ndarray, parts: Iterable[tuple[np.ndarray, Columns]]) -> Columns:
+    """The sums of the parts' columns for each of the distinct ``keys``. A part comes with the key of each row."""
+    sums = {}
+    for own_keys, columns in parts:
+        sums = sums or {name: np.zeros(len(keys), values.dtype) for name, values in columns.items()}
+        places = places_among(keys, own_keys)
+        for name, values in columns.items():
+            np.add.at(sums[name], places, values)
+    return {"key": keys, **sums}

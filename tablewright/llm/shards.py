@@ -2,6 +2,9 @@
 
 A corpus has about as many distinct n-grams as words. As Spark rows they would take several times the
 corpus in every shuffle, while a sorted block needs a few bytes for each.
+
+Unpacked, a shard is many times larger than its blocks. Tasks therefore unpack only the columns that they
+are working on, and go through the rows in slices.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -11,13 +14,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tablewright.llm.batches import Columns, arrow_schema, as_batch
+from tablewright.llm.memory import lean_worker
 from tablewright.llm.scratch import ScratchTable
-from tablewright.llm.words import combine, distinct, run_offsets
+from tablewright.llm.words import combine, run_offsets
 
 BLOCK_SCHEMA = "shard bigint, name string, block binary"
 # A shard sends to at most this many others. Beyond that rows travel in several hops, so blocks stay large.
@@ -25,9 +28,41 @@ MAX_FAN_OUT = 256
 # Columns that are in rising order or nearly so, and are stored as differences. The others use a dictionary.
 RISING_COLUMNS = {"key", "place"}
 STORE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false"}
+# Temporary arrays have about this many rows, however large a shard is.
+SLICE_ROWS = 2**16
+
+
+class Packed:
+    """The rows that one shard holds of a table. They stay compressed, and each read unpacks them anew."""
+
+    def __init__(self, blocks: Iterable[pa.Buffer]):
+        self._files = [pq.ParquetFile(block) for block in blocks]
+        self.schema: pa.Schema = self._files[0].schema_arrow
+
+    def __len__(self) -> int:
+        return sum(file.metadata.num_rows for file in self._files)
+
+    def __getitem__(self, column: str) -> np.ndarray:
+        """A whole column of numbers."""
+        values, filled = np.empty(len(self), self.schema.field(column).type.to_pandas_dtype()), 0
+        for [part] in self.slices(column):
+            values[filled : filled + len(part)] = part
+            filled += len(part)
+        return values
 
-# The rows that one shard holds of each named table. A table without rows there is absent.
-Tables = dict[str, pa.Table]
+    def slices(self, *columns: str) -> Iterator[list[np.ndarray]]:
+        """Columns of numbers, a slice of the rows at a time."""
+        for batch in self.batches(*columns):
+            yield [batch[column].to_numpy() for column in columns]
+
+    def batches(self, *columns: str) -> Iterator[pa.RecordBatch]:
+        """Columns of any type, a slice of the rows at a time."""
+        for file in self._files:
+            yield from file.iter_batches(SLICE_ROWS, columns=columns, use_threads=False)
+
+
+# What one shard holds of each named table. A table without rows there is absent.
+Tables = dict[str, Packed]
 
 
 @dataclass(frozen=True)
@@ -50,9 +85,11 @@ class Sharded:
         fields = arrow_schema(schema)
 
         def run(blocks: pa.Table | pa.RecordBatch) -> list[pa.RecordBatch]:
-            names = pc.unique(blocks["name"]).to_pylist()
-            tables = {name: _unpack(blocks["block"].filter(pc.equal(blocks["name"], name))) for name in names}
-            made = work(blocks["shard"][0].as_py(), tables)
+            named = {}
+            for name, block in zip(blocks["name"].to_pylist(), blocks["block"]):
+                named.setdefault(name, []).append(block.as_buffer())
+            with lean_worker():
+                made = work(blocks["shard"][0].as_py(), {name: Packed(own) for name, own in named.items()})
             return [as_batch(made, fields)] if made else []
 
         def run_group(blocks: pa.Table) -> pa.Table:
@@ -95,10 +132,25 @@ def shard_of(keys: np.ndarray, count: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(count) >> 32).view(np.int64)
 
 
+def distinct_keys(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """The different keys of all the parts, in rising order."""
+    keys = np.concatenate(list(parts))
+    keys.sort()
+    return keys[np.append(True, keys[1:] != keys[:-1])]
+
+
+def places_among(rising: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands in a rising array. Searching in order keeps to the processor's cache."""
+    order = np.argsort(keys)
+    places = np.empty_like(order)
+    places[order] = np.searchsorted(rising, keys[order])
+    return places
+
+
 def look_up(
     table: Sharded, defaults: Mapping[str, float], askers: Sharded, keys_of: Callable[[Tables], np.ndarray], name: str
 ) -> Sharded:
-    """Join by asking: for each shard of ``askers``, the values of its distinct keys in rising order of the keys.
+    """Join by asking: for each shard of ``askers``, the values of the ``distinct_keys`` that ``keys_of`` gives.
 
     ``table`` is sharded by ``shard_of`` its sorted column ``key``, and absent keys get the ``defaults``.
     A shard asks for a key once, however often it holds it, so frequent keys cause no skew.
@@ -106,34 +158,34 @@ def look_up(
     n_shards = table.count
 
     def ask(shard: int, tables: Tables) -> Columns:
-        keys = distinct(keys_of(tables))
+        keys = keys_of(tables)
         places = np.arange(len(keys), dtype=np.int32)
         return {"key": keys, "place": places, "asker": np.full(len(keys), shard), "to": shard_of(keys, n_shards)}
 
     def answer(_: int, tables: Tables) -> Columns | None:
         if (questions := tables.pop("questions", None)) is None:
             return None
-        asked = questions["key"].to_numpy()
-        values = {column: np.full(len(asked), default) for column, default in defaults.items()}
-        for entries in tables.values():
-            keys = entries["key"].to_numpy()
-            places = np.searchsorted(keys, asked)
-            found = keys.take(places, mode="clip") == asked
-            for column in defaults:
-                values[column][found] = entries[column].to_numpy()[places[found]]
-        return values | {"place": questions["place"], "to": questions["asker"].to_numpy()}
+        values = _values_of(questions["key"], tables.values(), defaults)
+        return values | {"place": questions["place"], "to": questions["asker"]}
 
     return (askers.send("questions", ask, n_shards) + table).send(name, answer, askers.count).stored()
 
 
-def answers_for(keys: np.ndarray, answers: pa.Table, *columns: str) -> list[np.ndarray]:
-    """The values of each of the keys that a shard gave to ``look_up``."""
-    row_of_place = np.empty(len(answers), dtype=np.int32)
-    row_of_place[answers["place"].to_numpy()] = np.arange(len(answers))
-    order = np.argsort(keys)
-    rows = np.empty(len(keys), dtype=np.int32)
-    rows[order] = np.repeat(row_of_place, np.diff(run_offsets(keys[order])))
-    return [answers[column].to_numpy()[rows] for column in columns]
+class Answers:
+    """What ``look_up`` has ``found`` for the keys that one shard ``asked`` for."""
+
+    def __init__(self, asked: np.ndarray, found: Packed):
+        self._asked, self._values = asked, {}
+        for field in found.schema:
+            if field.name != "place":
+                values = self._values[field.name] = np.empty(len(asked), field.type.to_pandas_dtype())
+                for places, part in found.slices("place", field.name):
+                    values[places] = part
+
+    def of(self, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
+        """The values of some of those keys, which may repeat and be in any order."""
+        places = places_among(self._asked, keys)
+        return [self._values[column][places] for column in columns]
 
 
 def as_blocks(shard: int, tables: Mapping[str, Columns]) -> Columns:
@@ -142,6 +194,19 @@ def as_blocks(shard: int, tables: Mapping[str, Columns]) -> Columns:
     return {"shard": [shard] * len(tables), "name": list(tables), "block": blocks}
 
 
+def _values_of(asked: np.ndarray, tables: Iterable[Packed], defaults: Mapping[str, float]) -> Columns:
+    values = {column: np.full(len(asked), default) for column, default in defaults.items()}
+    for table in tables:
+        keys, entries = table["key"], {column: table[column] for column in defaults}
+        for start in range(0, len(asked), SLICE_ROWS):
+            part = asked[start : start + SLICE_ROWS]
+            places = np.searchsorted(keys, part)
+            found = np.flatnonzero(keys.take(places, mode="clip") == part)
+            for column in defaults:
+                values[column][start + found] = entries[column][places[found]]
+    return values
+
+
 def _address(name: str, work: Callable, shard: int, tables: Tables) -> Columns | None:
     made = work(shard, tables)
     return made and _split(name, made.pop("to"), made)
@@ -158,7 +223,7 @@ def _address_to_relays(
 
 
 def _forward(name: str, _: int, tables: Tables) -> Columns:
-    return {column: tables[name][column].to_numpy() for column in tables[name].column_names}
+    return {column: tables[name][column] for column in tables[name].schema.names}
 
 
 def _split(name: str, shards: np.ndarray, columns: Columns) -> Columns:
@@ -186,7 +251,3 @@ def _pack(table: pa.Table) -> bytes:
         store_schema=False,
     )
     return sink.getvalue().to_pybytes()
-
-
-def _unpack(blocks: pa.Array) -> pa.Table:
-    return pa.concat_tables(pq.ParquetFile(block.as_buffer()).read(use_threads=False) for block in blocks)
