@@ -12,6 +12,7 @@ the hash of the whole n-gram, so a frequent context is spread like any other. No
 only the counts of small counts are collected.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -22,20 +23,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import column
-from tablewright.llm.batches import Columns, even_slices, map_slices, slices, text_of
+from tablewright.llm.batches import SLICE_BYTES, Columns, arrow_schema, as_batch, slices, text_of
+from tablewright.llm.memory import lean_worker
 from tablewright.llm.scratch import ScratchTable, small_batches
 from tablewright.llm.shards import (
     BLOCK_SCHEMA,
-    SLICE_ROWS,
     STORE_OPTIONS,
     Answers,
+    Places,
     Sharded,
     Tables,
-    as_blocks,
     distinct_keys,
     look_up,
-    places_among,
     shard_of,
+    whole_shard,
 )
 from tablewright.llm.words import Texts, combine, mix
 
@@ -50,6 +51,8 @@ UNSEEN_CONTEXT = {"total": 1, "backoff": 1.0}
 SHARD_BYTES = 20 * 2**20
 # A task's memory follows its tokens, so text with fewer bytes for each token is cut into more shards.
 MIN_TOKEN_BYTES = 6
+# A shard is filled with slices of text, each of which is at most about this share of it.
+SLICE_SHARE = 1 / 16
 SCORE_SCHEMA = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 # N-grams as one array of word hashes for each position, the predicted word last.
@@ -124,11 +127,14 @@ class KatzModel:
                 "score": per_text(np.log10(estimator.probabilities(grams, answers))),
             }
 
-        def score_shard(_: int, tables: Tables) -> Columns:
+        def score_shard(_: int, tables: Tables) -> Iterator[Columns]:
             answers = _answers(order, grams_of, tables)
-            parts = [score_texts(grams, answers) for grams in grams_of(tables)]
-            columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-            return columns | {"id": pa.concat_arrays([batch["id"] for batch in tables["ids"].batches("id")])}
+            unscored = pa.concat_arrays([batch["id"] for batch in tables["ids"].batches("id")])
+            for grams in grams_of(tables):
+                columns = score_texts(grams, answers)
+                n_texts = len(columns["score"])
+                yield columns | {"id": unscored[:n_texts]}
+                unscored = unscored[n_texts:]
 
         schema = f"id {docs.schema[id_column].dataType.simpleString()}, {SCORE_SCHEMA}"
         with small_batches(docs.sparkSession):
@@ -177,32 +183,50 @@ def discount_losses(counts_of_counts: Sequence[int]) -> np.ndarray:
 
 def _tokenize(docs: DataFrame, id_column: str | None, text_column: str, shard_bytes: int) -> tuple[Sharded, Sharded]:
     """The stored ``tokens`` of runs of texts, and the ``ids`` of those texts, in the same shards."""
-    max_tokens = -(-shard_bytes // MIN_TOKEN_BYTES)
+    fields = arrow_schema(BLOCK_SCHEMA)
 
-    def tokenize_shards(batch: pa.RecordBatch) -> Columns:
-        names = mix(batch["row"].to_numpy().view(np.uint64)).view(np.int64)
-        shards = [
-            as_blocks(names[rows.start], {"tokens": {"word": words}, "ids": {"id": batch["id"][rows]}})
-            for rows, words in _runs_of_texts(_tokens_of(batch["text"]), max_tokens)
-        ]
-        return {name: [value for shard in shards for value in shard[name]] for name in shards[0]}
+    def tokenize_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with lean_worker():
+            yield from (as_batch(blocks, fields) for blocks in _fill_shards(batches, shard_bytes))
 
     # A shard is named after its first row. The names are stored before anything depends on them.
     rows = [(column(id_column) if id_column else F.lit(0)).alias("id"), F.monotonically_increasing_id().alias("row")]
     numbered = docs.select(*rows, text_of(text_column).alias("text"))
-    blocks = map_slices(numbered, tokenize_shards, BLOCK_SCHEMA, shard_bytes)
-    table = ScratchTable(blocks, "tokens", STORE_OPTIONS, shards=F.expr("count_if(name = 'ids')"))
+    blocks = numbered.mapInArrow(tokenize_shards, BLOCK_SCHEMA)
+    with small_batches(docs.sparkSession):
+        table = ScratchTable(blocks, "tokens", STORE_OPTIONS, shards=F.expr("count_if(name = 'ids')"))
     tokens = Sharded(table.rows.where("name = 'tokens'"), table.metrics["shards"] or 1, gathered=True, storage=(table,))
     return tokens, replace(tokens, blocks=table.rows.where("name = 'ids'"), storage=())
 
 
+def _fill_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[Columns]:
+    """The blocks of one shard after another. Texts pass through, and only their tokens and ids are held."""
+    slice_bytes = min(SLICE_BYTES, math.ceil(shard_bytes * SLICE_SHARE))
+    first_row, words, ids, n_bytes, n_tokens = None, [], [], 0, 0
+
+    def blocks() -> Columns:
+        name = mix(np.array([first_row], dtype=np.uint64)).view(np.int64).item()
+        return whole_shard(name, {"tokens": {"word": pa.chunked_array(words)}, "ids": {"id": pa.chunked_array(ids)}})
+
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], slice_bytes)):
+        tokens = _tokens_of(part["text"])
+        if words and max(n_bytes + part.nbytes, (n_tokens + len(tokens)) * MIN_TOKEN_BYTES) > shard_bytes:
+            yield blocks()
+            words, ids, n_bytes, n_tokens = [], [], 0, 0
+        if not words:
+            first_row = part["row"][0].as_py()
+        words.append(tokens)
+        # A view of the ids would keep their whole batch alive, texts and all.
+        ids.append(pa.concat_arrays([part["id"]]))
+        n_bytes, n_tokens = n_bytes + part.nbytes, n_tokens + len(tokens)
+    if words:
+        yield blocks()
+
+
 def _tokens_of(values: pa.Array) -> np.ndarray:
-    parts = []
-    for rows in slices(values):
-        texts = Texts.of(values[rows]).ascii_lower()
-        words = texts.words()
-        parts.append(np.insert(texts.hashes(words), words.offsets[1:], END))
-    return np.concatenate(parts)
+    texts = Texts.of(values).ascii_lower()
+    words = texts.words()
+    return np.insert(texts.hashes(words), words.offsets[1:], END)
 
 
 def _text_offsets(words: np.ndarray) -> np.ndarray:
@@ -210,11 +234,14 @@ def _text_offsets(words: np.ndarray) -> np.ndarray:
     return np.append(0, np.flatnonzero(words == END) + 1)
 
 
-def _runs_of_texts(words: np.ndarray, max_tokens: int) -> Iterator[tuple[slice, np.ndarray]]:
-    """The rows and the tokens of runs of whole texts. None exceeds ``max_tokens`` by more than its last text."""
-    offsets = _text_offsets(words)
-    for rows in even_slices(np.diff(offsets), max_tokens):
-        yield rows, words[offsets[rows.start] : offsets[rows.stop]]
+def _runs_of_texts(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The tokens of consecutive parts, in runs of whole texts. A text goes with the part in which it ends."""
+    begun = []
+    for words in parts:
+        if end := _text_offsets(words)[-1]:
+            yield np.concatenate([*begun, words[:end]])
+            begun = []
+        begun.append(words[end:])
 
 
 def _fit_unigrams(tokens: Sharded) -> KatzModel:
@@ -283,9 +310,9 @@ def _tally(grams: Sharded) -> tuple[list[int], int]:
     """How many n-grams have each small count, and last any greater count; and the sum of all counts."""
     greater = MAX_DISCOUNTED_COUNT + 2
 
-    def tally_shard(_: int, tables: Tables) -> Columns:
+    def tally_shard(_: int, tables: Tables) -> Iterator[Columns]:
         values, n_grams = np.unique(tables["grams"]["count"], return_counts=True)
-        return {"size": np.minimum(values, greater), "grams": n_grams, "tokens": values * n_grams}
+        yield {"size": np.minimum(values, greater), "grams": n_grams, "tokens": values * n_grams}
 
     tallies = grams.rows(tally_shard, "size int, grams bigint, tokens bigint")
     sums = tallies.groupBy("size").sum("grams", "tokens").collect()
@@ -297,7 +324,7 @@ def _backoff_weights(tables: Tables) -> Columns:
     """Spread the mass that a context's seen words have ``lost`` over what they have not ``covered`` one level down."""
     contexts, names = tables["contexts"], ("total", "lost", "covered")
     parts = ((keys, dict(zip(names, values))) for keys, *values in contexts.slices("key", *names))
-    sums = _sum_by_key(distinct_keys(keys for [keys] in contexts.slices("key")), parts)
+    sums = _sum_by_key(distinct_keys((keys for [keys] in contexts.slices("key")), len(contexts)), parts)
     # A context whose counts are all too great to be discounted is taken to have been seen once more.
     extra = sums["lost"] == 0
     total = sums["total"] + extra
@@ -317,23 +344,25 @@ def _ask(model: KatzModel, askers: Sharded, grams_of: GramReader) -> Sharded:
 
 
 def _answers(order: int, grams_of: GramReader, tables: Tables) -> dict[str, Answers]:
-    """What ``_ask`` has brought to one shard from each table of a model of that order."""
+    """What ``_ask`` has brought to one shard from each table of a model of that order, taken out of ``tables``."""
     answers = {}
     for length in range(1, order + 1):
         for name, key_of in ((f"contexts {length}", _context_key), (f"counts {length}", _key)):
             if name in tables:
-                answers[name] = Answers(_shard_keys(key_of, length, grams_of, tables), tables[name])
+                answers[name] = Answers(_shard_keys(key_of, length, grams_of, tables), tables.pop(name))
     return answers
 
 
 def _shard_keys(key_of: Callable[[Grams], np.ndarray], length: int, grams_of: GramReader, tables: Tables) -> np.ndarray:
     """The distinct keys of the last ``length`` words of a shard's n-grams, in rising order."""
-    return distinct_keys(key_of(grams[-length:]) for grams in grams_of(tables))
+    # The n-grams are the rows of one of the tables.
+    max_rows = max(map(len, tables.values()))
+    return distinct_keys((key_of(grams[-length:]) for grams in grams_of(tables)), max_rows)
 
 
 def _text_grams(length: int, tables: Tables) -> Iterator[Grams]:
     """The n-gram that ends at each token, in slices of whole texts."""
-    for _, words in _runs_of_texts(tables["tokens"]["word"], SLICE_ROWS):
+    for words in _runs_of_texts(part for [part] in tables["tokens"].slices("word")):
         grams, starts_text = [words], np.roll(words, 1) == END
         while len(grams) < length:
             grams.insert(0, np.where(starts_text, BEGIN, np.roll(grams[0], 1)))
@@ -359,8 +388,9 @@ def _context_key(grams: Grams) -> np.ndarray:
 def _sum_equal(length: int, keys: np.ndarray, parts: Iterable[list]) -> Columns:
     """The n-gram of each of the distinct ``keys`` and its summed count. A part holds words, and last their counts."""
     words, sums = [np.empty_like(keys) for _ in range(length)], np.zeros(len(keys), dtype=np.int64)
+    among_keys = Places(keys)
     for *grams, counts in parts:
-        places = places_among(keys, _key(grams))
+        places = among_keys.of(_key(grams))
         np.add.at(sums, places, counts)
         for word, part in zip(words, grams):
             word[places] = part
@@ -369,10 +399,10 @@ def _sum_equal(length: int, keys: np.ndarray, parts: Iterable[list]) -> Columns:
 
 def _sum_by_key(keys: np.ndarray, parts: Iterable[tuple[np.ndarray, Columns]]) -> Columns:
     """The sums of the parts' columns for each of the distinct ``keys``. A part comes with the key of each row."""
-    sums = {}
+    sums, among_keys = {}, Places(keys)
     for own_keys, columns in parts:
         sums = sums or {name: np.zeros(len(keys), values.dtype) for name, values in columns.items()}
-        places = places_among(keys, own_keys)
+        places = among_keys.of(own_keys)
         for name, values in columns.items():
             np.add.at(sums[name], places, values)
     return {"key": keys, **sums}

@@ -4,7 +4,7 @@ A corpus has about as many distinct n-grams as words. As Spark rows they would t
 corpus in every shuffle, while a sorted block needs a few bytes for each.
 
 Unpacked, a shard is many times larger than its blocks. Tasks therefore unpack only the columns that they
-are working on, and go through the rows in slices.
+are working on, go through the rows in slices, and hand each block to Spark as soon as it is packed.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tablewright.llm.batches import Columns, arrow_schema, as_batch
 from tablewright.llm.memory import lean_worker
 from tablewright.llm.scratch import ScratchTable
-from tablewright.llm.words import combine, run_offsets
+from tablewright.llm.words import combine, distinct, run_offsets
 
 BLOCK_SCHEMA = "shard bigint, name string, block binary"
 # A shard sends to at most this many others. Beyond that rows travel in several hops, so blocks stay large.
@@ -30,6 +30,8 @@ RISING_COLUMNS = {"key", "place"}
 STORE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false"}
 # Temporary arrays have about this many rows, however large a shard is.
 SLICE_ROWS = 2**16
+# A key that lies further than this from the start of its range is found by binary search.
+MAX_STEPS = 6
 
 
 class Packed:
@@ -44,10 +46,8 @@ class Packed:
 
     def __getitem__(self, column: str) -> np.ndarray:
         """A whole column of numbers."""
-        values, filled = np.empty(len(self), self.schema.field(column).type.to_pandas_dtype()), 0
-        for [part] in self.slices(column):
-            values[filled : filled + len(part)] = part
-            filled += len(part)
+        values = np.empty(len(self), self.schema.field(column).type.to_pandas_dtype())
+        _fill(values, (part for [part] in self.slices(column)))
         return values
 
     def slices(self, *columns: str) -> Iterator[list[np.ndarray]]:
@@ -80,23 +80,18 @@ class Sharded:
     def __add__(self, other: "Sharded") -> "Sharded":
         return Sharded(self.blocks.union(other.blocks), self.count, storage=self.storage + other.storage)
 
-    def rows(self, work: Callable[[int, Tables], Columns | None], schema: str) -> DataFrame:
-        """The ordinary rows that ``work`` makes of each shard."""
+    def rows(self, work: Callable[[int, Tables], Iterable[Columns]], schema: str) -> DataFrame:
+        """The ordinary rows that ``work`` makes of each shard, in parts that leave the worker one by one."""
         fields = arrow_schema(schema)
 
-        def run(blocks: pa.Table | pa.RecordBatch) -> list[pa.RecordBatch]:
-            named = {}
-            for name, block in zip(blocks["name"].to_pylist(), blocks["block"]):
-                named.setdefault(name, []).append(block.as_buffer())
+        def run_group(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with lean_worker():
-                made = work(blocks["shard"][0].as_py(), {name: Packed(own) for name, own in named.items()})
-            return [as_batch(made, fields)] if made else []
-
-        def run_group(blocks: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(run(blocks), fields)
+                yield from (as_batch(made, fields) for made in work(*_as_tables(blocks)))
 
         def run_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (made for batch in batches for row in range(len(batch)) for made in run(batch.slice(row, 1)))
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from run_group(iter([batch.slice(row, 1)]))
 
         if self.gathered:
             return self.blocks.mapInArrow(run_each, schema)
@@ -104,8 +99,13 @@ class Sharded:
 
     def map(self, name: str, work: Callable[[Tables], Columns]) -> "Sharded":
         """A table with the same shards, each made by ``work``."""
-        made = self.rows(lambda shard, tables: as_blocks(shard, {name: work(tables)}), BLOCK_SCHEMA)
-        return Sharded(made, self.count, gathered=True)
+
+        def remake(shard: int, tables: Tables) -> list[Columns]:
+            made = work(tables)
+            tables.clear()
+            return [whole_shard(shard, {name: made})]
+
+        return Sharded(self.rows(remake, BLOCK_SCHEMA), self.count, gathered=True)
 
     def send(self, name: str, work: Callable[[int, Tables], Columns | None], count: int) -> "Sharded":
         """A table of ``count`` shards. ``work`` makes its rows, with the shard of each in the column ``to``."""
@@ -129,22 +129,53 @@ class Sharded:
 
 def shard_of(keys: np.ndarray, count: int) -> np.ndarray:
     """The shard of each 64-bit hash. Shards are ranges, so sorted keys stay sorted and close together."""
-    return ((keys >> 32) * np.uint64(count) >> 32).view(np.int64)
+    shards = np.empty(len(keys), dtype=np.int32)
+    for rows in _row_slices(len(keys)):
+        shards[rows] = (keys[rows] >> 32) * np.uint64(count) >> 32
+    return shards
 
 
-def distinct_keys(parts: Iterable[np.ndarray]) -> np.ndarray:
-    """The different keys of all the parts, in rising order."""
-    keys = np.concatenate(list(parts))
-    keys.sort()
-    return keys[np.append(True, keys[1:] != keys[:-1])]
+def distinct_keys(parts: Iterable[np.ndarray], max_rows: int) -> np.ndarray:
+    """The different keys of parts that have at most ``max_rows`` in all, in rising order.
 
+    They are gathered, sorted and thinned out within a single array.
+    """
+    keys = np.empty(max_rows, dtype=np.uint64)
+    filled = _fill(keys, map(distinct, parts))
+    keys[:filled].sort()
+    is_first = np.append(True, keys[1:filled] != keys[:filled][:-1])
+    filled = _fill(keys, (keys[rows][is_first[rows]] for rows in _row_slices(filled)))
+    keys.resize(filled, refcheck=False)
+    return keys
 
-def places_among(rising: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key stands in a rising array. Searching in order keeps to the processor's cache."""
-    order = np.argsort(keys)
-    places = np.empty_like(order)
-    places[order] = np.searchsorted(rising, keys[order])
-    return places
+
+class Places:
+    """Tells where keys stand in a rising array of distinct hashes, which holds them all.
+
+    Hashes are spread evenly, so a key lies within a few steps of the first one with the same leading bits.
+    """
+
+    def __init__(self, rising: np.ndarray):
+        self._rising = rising
+        self._shift = max(int(rising[-1] - rising[0]).bit_length() - len(rising).bit_length(), 0)
+        self._starts = np.zeros(self._ranges(rising[-1:]).item() + 1, dtype=np.int32)
+        for rows in reversed(list(_row_slices(len(rising)))):
+            ranges = self._ranges(rising[rows])
+            firsts = run_offsets(ranges)[:-1]
+            self._starts[ranges[firsts]] = rows.start + firsts
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key. Keys may repeat and be in any order."""
+        places = self._starts.take(self._ranges(keys)).astype(np.intp)
+        further = np.flatnonzero(self._rising.take(places) != keys)
+        for _ in range(MAX_STEPS):
+            places[further] += 1
+            further = further.compress(self._rising.take(places[further]) != keys[further])
+        places[further] = np.searchsorted(self._rising, keys[further])
+        return places
+
+    def _ranges(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys - self._rising[0]) >> self._shift).view(np.int64)
 
 
 def look_up(
@@ -159,13 +190,13 @@ def look_up(
 
     def ask(shard: int, tables: Tables) -> Columns:
         keys = keys_of(tables)
-        places = np.arange(len(keys), dtype=np.int32)
-        return {"key": keys, "place": places, "asker": np.full(len(keys), shard), "to": shard_of(keys, n_shards)}
+        places, asker = np.arange(len(keys), dtype=np.int32), np.broadcast_to(np.int64(shard), len(keys))
+        return {"key": keys, "place": places, "asker": asker, "to": shard_of(keys, n_shards)}
 
     def answer(_: int, tables: Tables) -> Columns | None:
         if (questions := tables.pop("questions", None)) is None:
             return None
-        values = _values_of(questions["key"], tables.values(), defaults)
+        values = _values_of(questions, tables.values(), defaults)
         return values | {"place": questions["place"], "to": questions["asker"]}
 
     return (askers.send("questions", ask, n_shards) + table).send(name, answer, askers.count).stored()
@@ -175,7 +206,7 @@ class Answers:
     """What ``look_up`` has ``found`` for the keys that one shard ``asked`` for."""
 
     def __init__(self, asked: np.ndarray, found: Packed):
-        self._asked, self._values = asked, {}
+        self._places, self._values = Places(asked), {}
         for field in found.schema:
             if field.name != "place":
                 values = self._values[field.name] = np.empty(len(asked), field.type.to_pandas_dtype())
@@ -184,61 +215,92 @@ class Answers:
 
     def of(self, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
         """The values of some of those keys, which may repeat and be in any order."""
-        places = places_among(self._asked, keys)
+        places = self._places.of(keys)
         return [self._values[column][places] for column in columns]
 
 
-def as_blocks(shard: int, tables: Mapping[str, Columns]) -> Columns:
+def whole_shard(shard: int, tables: Mapping[str, Columns]) -> Columns:
+    """One block for all that a shard holds of each named table.
+
+    NumPy and Arrow cannot use the memory that the other has freed, so it is returned on either side of the packing.
+    """
+    with lean_worker():
+        return _as_blocks(shard, tables)
+
+
+def _as_blocks(shard: int, tables: Mapping[str, Columns]) -> Columns:
     """The rows of ``BLOCK_SCHEMA`` that hold one shard of each named table."""
     blocks = [_pack(pa.table(columns)) for columns in tables.values()]
     return {"shard": [shard] * len(tables), "name": list(tables), "block": blocks}
 
 
-def _values_of(asked: np.ndarray, tables: Iterable[Packed], defaults: Mapping[str, float]) -> Columns:
-    values = {column: np.full(len(asked), default) for column, default in defaults.items()}
+def _as_tables(batches: Iterable[pa.RecordBatch]) -> tuple[int, Tables]:
+    """The shard that these rows of ``BLOCK_SCHEMA`` belong to, and its tables."""
+    named = {}
+    for batch in batches:
+        shard = batch["shard"][0].as_py()
+        for name, block in zip(batch["name"].to_pylist(), batch["block"]):
+            named.setdefault(name, []).append(block.as_buffer())
+    return shard, {name: Packed(blocks) for name, blocks in named.items()}
+
+
+def _row_slices(n_rows: int) -> Iterator[slice]:
+    return (slice(start, min(start + SLICE_ROWS, n_rows)) for start in range(0, n_rows, SLICE_ROWS))
+
+
+def _fill(values: np.ndarray, parts: Iterable[np.ndarray]) -> int:
+    """Lay the parts end to end from the start of ``values``, and tell where they stop."""
+    filled = 0
+    for part in parts:
+        values[filled : filled + len(part)] = part
+        filled += len(part)
+    return filled
+
+
+def _values_of(questions: Packed, tables: Iterable[Packed], defaults: Mapping[str, float]) -> Columns:
+    values = {column: np.full(len(questions), default) for column, default in defaults.items()}
     for table in tables:
-        keys, entries = table["key"], {column: table[column] for column in defaults}
-        for start in range(0, len(asked), SLICE_ROWS):
-            part = asked[start : start + SLICE_ROWS]
+        keys, entries, start = table["key"], {column: table[column] for column in defaults}, 0
+        for [part] in questions.slices("key"):
             places = np.searchsorted(keys, part)
             found = np.flatnonzero(keys.take(places, mode="clip") == part)
             for column in defaults:
                 values[column][start + found] = entries[column][places[found]]
+            start += len(part)
     return values
 
 
-def _address(name: str, work: Callable, shard: int, tables: Tables) -> Columns | None:
-    made = work(shard, tables)
-    return made and _split(name, made.pop("to"), made)
+def _address(name: str, work: Callable, shard: int, tables: Tables) -> Iterator[Columns]:
+    if made := work(shard, tables):
+        yield from _split(name, made.pop("to"), made)
 
 
 def _address_to_relays(
     name: str, work: Callable, classes: int, lanes: int, shard: int, tables: Tables
-) -> Columns | None:
+) -> Iterator[Columns]:
     """Relays tell apart ``classes`` remainders of the destination, and ``lanes`` of them share each remainder."""
-    if not (made := work(shard, tables)):
-        return None
-    lane = combine(np.array([shard]).view(np.uint64), 1) % np.uint64(lanes)
-    return _split(name, made["to"] % classes * lanes + lane.view(np.int64), made)
+    if made := work(shard, tables):
+        lane = combine(np.array([shard]).view(np.uint64), 1) % np.uint64(lanes)
+        yield from _split(name, made["to"] % classes * lanes + lane.item(), made)
 
 
 def _forward(name: str, _: int, tables: Tables) -> Columns:
     return {column: tables[name][column] for column in tables[name].schema.names}
 
 
-def _split(name: str, shards: np.ndarray, columns: Columns) -> Columns:
-    table = pa.table(columns)
-    if len(runs := run_offsets(shards)) - 1 > MAX_FAN_OUT:
-        order = np.argsort(shards, kind="stable")
-        table, shards = table.take(order), shards[order]
-        runs = run_offsets(shards)
-    blocks = [_pack(table.slice(start, end - start)) for start, end in pairwise(runs)]
-    return {"shard": shards[runs[:-1]], "name": [name] * len(blocks), "block": blocks}
+def _split(name: str, shards: np.ndarray, columns: Columns) -> Iterator[Columns]:
+    """One block after another, each with rows that go to the same shard."""
+    scattered = np.count_nonzero(shards[1:] != shards[:-1]) >= MAX_FAN_OUT
+    order = np.argsort(shards, kind="stable") if scattered else slice(None)
+    for start, end in pairwise(run_offsets(shards[order])):
+        rows = order[start:end] if scattered else slice(start, end)
+        own = {column: np.ascontiguousarray(values[rows]) for column, values in columns.items()}
+        yield _as_blocks(int(shards[rows][0]), {name: own})
 
 
 def _pack(table: pa.Table) -> bytes:
     rising = RISING_COLUMNS.intersection(table.column_names)
-    sink = pa.BufferOutputStream()
+    sink = pa.BufferOutputStream(pa.system_memory_pool())
     pq.write_table(
         table,
         sink,

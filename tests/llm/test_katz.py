@@ -2,12 +2,17 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tablewright.llm import shards
+from tablewright.llm import katz, shards
 from tablewright.llm.katz import FALLBACK_DISCOUNT, discount_losses, fit_katz
+from tablewright.llm.scratch import SMALL_BATCH_BYTES
 from tests.llm.samples import AWKWARD_DOCS, DOCS, prose, words_of
 from tests.support import assert_rows
 
@@ -91,3 +96,49 @@ def test_a_model_of_no_texts_and_a_table_of_none(table, no_docs):
     model = fit_katz(no_docs)
     assert_rows(model.score(table(DOCS, [(1, "two words")])), [(1, 3, 0, 0.0, 0.0)])
     assert model.score(no_docs).collect() == []
+
+
+def test_texts_come_in_small_batches_and_still_share_a_shard(spark):
+    n_texts, text_bytes = 80, 100_000
+
+    def refuse_large(batches):
+        for batch in batches:
+            if (len(batch) - 1) * text_bytes > SMALL_BATCH_BYTES:
+                raise ValueError(f"{len(batch)} texts in one batch")
+            yield batch
+
+    ids = spark.range(n_texts, numPartitions=1)
+    docs = ids.selectExpr("id AS doc_id", f"rpad(string(id), {text_bytes}, 'x') AS text").mapInArrow(refuse_large, DOCS)
+    model = fit_katz(docs, 1)
+    assert model.counts[1].count == 1
+    assert_rows(model.score(docs).select("doc_id", "n_tokens", "n_known"), [(id_, 2, 2) for id_ in range(n_texts)])
+
+
+def test_a_text_that_spans_several_slices_is_scored_whole(table):
+    short = zipf_texts(3, 20)
+    texts = [*short[:10], "one two three " * shards.SLICE_ROWS, None, *short[10:]]
+    docs, plain = table(DOCS, list(enumerate(texts))).coalesce(1), PlainKatz(texts, 2)
+    assert_rows(fit_katz(docs).score(docs), [(id_, *plain.score(text)) for id_, text in enumerate(texts)])
+
+
+def test_finding_the_keys_of_a_shard_takes_little_more_memory_than_the_keys():
+    words = np.random.default_rng(0).integers(3, 50_000, 2_000_000, dtype=np.uint64)
+    words[99::100] = katz.END
+    tables = {"tokens": shards.Packed([pa.py_buffer(shards._pack(pa.table({"word": words})))])}
+    tracemalloc.start()
+    try:
+        keys = katz._shard_keys(katz._key, 2, partial(katz._text_grams, 2), tables)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    before = np.where(np.roll(words, 1) == katz.END, katz.BEGIN, np.roll(words, 1))
+    assert keys.tolist() == sorted(set(katz._key([before, words]).tolist()))
+    assert peak < 1.5 * keys.nbytes
+
+
+@pytest.mark.parametrize(("n_spread", "n_crowded"), [(1, 0), (2, 0), (0, 1000), (200_000, 0), (200_000, 100_000)])
+def test_keys_are_placed_exactly_however_they_are_spread(n_spread, n_crowded):
+    draw = np.random.default_rng(0)
+    rising = np.union1d(draw.integers(2**64, size=n_spread, dtype=np.uint64), np.arange(n_crowded, dtype=np.uint64))
+    places = draw.permutation(np.arange(len(rising)).repeat(2))
+    np.testing.assert_array_equal(shards.Places(rising).of(rising[places]), places)
