@@ -1,6 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return their columns.
+
+An executor holds on to much of the native memory that large Arrow batches took, and later stages lack it. So
+texts go to Python in small batches throughout. A stage's result is computed only when it is written, so a
+stage that is called by itself may leave that setting on the session. ``run`` restores it.
 """
 
 from functools import partial
@@ -10,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import exact_dedup, jobs, line_dedup, minhash, packing, toxicity
 from tablewright.llm.corpus import read_corpus_table
-from tablewright.llm.scratch import store_result
+from tablewright.llm.scratch import keep_batches_small, small_batches, store_result
 from tablewright.llm.tokenizer import tokenizer_file
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled corpus in ``sf_dir`` finds toxic. Texts without words stay."""
+    keep_batches_small(spark)
     model = toxicity.fit_toxicity(read_corpus_table(spark, sf_dir), jobs.training_labels(spark, sf_dir))
     return model.transform(_wrapped(docs)).where(F.col("score") < jobs.TOXICITY_THRESHOLD).select("document.*")
 
@@ -27,11 +32,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Rows without words or without an id stay."""
+    keep_batches_small(spark)
     return minhash.drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what occurred earlier, and correct ``n_chars``. A document goes only if all its words were cut."""
+    keep_batches_small(spark)
     cleaned, was_cut = line_dedup.remove_repeats(_wrapped(docs)), F.col("removed_chars") > 0
     shortened = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -63,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, previous = read_corpus_table(spark, sf_dir), None
     for name, stage in STAGES:
-        written = store_result(partial(stage, spark, docs, sf_dir), name)
+        with small_batches(spark):
+            written = store_result(partial(stage, spark, docs, sf_dir), name)
         if previous:
             previous.discard()
         docs, previous = written.rows, written

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewright.functions.scalars import column
-from tablewright.llm.batches import arrow_schema, as_batch, slices, text_of
+from tablewright.llm.batches import SLICE_BYTES, arrow_schema, as_batch, slices, text_of
 from tablewright.llm.memory import lean_worker
 from tablewright.llm.scratch import ScratchTable, small_batches
-from tablewright.llm.tokenizer import TOKENIZER_SLICE_BYTES, ChunkConverter, plain_words, read_tokenizer
+from tablewright.llm.tokenizer import ChunkConverter, plain_words, read_tokenizer
 from tablewright.llm.words import Texts
 
 ID_TYPE = np.dtype("<u4")
@@ -32,7 +32,6 @@ ID_TYPE = np.dtype("<u4")
 MERGE_FAN_IN = 64
 # A sequence id holds, from its high bits down: the level of merging, the task, and a serial number.
 LEVEL_SHIFT, TASK_SHIFT = 58, 30
-WINDOWS_PER_BATCH = 512
 PLACED_SCHEMA = """
     id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
     token_ids binary, task int
@@ -135,9 +134,9 @@ def pack(
     def place(pieces: Iterable[Piece], level: int, task: int, is_last: bool) -> Iterator[pa.RecordBatch]:
         packer = Packer(capacity, open_windows, max_padding)
         sequence_ids = count(level << LEVEL_SHIFT | task << TASK_SHIFT)
-        yield from _as_batches(zip(packer.pack(pieces), sequence_ids), task, fields)
+        yield from _as_batches(zip(packer.pack(pieces), sequence_ids), capacity, task, fields)
         rest = zip(packer.finish(), sequence_ids) if is_last else ((window, None) for window in packer.open)
-        yield from _as_batches(rest, task, fields)
+        yield from _as_batches(rest, capacity, task, fields)
 
     def pack_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with lean_worker():
@@ -179,7 +178,7 @@ def assemble(pieces: DataFrame, *, pad_id: int, capacity: int = 2048) -> DataFra
 def _documents(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int) -> Iterator[Piece]:
     to_ids, end = _id_converter(tokenizer), np.array([end_id], ID_TYPE)
     for batch in batches:
-        for rows in slices(batch["text"], TOKENIZER_SLICE_BYTES):
+        for rows in slices(batch["text"]):
             encoded = to_ids(Texts.of(batch["text"][rows]))
             for doc_id, (start, stop) in zip(batch["id"][rows].to_pylist(), pairwise(encoded.offsets)):
                 ids = np.concatenate([encoded.data[start:stop].view(np.uint32), end], dtype=ID_TYPE)
@@ -206,9 +205,11 @@ def _longest_first(rows: pa.Table) -> Iterator[Piece]:
         yield Piece(row["id"], row["start"], row["doc_tokens"], np.frombuffer(row["token_ids"], ID_TYPE))
 
 
-def _as_batches(windows: Iterable[tuple[Window, int | None]], task: int, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The rows of windows with their sequence ids. A window that is still open has none."""
-    for batch in batched(windows, WINDOWS_PER_BATCH):
+def _as_batches(
+    windows: Iterable[tuple[Window, int | None]], capacity: int, task: int, fields: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """The rows of windows with their sequence ids, a slice of ids at a time. A window that is still open has none."""
+    for batch in batched(windows, max(1, SLICE_BYTES // (capacity * ID_TYPE.itemsize))):
         rows = []
         for window, sequence_id in batch:
             offset = 0

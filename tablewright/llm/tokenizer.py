@@ -6,11 +6,11 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tablewright.llm.merge_automaton import MergeAutomaton, compile_merges
@@ -21,7 +21,7 @@ TOKENIZER_SLICE_BYTES = 4 * 2**20
 CHUNKS_PER_CALL = 4096
 # A task forgets the chunks that it has converted when they take about this much memory.
 MEMO_BYTES = 48 * 2**20
-MEMO_ENTRY_BYTES = 130
+MEMO_FIELDS = pa.schema({"chunk": pa.large_string(), "result": pa.large_binary()})
 
 # Byte-level vocabularies show these bytes as the characters of the same number, and the others from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -139,25 +139,37 @@ def _compile(description: str) -> CompiledTokenizer:
 class ChunkConverter:
     """Cuts texts where no token can reach across, and replaces each chunk by the bytes that it converts to.
 
-    A chunk is about one word. Each task has its own copy of a converter, and remembers the results.
+    A chunk is about one word. Each task has its own copy of a converter, and remembers the results. It keeps
+    them in Arrow arrays, where they take a quarter of the memory that Python objects would.
     """
 
     def __init__(self, convert: Callable[[Sequence[str]], Sequence[bytes]]):
-        self._convert, self._memo, self._memo_bytes = convert, {}, 0
+        self._convert, self._memo = convert, MEMO_FIELDS.empty_table()
 
     def __call__(self, texts: Texts) -> Texts:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
+        if self._memo.nbytes > MEMO_BYTES:
+            self._memo = MEMO_FIELDS.empty_table()
         chunks, first_chunks = _chunks(texts)
         encoded = chunks.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for new in batched(filterfalse(self._memo.__contains__, distinct), CHUNKS_PER_CALL):
-            results = self._convert(new)
-            self._memo.update(zip(new, results))
-            self._memo_bytes += MEMO_ENTRY_BYTES * len(new) + sum(map(len, [*new, *results]))
-        converted = Texts.of(pa.array([*map(self._memo.get, distinct)], pa.large_binary()).take(encoded.indices))
+        converted = Texts.of(self._results(encoded.dictionary).take(encoded.indices))
         return Texts(converted.data, converted.offsets[first_chunks])
 
+    def _results(self, distinct: pa.Array) -> pa.Array:
+        """The result of each chunk. The memo is looked up among the chunks, so that it needs no hash table."""
+        places = pc.index_in(self._memo["chunk"], distinct)
+        known, results = places.drop_null().to_numpy(), self._memo["result"].filter(places.is_valid()).chunks
+        new = np.delete(np.arange(len(distinct)), known)
+        if len(new):
+            results.append(self._learn(distinct.take(new)))
+        in_order = np.argsort(np.concatenate([known, new]))
+        return pa.chunked_array(results, pa.large_binary()).combine_chunks().take(in_order)
+
+    def _learn(self, chunks: pa.Array) -> pa.Array:
+        calls = (chunks.slice(start, CHUNKS_PER_CALL).to_pylist() for start in range(0, len(chunks), CHUNKS_PER_CALL))
+        results = pa.concat_arrays([pa.array(self._convert(call), pa.large_binary()) for call in calls])
+        self._memo = pa.concat_tables([self._memo, pa.table([chunks, results], schema=MEMO_FIELDS)])
+        return results
+
 
 def _split(splitter: Tokenizer, text: str) -> list[str]:
     normalised = text if splitter.normalizer is None else splitter.normalizer.normalize_str(text)

@@ -1,14 +1,19 @@
 """Packing places every id exactly once, in full sequences and in bounded space."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tablewright.llm import packing
+from tablewright.llm.batches import SLICE_BYTES, arrow_schema
 from tablewright.llm.packing import Packer, Piece, assemble, pack
+from tablewright.llm.tokenizer import ChunkConverter, read_tokenizer
+from tablewright.llm.words import Texts
 from tests.llm.samples import AWKWARD_DOCS, DOCS, prose
 
 
@@ -52,6 +57,45 @@ def test_space_is_bounded_and_few_documents_are_cut():
     assert avoidable_cuts < 0.5 * len(windows)
 
 
+def test_words_are_converted_once_and_remembered_in_little_memory():
+    words, calls = [f" w{number}" for number in range(100_000)], []
+
+    @ChunkConverter
+    def to_capitals(chunks):
+        calls.append(len(chunks))
+        return [chunk.upper().encode() for chunk in chunks]
+
+    tracemalloc.start()
+    arrow_before = pa.total_allocated_bytes()
+    for some in (words[::3], words[::-2], words):
+        assert to_capitals(Texts.of(pa.array(some))).data.tobytes() == "".join(some).upper().encode()
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow_before
+    tracemalloc.stop()
+    assert sum(calls) == len(words)
+    assert held < 50 * len(words)
+
+
+def test_a_batch_is_tokenized_in_small_slices(byte_tokenizer):
+    library, text = read_tokenizer(byte_tokenizer), "one two three four. " * 150
+    batch = pa.record_batch({"id": range(1000), "text": [text] * 1000})
+    tracemalloc.start()
+    lengths = [len(piece.ids) for piece in packing._documents([batch], library, 1)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lengths == [len(library.encode(text)) + 1] * 1000
+    assert peak < 10 * SLICE_BYTES
+
+
+@pytest.mark.parametrize("capacity", [2**11, 2**15, 2**19])
+def test_sequences_leave_in_small_batches_whatever_their_length(spark, capacity):
+    windows = Packer(capacity, max_open=1, max_padding=0).pack([Piece(1, 0, 2**20, np.arange(2**20, dtype="<u4"))])
+    numbered = ((window, number) for number, window in enumerate(windows))
+    batches = packing._as_batches(numbered, capacity, 0, arrow_schema(packing.PLACED_SCHEMA))
+    ids = [Texts.of(batch["token_ids"]).data.view("<u4") for batch in batches]
+    assert np.array_equal(np.concatenate(ids), np.arange(2**20))
+    assert max(part.nbytes for part in ids) <= max(SLICE_BYTES, 4 * capacity)
+
+
 @pytest.mark.parametrize("fan_in", [2, 64])
 def test_pieces_put_together_give_the_documents_and_the_sequences(table, byte_tokenizer, monkeypatch, fan_in):
     monkeypatch.setattr(packing, "MERGE_FAN_IN", fan_in)

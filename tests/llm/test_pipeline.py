@@ -3,13 +3,14 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tablewright.llm.corpus import LABELS, read_corpus_table
-from tablewright.llm.scratch import ScratchTable, store_result
+from tablewright.llm.scratch import BATCH_BYTES_SETTING, SMALL_BATCH_BYTES, ScratchTable, store_result
 from tests.llm.samples import DOCS, edited, prose
 from tests.support import assert_rows
 
@@ -27,6 +28,14 @@ ADDED = {
 FILTERS = [stage for _, stage in corpus_pipeline.STAGES[:-1]]
 
 
+@pytest.fixture(autouse=True)
+def usual_batch_bytes(spark):
+    """The session's batch size, which is put back after stages that were called by themselves."""
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    yield before
+    spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
 def test_planted_cases_are_caught_and_the_rest_is_packed(spark, table, tiny_dir, tmp_path, byte_tokenizer):
     docs = read_corpus_table(spark, tiny_dir)
     added = table(docs.schema.toDDL(), [(doc_id, text, "en", "added", len(text)) for doc_id, text in ADDED.items()])
@@ -70,6 +79,25 @@ def test_an_empty_table_stays_empty(spark, no_docs, tiny_dir, stage):
     assert stage(spark, no_docs, tiny_dir).collect() == []
 
 
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_passages]
+)
+def test_the_result_of_a_stage_is_computed_in_small_batches(spark, tiny_dir, stage):
+    def with_batch_rows(batches):
+        return (batch.append_column("batch_rows", pa.array([len(batch)] * len(batch))) for batch in batches)
+
+    docs = spark.range(50, numPartitions=1).selectExpr("id AS doc_id", "rpad(string(id), 100000, 'x') AS text")
+    kept = stage(spark, docs.mapInArrow(with_batch_rows, f"{DOCS}, batch_rows bigint"), tiny_dir)
+    sizes = [row.batch_rows for row in kept.collect()]
+    assert len(sizes) == 50
+    assert (max(sizes) - 1) * 100_000 <= SMALL_BATCH_BYTES
+
+
+def test_a_whole_run_restores_the_batch_size(spark, tiny_dir, usual_batch_bytes):
+    corpus_pipeline.run(spark, tiny_dir)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == usual_batch_bytes != str(SMALL_BATCH_BYTES)
+
+
 def test_a_stored_result_outlives_the_scratch_tables_behind_it(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = ScratchTable(spark.range(3), "trial")
