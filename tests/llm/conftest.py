@@ -4,10 +4,19 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tablewright.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
+from tablewright.llm.scratch import BATCH_BYTES_SETTING
 from tablewright.llm.tokenizer import tokenizer_file
 from tests.llm.samples import AWKWARD_DOCS, DOCS, with_clashing_columns
 
 
+@pytest.fixture(autouse=True)
+def usual_batch_bytes(spark):
+    """The session's batch size, which is put back after stages that were called by themselves."""
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    yield before
+    spark.conf.set(BATCH_BYTES_SETTING, before)
+
+
 @pytest.fixture(scope="session")
 def byte_tokenizer() -> str:
     return tokenizer_file(BYTE_TOKENIZER)

@@ -28,14 +28,6 @@ ADDED = {
 FILTERS = [stage for _, stage in corpus_pipeline.STAGES[:-1]]
 
 
-@pytest.fixture(autouse=True)
-def usual_batch_bytes(spark):
-    """The session's batch size, which is put back after stages that were called by themselves."""
-    before = spark.conf.get(BATCH_BYTES_SETTING)
-    yield before
-    spark.conf.set(BATCH_BYTES_SETTING, before)
-
-
 def test_planted_cases_are_caught_and_the_rest_is_packed(spark, table, tiny_dir, tmp_path, byte_tokenizer):
     docs = read_corpus_table(spark, tiny_dir)
     added = table(docs.schema.toDDL(), [(doc_id, text, "en", "added", len(text)) for doc_id, text in ADDED.items()])
